@@ -16,16 +16,18 @@ from termwatch.schemas import STUDENT_TERM
 
 STUDENT_WEEK = [*STUDENT_TERM, "week_number"]
 
+_EVENT = ["term_code", "offer_id", "attendance_date", "week_number", "is_absent", "recorded_at"]
+
 
 def flag_absences(attendance: DataFrame) -> DataFrame:
     """Roll-call entries with ``is_absent``, 1 or 0."""
     return attendance.withColumn("is_absent", flag(is_absence()))
 
 
-def attendance_events(
-    attendance: DataFrame, offerings: DataFrame, term_calendar: DataFrame, students: DataFrame
+def valid_entries(
+    attendance: DataFrame, offerings: DataFrame, term_calendar: DataFrame
 ) -> DataFrame:
-    """The given students' entries that are dated within their course, in full-length terms.
+    """The entries of full-length terms that are dated within their course, by ``student_uid``.
 
     ``week_number`` counts from each offering's own start. The comment, by far the widest column,
     is reduced to ``is_absent`` before any join can shuffle it.
@@ -36,13 +38,15 @@ def attendance_events(
         .join(offerings.drop("term_id"), "offer_id")
         .where("attendance_date BETWEEN start_date AND end_date")
         .withColumn("week_number", course_week("start_date", "attendance_date"))
-        .join(students, "student_uid")
-        .select(
-            *STUDENT_TERM, "offer_id", "attendance_date", "week_number", "is_absent", "recorded_at"
-        )
+        .select("student_uid", *_EVENT)
     )
 
 
+def attendance_events(entries: DataFrame, students: DataFrame) -> DataFrame:
+    """The :func:`valid_entries` of the given student records, by ``student_id``."""
+    return entries.join(students, "student_uid").select("student_id", *_EVENT)
+
+
 def weekly_counts(events: DataFrame) -> DataFrame:
     """The ``records`` and ``absences`` of each student, term and course week."""
     return events.groupBy(*STUDENT_WEEK).agg(*named(records="count(*)", absences="sum(is_absent)"))
@@ -62,15 +66,19 @@ def cumulative_absence(events: DataFrame) -> DataFrame:
     return running_absence(weekly_counts(events)).select(*STUDENT_WEEK, "absence_rate")
 
 
-def absence_through_week(events: DataFrame, week: int) -> DataFrame:
+def absence_through_week(entries: DataFrame, students: DataFrame, week: int) -> DataFrame:
     """Each student's last row of :func:`cumulative_absence` up to a week.
 
-    One aggregation gives it, without the series that leads there.
+    Without the series that leads there, :func:`valid_entries` shrink to one row per student record
+    and term before they meet the students.
     """
     return (
-        events.where(f"week_number <= {week:d}")
+        entries.where(f"week_number <= {week:d}")
+        .groupBy("student_uid", "term_code")
+        .agg(*named(week_number="max(week_number)", records="count(*)", absences="sum(is_absent)"))
+        .join(students, "student_uid")
         .groupBy(*STUDENT_TERM)
-        .agg(*named(week_number="max(week_number)", absence_rate="sum(is_absent) / count(*)"))
+        .agg(*named(week_number="max(week_number)", absence_rate="sum(absences) / sum(records)"))
     )
 
 

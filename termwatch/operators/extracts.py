@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termwatch.functions import flag, is_full_length_term, is_withdrawal, named
+from termwatch.functions import is_full_length_term, is_withdrawal, named
 from termwatch.operators import attendance
 from termwatch.operators.ordering import repeat_rows
 from termwatch.operators.terms import regular_terms
@@ -58,16 +58,20 @@ class Extraction:
         return self.records["enrollments"].join(terms, "term_id")
 
     @cached_property
-    def graded_enrollments(self) -> DataFrame:
-        """Everybody's enrolments in regular terms, with ``withdrew``, 1 or 0."""
-        return self._regular_enrollments.withColumn("withdrew", flag(is_withdrawal())).join(
-            self.records["students"], "student_uid"
+    def withdrawal_counts(self) -> DataFrame:
+        """Everybody's enrolment rows per regular term, and how many of them are withdrawals."""
+        return (
+            self._regular_enrollments.groupBy("student_uid", "term_code")
+            .agg(*named(enrolled="count(*)"), F.count_if(is_withdrawal()).alias("withdrew"))
+            .join(self.records["students"], "student_uid")
+            .groupBy(*STUDENT_TERM)
+            .agg(*named(enrollment_rows="sum(enrolled)", withdrawal_rows="sum(withdrew)"))
         )
 
     @cached_property
     def withdrawal_labels(self) -> DataFrame:
         """Per student and regular term, ``target``: whether they withdrew from any course."""
-        return self.graded_enrollments.groupBy(*STUDENT_TERM).agg(*named(target="max(withdrew)"))
+        return self.withdrawal_counts.select(*STUDENT_TERM, *named(target="int(withdrawal_rows > 0)"))
 
     @cached_property
     def student_cohort(self) -> DataFrame:
@@ -89,10 +93,15 @@ class Extraction:
         )
 
     @cached_property
-    def attendance_events(self) -> DataFrame:
-        """The valid roll-call entries, each with its course week and an absence flag."""
+    def valid_entries(self) -> DataFrame:
+        """Everybody's roll-call entries that count, each with its course week and an absence flag."""
         tables = (self.records[name] for name in ("attendance", "offerings", "term_calendar"))
-        return attendance.attendance_events(*tables, self.students)
+        return attendance.valid_entries(*tables)
+
+    @cached_property
+    def attendance_events(self) -> DataFrame:
+        """The :attr:`valid_entries` of the students covered."""
+        return attendance.attendance_events(self.valid_entries, self.students)
 
     @cached_property
     def cumulative_absence(self) -> DataFrame:
@@ -135,14 +144,17 @@ class Extraction:
         started = self.records["offerings"].where(
             f"section IS NOT NULL AND start_date <= DATE '{self.settings.as_of:%Y-%m-%d}'"
         )
-        return (
-            self.records["enrollments"]
-            .join(terms, "term_id")
-            .join(study_loads, ["student_uid", "term_id"])
+        # Whatever depends only on student and term is joined up first, on far fewer rows.
+        student_terms = (
+            study_loads.join(terms, "term_id")
             .join(self.students, "student_uid")
             .select("*", *named(age="term_year - year(birth_date)"))
             .where(f"age >= {self.settings.min_age:d}")
+        )
+        return (
+            self.records["enrollments"]
             .join(started.drop("term_id"), "offer_id")
+            .join(student_terms, ["student_uid", "term_id"])
         )
 
     @cached_property
@@ -168,7 +180,7 @@ class Extraction:
             .agg(*named(copies="count(*)"))
         )
         preceding = "lag(major, 1, major) OVER (PARTITION BY student_id ORDER BY term_code, major)"
-        predecessors = "if(copies > 1 AND major <> preceding, array(preceding, major), array(preceding))"
+        predecessors = "array_distinct(array(preceding, if(copies > 1, major, preceding)))"
         return declared.select("*", *named(preceding=preceding)).select(
             *STUDENT_TERM, "major", *named(last_major=f"explode({predecessors})")
         )
@@ -185,22 +197,28 @@ class Extraction:
     def counted_prior_gpa(self) -> DataFrame:
         """:attr:`prior_gpa` with ``copies`` in place of repeated rows.
 
-        Of several equal GPA rows, the first follows a different row and the rest follow their own
-        value. That lets the window run over counts instead of raw rows.
+        Shifting ordered rows by one leaves every value in its own term, except that each term
+        hands its highest value on to the next. So only those need ordering, one row per term,
+        however many GPA rows a student has.
         """
         reported = (
             self.records["gpa"]
             .join(self.records["term_calendar"].where(is_full_length_term()), "term_id")
             .join(self.students, "student_uid")
-            .groupBy(*STUDENT_TERM, "cum_gpa")
-            .agg(*named(equal_rows="count(*)"))
+            .selectExpr(*STUDENT_TERM, "cum_gpa AS prior_cum_gpa", "1L AS copies")
         )
-        preceding = "lag(cum_gpa, 1, 0D) OVER (PARTITION BY student_id ORDER BY term_code, cum_gpa)"
-        return (
-            reported.select("*", *named(preceding=preceding))
+        received = "lag(highest, 1, 0D) OVER (PARTITION BY student_id ORDER BY term_code)"
+        handed_on = (
+            reported.groupBy(*STUDENT_TERM)
+            .agg(*named(highest="max(prior_cum_gpa)"))
+            .select("*", *named(received=received))
             .selectExpr(
-                *STUDENT_TERM,
-                "stack(2, preceding, 1L, cum_gpa, equal_rows - 1) AS (prior_cum_gpa, copies)",
+                *STUDENT_TERM, "stack(2, received, 1L, highest, -1L) AS (prior_cum_gpa, copies)"
             )
+        )
+        return (
+            reported.unionByName(handed_on)
+            .groupBy(*STUDENT_TERM, "prior_cum_gpa")
+            .agg(*named(copies="sum(copies)"))
             .where("copies > 0")
         )

@@ -14,7 +14,7 @@ _COPIES_PER_BLOCK = 100_000
 
 
 def running_totals(
-    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], **amounts: str
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], /, **amounts: str
 ) -> DataFrame:
     """Add each amount's sum up to and including the row, and its sum over the whole group.
 

@@ -49,11 +49,11 @@ def condensed_extracts(
     """
     weeks = weeks or [settings.week]
     extraction = Extraction(records, settings, students=records["students"])
-    events = extraction.attendance_events
     if len(weeks) == 1:
-        absence = absence_through_week(events, weeks[0])
+        absence = absence_through_week(extraction.valid_entries, extraction.students, weeks[0])
     else:
-        absence = cumulative_absence(events.where(f"week_number <= {max(weeks):d}"))
+        events = extraction.attendance_events.where(f"week_number <= {max(weeks):d}")
+        absence = cumulative_absence(events)
     return Extracts(
         withdrawal_labels=extraction.withdrawal_labels,
         student_cohort=extraction.student_cohort,
@@ -105,9 +105,11 @@ def _join_features(extracts: Extracts, settings: Settings, *further: DataFrame)
     demographics = fill_unknown(extracts.student_cohort, DEMOGRAPHICS).distinct()
 
     features = courses.course_features(extracts.course_history, settings)
-    for side in (*further, extracts.withdrawal_labels, majors, gpas):
+    for side in (*further, extracts.withdrawal_labels, majors):
         features = features.join(side, STUDENT_TERM)
-    return features.join(demographics, "student_id")
+    # Only GPAs can give a student and term any number of rows. Their join comes last, where Spark
+    # is free to split an oversized partition.
+    return features.join(demographics, "student_id").join(gpas, STUDENT_TERM)
 
 
 def extended_features(extracts: Extracts, settings: Settings) -> DataFrame:

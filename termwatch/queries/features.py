@@ -76,8 +76,9 @@ def absence_carried_forward(
     spark: SparkSession, folder: str, settings: Settings = FALL_2023
 ) -> DataFrame:
     """Each student's absence rate as of the week, from an earlier week if it had no roll call."""
-    events = extraction_of(spark, folder, settings).attendance_events
-    return attendance.absence_through_week(events, settings.week).selectExpr(
+    extraction = extraction_of(spark, folder, settings)
+    entries, students = extraction.valid_entries, extraction.students
+    return attendance.absence_through_week(entries, students, settings.week).selectExpr(
         *STUDENT_TERM,
         "week_number AS source_week",
         "absence_rate",

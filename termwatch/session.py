@@ -17,6 +17,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Boosting checkpoints every few trees; the files are of no use once a fit has ended.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The snapshot alone generates more classes than the default cache of 100 holds. Keeping them,
+    # under names that do not depend on the stage, lets later steps reuse compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every column expression doubles planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,36 +4,53 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
+
+_FIRST_MONTH_OF_FALL = 8
 
 
 @dataclass(frozen=True)
 class Settings:
     """What a run is about. No job reads the clock, so any past run can be repeated.
 
+    A term code is B, the last two digits of the year and a season letter, C for spring and Q for
+    fall. The order of codes as text is their order in time.
+
     Attributes:
         as_of: The day that counts as today.
-        week: The course week whose absence rate goes into the snapshot.
-        validation_term: Models learn from the terms before this code and are judged on it.
-        test_term: The code of the term in progress, whose students get a risk score.
         term_name: The name of the term in progress, as the calendar spells it.
+        test_term: The code of the term in progress, whose students get a risk score.
+        validation_term: Models learn from the terms before this one and are judged on it.
+        week: The course week whose absence rate goes into the snapshot.
         first_year: The first year with labels and features. Earlier terms are history only.
         include_summer: Whether summer terms count as regular terms.
-        seasons: The last letters of the term codes that get features: C spring, Q fall.
+        seasons: The letters of the seasons that get features.
         min_age: Younger students are taken to have a mistyped birth date.
         major_lookback_years: How far back declared majors are read.
     """
 
     as_of: date
+    term_name: str
+    test_term: str
+    validation_term: str
     week: int = 4
-    validation_term: str = "B23C"
-    test_term: str = "B23Q"
-    term_name: str = "Fall 2023"
     first_year: int = 2017
     include_summer: bool = False
     seasons: str = "CQ"
     min_age: int = 14
     major_lookback_years: int = 10
 
+    @classmethod
+    def on(cls, as_of: date, **changes: Any) -> Settings:
+        """Settings that score the spring or fall of a day, and validate on the term before it."""
+        year = as_of.year
+        if as_of.month >= _FIRST_MONTH_OF_FALL:
+            name, test, validation = f"Fall {year}", _code(year, "Q"), _code(year, "C")
+        else:
+            name, test, validation = f"Spring {year}", _code(year, "C"), _code(year - 1, "Q")
+        terms = {"term_name": name, "test_term": test, "validation_term": validation}
+        return cls(as_of, **(terms | changes))
+
     def __post_init__(self) -> None:
         if self.week < 1:
             raise ValueError(f"course weeks are counted from 1, not {self.week}")
@@ -47,9 +64,13 @@ class Settings:
 
     def latest_terms(self, count: int) -> list[str]:
         """The codes of the last feature terms up to and including the test term, oldest first."""
-        years = range(self.first_year % 100, 100)
-        codes = [f"B{year:02d}{season}" for year in years for season in sorted(self.seasons)]
+        years = range(self.first_year, self.as_of.year + 1)
+        codes = [_code(year, season) for year in years for season in sorted(self.seasons)]
         return [code for code in codes if code <= self.test_term][-count:]
 
 
-FALL_2023 = Settings(as_of=date(2023, 10, 30))
+def _code(year: int, season: str) -> str:
+    return f"B{year % 100:02d}{season}"
+
+
+FALL_2023 = Settings.on(date(2023, 10, 30))

@@ -7,12 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from termwatch.functions import named
 from termwatch.operators.absence_patterns import SEAT, absence_alerts
-from termwatch.operators.attendance import (
-    STUDENT_WEEK,
-    attendance_events,
-    running_absence,
-    weekly_counts,
-)
+from termwatch.operators.attendance import STUDENT_WEEK, running_absence, weekly_counts
 from termwatch.operators.extracts import Extraction
 from termwatch.schemas import DATE, DOUBLE, INT, LONG, STUDENT_TERM, TEXT, schema_of
 from termwatch.settings import Settings
@@ -59,8 +54,8 @@ def start_absence_rates(
     students = materialize(Extraction(records, settings).students, "cohort")
 
     def store(batch: str, arrived: DataFrame) -> None:
-        events = attendance_events(arrived, records["offerings"], records["term_calendar"], students)
-        add_events(table, batch, events)
+        extraction = Extraction(records.replacing(attendance=arrived), settings, students)
+        add_events(table, batch, extraction.attendance_events)
 
     return start_batches(entries, store, folder, every)
 

@@ -31,17 +31,13 @@ def start_labels(
 ) -> StreamingQuery:
     """Count a stream of enrolment rows into the labels. A label that is 1 never returns to 0.
 
-    The joins run inside each batch rather than ahead of a streaming aggregate, where Spark could
-    not split the partition of a student with a great many rows.
+    The stored counts are the job's only state: each batch is counted and added to them.
     """
     table = label_table(enrollments.sparkSession, folder)
 
     def store(batch: str, posted: DataFrame) -> None:
-        graded = Extraction(records.replacing(enrollments=posted), settings).graded_enrollments
-        counts = graded.groupBy(*STUDENT_TERM).agg(
-            *named(enrollment_rows="count(*)", withdrawal_rows="sum(withdrew)")
-        )
-        table.merge(batch, counts, _add_up)
+        extraction = Extraction(records.replacing(enrollments=posted), settings)
+        table.merge(batch, extraction.withdrawal_counts, _add_up)
 
     return start_batches(enrollments, store, folder, every)
 

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from termwatch.models.boosting import RiskModel
-from termwatch.operators.attendance import absence_at_week, attendance_events
+from termwatch.operators.attendance import absence_at_week
+from termwatch.operators.extracts import Extraction
 from termwatch.operators.snapshot import condensed_extracts, standing_features
 from termwatch.schemas import DOUBLE, INT, SNAPSHOT, STUDENT_TERM, schema_of
 from termwatch.settings import Settings
@@ -36,21 +37,21 @@ class RiskScorer:
         standing = standing_features(condensed_extracts(records, settings), settings)
         self._model = RiskModel.load(standing.sparkSession, model_folder)
         self._standing = materialize(standing.where(in_test_term), "standing-features")
-        self._terms = records["term_calendar"].where(in_test_term)
-        self._records = records
-        self._week = settings.week
+        self._records = records.replacing(term_calendar=records["term_calendar"].where(in_test_term))
+        self._settings = settings
 
     def start(self, entries: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
         """Keep :func:`score_table` equal to the scored snapshot of the attendance so far."""
         rates = rate_table(entries.sparkSession, f"{folder}/rates")
         scores = score_table(entries.sparkSession, folder)
+        week = self._settings.week
 
         def store(batch: str, arrived: DataFrame) -> None:
-            offerings, students = self._records["offerings"], self._records["students"]
-            events = attendance_events(arrived, offerings, self._terms, students)
-            add_events(rates, batch, events.where(f"week_number <= {self._week:d}"))
+            records = self._records.replacing(attendance=arrived)
+            events = Extraction(records, self._settings, records["students"]).attendance_events
+            add_events(rates, batch, events.where(f"week_number <= {week:d}"))
             # Read from the table, so that a replay finds them even if it skipped the step above.
-            changed = absence_at_week(rates.changes(batch), self._week)
+            changed = absence_at_week(rates.changes(batch), week)
             rows = self._standing.join(changed, STUDENT_TERM).select(*SNAPSHOT.names)
             scores.upsert(batch, self._model.score(rows))
 
