@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -35,10 +34,11 @@ REASONS = schema_of(
 
 def feature_importance(spark: SparkSession, model: RiskModel) -> DataFrame:
     """Each feature's share of the gain of all splits; a text column's indicators count together."""
-    shares: Counter[str] = Counter()
-    if model.trees is not None:
-        for slot, share in zip(model.encoding.slots, model.trees.featureImportances.toArray()):
-            shares[slot.feature] += float(share)
+    if model.trees is None:
+        return small_table(spark, [], IMPORTANCES)
+    shares = dict.fromkeys(model.encoding.features, 0.0)
+    for slot, share in zip(model.encoding.slots, model.trees.featureImportances.toArray()):
+        shares[slot.feature] += float(share)
     ranked = sorted(shares, key=lambda feature: (-shares[feature], feature))
     rows = ((feature, shares[feature], rank) for rank, feature in enumerate(ranked, start=1))
     return small_table(spark, rows, IMPORTANCES)

@@ -19,8 +19,13 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A file whose values may span lines cannot be split between tasks, so files are kept small.
-WRITE_OPTIONS = {**_DIALECT, "maxRecordsPerFile": "2000000"}
+WRITE_OPTIONS = {
+    **_DIALECT,
+    # A file whose values may span lines cannot be split between tasks, so files are kept small.
+    "maxRecordsPerFile": "2000000",
+    # The default format would cut off microseconds.
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 # A header that differs from the schema, or a damaged line, stops the job instead of giving nulls.
 READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}

@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with the result of SQL in DuckDB."""
+"""Comparing a DataFrame with expected rows, with SQL in DuckDB and with brute force."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
 from termwatch.schemas import SOURCES
@@ -23,6 +24,19 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as plain tuples in ascending order, nulls first."""
+    found = (tuple(row) for row in frame.select(*(columns or "*")).collect())
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def pairwise_auc(targets: ArrayLike, scores: ArrayLike) -> float:
+    """The area under the ROC curve, by comparing every positive with every negative."""
+    targets, scores = np.asarray(targets), np.asarray(scores)
+    leads = scores[targets == 1, None] - scores[None, targets == 0]
+    return float(np.mean((leads > 0) + (leads == 0) / 2))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows, in any order. Doubles may differ in the ninth digit."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
