@@ -51,13 +51,13 @@ _OPTIONS = {
     "--include-summer": dict(action="store_true", default=None, help="label summer terms too"),
     "--validation-term": dict(help="a term code (default: the term before that of --as-of)"),
     "--test-term": dict(help="a term code (default: the term of --as-of)"),
-    "--weeks": dict(type=int, nargs="+", default=TERM_WEEKS, help="course weeks (default: 1 to 16)"),
+    "--weeks": dict(type=int, nargs="+", default=TERM_WEEKS, help="the weeks (default: 1 to 16)"),
     "--trials": dict(type=int, default=Search.trials, help="of the search (default: %(default)s)"),
     "--trees": dict(type=int, default=Search.tree_count, help="per trial (default: %(default)s)"),
     "--refit-as-tuned": dict(action="store_true", help="keep the trials' tree count and weights"),
     "--stop-after": dict(choices=STAGES, default=STAGES[-1], help="the last stage to run"),
     "--entries": dict(required=True, help="the delivery's Parquet file or folder"),
-    "--delivery": dict(required=True, help="a name by which the delivery is known if offered again"),
+    "--delivery": dict(required=True, help="a name to know the delivery by if it comes again"),
     "--feed": dict(required=True, help="the folder in which Parquet files arrive"),
     "--files-per-batch": dict(type=int, help="the most files to take into one micro-batch"),
     "--every": dict(help='keep polling at an interval such as "5 minutes" (default: run once)'),
@@ -133,7 +133,12 @@ def model(spark: SparkSession, args: Arguments) -> None:
     """Train, tune and evaluate on the newest snapshot, and predict the current term."""
     search = Search(args.trials, args.trees)
     report = run_model(
-        spark, args.snapshots, args.output, args.settings, search, refit_as_tuned=args.refit_as_tuned
+        spark,
+        args.snapshots,
+        args.output,
+        args.settings,
+        search,
+        refit_as_tuned=args.refit_as_tuned,
     )
     _show("Splits", report["splits"])
     _show("Base model, validation term", report["base_confusion_matrix"])
@@ -209,7 +214,7 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser("termwatch", description="Early warning of course withdrawals.")
+    parser = argparse.ArgumentParser("termwatch", description="Early warning of withdrawals.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for run, options in _COMMANDS.items():
         name = run.__name__.replace("_", "-")

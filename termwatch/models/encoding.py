@@ -43,7 +43,11 @@ def indicator_slots(categories: Categories) -> list[Slot]:
 
 def indicators(categories: Categories) -> Column:
     """An array with a 1 or 0 for each category. A value that has no indicator gives all zeros."""
-    matches = [F.equal_null(c, F.lit(value)) for c, values in categories.items() for value in values]
+    matches = (
+        F.equal_null(column, F.lit(value))
+        for column, values in categories.items()
+        for value in values
+    )
     return F.array(*matches).cast("array<int>")
 
 
@@ -113,7 +117,7 @@ class FeatureEncoding:
         return FeatureEncoding(
             [column for column in self.numeric if column not in features],
             {column: fill for column, fill in self.fills.items() if column not in features},
-            {column: values for column, values in self.categories.items() if column not in features},
+            {column: found for column, found in self.categories.items() if column not in features},
         )
 
     @property

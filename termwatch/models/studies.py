@@ -93,7 +93,7 @@ def blind_comparison(
     boosting: Boosting,
     withheld: Sequence[str] = tuple(DEMOGRAPHICS),
 ) -> DataFrame:
-    """The validation rows, scored by a model of all features and by one without the withheld ones."""
+    """The validation rows, scored by models with and without the withheld features."""
     splits = Splits.of(snapshot, settings)
     encoding = FeatureEncoding.fit(splits.train, categories_from=snapshot)
 

@@ -37,7 +37,7 @@ class TrainingSet:
 
     @classmethod
     def before(cls, term_code: str, snapshot: DataFrame) -> TrainingSet:
-        """A stored snapshot's rows before a term, with indicators for the categories of all terms."""
+        """A stored snapshot's rows before a term, with indicators for all terms' categories."""
         train = snapshot.where(F.col("term_code") < term_code)
         return cls.prepare(train, FeatureEncoding.fit(train, categories_from=snapshot))
 

@@ -26,7 +26,9 @@ _SHARE_FLOOR = 0.0001
 _HAS_VALUE = "(number IS NOT NULL OR text IS NOT NULL)"
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str] | None = None, **tallies: str) -> DataFrame:
+def value_counts(
+    rows: DataFrame, columns: Sequence[str] | None = None, **tallies: str
+) -> DataFrame:
     """How often each value occurs in each column.
 
     A row holds ``column_name``, the value and its ``value_count``, or other ``tallies`` such as

@@ -96,7 +96,8 @@ def metrics_by_group(scored: DataFrame, attributes: Sequence[str]) -> DataFrame:
     A ``flagged_ratio`` far from 1 shows a group that is flagged more or less than students overall.
     """
     group = ["attribute_name", "group_value"]
-    groups = outcome_counts(scored.unpivot(["target", "prediction"], list(attributes), *group), group)
+    memberships = scored.unpivot(["target", "prediction"], list(attributes), *group)
+    groups = outcome_counts(memberships, group)
     overall = scored.selectExpr("avg(prediction)").scalar()
     flagged_share = "(true_positives + false_positives) / row_count"
     return groups.withColumn("overall_share", overall).select(
@@ -192,7 +193,8 @@ def risk_deciles(scored: DataFrame) -> DataFrame:
             row_count="count(*)",
             positives="sum(target)",
             # Rounding must not lift the mean of equal values above them.
-            mean_probability="least(greatest(avg(probability), min(probability)), max(probability))",
+            mean_probability="""least(
+                greatest(avg(probability), min(probability)), max(probability))""",
             withdrawal_rate="avg(target)",
             captured_share=ratio_or_zero("max(running_positives)", "max(total_positives)"),
         )

@@ -71,7 +71,8 @@ class Extraction:
     @cached_property
     def withdrawal_labels(self) -> DataFrame:
         """Per student and regular term, ``target``: whether they withdrew from any course."""
-        return self.withdrawal_counts.select(*STUDENT_TERM, *named(target="int(withdrawal_rows > 0)"))
+        target = named(target="int(withdrawal_rows > 0)")
+        return self.withdrawal_counts.select(*STUDENT_TERM, *target)
 
     @cached_property
     def student_cohort(self) -> DataFrame:
@@ -94,7 +95,7 @@ class Extraction:
 
     @cached_property
     def valid_entries(self) -> DataFrame:
-        """Everybody's roll-call entries that count, each with its course week and an absence flag."""
+        """Everybody's roll-call entries that count, with their course week and absence flag."""
         tables = (self.records[name] for name in ("attendance", "offerings", "term_calendar"))
         return attendance.valid_entries(*tables)
 

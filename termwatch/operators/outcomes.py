@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwatch.functions import flag, is_withdrawal, named
-from termwatch.schemas import STUDENT_TERM
 
 _STUDENT_TERMS = "PARTITION BY student_id ORDER BY term_code"
 
@@ -78,7 +77,9 @@ def withdrawal_rates_by_segment(snapshot: DataFrame, dimensions: Sequence[str])
     brought together first, so only the finished counts are shuffled.
     """
     subsets = 2 ** len(dimensions)
-    in_subset = {d: f"if(bit_get(subset, {bit}) = 1, {d}, NULL)" for bit, d in enumerate(dimensions)}
+    in_subset = {
+        name: f"if(bit_get(subset, {bit}) = 1, {name}, NULL)" for bit, name in enumerate(dimensions)
+    }
     return (
         snapshot.select(*named(student_term="struct(student_id, term_code)"), *dimensions, "target")
         .distinct()

@@ -59,7 +59,9 @@ def source_key_audit(records: StudentRecords) -> DataFrame:
         DataFrame.unionByName,
         (
             records[key.table].selectExpr(
-                f"{key_no} AS key_no", f"{targets.index(key.target)} AS target", f"{key.column} AS id"
+                f"{key_no} AS key_no",
+                f"{targets.index(key.target)} AS target",
+                f"{key.column} AS id",
             )
             for key_no, key in enumerate(FOREIGN_KEYS)
         ),

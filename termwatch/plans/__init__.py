@@ -1 +1 @@
-"""The jobs that a team schedules. Each reads stored input, writes stored output and can be rerun."""
+"""The jobs that a team schedules. Each goes from stored input to stored output and can be rerun."""

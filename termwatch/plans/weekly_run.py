@@ -106,12 +106,15 @@ class WeeklyRun:
                 receipt is None
                 or receipt["parameters"] != self._parameters(stage)
                 or receipt["launch"] < earlier_launch
-                or not all((self.folder / o["path"]).is_finished() for o in receipt["outputs"].values())
+                or not all(map(self._is_whole, receipt["outputs"].values()))
             ):
                 break
             receipts[stage], earlier_launch = receipt, receipt["launch"]
         return receipts
 
+    def _is_whole(self, output: Mapping[str, Any]) -> bool:
+        return (self.folder / output["path"]).is_finished()
+
     def _receipt(self, stage: str) -> Location:
         return self.folder / f"_receipts/{stage}.json"
 

@@ -76,7 +76,7 @@ class DeliveryLog:
         return stored.select(*schema.names)
 
     def terms_of(self, rows: DataFrame) -> Column:
-        """A filter, fit for pushing down to the files, that keeps at least the terms of ``rows``."""
+        """A filter that can be pushed down to the files and keeps all the terms of ``rows``."""
         if self._term_column is None:
             return F.lit(True)
         term = F.col(self._term_column)

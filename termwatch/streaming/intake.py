@@ -34,7 +34,8 @@ def start_intake(
 
     def store(batch: str, arrived: DataFrame) -> None:
         seen = intake.read().where("outcome <> 'duplicate'").where(intake.terms_of(arrived))
-        intake.append(batch, judge_entries(arrived, seen, records["students"], records["offerings"]))
+        judged = judge_entries(arrived, seen, records["students"], records["offerings"])
+        intake.append(batch, judged)
 
     return start_batches(entries, store, folder, every)
 

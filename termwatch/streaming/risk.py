@@ -37,7 +37,8 @@ class RiskScorer:
         standing = standing_features(condensed_extracts(records, settings), settings)
         self._model = RiskModel.load(standing.sparkSession, model_folder)
         self._standing = materialize(standing.where(in_test_term), "standing-features")
-        self._records = records.replacing(term_calendar=records["term_calendar"].where(in_test_term))
+        calendar = records["term_calendar"].where(in_test_term)
+        self._records = records.replacing(term_calendar=calendar)
         self._settings = settings
 
     def start(self, entries: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

@@ -23,7 +23,8 @@ SEASONS = {"C": ("Spring", 1), "K": ("Summer", 6), "Q": ("Fall", 8)}
 
 
 def table(spark: SparkSession, schema: str | StructType, *rows: tuple) -> DataFrame:
-    return small_table(spark, rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return small_table(spark, rows, declared)
 
 
 def snapshot_rows(spark: SparkSession, *changes: dict) -> DataFrame:
@@ -149,7 +150,7 @@ def messy_college(seed: int, size: int = 60) -> College:
     odd_terms = [college.term(code, name=name, start=pick(starts)) for code, name in ODD_TERMS]
     college.add("term_calendar", 0, "B20C", "Spring 2020", date(2020, 1, 1))
     odd_terms += [0, -1]
-    groups = [college.text(name) for name in ("Alder", "alder", "Érable", "N/A", "unknown", "", None)]
+    groups = list(map(college.text, ["Alder", "alder", "Érable", "N/A", "unknown", "", None]))
     loads = [college.text(name) for name in ("Full Time", "not FULL", "Part Time", None)]
     for major_id, name in enumerate(ODD_MAJORS):
         college.add("majors", major_id, name)
@@ -187,16 +188,19 @@ def messy_college(seed: int, size: int = 60) -> College:
                     major_id = pick([*range(len(ODD_MAJORS)), -1, None])
                     college.add("student_programs", status_id, major_id)
             for _ in times(1, 8, 2, 1):
-                college.add("gpa", uid, term, pick([None, 0.0, 2.5, 9.99, -1.0, 4 * chance.random()]))
+                average = pick([None, 0.0, 2.5, 9.99, -1.0, 4 * chance.random()])
+                college.add("gpa", uid, term, average)
             for _ in times(0, 2, 3, 3):
                 offer_id, start = pick(sections[term])
                 for _ in times(0, 5, 1):
                     offered = pick([offer_id] * 20 + [None, -5])
                     college.add("enrollments", uid, term, offered, pick(ODD_GRADES))
                 for _ in range(pick([0, 6, 14])):
-                    day = start + timedelta(pick([*range(-1, 30), *range(18, 25), 60, 63, 110, 111]))
-                    entered = datetime.combine(day, time(2, 30)) + timedelta(pick([0, 0, 1, 40, -1]))
-                    entry = (pick([day] * 20 + [None]), pick(ODD_COMMENTS), pick([entered] * 6 + [None]))
+                    days = pick([*range(-1, 30), *range(18, 25), 60, 63, 110, 111])
+                    day = start + timedelta(days)
+                    delay = timedelta(pick([0, 0, 1, 40, -1]))
+                    at = datetime.combine(day, time(2, 30)) + delay
+                    entry = (pick([day] * 20 + [None]), pick(ODD_COMMENTS), pick([at] * 6 + [None]))
                     for _ in times(0, 8, 1, 1):
                         college.add("attendance", uid, term, pick([offer_id] * 40 + [-5]), *entry)
     for rows in college.rows.values():

@@ -40,8 +40,10 @@ def test_the_stages_run_one_by_one(spark, termwatch, small_folder, tmp_path):
 
     (tmp_path / "feed").mkdir()
     shutil.copy(f"{small_folder}/attendance.parquet", tmp_path / "feed")
-    termwatch(f"stream-risk --feed {tmp_path}/feed {records} {model} --output {tmp_path}/live {day}")
-    written = spark.read.csv(f"{tmp_path}/predictions", header=True).selectExpr("double(probability)")
+    feed = f"--feed {tmp_path}/feed"
+    termwatch(f"stream-risk {feed} {records} {model} --output {tmp_path}/live {day}")
+    predictions = spark.read.csv(f"{tmp_path}/predictions", header=True)
+    written = predictions.selectExpr("double(probability)")
     assert rows_of(score_table(spark, f"{tmp_path}/live").read(), "probability") == rows_of(written)
 
 
@@ -53,7 +55,8 @@ def test_a_delivery_is_merged_once(termwatch, small_folder, tmp_path):
 
 
 def test_queries_follow_the_settings(termwatch, small_folder):
-    shown = termwatch(f"query regular_terms --folder {small_folder} --as-of 2018-03-01 --include-summer")
+    settings = "--as-of 2018-03-01 --include-summer"
+    shown = termwatch(f"query regular_terms --folder {small_folder} {settings}")
     assert "Summer I 2018" in shown and "2019" not in shown
     assert "orphan_rows" in termwatch(f"query source_key_audit --folder {small_folder}")
 

@@ -32,7 +32,8 @@ def test_one_hot_drops_the_first_category_and_copes_with_awkward_ones(spark):
     rows = table(spark, "id int, gender string", *enumerate(["F", "M", "a.`b`", "m", None]))
     encoded = one_hot(rows, find_categories(rows, ["gender"]))
     assert encoded.columns == ["id", "gender_M", "gender_a.`b`", "gender_m_"]
-    assert [row[1:] for row in rows_of(encoded)] == [(0, 0, 0), (1, 0, 0), (0, 1, 0), (0, 0, 1), (0, 0, 0)]
+    expected = [(0, 0, 0), (1, 0, 0), (0, 1, 0), (0, 0, 1), (0, 0, 0)]
+    assert [row[1:] for row in rows_of(encoded)] == expected
 
 
 def test_free_text_is_refused_rather_than_cut_off(spark):
@@ -46,9 +47,10 @@ def test_vectors_use_only_what_training_has_seen(spark):
     train = snapshot_rows(spark, *({"gender": g, "prior_cum_gpa": gpa} for g, gpa in seen))
     encoding = FeatureEncoding.fit(train)
     later = snapshot_rows(spark, {"gender": "X", "prior_cum_gpa": None})
-    vector = dict(zip((slot.name for slot in encoding.slots), later.select(encoding.values()).first()[0], strict=True))
-    assert list(vector)[-2:] == ["prior_cum_gpa_missing", "gender_M"]
-    assert (vector["prior_cum_gpa"], vector["prior_cum_gpa_missing"], vector["gender_M"]) == (2.5, 1, 0)
+    (values,) = later.select(encoding.values()).first()
+    vector = {slot.name: value for slot, value in zip(encoding.slots, values, strict=True)}
+    assert list(vector.items())[-2:] == [("prior_cum_gpa_missing", 1), ("gender_M", 0)]
+    assert vector["prior_cum_gpa"] == 2.5
     assert {"gender", "prior_cum_gpa"}.isdisjoint(
         slot.feature for slot in encoding.without(["gender", "prior_cum_gpa"]).slots
     )

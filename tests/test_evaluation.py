@@ -84,7 +84,8 @@ def test_outreach_lists_the_top_tenth_of_each_major(spark):
     risks = [(i, 0, 0.5) for i in range(1, 12)] + [(9, 0, 0.8), (12, 1, 0.9)]
     declared = [(i, "B23Q", "Art", "Art") for i in range(1, 12)]
     declared += [(9, "B23Q", "Art", "Bio"), (5, "B23Q", "art", "Art"), (12, "B23C", "Art", "Art")]
-    ranked = outreach_list(scored_table(spark, *risks), table(spark, EXTRACTS["major_history"], *declared))
+    majors = table(spark, EXTRACTS["major_history"], *declared)
+    ranked = outreach_list(scored_table(spark, *risks), majors)
     assert ranked.count() == 12
     assert rows_of(ranked.where("is_listed = 1")) == [
         ("Art", 1, 0, 11, 0.5, 2, 1),

@@ -17,7 +17,8 @@ from tests.comparing import rows_of
 
 def test_settings_follow_from_the_day():
     spring = Settings.on(date(2025, 2, 3), week=2)
-    assert (spring.term_name, spring.test_term, spring.validation_term) == ("Spring 2025", "B25C", "B24Q")
+    assert spring.term_name == "Spring 2025"
+    assert (spring.validation_term, spring.test_term) == ("B24Q", "B25C")
     assert FALL_2023.latest_terms(4) == ["B22C", "B22Q", "B23C", "B23Q"]
 
 
@@ -65,7 +66,9 @@ def test_active_course_weeks(spark, college):
     college.offering(fall, section="", start=date(2023, 11, 5))
     college.offering(fall, section=None, start=None)
     records = college.records(spark)
-    weeks = active_course_weeks(records["offerings"], records["term_calendar"], "Fall 2023", FALL_2023.as_of)
+    weeks = active_course_weeks(
+        records["offerings"], records["term_calendar"], "Fall 2023", FALL_2023.as_of
+    )
     assert rows_of(weeks) == [(None, None), ("", 0), ("A", 11)]
 
 

@@ -86,7 +86,8 @@ def test_a_double_major_gives_two_rows_with_equal_counts(spark):
         (1, "B17Q", 1, 5, 3),
     ]
     no_labels = table(spark, EXTRACTS["withdrawal_labels"])
-    assert rows_of(majors.major_transitions(history, no_labels)) == [("Art", "Bio", 1, 1, 1.0, None)]
+    moves = majors.major_transitions(history, no_labels)
+    assert rows_of(moves) == [("Art", "Bio", 1, 1, 1.0, None)]
 
 
 def test_only_null_and_empty_demographics_become_unknown(spark):

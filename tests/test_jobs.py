@@ -50,7 +50,10 @@ def test_a_rerun_replaces_half_written_extracts(spark, small_folder, messy_folde
 
     run_extraction(records, output, FALL_2023)
     for name, stored in read_extracts(spark, output)._asdict().items():
-        columns = (f"nullif({c}, '') AS {c}" if kind == "string" else c for c, kind in stored.dtypes)
+        columns = (
+            f"nullif({column}, '') AS {column}" if kind == "string" else column
+            for column, kind in stored.dtypes
+        )
         expected = f"SELECT {', '.join(columns)} FROM ({sql_definition(name)})"
         assert_same_rows(stored, run_sql(expected, messy_folder))
 
@@ -58,11 +61,14 @@ def test_a_rerun_replaces_half_written_extracts(spark, small_folder, messy_folde
 def test_validation_stores_every_row_on_one_side(spark, snapshot, tmp_path):
     run_validation(snapshot, str(tmp_path), FALL_2023)
     valid, quarantined = (spark.read.parquet(f"{tmp_path}/{n}") for n in ("valid", "quarantine"))
-    assert set(rows_of(valid, "is_valid")) == {(1,)} and set(rows_of(quarantined, "is_valid")) == {(0,)}
+    assert set(rows_of(valid, "is_valid")) == {(1,)}
+    assert set(rows_of(quarantined, "is_valid")) == {(0,)}
     assert_same_rows(valid.union(quarantined).select(*SNAPSHOT.names), snapshot)
 
 
-def test_the_profile_covers_the_highest_week(spark, sample_folder, snapshot, snapshot_folder, tmp_path):
+def test_the_profile_covers_the_highest_week(
+    spark, sample_folder, snapshot, snapshot_folder, tmp_path
+):
     report = run_profile(spark, snapshot_folder, str(tmp_path))
     assert {path.name for path in tmp_path.iterdir()} == set(report) and len(report) == 10
     assert set(rows_of(report["profile"], "week_number", "row_count")) == {(10, snapshot.count())}
@@ -72,7 +78,9 @@ def test_the_profile_covers_the_highest_week(spark, sample_folder, snapshot, sna
 
 
 @pytest.mark.parametrize("refit_as_tuned", [False, True])
-def test_the_model_job_reports_on_what_it_stores(spark, snapshot, snapshot_folder, tmp_path, refit_as_tuned):
+def test_the_model_job_reports_on_what_it_stores(
+    spark, snapshot, snapshot_folder, tmp_path, refit_as_tuned
+):
     report = run_model(
         spark, snapshot_folder, str(tmp_path), FALL_2023, TINY_SEARCH, TINY_BASE, refit_as_tuned
     )
@@ -135,7 +143,8 @@ def test_late_entries_are_merged_into_their_own_week(spark, tmp_path):
     first = delivery((saturday, "Absent", on_time), (sunday, None, None), (None, "Absent", on_time))
     second = delivery((saturday, "ABS", late), (saturday, "ABS", late), (saturday, "here", None))
     offers = [("first", first), ("second", second), ("second", second), ("first", first)]
-    assert [merge_delivery(rows, name, str(tmp_path)) for name, rows in offers] == [True, True, False, False]
+    merged = [merge_delivery(rows, name, str(tmp_path)) for name, rows in offers]
+    assert merged == [True, True, False, False]
     assert rows_of(weekly_attendance_table(spark, str(tmp_path)).read()) == [
         (1, 5, date(2023, 8, 27), 4, 3, late),
         (1, 5, sunday, 1, 0, None),

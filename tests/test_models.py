@@ -62,11 +62,12 @@ def test_a_fit_depends_on_nothing_but_the_training_rows(snapshot, splits):
 
 def test_class_weights_flag_more_students(training, model, splits):
     balanced = replace(FEW_TREES, balanced=True).fit(training)
-    plain, weighted = (m.score(splits.test).where("prediction = 1").count() for m in (model, balanced))
+    plain = model.score(splits.test).where("prediction = 1").count()
+    weighted = balanced.score(splits.test).where("prediction = 1").count()
     assert weighted > 1.5 * plain > 0
 
 
-def test_a_stored_model_scores_alike_without_targets_or_known_categories(spark, model, splits, tmp_path):
+def test_a_stored_model_needs_neither_targets_nor_known_categories(spark, model, splits, tmp_path):
     model.save(spark, str(tmp_path))
     strange = snapshot_rows(spark, {"gender": "never seen", "prior_cum_gpa": None})
     rows = splits.test.unionByName(strange).drop("target")
@@ -86,7 +87,8 @@ def test_one_class_gives_no_scores(spark, snapshot, splits):
     assert Search().run(training, splits.validation) == []
     assert studies.loss_curve(model, training, splits.validation).isEmpty()
     assert explanations.odds_ratios(Splits.of(stayers, FALL_2023).train, ["age"]).isEmpty()
-    by_week = studies.quality_by_week(stayers.withColumn("week_number", F.lit(4)), [4], FALL_2023, COMPACT)
+    week_four = stayers.withColumn("week_number", F.lit(4))
+    by_week = studies.quality_by_week(week_four, [4], FALL_2023, COMPACT)
     assert rows_of(by_week, "validation_rows", "model_auc") == [(splits.validation.count(), None)]
 
 
@@ -100,8 +102,8 @@ def test_features_that_say_nothing_give_trees_without_splits(spark):
     assert rows_of(RiskTree.fit(training).rules(spark)) == [(0, "TRUE", 20, 0.5)]
 
 
-def test_the_trees_written_rules_pick_out_the_rows_of_each_leaf(spark, sample_folder, training, tmp_path):
-    scored = queries.decision_tree_model(spark, sample_folder, rules_folder=str(tmp_path)).toPandas()
+def test_the_written_rules_pick_out_the_rows_of_each_leaf(spark, sample_folder, training, tmp_path):
+    scored = queries.decision_tree_model(spark, sample_folder, FALL_2023, str(tmp_path)).toPandas()
     leaves = scored[scored.term_code < "B23C"].groupby("leaf_id").target.agg(["size", "mean"])
     held_out = scored[scored.term_code == "B23C"]
     assert 10 < len(leaves) <= 64
@@ -109,7 +111,7 @@ def test_the_trees_written_rules_pick_out_the_rows_of_each_leaf(spark, sample_fo
     assert pairwise_auc(held_out.target, held_out.probability) > 0.7
 
     names = [slot.name for slot in training.encoding.slots]
-    vectors = pd.DataFrame([row[VECTOR].toArray() for row in training.rows.collect()], columns=names)
+    vectors = pd.DataFrame((row[VECTOR].values for row in training.rows.collect()), columns=names)
     rules = read_csv(spark, str(tmp_path), RULES).collect()
     assert len(rules) == len(leaves)
     for leaf_id, rule, train_rows, probability in rules:
@@ -124,7 +126,7 @@ def test_candidates_are_different_and_within_their_ranges():
     search = Search()
     candidates = search.candidates()
     assert len(set(candidates)) == 50 and candidates == Search().candidates()
-    assert {(candidate.tree_count, candidate.balanced) for candidate in candidates} == {(1000, True)}
+    assert all(candidate.tree_count == 1000 and candidate.balanced for candidate in candidates)
     for name, bounds in vars(search).items():
         if isinstance(bounds, tuple):
             assert all(bounds[0] <= getattr(c, name) <= bounds[1] for c in candidates)
@@ -173,7 +175,7 @@ def test_the_loss_curve_matches_tree_by_tree_prediction(training, model, splits)
     held_out = TrainingSet.prepare(splits.validation, model.encoding).rows
     targets = np.array([row.target for row in held_out.collect()])
     steps = [
-        [weight * row.prediction for row in tree.setFeaturesCol(VECTOR).transform(held_out).collect()]
+        weight * tree.setFeaturesCol(VECTOR).transform(held_out).toPandas().prediction
         for tree, weight in zip(model.trees.trees, model.trees.treeWeights)
     ]
     prior = np.full(len(targets), training.positives / training.row_count)
@@ -204,7 +206,8 @@ def test_each_backtested_term_learns_from_the_terms_before_it(spark, sample_fold
     terms = queries.rolling_term_backtest(spark, sample_folder).toPandas().groupby("term_code")
     assert list(terms.groups) == ["B22C", "B22Q", "B23C", "B23Q"]
     for code, rows in terms:
-        assert len(rows) == sizes[code] and set(rows.train_rows) == {sizes[sizes.index < code].sum()}
+        assert len(rows) == sizes[code]
+        assert set(rows.train_rows) == {sizes[sizes.index < code].sum()}
         (auc,) = set(rows.term_auc)
         assert auc == pytest.approx(pairwise_auc(rows.target, rows.probability)) and auc > 0.7
 

@@ -15,7 +15,8 @@ from tests.comparing import rows_of
 def test_running_totals_match_a_plain_loop(spark, many_tasks):
     chance = random.Random(1)
     groups = ["hot"] * 6 + ["cold", "rare", None]
-    rows = [(chance.choice(groups), chance.choice([0.5, chance.random()]), i, i % 7) for i in range(3000)]
+    pick = chance.choice
+    rows = [(pick(groups), pick([0.5, chance.random()]), i, i % 7) for i in range(3000)]
     summed = running_totals(
         table(spark, "name string, score double, id long, amount long", *rows),
         ["name"],

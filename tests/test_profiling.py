@@ -106,7 +106,8 @@ def test_histograms(spark):
 
 def test_stability_index(spark):
     before = [(False, 1.0, "a"), (False, 2.0, "a")]
-    rows = table(spark, "is_now boolean, x double, kind string", *before, (True, 1.0, "a"), (True, None, "a"))
+    now = [(True, 1.0, "a"), (True, None, "a")]
+    rows = table(spark, "is_now boolean, x double, kind string", *before, *now)
     drift = distributions.stability_index(rows, ["x", "kind"], is_current="is_now")
     emptied_or_filled = (0.5 - 0.0001) * math.log(0.5 / 0.0001)
     assert rows_of(drift) == [("kind", 1, 0.0), ("x", 3, pytest.approx(2 * emptied_or_filled))]
@@ -133,7 +134,8 @@ def test_table_profiles_treat_nan_as_missing_and_blank_text_as_present(spark):
         ("day,it's", 2, 1, 0.2),
         ("x", 1, 1, 0.2),
     ]
-    assert rows_of(table_profile.preview(rows, ["x"], 2)) == [(1, None, 1.0, None), (2, " ", 1.0, day)]
+    first_two = table_profile.preview(rows, ["x"], 2)
+    assert rows_of(first_two) == [(1, None, 1.0, None), (2, " ", 1.0, day)]
 
 
 @pytest.mark.parametrize("data", ["sample_folder", "messy_folder"])

@@ -30,7 +30,7 @@ def failing(rows):
 
 def test_csv_keeps_every_short_string_of_special_characters(spark, tmp_path):
     # Deliberately corrupted text, made up for the test.
-    special = '",\\\n\r\t #\0﻿ 😀a'
+    special = '",\\\n\r\t #\0\ufeff\u2028😀a'
     texts = ["".join(part) for n in (1, 2, 3) for part in itertools.product(special, repeat=n)]
     texts += ["0120", "1E03", "N/A", "NULL", "first", "x" * 100_000, None]
     rows = table(spark, "first string, n long, last string", *zip(texts, itertools.count(), texts))

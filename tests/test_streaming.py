@@ -49,7 +49,7 @@ def replay(spark, records, tmp_path, monkeypatch):
                 raise ConnectionError("power cut")
             return applied
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power"):
             patch.setattr(DeliveryLog, "append", append_and_crash)
             start(feed, output).awaitTermination()
         start(feed, output).awaitTermination()
@@ -63,7 +63,7 @@ def test_intake(spark, records, replay):
 
     entries = Counter(rows_of(records["attendance"]))
     students = {uid for (uid,) in rows_of(records["students"], "student_uid")}
-    spans = {key: span for key, *span in rows_of(records["offerings"], "offer_id", "start_date", "end_date")}
+    spans = {row.offer_id: (row.start_date, row.end_date) for row in records["offerings"].collect()}
 
     def outcome(uid, term_id, offer_id, day, *_):
         if uid not in students:
@@ -83,13 +83,17 @@ def test_intake(spark, records, replay):
 
 
 def test_absence_rates(spark, records, messy_folder, replay):
-    output = replay("attendance", lambda feed, to: absence.start_absence_rates(feed, records, to, FALL_2023))
+    output = replay(
+        "attendance", lambda feed, to: absence.start_absence_rates(feed, records, to, FALL_2023)
+    )
     stored = absence.rate_table(spark, output).read().drop("records", "absences")
     assert_same_rows(stored, run_sql(sql_definition("running_absence"), messy_folder))
 
 
 def test_labels(spark, records, messy_folder, replay):
-    output = replay("enrollments", lambda feed, to: labels.start_labels(feed, records, to, FALL_2023))
+    output = replay(
+        "enrollments", lambda feed, to: labels.start_labels(feed, records, to, FALL_2023)
+    )
     stored = labels.label_table(spark, output).read()
     assert_same_rows(stored, run_sql(sql_definition("withdrawal_counts"), messy_folder))
 
