@@ -40,6 +40,7 @@ _OPTIONS = {
     "--records": dict(required=True, help="the folder of source tables, or a JDBC URL"),
     "--records-format": dict(default="parquet", help="the format of the source files"),
     "--jdbc-properties": dict(type=Path, help="a file of name=value lines, such as the login"),
+    "--jdbc-queries": dict(type=Path, help="a folder of <table>.sql for tables named otherwise"),
     "--readers": dict(type=int, default=8, help="connections for each large database table"),
     "--extracts": dict(required=True, help="the folder of CSV extracts"),
     "--snapshots": dict(required=True, help="the folder of weekly snapshots"),
@@ -65,7 +66,7 @@ _OPTIONS = {
     "--folder": dict(required=True, help="the folder of source tables, as Parquet"),
     "--save-to": dict(help="a folder for the result as Parquet (default: show its first rows)"),
 }
-_SOURCE = ("--records", "--records-format", "--jdbc-properties", "--readers")
+_SOURCE = ("--records", "--records-format", "--jdbc-properties", "--jdbc-queries", "--readers")
 _COHORT = ("--as-of", "--first-year", "--include-summer")
 _TERMS = ("--as-of", "--validation-term", "--test-term")
 _SEARCH = ("--trials", "--trees")
@@ -244,13 +245,14 @@ def _records(spark: SparkSession, args: Arguments) -> StudentRecords:
         return StudentRecords.from_folder(spark, args.records, args.records_format)
     lines = args.jdbc_properties.read_text().splitlines() if args.jdbc_properties else []
     properties = dict(line.split("=", 1) for line in lines if "=" in line)
+    files = args.jdbc_queries.glob("*.sql") if args.jdbc_queries else []
+    queries = {path.stem: path.read_text() for path in files}
     database = Database(spark, args.records, properties)
-    return StudentRecords.from_database(database, readers=args.readers)
+    return StudentRecords.from_database(database, queries, args.readers)
 
 
 def _latest_snapshot(spark: SparkSession, args: Arguments) -> DataFrame:
-    store = SnapshotStore(spark, args.snapshots)
-    return store.read(store.latest_week())
+    return SnapshotStore(spark, args.snapshots).read_latest()
 
 
 def _feed(spark: SparkSession, args: Arguments, table: str) -> DataFrame:

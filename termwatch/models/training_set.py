@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from termwatch.functions import named
 from termwatch.models.encoding import FeatureEncoding
+from termwatch.schemas import STUDENT_TERM
 from termwatch.sources.scratch import checkpoint
 
 VECTOR = "_features"
@@ -20,9 +21,9 @@ _MIN_TASK_ROWS = 10_000
 _MAX_TASK_ROWS = 2_000_000
 
 
-def feature_vector(encoding: FeatureEncoding, values: Column | None = None) -> Column:
+def feature_vector(encoding: FeatureEncoding) -> Column:
     """The MLlib vector column. Its metadata spares MLlib a job to find the vector's length."""
-    vector = array_to_vector(encoding.values() if values is None else values)
+    vector = array_to_vector(encoding.values())
     return vector.alias(VECTOR, metadata={"ml_attr": {"num_attrs": len(encoding.slots)}})
 
 
@@ -55,16 +56,12 @@ class TrainingSet:
 
         cores = train.sparkSession.sparkContext.defaultParallelism
         tasks = _task_count(positives + negatives, cores)
-        content = ["student_id", "term_code", "vector", "target"]
-        placed = (
-            train.withColumn("vector", encoding.values())
-            .select(*content)
-            .repartition(tasks, *content)
-            .sortWithinPartitions(*content)
-        )
+        content = [*STUDENT_TERM, *encoding.features, "target"]
         weight = f"if(target = 1, {negatives / max(positives, 1)!r}D, 1D)"
-        rows = placed.select(
-            feature_vector(encoding, placed["vector"]), "target", *named(class_weight=weight)
+        rows = (
+            train.repartition(tasks, *content)
+            .sortWithinPartitions(*content)
+            .select(feature_vector(encoding), "target", *named(class_weight=weight))
         )
         return cls(encoding, checkpoint(rows), positives, negatives)
 

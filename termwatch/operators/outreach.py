@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwatch.functions import named
+from termwatch.operators.evaluation import DECISION_THRESHOLD
 from termwatch.operators.ordering import running_totals
 from termwatch.schemas import STUDENT_TERM
 
@@ -34,3 +35,33 @@ def outreach_list(scored: DataFrame, major_history: DataFrame, one_in: int = 10)
         "running_students AS risk_rank",
         f"int((running_students - 1) * {one_in:d} < total_students) AS is_listed",
     )
+
+
+def risk_changes(scored_weeks: DataFrame, week: int) -> DataFrame:
+    """Each student's absence rate and highest risk in a week, next to those of the week before.
+
+    ``is_newly_flagged`` marks those over the decision threshold who were under it, or had no
+    score, a week earlier: the names that advisers have not seen yet.
+    """
+
+    def highest(column: str, in_week: int) -> str:
+        return f"max(if(week_number = {in_week:d}, {column}, NULL))"
+
+    was_flagged = f"coalesce(previous_probability > {DECISION_THRESHOLD}, false)"
+    return (
+        scored_weeks.groupBy(*STUDENT_TERM)
+        .agg(
+            *named(
+                previous_absence_rate=highest("absence_rate", week - 1),
+                absence_rate=highest("absence_rate", week),
+                previous_probability=highest("probability", week - 1),
+                probability=highest("probability", week),
+            )
+        )
+        .where("probability IS NOT NULL")
+        .selectExpr(
+            "*",
+            "probability - previous_probability AS risk_change",
+            f"int(probability > {DECISION_THRESHOLD} AND NOT {was_flagged}) AS is_newly_flagged",
+        )
+    )

@@ -37,6 +37,18 @@ EXTENDED_FEATURES = [
     "absence_rate",
 ]
 
+# The extended features that are null where a student has no past, major, GPA or roll call.
+OPTIONAL_FEATURES = [
+    "prior_drop_rate",
+    "withdrew_1",
+    "withdrew_2",
+    "withdrew_3",
+    "major_changed",
+    "distinct_majors",
+    "prior_cum_gpa",
+    "absence_rate",
+]
+
 
 def condensed_extracts(
     records: StudentRecords, settings: Settings, weeks: Sequence[int] | None = None

@@ -29,17 +29,13 @@ def run_extraction(records: StudentRecords, folder: str, settings: Settings) ->
     spark = cohort.sparkSession
     students = records["students"].join(cohort, "student_id", "left_semi")
     extraction = Extraction(records, settings, students)
+    extracts = {name: getattr(extraction, name) for name in EXTRACTS if name != "student_cohort"}
+    extracts["student_cohort"] = cohort
 
     manifest = Location(spark, folder) / _MANIFEST
     manifest.write_json(None)
-
-    def write(name: str, rows: DataFrame) -> None:
-        write_csv(rows, f"{folder}/{name}")
-        (Location(spark, folder) / name).mark_finished()
-
-    extracts = {name: getattr(extraction, name) for name in EXTRACTS if name != "student_cohort"}
-    extracts["student_cohort"] = cohort
-    run_together(spark, [partial(write, name, rows) for name, rows in extracts.items()])
+    writes = [partial(write_csv, rows, f"{folder}/{name}") for name, rows in extracts.items()]
+    run_together(spark, writes)
     manifest.write_json({"as_of": settings.as_of.isoformat(), "extracts": list(EXTRACTS)})
 
 

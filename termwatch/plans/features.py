@@ -12,6 +12,7 @@ from termwatch.operators.quality import validate_snapshot
 from termwatch.operators.snapshot import feature_table, weekly_feature_tables
 from termwatch.plans.extraction import read_extracts
 from termwatch.settings import Settings
+from termwatch.sources.files import Location
 from termwatch.sources.snapshots import SnapshotStore
 
 TERM_WEEKS = range(1, 17)
@@ -56,5 +57,5 @@ def run_validation(snapshot: DataFrame, folder: str, settings: Settings) -> Data
     checked = validate_snapshot(snapshot, settings)
     paths = {f"{folder}/valid": "is_valid = 1", f"{folder}/quarantine": "is_valid = 0"}
     for path, condition in paths.items():
-        checked.where(condition).write.parquet(path, mode="overwrite")
+        Location(snapshot.sparkSession, path).replace_table(checked.where(condition))
     return snapshot.sparkSession.read.schema(checked.schema).parquet(*paths)

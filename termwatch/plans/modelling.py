@@ -17,7 +17,6 @@ from termwatch.plans.reports import write_report
 from termwatch.session import run_together
 from termwatch.settings import Settings
 from termwatch.sources.csv_files import read_csv, write_csv
-from termwatch.sources.files import Location
 from termwatch.sources.snapshots import SnapshotStore
 
 log = logging.getLogger(__name__)
@@ -43,8 +42,7 @@ def run_model(
     ``base_confusion_matrix``, ``base_metrics``, ``trials``, ``test_metrics`` and ``predictions``.
     The test term is still running, so its labels and ``test_metrics`` are provisional.
     """
-    store = SnapshotStore(spark, snapshot_folder)
-    snapshot = store.read(store.latest_week())
+    snapshot = SnapshotStore(spark, snapshot_folder).read_latest()
     splits = Splits.of(snapshot, settings)
     training = TrainingSet.before(settings.validation_term, snapshot)
 
@@ -87,18 +85,18 @@ def run_training(
 
 
 def run_scoring(
-    snapshot: DataFrame, model_folder: str, predictions_folder: str, settings: Settings
+    snapshot: DataFrame, model_folder: str, output_folder: str, settings: Settings
 ) -> DataFrame:
-    """Write the stored model's predictions for the test term, whose rows need no ``target``."""
+    """Write the stored model's ``predictions`` for the test term, whose rows need no target."""
     model = RiskModel.load(snapshot.sparkSession, model_folder)
-    return write_predictions(model, Splits.of(snapshot, settings).test, predictions_folder)
+    current = Splits.of(snapshot, settings).test
+    return write_predictions(model, current, f"{output_folder}/predictions")
 
 
 def write_predictions(model: RiskModel, rows: DataFrame, folder: str) -> DataFrame:
     """Store the scored rows as CSV, their categories one-hot encoded, and read them back."""
     predictions = one_hot(model.score(rows), model.encoding.categories)
     write_csv(predictions, folder)
-    Location(rows.sparkSession, folder).mark_finished()
     return read_csv(rows.sparkSession, folder, predictions.schema)
 
 

@@ -18,8 +18,7 @@ def write_report(
 
     def write(name: str) -> DataFrame:
         location, rows = Location(spark, folder) / name, tables[name]()
-        rows.write.parquet(str(location), mode="overwrite")
-        location.mark_finished()
+        location.replace_table(rows)
         return spark.read.schema(rows.schema).parquet(str(location))
 
     return dict(zip(tables, run_together(spark, [partial(write, name) for name in tables])))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termwatch.operators.extracts import Extraction
-from termwatch.operators.snapshot import condensed_extracts, feature_table
+from termwatch.operators.snapshot import condensed_extracts, feature_table, weekly_feature_tables
 from termwatch.settings import Settings
 from termwatch.sources.records import StudentRecords
 from termwatch.sources.scratch import materialize
@@ -24,3 +26,11 @@ def snapshot_of(spark: SparkSession, folder: str, settings: Settings) -> DataFra
 def stored_snapshot_of(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
     """The snapshot computed and stored, for a query that reads it several times."""
     return materialize(snapshot_of(spark, folder, settings), "snapshot")
+
+
+def stored_weeks_of(
+    spark: SparkSession, folder: str, settings: Settings, weeks: Sequence[int]
+) -> DataFrame:
+    """The snapshots of several weeks, computed together and stored with their ``week_number``."""
+    extracts = condensed_extracts(StudentRecords.from_folder(spark, folder), settings, weeks)
+    return materialize(weekly_feature_tables(extracts, settings, weeks), "snapshots")

@@ -7,20 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from termwatch.models.tuning import Search
-from termwatch.operators.snapshot import condensed_extracts, weekly_feature_tables
+from termwatch.operators.snapshot import condensed_extracts
 from termwatch.operators.table_profile import preview
 from termwatch.plans.extraction import extract_sizes, read_extracts, run_extraction
 from termwatch.plans.features import TERM_WEEKS, run_backfill, run_features, store_contents
 from termwatch.plans.modelling import run_model
 from termwatch.plans.profiling import run_profile
 from termwatch.plans.weekly_run import WeeklyRun
-from termwatch.queries.inputs import snapshot_of
+from termwatch.queries.inputs import snapshot_of, stored_weeks_of
 from termwatch.queries.models import SCORED
 from termwatch.schemas import SNAPSHOT, STUDENT_TERM
 from termwatch.settings import FALL_2023, Settings
 from termwatch.sources.csv_files import read_csv, write_csv
 from termwatch.sources.records import StudentRecords
-from termwatch.sources.scratch import materialize, scratch_folder
+from termwatch.sources.scratch import scratch_folder
 from termwatch.sources.snapshots import SnapshotStore
 
 # A search small enough for trying the model job out. Scheduled runs take ``Search()``.
@@ -123,8 +123,7 @@ def csv_extract_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def _store_weeks(spark: SparkSession, folder: str, settings: Settings, weeks: Sequence[int]) -> str:
     """A new store into which the weeks are written one after the other."""
-    extracts = condensed_extracts(StudentRecords.from_folder(spark, folder), settings, weeks)
-    snapshots = materialize(weekly_feature_tables(extracts, settings, weeks), "snapshots")
+    snapshots = stored_weeks_of(spark, folder, settings, weeks)
     store_folder = scratch_folder(spark, "snapshots")
     for week in weeks:
         SnapshotStore(spark, store_folder).write_weeks(snapshots, [week])

@@ -12,17 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from termwatch.models import explanations, studies
 from termwatch.models.boosting import COMPACT, Boosting
 from termwatch.models.decision_tree import RiskTree
+from termwatch.models.encoding import FeatureEncoding
 from termwatch.models.splits import Splits
 from termwatch.models.training_set import TrainingSet
 from termwatch.models.tuning import Search, trials_table
 from termwatch.operators import evaluation, outreach
-from termwatch.operators.snapshot import condensed_extracts, weekly_feature_tables
+from termwatch.operators.snapshot import EXTENDED_FEATURES, OPTIONAL_FEATURES
 from termwatch.plans.modelling import run_scoring, run_training
-from termwatch.queries.inputs import extraction_of, stored_snapshot_of
+from termwatch.queries.features import extended_features
+from termwatch.queries.inputs import extraction_of, stored_snapshot_of, stored_weeks_of
 from termwatch.schemas import NUMERIC_FEATURES, STUDENT_TERM
 from termwatch.settings import FALL_2023, Settings
 from termwatch.sources.csv_files import write_csv
-from termwatch.sources.records import StudentRecords
 from termwatch.sources.scratch import materialize, scratch_folder
 
 SCORED = [*STUDENT_TERM, "absence_rate", "target", "probability", "prediction"]
@@ -43,12 +44,13 @@ def decision_tree_model(
     spark: SparkSession,
     folder: str,
     settings: Settings = FALL_2023,
-    rules_folder: str | None = None,
+    output_folder: str | None = None,
 ) -> DataFrame:
-    """The leaf and risk of past students in one readable tree, whose rules are written as CSV."""
+    """The leaf and risk of past students in one tree, whose ``rules`` are written as CSV."""
     training, splits = _prepare(spark, folder, settings)
     tree = RiskTree.fit(training)
-    write_csv(tree.rules(spark).coalesce(1), rules_folder or scratch_folder(spark, "tree-rules"))
+    output_folder = output_folder or scratch_folder(spark, "tree")
+    write_csv(tree.rules(spark).coalesce(1), f"{output_folder}/rules")
     return tree.score(splits.train.unionByName(splits.validation)).select(
         *STUDENT_TERM, "absence_rate", "target", "leaf_id", "probability", "prediction"
     )
@@ -72,7 +74,7 @@ def saved_model_scoring(
     snapshot, output = stored_snapshot_of(spark, folder, settings), scratch_folder(spark, "model")
     fitted = run_training(snapshot, f"{output}/model", settings, replace(COMPACT, balanced=True))
     rows = fitted.with_probability(snapshot, "probability_before_saving")
-    predictions = run_scoring(rows, f"{output}/model", f"{output}/predictions", settings)
+    predictions = run_scoring(rows, f"{output}/model", output, settings)
     return predictions.select(*SCORED, "probability_before_saving")
 
 
@@ -107,6 +109,30 @@ def outreach_list(spark: SparkSession, folder: str, settings: Settings = FALL_20
     return outreach.outreach_list(COMPACT.fit(training).with_probability(splits.test), majors)
 
 
+def weekly_risk_changes(
+    spark: SparkSession, folder: str, settings: Settings = FALL_2023
+) -> DataFrame:
+    """How the last week's attendance moved each current student's risk under one model."""
+    weeks = stored_weeks_of(spark, folder, settings, [settings.week - 1, settings.week])
+    snapshot = weeks.where(f"week_number = {settings.week:d}")
+    model = COMPACT.fit(TrainingSet.before(settings.validation_term, snapshot))
+    scored = model.with_probability(Splits.of(weeks, settings).test)
+    return outreach.risk_changes(scored, settings.week)
+
+
+def all_student_risk_scores(
+    spark: SparkSession, folder: str, settings: Settings = FALL_2023
+) -> DataFrame:
+    """One risk per current student from the extended features, so new students get one too."""
+    features = materialize(extended_features(spark, folder, settings), "extended-features")
+    splits = Splits.of(features, settings)
+    encoding = FeatureEncoding.fit(
+        splits.train, EXTENDED_FEATURES, text=(), may_be_missing=OPTIONAL_FEATURES
+    )
+    model = COMPACT.fit(TrainingSet.prepare(splits.train, encoding))
+    return model.score(splits.test).select(*SCORED, "is_new_student")
+
+
 def risk_decile_report(
     spark: SparkSession, folder: str, settings: Settings = FALL_2023
 ) -> DataFrame:
@@ -137,8 +163,7 @@ def model_quality_by_week(
     weeks: tuple[int, ...] = (1, 4, 10),
 ) -> DataFrame:
     """How early in a term withdrawals can be predicted."""
-    extracts = condensed_extracts(StudentRecords.from_folder(spark, folder), settings, weeks)
-    snapshots = materialize(weekly_feature_tables(extracts, settings, weeks), "snapshots")
+    snapshots = stored_weeks_of(spark, folder, settings, weeks)
     return studies.quality_by_week(snapshots, weeks, settings, COMPACT)
 
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from termwatch.sources.files import Location
+
 _DIALECT = {
     "header": "true",
     # Quotes are doubled, as in RFC 4180, so that backslashes and NULs are ordinary characters.
@@ -32,8 +34,8 @@ READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false", "mode
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Store a table as a folder of headed CSV files, replacing what was stored there."""
-    rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    """Store a table as a folder of headed CSV files, replacing the table stored there."""
+    Location(rows.sparkSession, path).replace_table(rows, "csv", **WRITE_OPTIONS)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# The key range is counted in this many cells, and a crowded cell is counted again in as many.
+# A crowded range of keys is counted again in this many cells.
 _CELLS = 1024
 
 
 class _KeyRange(NamedTuple):
-    low: int
-    high: int
+    """The keys from ``low`` to ``high``, or the null key if both are None."""
+
+    low: int | None
+    high: int | None
     rows: int
 
 
@@ -34,64 +35,81 @@ class Database:
         self,
         table_or_query: str,
         schema: StructType,
-        split_by: str | None = None,
+        split_by: Sequence[str] = (),
         readers: int = 8,
     ) -> DataFrame:
         """A table, or the result of a SELECT, with the declared columns and types.
 
-        With ``split_by``, an integer column, up to ``readers`` tasks each read one range of it.
-        The ranges are open at both ends and the first takes the nulls, so every row arrives
-        exactly once. They hold about equally many rows, however unevenly the keys are spread.
+        About ``readers`` tasks each read one range of the first ``split_by`` column, an integer.
+        The ranges are open at both ends and the first takes the nulls, so every row arrives exactly
+        once. Ids tend to lie in clumps, so the ranges are not equally wide but hold about equally
+        many rows. A value with several readers' worth of rows is divided by the next column.
         """
         is_query = re.match(r"\s*(select|with)\b", table_or_query, re.IGNORECASE)
         source = f"({table_or_query}) source_rows" if is_query else table_or_query
-        cuts = self._even_cuts(source, split_by, readers) if split_by and readers > 1 else []
-        rows = self._load(source, _range_predicates(split_by, cuts) if cuts else None)
+        rows = self._load(source, self._divide(source, "1 = 1", split_by, readers))
         return rows.select(*(F.col(c.name).cast(c.dataType).alias(c.name) for c in schema))
 
-    def _even_cuts(self, source: str, key: str, readers: int) -> list[int]:
-        """The keys at which a new reader takes over, found from counts that the database makes."""
-        pending = self._count_ranges(source, key, f"{key} IS NOT NULL")
-        share = sum(cell.rows for cell in pending) / readers
+    def _divide(self, source: str, condition: str, keys: Sequence[str], readers: int) -> list[str]:
+        """Conditions that share out the rows for which ``condition`` holds."""
+        if not keys or readers < 2:
+            return [condition]
+        key = keys[0]
+        ranges = _deal(self._cells(source, condition, key, readers), readers)
+        total = sum(key_range.rows for key_range in ranges)
+
+        conditions = []
+        for i, key_range in enumerate(ranges):
+            bounds = [condition]
+            if i > 0:
+                bounds.append(f"{key} >= {key_range.low}")
+            if i + 1 < len(ranges):
+                below_next = f"{key} < {ranges[i + 1].low}"
+                bounds.append(below_next if i > 0 else f"({below_next} OR {key} IS NULL)")
+            its_readers = round(readers * key_range.rows / total)
+            conditions += self._divide(source, " AND ".join(bounds), keys[1:], its_readers)
+        return conditions or [condition]
+
+    def _cells(self, source: str, condition: str, key: str, readers: int) -> list[_KeyRange]:
+        """Ranges, nulls first, that each hold one key or at most half of a reader's share."""
+        pending = self._count(source, condition, key, f"CASE WHEN {key} IS NULL THEN 0 ELSE 1 END")
+        limit = sum(cell.rows for cell in pending) / readers / 2
         cells = []
         while pending:
-            cell = pending.pop()
-            if cell.low == cell.high or cell.rows <= share / 2:
-                cells.append(cell)
-            else:
+            cell, parts = pending.pop(), []
+            if cell.low != cell.high and cell.rows > limit:
+                inside = f"{condition} AND {key} BETWEEN {cell.low} AND {cell.high}"
                 width = (cell.high - cell.low) // _CELLS + 1
-                inside = f"{key} BETWEEN {cell.low} AND {cell.high}"
-                pending += self._count_ranges(source, key, inside, width)
-
-        cuts, rows_before = [], 0
-        for cell in sorted(cells):
-            middle = rows_before + cell.rows / 2
-            if rows_before and len(cuts) < readers - 1 and middle >= share * (len(cuts) + 1):
-                cuts.append(cell.low)
-            rows_before += cell.rows
-        return cuts
-
-    def _count_ranges(
-        self, source: str, key: str, condition: str, width: int | None = None
-    ) -> list[_KeyRange]:
-        """The least key, greatest key and row count: overall, or per stretch of ``width`` keys."""
-        cell = f"CAST({key} / {width} AS DECIMAL(19, 0))" if width else "0"
+                parts = self._count(source, inside, key, f"CAST({key} / {width} AS DECIMAL(19, 0))")
+            if len(parts) > 1:
+                pending += parts
+            else:
+                cells.append(cell)
+        return sorted(cells, key=lambda cell: (cell.low is not None, cell.low))
+
+    def _count(self, source: str, condition: str, key: str, cell: str) -> list[_KeyRange]:
+        """Have the database find the range of keys and the number of rows in each ``cell``."""
         counts = self._load(
             "(SELECT MIN(split_key) AS low_key, MAX(split_key) AS high_key,"
             " SUM(CAST(1 AS DECIMAL(19, 0))) AS row_total"
             f" FROM (SELECT {key} AS split_key, {cell} AS cell FROM {source} WHERE {condition})"
             " split_keys GROUP BY cell) key_ranges"
         )
-        return [_KeyRange(*map(int, row)) for row in counts.collect()]
+        whole_numbers = counts.select(*(F.col(name).cast("long") for name in counts.columns))
+        return [_KeyRange(*row) for row in whole_numbers.collect()]
 
     def _load(self, source: str, predicates: list[str] | None = None) -> DataFrame:
         properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
         return self.spark.read.jdbc(self.url, source, predicates=predicates, properties=properties)
 
 
-def _range_predicates(key: str, cuts: list[int]) -> list[str]:
-    return [
-        f"{key} < {cuts[0]} OR {key} IS NULL",
-        *(f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)),
-        f"{key} >= {cuts[-1]}",
-    ]
+def _deal(cells: Sequence[_KeyRange], readers: int) -> list[_KeyRange]:
+    """Join neighbouring cells, giving each to the reader in whose share its middle row lies."""
+    total, rows_before = sum(cell.rows for cell in cells), 0
+    ranges: dict[int, _KeyRange] = {}
+    for cell in cells:
+        reader = int(readers * (rows_before + cell.rows / 2) / total)
+        so_far = ranges.get(reader, cell._replace(rows=0))
+        ranges[reader] = _KeyRange(so_far.low, cell.high, so_far.rows + cell.rows)
+        rows_before += cell.rows
+    return list(ranges.values())

@@ -1,11 +1,11 @@
-"""Markers, listings and small documents on any file system that Spark can reach."""
+"""Folders, markers and small documents on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import json
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 FINISHED_MARKER = "_SUCCESS"
 
@@ -27,21 +27,25 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        file_system, path = self._resolve()
-        if not file_system.exists(path):
-            return []
-        return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
-
-    def glob(self, pattern: str) -> list[str]:
-        """The paths under this folder that match a pattern."""
-        file_system, path = (self / pattern)._resolve()
-        return [entry.getPath().toString() for entry in file_system.globStatus(path) or ()]
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names in this folder that match a pattern; none if it does not exist."""
+        return sorted(entry.getPath().getName() for entry in self._matches(pattern))
 
     def touch(self) -> None:
         self._write(b"")
 
+    def replace_table(self, rows: DataFrame, file_format: str = "parquet", **options: str) -> None:
+        """Store a table here in place of an earlier one, and mark it finished.
+
+        Anything here that Spark did not write as a table stops the job, so that a mistyped path
+        cannot cost somebody their files.
+        """
+        file_system, path = self._resolve()
+        if file_system.isFile(path) or len(self._matches("[!_.]*")) > len(self._matches("part-*")):
+            raise FileExistsError(f"{self} holds something other than a table")
+        rows.write.save(self._text, file_format, "overwrite", **options)
+        self.mark_finished()
+
     def is_finished(self) -> bool:
         """Whether the table in this folder was written to its end."""
         return (self / FINISHED_MARKER).exists()
@@ -75,6 +79,10 @@ class Location:
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
 
+    def _matches(self, pattern: str) -> Any:
+        file_system, path = (self / pattern)._resolve()
+        return file_system.globStatus(path) or ()
+
     def _write(self, content: bytes) -> None:
         file_system, path = self._resolve()
         stream = file_system.create(path, True)

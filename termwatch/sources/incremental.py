@@ -3,12 +3,16 @@
 Every delivery is written to a folder ``version=<n>`` of its own and counts once a marker with its
 name is in that folder. Nothing stored is ever changed, so readers are never disturbed, and a
 delivery that was cut short is simply written again. A table takes one writer at a time.
+
+So that reads need few folders, every 16 deliveries are compacted into one version, every 16 of
+those into one, and so on. No delivery has to wait for the whole table to be rewritten.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from urllib.parse import quote, unquote
+from dataclasses import dataclass, field
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,143 +24,142 @@ from termwatch.sources.files import Location
 from termwatch.sources.scratch import cached, small_table
 
 _MARKER = "_applied-"
+_COMPACTION = f"{_MARKER}compaction-of-"
 
 # A delivery that touches more terms than this is a backfill, for which pruning would gain nothing.
-_MAX_PRUNING_VALUES = 200
+_MAX_PRUNING_TERMS = 200
 
 
+@dataclass
 class DeliveryLog:
-    """An append-only table. Files are sorted by ``term_column``, so that reads skip terms."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType,
-        term_column: str | None = None,
-        partition_by: Sequence[str] = (),
-    ) -> None:
-        self._spark = spark
-        self._folder = Location(spark, folder)
-        self._schema = schema
-        self._term_column = term_column
-        self._partition_by = list(partition_by)
-
-    def versions(self) -> dict[str, int]:
-        """The version under which each applied delivery is stored, oldest first."""
-        markers = (path.split("/")[-2:] for path in self._folder.glob(f"version=*/{_MARKER}*"))
-        found = sorted((int(folder.removeprefix("version=")), name) for folder, name in markers)
-        return {unquote(name.removeprefix(_MARKER)): version for version, name in found}
-
-    def version_folder(self, version: int) -> Location:
-        return self._folder / f"version={version}"
-
-    def append(self, delivery: str, rows: DataFrame) -> bool:
+    """A table that deliveries add rows to.
+
+    Attributes:
+        term_column: Files are sorted by it, so that reads can skip the terms they do not need.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    term_column: str | None = None
+    partition_by: Sequence[str] = ()
+    compact_every: int = 16
+    _markers: list[str] = field(default_factory=list, init=False, repr=False)
+
+    def __post_init__(self) -> None:
+        if self.compact_every < 2:
+            raise ValueError("compacting takes at least two versions")
+
+    def read(self) -> DataFrame:
+        """The table as it stands."""
+        return self._combine(self._live_versions())
+
+    def changes(self, delivery: str) -> DataFrame:
+        """The rows that an applied delivery brought."""
+        return self._combine([self._applied().index(_marker_of(delivery)) + 1])
+
+    def has(self, delivery: str) -> bool:
+        return _marker_of(delivery) in self._applied()
+
+    def apply(self, delivery: str, rows: DataFrame) -> bool:
         """Store a delivery's rows. Returns False, and stores nothing, if it was applied before."""
-        versions = self.versions()
-        if delivery in versions:
+        if self.has(delivery):
             return False
-        folder = self.version_folder(max(versions.values(), default=0) + 1)
-        if self._term_column is not None:
-            rows = rows.sortWithinPartitions(*self._partition_by, self._term_column)
-        rows.select(*self._schema.names).write.save(
-            str(folder), "parquet", "overwrite", self._partition_by, partitionOverwriteMode="static"
-        )
-        (folder / f"{_MARKER}{quote(delivery, safe='')}").touch()
+        self._write(_marker_of(delivery), rows)
+        deliveries = sum(not marker.startswith(_COMPACTION) for marker in self._applied())
+        while deliveries % self.compact_every == 0:
+            latest = self._live_versions()[-self.compact_every :]
+            self._write(f"{_COMPACTION}{len(latest)}", self._combine(latest))
+            deliveries //= self.compact_every
         return True
 
-    def read(self, versions: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given versions, or of all applied ones, each with its ``version``."""
-        versions = list(self.versions().values()) if versions is None else versions
-        schema = StructType([*self._schema, StructField("version", INT)])
-        if not versions:
-            return small_table(self._spark, [], schema)
-        paths = [str(self.version_folder(version)) for version in versions]
-        stored = self._spark.read.load(paths, "parquet", schema, basePath=str(self._folder))
-        return stored.select(*schema.names)
-
     def terms_of(self, rows: DataFrame) -> Column:
         """A filter that can be pushed down to the files and keeps all the terms of ``rows``."""
-        if self._term_column is None:
+        if self.term_column is None:
             return F.lit(True)
-        term = F.col(self._term_column)
-        found = [row[0] for row in rows.select(term).distinct().take(_MAX_PRUNING_VALUES + 1)]
-        if len(found) > _MAX_PRUNING_VALUES:
+        term = F.col(self.term_column)
+        found = [row[0] for row in rows.select(term).distinct().take(_MAX_PRUNING_TERMS + 1)]
+        if len(found) > _MAX_PRUNING_TERMS:
             return F.lit(True)
         return term.isin([value for value in found if value is not None]) | term.isNull()
 
+    def superseded_folders(self) -> list[str]:
+        """Folders whose Parquet files are no longer read and may be deleted. Keep their markers."""
+        superseded = set(range(1, len(self._applied()) + 1)).difference(self._live_versions())
+        return [str(self._version_folder(version)) for version in sorted(superseded)]
 
-class UpsertTable:
-    """A keyed table in which a delivery replaces all the rows of the keys that it brings.
+    def _combine(self, versions: Sequence[int]) -> DataFrame:
+        return self._load(versions).drop("version")
 
-    A delivery writes only those rows, so its cost follows its own size and not the table's.
-    Reading takes each key from its latest version. To keep that cheap, the table is written out
-    whole after every ``compact_after`` deliveries, and older versions are then no longer read.
-    """
+    def _load(self, versions: Sequence[int]) -> DataFrame:
+        schema = StructType([*self.schema, StructField("version", INT)])
+        if not versions:
+            return small_table(self.spark, [], schema)
+        paths = [str(self._version_folder(version)) for version in versions]
+        stored = self.spark.read.load(paths, "parquet", schema, basePath=self.folder)
+        return stored.select(*schema.names)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType,
-        keys: Sequence[str],
-        term_column: str | None = None,
-        compact_after: int = 50,
-    ) -> None:
-        self._log = DeliveryLog(spark, folder, schema, term_column)
-        self._keys = list(keys)
-        self._compact_after = compact_after
+    def _write(self, marker: str, rows: DataFrame) -> None:
+        folder = self._version_folder(len(self._applied()) + 1)
+        if self.term_column is not None:
+            rows = rows.sortWithinPartitions(*self.partition_by, self.term_column)
+        writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
+        writer.save(str(folder), "parquet", "overwrite", partitionOverwriteMode="static")
+        (folder / marker).touch()
 
-    def read(self) -> DataFrame:
-        """The table as it stands."""
-        versions = self._live_versions()
-        rows = self._log.read(versions)
-        return self._latest(rows) if len(versions) > 1 else rows.drop("version")
+    def _applied(self) -> list[str]:
+        """The markers of versions 1, 2 and so on. Only those not seen before are looked up."""
+        while found := self._version_folder(len(self._markers) + 1).names(f"{_MARKER}*"):
+            self._markers.append(found[0])
+        return self._markers
 
-    def changes(self, delivery: str) -> DataFrame:
-        """The rows that an applied delivery wrote."""
-        return self._log.read([self._log.versions()[f"delivery-{delivery}"]]).drop("version")
+    def _live_versions(self) -> list[int]:
+        live: list[int] = []
+        for version, marker in enumerate(self._applied(), start=1):
+            if marker.startswith(_COMPACTION):
+                del live[-int(marker.removeprefix(_COMPACTION)) :]
+            live.append(version)
+        return live
+
+    def _version_folder(self, version: int) -> Location:
+        return Location(self.spark, self.folder) / f"version={version}"
+
+
+@dataclass(kw_only=True)
+class UpsertTable(DeliveryLog):
+    """A table in which a delivery replaces all the rows of the ``keys`` that it brings.
+
+    A delivery writes only those rows, and reading takes each key from its latest version.
+    """
 
-    def upsert(self, delivery: str, rows: DataFrame) -> bool:
-        """Replace or add the rows' keys. Returns False if the delivery was applied before."""
-        applied = self._log.append(f"delivery-{delivery}", rows)
-        if len(self._live_versions()) > self._compact_after:
-            self.compact()
-        return applied
+    keys: Sequence[str]
 
     def merge(
         self, delivery: str, news: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> bool:
-        """Upsert what ``combine`` makes of the news together with the stored rows of their keys."""
-        if f"delivery-{delivery}" in self._log.versions():
+        """Apply what ``combine`` makes of the news together with the stored rows of their keys."""
+        if self.has(delivery):
             return False
+        versions = self._live_versions()
+        if not versions:
+            return self.apply(delivery, combine(news))
         with cached(news):
-            stored = self._log.read(self._live_versions()).where(self._log.terms_of(news))
-            same_key = [stored[key].eqNullSafe(news[key]) for key in self._keys]
+            stored = self._load(versions).where(self.terms_of(news))
+            same_key = [stored[key].eqNullSafe(news[key]) for key in self.keys]
             affected = self._latest(stored.join(news, same_key, "left_semi"))
-            return self.upsert(delivery, combine(news.unionByName(affected.select(*news.columns))))
-
-    def compact(self) -> None:
-        """Write the table out whole, so that reading it takes a single version."""
-        versions = self._live_versions()
-        if len(versions) > 1:
-            self._log.append(f"whole-{versions[-1]}", self.read())
-
-    def superseded_folders(self) -> list[str]:
-        """Folders whose Parquet files are no longer read and may be deleted. Keep their markers."""
-        live = self._live_versions()
-        versions = self._log.versions().values()
-        return [str(self._log.version_folder(v)) for v in versions if v not in live]
+            return self.apply(delivery, combine(news.unionByName(affected.select(*news.columns))))
 
-    def _live_versions(self) -> list[int]:
-        versions = self._log.versions()
-        start = max((v for name, v in versions.items() if name.startswith("whole-")), default=0)
-        return [version for version in versions.values() if version >= start]
+    def _combine(self, versions: Sequence[int]) -> DataFrame:
+        return self._latest(self._load(versions)) if versions[1:] else super()._combine(versions)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        latest = f"max(version) OVER (PARTITION BY {', '.join(self._keys)})"
+        latest = f"max(version) OVER (PARTITION BY {', '.join(self.keys)})"
         return (
             rows.select("*", *named(_latest=latest))
             .where("version = _latest")
             .drop("version", "_latest")
         )
+
+
+def _marker_of(delivery: str) -> str:
+    return f"{_MARKER}delivery-{quote(delivery, safe='')}"

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termwatch.schemas import SOURCES
+from termwatch.schemas import LONG, SOURCES
 from termwatch.sources.csv_files import read_csv
 from termwatch.sources.database import Database
 
@@ -39,7 +39,7 @@ class StudentRecords(Mapping[str, DataFrame]):
     def from_database(
         cls, database: Database, queries: Mapping[str, str] | None = None, readers: int = 8
     ) -> StudentRecords:
-        """Tables read over JDBC, the large ones by several readers that share their first column.
+        """Tables read over JDBC, the large ones by several readers that share out their ids.
 
         ``queries`` maps a table to the table name or SELECT that provides it, for databases whose
         names differ from those in :data:`termwatch.schemas.SOURCES`.
@@ -47,7 +47,8 @@ class StudentRecords(Mapping[str, DataFrame]):
 
         def open_table(name: str) -> DataFrame:
             schema = SOURCES[name]
-            split_by = None if name in CODE_TABLES else schema.names[0]
+            ids = [field.name for field in schema if field.dataType == LONG]
+            split_by = [] if name in CODE_TABLES else ids
             return database.read((queries or {}).get(name, name), schema, split_by, readers)
 
         return cls(open_table)

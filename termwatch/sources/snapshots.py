@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -16,6 +16,8 @@ from termwatch.sources.scratch import small_table
 
 WEEKLY_SNAPSHOTS = StructType([*SNAPSHOT, StructField("week_number", INT)])
 
+_OUTDATED_MARKER = "_OUTDATED"
+
 
 class SnapshotStore:
     """A table partitioned by ``week_number``, as Parquet or CSV, whose weeks are replaced singly.
@@ -49,6 +51,9 @@ class SnapshotStore:
             raise FileNotFoundError(f"no finished snapshot for week {week} in {self._folder}")
         return self._load([week]).drop("week_number")
 
+    def read_latest(self) -> DataFrame:
+        return self.read(self.latest_week())
+
     def read_all(self) -> DataFrame:
         """Every stored row, with its ``week_number``."""
         weeks = self.weeks()
@@ -58,26 +63,24 @@ class SnapshotStore:
         """Replace one week and leave the others alone."""
         self.write_weeks(snapshot.withColumn("week_number", F.lit(week)), [week])
 
-    def write_weeks(self, snapshots: DataFrame, weeks: Iterable[int]) -> None:
+    def write_weeks(self, snapshots: DataFrame, weeks: Sequence[int]) -> None:
         """Replace the given weeks in one pass over rows that carry their ``week_number``.
 
         New files are staged and moved in at the end, so a failed job leaves the old weeks intact.
         """
-        files_before = {week: self.week_folder(week).names() for week in weeks}
-        rows = snapshots.where(F.col("week_number").isin(*files_before))
-        self._writer(rows.select(*WEEKLY_SNAPSHOTS.names)).save(
-            str(self._folder), partitionBy="week_number", partitionOverwriteMode="dynamic"
-        )
-        for week, files in files_before.items():
-            folder = self.week_folder(week)
-            # A dynamic overwrite passes over a week without rows and would leave its old ones.
-            if folder.names() == files:
-                self._writer(small_table(self._spark, [], SNAPSHOT)).save(str(folder))
-            folder.mark_finished()
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # A dynamic overwrite passes over a week without rows and would leave its old ones. Such a
+        # week is known afterwards by this marker, which goes when a folder is replaced.
+        for week in weeks:
+            (self.week_folder(week) / _OUTDATED_MARKER).touch()
         options = csv_files.WRITE_OPTIONS if self._format == "csv" else {}
-        return rows.write.format(self._format).mode("overwrite").options(**options)
+        rows = snapshots.where(F.col("week_number").isin(*weeks)).select(*WEEKLY_SNAPSHOTS.names)
+        writer = rows.write.partitionBy("week_number").option("partitionOverwriteMode", "dynamic")
+        writer.save(str(self._folder), self._format, "overwrite", **options)
+        for folder in map(self.week_folder, weeks):
+            if (folder / _OUTDATED_MARKER).exists():
+                no_rows = small_table(self._spark, [], SNAPSHOT)
+                folder.replace_table(no_rows, self._format, **options)
+            folder.mark_finished()
 
     def _load(self, weeks: list[int]) -> DataFrame:
         options = csv_files.READ_OPTIONS if self._format == "csv" else {}

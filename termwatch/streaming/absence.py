@@ -32,11 +32,11 @@ ALERTS = schema_of(
 
 
 def rate_table(spark: SparkSession, folder: str) -> UpsertTable:
-    return UpsertTable(spark, f"{folder}/table", RATES, STUDENT_TERM, term_column="term_code")
+    return UpsertTable(spark, f"{folder}/table", RATES, term_column="term_code", keys=STUDENT_TERM)
 
 
 def alert_table(spark: SparkSession, folder: str) -> UpsertTable:
-    return UpsertTable(spark, f"{folder}/table", ALERTS, SEAT)
+    return UpsertTable(spark, f"{folder}/table", ALERTS, keys=SEAT)
 
 
 def start_absence_rates(

@@ -45,7 +45,7 @@ def start_upserts(
     """Keep a table equal to a streaming aggregate by upserting the rows that each batch changes."""
 
     def store(batch: str, changed: DataFrame) -> None:
-        if not table.upsert(batch, changed):
+        if not table.apply(batch, changed):
             # The aggregate's state only advances when its output is computed, replayed or not.
             changed.write.save(format="noop", mode="overwrite")
 

@@ -35,7 +35,7 @@ def start_intake(
     def store(batch: str, arrived: DataFrame) -> None:
         seen = intake.read().where("outcome <> 'duplicate'").where(intake.terms_of(arrived))
         judged = judge_entries(arrived, seen, records["students"], records["offerings"])
-        intake.append(batch, judged)
+        intake.apply(batch, judged)
 
     return start_batches(entries, store, folder, every)
 

@@ -23,7 +23,7 @@ SCORES = StructType([*SNAPSHOT, *schema_of(probability=DOUBLE, prediction=INT)])
 
 
 def score_table(spark: SparkSession, folder: str) -> UpsertTable:
-    return UpsertTable(spark, f"{folder}/table", SCORES, STUDENT_TERM)
+    return UpsertTable(spark, f"{folder}/table", SCORES, keys=STUDENT_TERM)
 
 
 class RiskScorer:
@@ -54,6 +54,6 @@ class RiskScorer:
             # Read from the table, so that a replay finds them even if it skipped the step above.
             changed = absence_at_week(rates.changes(batch), week)
             rows = self._standing.join(changed, STUDENT_TERM).select(*SNAPSHOT.names)
-            scores.upsert(batch, self._model.score(rows))
+            scores.apply(batch, self._model.score(rows))
 
         return start_batches(entries, store, folder, every)

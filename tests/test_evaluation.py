@@ -8,7 +8,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from termwatch.operators import evaluation
-from termwatch.operators.outreach import outreach_list
+from termwatch.operators.outreach import outreach_list, risk_changes
 from termwatch.schemas import EXTRACTS
 from tests.colleges import table
 from tests.comparing import pairwise_auc, rows_of
@@ -92,3 +92,12 @@ def test_outreach_lists_the_top_tenth_of_each_major(spark):
         ("Art", 9, 0, 11, 0.8, 1, 1),
         ("art", 5, 0, 1, 0.5, 1, 1),
     ]
+
+
+def test_only_students_who_crossed_the_threshold_are_newly_flagged(spark):
+    risks = [(1, 3, 0.5), (1, 4, 0.75), (1, 4, 0.25), (2, 3, 0.75), (2, 4, 1.0), (3, 4, 0.75)]
+    gone = (4, 3, 1.0)
+    weeks = table(spark, "student_id long, week_number int, probability double", *risks, gone)
+    changes = risk_changes(weeks.selectExpr("*", "'B23Q' AS term_code", "0D AS absence_rate"), 4)
+    found = rows_of(changes, "student_id", "risk_change", "is_newly_flagged")
+    assert found == [(1, 0.25, 1), (2, 0.25, 0), (3, None, 1)]

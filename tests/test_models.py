@@ -112,7 +112,7 @@ def test_the_written_rules_pick_out_the_rows_of_each_leaf(spark, sample_folder,
 
     names = [slot.name for slot in training.encoding.slots]
     vectors = pd.DataFrame((row[VECTOR].values for row in training.rows.collect()), columns=names)
-    rules = read_csv(spark, str(tmp_path), RULES).collect()
+    rules = read_csv(spark, f"{tmp_path}/rules", RULES).collect()
     assert len(rules) == len(leaves)
     for leaf_id, rule, train_rows, probability in rules:
         matching = vectors
@@ -244,3 +244,19 @@ def test_the_outreach_list_finds_students_who_withdraw(spark, sample_folder):
     assert not students.duplicated(["major", "student_id"]).any()
     rates = students.groupby("is_listed").target.mean()
     assert rates[1] > 1.5 * rates[0]
+
+
+def test_new_absences_raise_a_students_risk(spark, sample_folder, splits):
+    changes = queries.weekly_risk_changes(spark, sample_folder).toPandas()
+    assert len(changes) == splits.test.select("student_id").distinct().count()
+    direction = np.sign(changes.absence_rate - changes.previous_absence_rate)
+    mean_change = changes.groupby(direction).risk_change.mean()
+    assert mean_change[-1] < mean_change[0] == 0 < mean_change[1]
+
+
+def test_the_extended_model_also_ranks_new_students(spark, sample_folder, splits):
+    scored = queries.all_student_risk_scores(spark, sample_folder).toPandas()
+    assert scored.student_id.is_unique
+    assert set(scored.student_id) > {row.student_id for row in splits.test.collect()}
+    for _, students in scored.groupby("is_new_student"):
+        assert pairwise_auc(students.target, students.probability) > 0.65

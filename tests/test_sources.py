@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import itertools
 import uuid
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -16,7 +17,7 @@ from termwatch.schemas import LONG, SOURCES, TEXT, schema_of
 from termwatch.sources import scratch
 from termwatch.sources.csv_files import read_csv, write_csv
 from termwatch.sources.database import Database
-from termwatch.sources.incremental import UpsertTable
+from termwatch.sources.incremental import DeliveryLog, UpsertTable
 from termwatch.sources.records import StudentRecords
 from termwatch.sources.snapshots import SnapshotStore
 from tests.colleges import snapshot_rows, table
@@ -60,6 +61,15 @@ def test_csv_with_other_columns_is_refused(spark, tmp_path):
         read_csv(spark, str(tmp_path), schema_of(a=TEXT, b=TEXT)).collect()
 
 
+def test_writing_never_replaces_files_that_are_not_a_table(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(path))
+    assert notes.read_text() == "keep me"
+
+
 def test_records_can_come_as_csv(spark, small_folder, tmp_path):
     gpa = StudentRecords.from_folder(spark, small_folder)["gpa"]
     write_csv(gpa, f"{tmp_path}/gpa.csv")
@@ -99,36 +109,48 @@ def test_a_failed_or_unfinished_write_does_not_disturb_a_store(spark, tmp_path):
 
 
 TALLIES = schema_of(term=TEXT, id=LONG, n=LONG)
+KEYS = ["term", "id"]
 
 
 def add_up(rows):
-    return rows.groupBy("term", "id").agg(F.sum("n").alias("n"))
+    return rows.groupBy(*KEYS).agg(F.sum("n").alias("n"))
 
 
 def test_deliveries_count_once_across_failures_and_compactions(spark, tmp_path):
-    tallies = UpsertTable(spark, str(tmp_path), TALLIES, ["term", "id"], "term", compact_after=2)
+    tallies = UpsertTable(spark, str(tmp_path), TALLIES, "term", compact_every=2, keys=KEYS)
     deliveries = {
         "first": table(spark, TALLIES, ("a", 1, 1), (None, 1, 1), ("b", 1, 1)),
         "2023/09 *": table(spark, TALLIES, ("a", 1, 10), (None, 1, 10), ("a", 2, 10)),
         "empty": table(spark, TALLIES),
-        "last": table(spark, TALLIES, ("b", 1, 100)),
+        "fourth": table(spark, TALLIES, ("b", 1, 40)),
+        "last": table(spark, TALLIES, ("b", 1, 60)),
     }
     assert rows_of(tallies.read()) == []
     for name, rows in deliveries.items():
         before = rows_of(tallies.read())
         with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
-            tallies.upsert(name, failing(deliveries["first"]))
+            tallies.apply(name, failing(deliveries["first"]))
         assert rows_of(tallies.read()) == before
         assert tallies.merge(name, rows, add_up)
 
-    assert len(tallies.superseded_folders()) == 3
+    assert len(tallies.superseded_folders()) == 6
     for folder in tallies.superseded_folders():
         for part in Path(folder).glob("*.parquet"):
             part.write_bytes(b"")
+    tallies = replace(tallies)
     assert not any(tallies.merge(name, rows, add_up) for name, rows in deliveries.items())
     assert rows_of(tallies.read()) == [(None, 1, 11), ("a", 1, 11), ("a", 2, 10), ("b", 1, 101)]
 
 
+def test_compacting_a_log_keeps_repeated_rows(spark, tmp_path):
+    log = DeliveryLog(spark, str(tmp_path), TALLIES, "id", partition_by=["term"], compact_every=3)
+    for day in range(4):
+        log.apply(f"day {day}", table(spark, TALLIES, ("a", 1, 1), ("b", day, 1)))
+    assert len(log.superseded_folders()) == 3
+    assert rows_of(log.read()) == [("a", 1, 1)] * 4 + [("b", day, 1) for day in range(4)]
+    assert rows_of(log.changes("day 1")) == [("a", 1, 1), ("b", 1, 1)]
+
+
 @pytest.fixture
 def database(spark):
     """A database in the memory of Spark's own process."""
@@ -143,19 +165,22 @@ def copy_into(database, name, rows):
 def test_every_database_row_arrives_once(spark, database, readers):
     keys = [None, None, -(2**63), -1, 0, 2**63 - 2, 2**63 - 1, *[777] * 30, *range(5000, 5060)]
     grades = itertools.cycle(["W ", "w", "", None])
-    rows = table(spark, "offer_id long, grade string", *zip(keys, grades))
+    students = itertools.cycle([None, *range(10)])
+    rows = table(spark, "offer_id long, uid long, grade string", *zip(keys, students, grades))
     copy_into(database, "grades", rows)
-    assert_same_rows(database.read("SELECT * FROM grades", rows.schema, "offer_id", readers), rows)
+    read = database.read("SELECT * FROM grades", rows.schema, ["offer_id", "uid"], readers)
+    assert_same_rows(read, rows)
 
 
-def test_readers_get_equal_shares_of_keys_that_lie_in_clumps(spark, database):
-    keys = [1, *range(5 * 10**9, 5 * 10**9 + 3000, 2), *range(10**15, 10**15 + 499)]
-    rows = table(spark, "offer_id long", *zip(keys))
+@pytest.mark.parametrize("hot_key", [None, 1, 5 * 10**9 + 1000])
+def test_readers_get_similar_shares_of_clumped_and_hot_keys(spark, database, hot_key):
+    keys = [*range(5 * 10**9, 5 * 10**9 + 3000, 2), *range(10**15, 10**15 + 500), *[hot_key] * 1000]
+    rows = table(spark, "uid long, offer_id long", *enumerate(keys))
     copy_into(database, "offers", rows)
-    read = database.read("offers", rows.schema, "offer_id", readers=8)
+    read = database.read("offers", rows.schema, ["offer_id", "uid"], readers=12)
     shares = [row["count"] for row in read.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(shares) == 2000 and max(shares) <= 1.5 * 2000 / 8
-    assert database.read("SELECT * FROM offers WHERE 1 = 0", rows.schema, "offer_id").isEmpty()
+    assert sum(shares) == 3000 and max(shares) <= 1.5 * 3000 / 12 and len(shares) <= 14
+    assert database.read("SELECT * FROM offers WHERE 1 = 0", rows.schema, ["offer_id"]).isEmpty()
 
 
 def test_records_can_come_from_a_database(spark, database, messy_folder):

@@ -41,16 +41,16 @@ def replay(spark, records, tmp_path, monkeypatch):
         for part in range(3):
             write_rows(tmp_path / f"feed/{part}.parquet", name, rows[part::3])
         feed, output = read_feed(spark, f"{tmp_path}/feed", name, 1), f"{tmp_path}/job"
-        append = DeliveryLog.append
+        apply = DeliveryLog.apply
 
-        def append_and_crash(log, delivery, *arguments):
-            applied = append(log, delivery, *arguments)
-            if delivery.endswith("batch-1"):
+        def apply_and_crash(log, delivery, *arguments):
+            applied = apply(log, delivery, *arguments)
+            if delivery == "batch-1":
                 raise ConnectionError("power cut")
             return applied
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power"):
-            patch.setattr(DeliveryLog, "append", append_and_crash)
+            patch.setattr(DeliveryLog, "apply", apply_and_crash)
             start(feed, output).awaitTermination()
         start(feed, output).awaitTermination()
         return output
