@@ -1,12 +1,12 @@
 """Transformations from DataFrames to DataFrames.
 
-They follow three rules, because any one student, offering or value may hold a large share of all
-rows:
+They follow four rules, because any one student, offering or value, or the copies of a single row,
+may make up a large share of all rows:
 
 * Rows are counted before they meet a window, so that a window's partition is bounded by the
   calendar or a catalogue, not by the number of records.
 * An order over unboundedly many rows goes through :func:`ordering.running_totals`.
-* Only tables with one row per column, attribute or tree leaf get a broadcast hint. Spark
-  broadcasts any other side once it has measured it to be small, and otherwise shuffles it and
-  splits oversized partitions.
+* Raw rows are joined through :func:`joins.look_up`, which spreads hot keys over all tasks.
+* A broadcast hint is only given to a table whose size was checked, or that has one row per column,
+  term or tree leaf. Spark broadcasts any other side once it has measured it to be small.
 """

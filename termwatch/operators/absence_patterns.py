@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from termwatch.functions import is_absence, named, week_start
 from termwatch.operators.attendance import flag_absences
+from termwatch.operators.joins import look_up
 
 SEAT = ["student_uid", "offer_id"]
 
@@ -109,7 +110,7 @@ def absence_against_classmates(attendance: DataFrame) -> DataFrame:
             ),
         )
     )
-    return seats.join(standings, ["offer_id", "absence_rate"]).select(
+    return look_up(seats, standings, ["offer_id", "absence_rate"], origin=attendance).select(
         "offer_id",
         "student_uid",
         "records",
@@ -129,10 +130,9 @@ def approx_weekly_headcount(attendance: DataFrame, offerings: DataFrame) -> Data
     merge those sketches instead of counting the entries again.
     """
     departments = offerings.where("department IS NOT NULL").select("offer_id", "department")
+    present = flag_absences(attendance).where("is_absent = 0 AND attendance_date IS NOT NULL")
     return (
-        flag_absences(attendance)
-        .where("is_absent = 0 AND attendance_date IS NOT NULL")
-        .join(departments, "offer_id")
+        look_up(present, departments, ["offer_id"], origin=attendance)
         .groupBy("department", week_start("attendance_date").alias("week_start"))
         .agg(*named(records="count(*)", students=f"hll_sketch_agg(student_uid, {_SKETCH_BITS})"))
         .cube("department", "week_start")

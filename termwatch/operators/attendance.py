@@ -12,11 +12,11 @@ from termwatch.functions import (
     named,
     week_start,
 )
+from termwatch.operators.joins import broadcast_if_small, look_up
 from termwatch.schemas import STUDENT_TERM
 
 STUDENT_WEEK = [*STUDENT_TERM, "week_number"]
-
-_EVENT = ["term_code", "offer_id", "attendance_date", "week_number", "is_absent", "recorded_at"]
+EVENT_COLUMNS = ["offer_id", "attendance_date", "week_number", "is_absent", "recorded_at"]
 
 
 def flag_absences(attendance: DataFrame) -> DataFrame:
@@ -32,21 +32,16 @@ def valid_entries(
     ``week_number`` counts from each offering's own start. The comment, by far the widest column,
     is reduced to ``is_absent`` before any join can shuffle it.
     """
+    terms = broadcast_if_small(term_calendar).where(is_full_length_term())
+    entries = flag_absences(attendance.where("attendance_date IS NOT NULL")).join(terms, "term_id")
     return (
-        flag_absences(attendance)
-        .join(term_calendar.where(is_full_length_term()), "term_id")
-        .join(offerings.drop("term_id"), "offer_id")
+        look_up(entries, offerings.drop("term_id"), ["offer_id"], origin=attendance)
         .where("attendance_date BETWEEN start_date AND end_date")
         .withColumn("week_number", course_week("start_date", "attendance_date"))
-        .select("student_uid", *_EVENT)
+        .select("student_uid", "term_code", *EVENT_COLUMNS)
     )
 
 
-def attendance_events(entries: DataFrame, students: DataFrame) -> DataFrame:
-    """The :func:`valid_entries` of the given student records, by ``student_id``."""
-    return entries.join(students, "student_uid").select("student_id", *_EVENT)
-
-
 def weekly_counts(events: DataFrame) -> DataFrame:
     """The ``records`` and ``absences`` of each student, term and course week."""
     return events.groupBy(*STUDENT_WEEK).agg(*named(records="count(*)", absences="sum(is_absent)"))

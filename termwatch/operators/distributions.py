@@ -23,6 +23,8 @@ QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 # The least share that a bin is taken to hold, so that an empty one has a finite logarithm.
 _SHARE_FLOOR = 0.0001
 
+_SKETCHES_PER_TASK = 1000
+
 _HAS_VALUE = "(number IS NOT NULL OR text IS NOT NULL)"
 
 
@@ -133,25 +135,41 @@ def approximate_summary(measures: DataFrame) -> DataFrame:
     """Per ``measure_name``, the range of ``value`` and estimates of its quantiles and variety.
 
     For measures with too many different values to count. It takes one pass, and only sketches are
-    shuffled. Quantiles are within 0.1 percent in rank; the distinct count has a standard error of
-    0.4 percent.
+    shuffled; they are merged in two steps, since a large scan has too many for one task. Quantiles
+    are within about 0.1 percent in rank; the distinct count has a standard error of 0.4 percent.
     """
-    shares = ", ".join(f"{share}D" for share in QUANTILES.values())
     # Adding zero turns -0.0 into 0.0, which would otherwise hash as another value.
     fingerprint = "if(value IS NULL, NULL, xxhash64(value + 0D))"
-    return (
-        measures.groupBy("measure_name")
+    partial = (
+        measures.select("*", *named(lane=f"spark_partition_id() DIV {_SKETCHES_PER_TASK}"))
+        .groupBy("measure_name", "lane")
         .agg(
             *named(
                 value_count="count(value)",
                 min_value="min(value)",
                 max_value="max(value)",
-                distinct_estimate=f"hll_sketch_estimate(hll_sketch_agg({fingerprint}, 16))",
-                quantiles=f"approx_percentile(value, array({shares}), 1000)",
+                variety=f"hll_sketch_agg({fingerprint}, 16)",
+                ranks="kll_sketch_agg_double(value, 4000)",
+            )
+        )
+    )
+    quantiles = {
+        name: f"if(value_count > 0, kll_sketch_get_quantile_double(ranks, {share}D), NULL)"
+        for name, share in QUANTILES.items()
+    }
+    return (
+        partial.groupBy("measure_name")
+        .agg(
+            *named(
+                value_count="sum(value_count)",
+                min_value="min(min_value)",
+                max_value="max(max_value)",
+                distinct_estimate="hll_sketch_estimate(hll_union_agg(variety))",
+                ranks="kll_merge_agg_double(ranks, 4000)",
             )
         )
-        .select("*", *named(**{name: f"quantiles[{i}]" for i, name in enumerate(QUANTILES)}))
-        .drop("quantiles")
+        .select("*", *named(**quantiles))
+        .drop("ranks")
     )
 
 

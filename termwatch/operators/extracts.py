@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from termwatch.functions import is_full_length_term, is_withdrawal, named
 from termwatch.operators import attendance
+from termwatch.operators.joins import broadcast_if_small, look_up
 from termwatch.operators.ordering import repeat_rows
 from termwatch.operators.terms import regular_terms
 from termwatch.schemas import EXTRACTS, STUDENT_TERM
@@ -54,7 +55,7 @@ class Extraction:
 
     @cached_property
     def _regular_enrollments(self) -> DataFrame:
-        terms = regular_terms(self.records["term_calendar"], self.settings)
+        terms = regular_terms(self._codes("term_calendar"), self.settings)
         return self.records["enrollments"].join(terms, "term_id")
 
     @cached_property
@@ -81,11 +82,12 @@ class Extraction:
         Students without demographics, or with an ethnic group that is not on file, are left out.
         """
         enrolled = self._regular_enrollments.select("student_uid").distinct()
-        ethnic_groups = self.records["lookup"].selectExpr(
+        ethnic_groups = self._codes("lookup").selectExpr(
             "lookup_id AS ethnicity_id", "display_text AS ethnicity"
         )
         return (
             self.records["demographics"]
+            .distinct()
             .join(ethnic_groups, "ethnicity_id")
             .join(self.records["students"], "student_uid")
             .join(enrolled, "student_uid", "left_semi")
@@ -101,8 +103,9 @@ class Extraction:
 
     @cached_property
     def attendance_events(self) -> DataFrame:
-        """The :attr:`valid_entries` of the students covered."""
-        return attendance.attendance_events(self.valid_entries, self.students)
+        """The :attr:`valid_entries` of the students covered, by student number."""
+        events = self._with_students(self.valid_entries, origin="attendance")
+        return events.select(*STUDENT_TERM, *attendance.EVENT_COLUMNS)
 
     @cached_property
     def cumulative_absence(self) -> DataFrame:
@@ -127,14 +130,14 @@ class Extraction:
 
     @cached_property
     def _study_loads(self) -> DataFrame:
-        loads = self.records["lookup"].selectExpr(
+        loads = self._codes("lookup").selectExpr(
             "lookup_id AS load_id", "if(display_text RLIKE '(?i)full', 1, 0) AS is_full_time"
         )
         return self.records["student_status"].join(loads, "load_id")
 
     def _courses_with(self, study_loads: DataFrame) -> DataFrame:
         terms = (
-            self.records["term_calendar"]
+            self._codes("term_calendar")
             .where(
                 f"""length(term_code) = 4
                 AND right(term_code, 1) RLIKE '(?i)[{self.settings.seasons}]'
@@ -147,16 +150,13 @@ class Extraction:
         )
         # Whatever depends only on student and term is joined up first, on far fewer rows.
         student_terms = (
-            study_loads.join(terms, "term_id")
-            .join(self.students, "student_uid")
+            self._with_students(study_loads.join(terms, "term_id"), origin="student_status")
             .select("*", *named(age="term_year - year(birth_date)"))
             .where(f"age >= {self.settings.min_age:d}")
         )
-        return (
-            self.records["enrollments"]
-            .join(started.drop("term_id"), "offer_id")
-            .join(student_terms, ["student_uid", "term_id"])
-        )
+        enrollments = self.records["enrollments"]
+        courses = look_up(enrollments, started.drop("term_id"), ["offer_id"])
+        return look_up(courses, student_terms, ["student_uid", "term_id"], origin=enrollments)
 
     @cached_property
     def major_history(self) -> DataFrame:
@@ -167,15 +167,15 @@ class Extraction:
         """
         year, lookback = self.settings.as_of.year, self.settings.major_lookback_years
         years = [f"{past % 100:02d}" for past in range(year - lookback, year + 1)]
-        terms = self.records["term_calendar"].where(
+        terms = self._codes("term_calendar").where(
             is_full_length_term() & F.substring("term_code", 2, 2).rlike("|".join(years))
         )
-        majors = self.records["majors"].where("trim(major_name) <> ''")
+        majors = self._codes("majors").where("trim(major_name) <> ''")
+        statuses = self._with_students(
+            self.records["student_status"].join(terms, "term_id"), origin="student_status"
+        )
         declared = (
-            self.records["student_status"]
-            .join(terms, "term_id")
-            .join(self.students, "student_uid")
-            .join(self.records["student_programs"], "status_id")
+            look_up(self.records["student_programs"], statuses, ["status_id"])
             .join(majors.withColumnRenamed("major_name", "major"), "major_id")
             .groupBy(*STUDENT_TERM, "major")
             .agg(*named(copies="count(*)"))
@@ -202,12 +202,9 @@ class Extraction:
         hands its highest value on to the next. So only those need ordering, one row per term,
         however many GPA rows a student has.
         """
-        reported = (
-            self.records["gpa"]
-            .join(self.records["term_calendar"].where(is_full_length_term()), "term_id")
-            .join(self.students, "student_uid")
-            .selectExpr(*STUDENT_TERM, "cum_gpa AS prior_cum_gpa", "1L AS copies")
-        )
+        terms = self._codes("term_calendar").where(is_full_length_term())
+        gpas = self._with_students(self.records["gpa"].join(terms, "term_id"), origin="gpa")
+        reported = gpas.selectExpr(*STUDENT_TERM, "cum_gpa AS prior_cum_gpa", "1L AS copies")
         received = "lag(highest, 1, 0D) OVER (PARTITION BY student_id ORDER BY term_code)"
         handed_on = (
             reported.groupBy(*STUDENT_TERM)
@@ -223,3 +220,10 @@ class Extraction:
             .agg(*named(copies="sum(copies)"))
             .where("copies > 0")
         )
+
+    def _with_students(self, rows: DataFrame, origin: str) -> DataFrame:
+        """Rows that come from the source table ``origin``, joined to their student records."""
+        return look_up(rows, self.students, ["student_uid"], origin=self.records[origin])
+
+    def _codes(self, table: str) -> DataFrame:
+        return broadcast_if_small(self.records[table])

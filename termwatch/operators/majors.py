@@ -7,6 +7,7 @@ and set here.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termwatch.functions import named
 from termwatch.schemas import STUDENT_TERM
@@ -32,7 +33,9 @@ def major_progress(major_history: DataFrame) -> DataFrame:
 def major_features(major_history: DataFrame, feature_terms: DataFrame) -> DataFrame:
     """:func:`major_progress` in the given terms. The other terms still count as history."""
     progress = major_progress(major_history)
-    return progress.join(feature_terms, "term_code", "left_semi").select(*progress.columns)
+    # A feature term's code has two free digits and a season letter, so there are few of them.
+    terms = F.broadcast(feature_terms)
+    return progress.join(terms, "term_code", "left_semi").select(*progress.columns)
 
 
 def major_transitions(major_history: DataFrame, withdrawal_labels: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from termwatch.functions import is_feature_term, named, quoted
 from termwatch.operators.attendance import absence_at_week
 from termwatch.operators.courses import new_student_flag
 from termwatch.operators.extracts import Extracts
+from termwatch.operators.joins import broadcast_if_small, look_up
 from termwatch.schemas import INT, SOURCES, STUDENT_TERM, TEXT, schema_of
 from termwatch.settings import Settings
 from termwatch.sources.records import StudentRecords
@@ -112,7 +113,7 @@ def validate_snapshot(snapshot: DataFrame, settings: Settings) -> DataFrame:
     }
     flags = {name: f"if({failure}, 1, 0)" for name, failure in checks.items()}
     return (
-        snapshot.join(repeated, STUDENT_TERM, "left")
+        look_up(snapshot, repeated, STUDENT_TERM, "left")
         .select(*snapshot.columns, *named(**flags))
         .select("*", *named(is_valid=f"int({' + '.join(checks)} = 0)"))
     )
@@ -165,7 +166,8 @@ def hindsight_absence_gap(events: DataFrame, term_calendar: DataFrame, week: int
     live term has neither, so a wide gap means that backtests flatter the model.
     """
     cutoffs = (
-        term_calendar.where("term_start_date IS NOT NULL")
+        broadcast_if_small(term_calendar)
+        .where("term_start_date IS NOT NULL")
         .groupBy("term_code")
         .agg(*named(cutoff=f"date_add(min(term_start_date), {7 * week:d})"))
     )

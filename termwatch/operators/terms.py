@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwatch.functions import course_week, is_feature_term, is_regular_term, named
+from termwatch.operators.joins import broadcast_if_small
 from termwatch.settings import Settings
 
 
@@ -44,7 +45,7 @@ def active_course_weeks(
     terms = term_calendar.where(F.lower(F.rtrim("term_name")) == term_name.rstrip(" ").lower())
     return (
         offerings.where(F.col("end_date") >= as_of)
-        .join(terms, "term_id", "left_semi")
+        .join(broadcast_if_small(terms), "term_id", "left_semi")
         .select(
             F.substring("section", 1, 1).alias("week_type"),
             course_week("start_date", F.lit(as_of)).alias("week_number"),

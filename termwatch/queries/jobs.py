@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from termwatch.models.tuning import Search
+from termwatch.operators.joins import look_up
 from termwatch.operators.snapshot import condensed_extracts
 from termwatch.operators.table_profile import preview
 from termwatch.plans.extraction import extract_sizes, read_extracts, run_extraction
@@ -106,7 +107,7 @@ def weekly_risk_run(
 def csv_extract_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Export every roll-call entry with its course as CSV, and read the export back."""
     records = StudentRecords.from_folder(spark, folder)
-    entries = records["attendance"].join(records["offerings"], "offer_id", "left")
+    entries = look_up(records["attendance"], records["offerings"], ["offer_id"], "left")
     export = entries.select(
         "student_uid",
         "offer_id",

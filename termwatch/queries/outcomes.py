@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termwatch.operators import absence_patterns, majors, outcomes
+from termwatch.operators.joins import broadcast_if_small
 from termwatch.operators.terms import regular_terms
 from termwatch.queries.inputs import extraction_of, snapshot_of
 from termwatch.settings import FALL_2023, Settings
@@ -18,7 +19,7 @@ def course_withdrawal_rates(
 ) -> DataFrame:
     """The courses that students withdraw from most, against their department's rate."""
     records = StudentRecords.from_folder(spark, folder)
-    terms = regular_terms(records["term_calendar"], settings)
+    terms = regular_terms(broadcast_if_small(records["term_calendar"]), settings)
     return outcomes.course_withdrawal_rates(records["enrollments"], records["offerings"], terms)
 
 

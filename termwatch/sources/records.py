@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termwatch.schemas import LONG, SOURCES
 from termwatch.sources.csv_files import read_csv
 from termwatch.sources.database import Database
+from termwatch.sources.scratch import materialize
 
 # Code tables, whose size does not depend on the number of students.
 CODE_TABLES = ("term_calendar", "lookup", "majors")
@@ -41,6 +42,9 @@ class StudentRecords(Mapping[str, DataFrame]):
     ) -> StudentRecords:
         """Tables read over JDBC, the large ones by several readers that share out their ids.
 
+        Each is copied to the shared folder on first use, so that the database is read once and all
+        steps of a job, retried ones too, see the same rows.
+
         ``queries`` maps a table to the table name or SELECT that provides it, for databases whose
         names differ from those in :data:`termwatch.schemas.SOURCES`.
         """
@@ -49,7 +53,8 @@ class StudentRecords(Mapping[str, DataFrame]):
             schema = SOURCES[name]
             ids = [field.name for field in schema if field.dataType == LONG]
             split_by = [] if name in CODE_TABLES else ids
-            return database.read((queries or {}).get(name, name), schema, split_by, readers)
+            rows = database.read((queries or {}).get(name, name), schema, split_by, readers)
+            return materialize(rows, name)
 
         return cls(open_table)
 

@@ -137,7 +137,7 @@ ODD_MAJORS = [None, "", "  ", "Art", "Art", "art", "Art ", "Bio", "Émail, \"Ver
 
 
 def messy_college(seed: int, size: int = 60) -> College:
-    """Random records in which most rows have something wrong with them."""
+    """Random records in which most rows have a fault, and a third are copies of a single row."""
     chance = random.Random(seed)
     pick, college = chance.choice, College()
 
@@ -203,6 +203,8 @@ def messy_college(seed: int, size: int = 60) -> College:
                     entry = (pick([day] * 20 + [None]), pick(ODD_COMMENTS), pick([at] * 6 + [None]))
                     for _ in times(0, 8, 1, 1):
                         college.add("attendance", uid, term, pick([offer_id] * 40 + [-5]), *entry)
+    for name in ("demographics", "student_programs", "enrollments", "gpa", "attendance"):
+        college.rows[name] += [pick(college.rows[name])] * (len(college.rows[name]) // 2)
     for rows in college.rows.values():
         chance.shuffle(rows)
     return college

@@ -54,6 +54,12 @@ def many_tasks(set_conf: Callable[[str, object], None]) -> None:
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 
+@pytest.fixture
+def nothing_is_small(set_conf: Callable[[str, object], None], many_tasks: None) -> None:
+    """Plan as on a large cluster, where no table that grows with the students can be broadcast."""
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -36,7 +36,7 @@ def test_the_stages_run_one_by_one(spark, termwatch, small_folder, tmp_path):
 
     assert "is_valid" in termwatch(f"validate {snapshots} --output {tmp_path}/checked")
     termwatch(f"train {snapshots} {model} {day}")
-    termwatch(f"score {snapshots} {model} --output {tmp_path}/predictions {day}")
+    termwatch(f"score {snapshots} {model} --output {tmp_path} {day}")
 
     (tmp_path / "feed").mkdir()
     shutil.copy(f"{small_folder}/attendance.parquet", tmp_path / "feed")

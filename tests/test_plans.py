@@ -6,13 +6,8 @@ import re
 
 import pytest
 
-from termwatch import FALL_2023
 from termwatch.operators import distributions
-from termwatch.operators.absence_patterns import absence_against_classmates
-from termwatch.operators.extracts import Extraction
 from termwatch.queries.catalog import QUERIES
-from termwatch.sources.records import StudentRecords
-from termwatch.sources.scratch import materialize
 from termwatch.sources.snapshots import SnapshotStore
 from tests.colleges import snapshot_rows
 
@@ -26,35 +21,14 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.fixture
-def nothing_is_small(set_conf):
-    """Plan as if no table were small enough to broadcast and a few kilobytes were a lot."""
-    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
-    set_conf("spark.sql.shuffle.partitions", 64)
-    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
-    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
-    set_conf("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
-
-
-@pytest.fixture(scope="module")
-def hot_records(spark, sample_folder):
-    """Records in which one offering, with a great many students, has a third of all entries."""
-    records = StudentRecords.from_folder(spark, sample_folder)
-    extra = records["attendance"].where("hash(recorded_at) < 0").selectExpr(
-        "xxhash64(student_uid, attendance_date) AS student_uid",
-        "777L AS offer_id",
-        "* EXCEPT (student_uid, offer_id)",
-    )
-    entries = records["attendance"].unionByName(extra).repartition(8)
-    return records.replacing(attendance=materialize(entries, "hot-offering"))
-
-
 @pytest.mark.parametrize("name", ["feature_table", "extended_features", "snapshot_coverage"])
 def test_feature_plans_stay_distributed_and_in_the_jvm(
     spark, sample_folder, plan_of, nothing_is_small, name
 ):
     plan = plan_of(QUERIES[name](spark, sample_folder))
-    assert not re.findall("Python|Cartesian|Broadcast|SinglePartition|SortAggregate", plan)
+    assert not re.findall("Python|Cartesian|NestedLoop|SinglePartition|SortAggregate", plan)
+    broadcasts = [step for step in plan.split("\n\n") if ") BroadcastExchange\n" in step]
+    assert broadcasts and not any(re.search("student_|offer_|status_", step) for step in broadcasts)
 
 
 def test_the_snapshot_reads_attendance_once_and_never_shuffles_comments(
@@ -67,13 +41,6 @@ def test_the_snapshot_reads_attendance_once_and_never_shuffles_comments(
     assert any("LessThanOrEqual(start_date,2023-10-30)" in step for step in steps)
 
 
-def test_the_joins_on_a_hot_offering_are_split(hot_records, plan_of, nothing_is_small):
-    entries = Extraction(hot_records, FALL_2023).valid_entries
-    for rows in (entries, absence_against_classmates(hot_records["attendance"])):
-        rows.toArrow()
-        assert "skew=true" in plan_of(rows)
-
-
 def test_frequent_values_are_cut_down_before_the_shuffle(snapshot, plan_of):
     plan = plan_of(distributions.frequent_values(distributions.value_counts(snapshot)))
     assert "row_number(), 10, Partial" in plan

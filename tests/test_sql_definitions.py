@@ -1,4 +1,7 @@
-"""Every query that has a plain SQL definition gives exactly that definition's rows."""
+"""Every query that has a plain SQL definition gives exactly that definition's rows.
+
+The messy records also take the shuffled and salted joins that only large data would otherwise.
+"""
 
 from __future__ import annotations
 
@@ -24,7 +27,7 @@ DEFINITION_OF = {name: name for name in QUERIES if name in DEFINED} | {
 def test_query_matches_its_definition(spark, request, name, data):
     folder = request.getfixturevalue(data)
     if data == "messy_folder":
-        request.getfixturevalue("many_tasks")
+        request.getfixturevalue("nothing_is_small")
     expected = run_sql(sql_definition(DEFINITION_OF[name]), folder)
     assert expected.num_rows > 0
     assert_same_rows(QUERIES[name](spark, folder), expected)
