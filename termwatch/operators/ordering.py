@@ -61,16 +61,19 @@ def running_totals(
 def repeat_rows(counted: DataFrame) -> DataFrame:
     """Each row as often as its ``copies`` column says, without that column.
 
-    Copies are handed out in blocks, so that many tasks share a row with a great many of them.
+    A row with a great many copies is first cut into blocks, which are dealt to different tasks.
     """
     tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = counted.where("copies > 0").select(
-        "*", *named(_done=f"explode(sequence(0L, copies - 1, {_COPIES_PER_BLOCK}L))")
+    blocks = (
+        counted.where(f"copies > {_COPIES_PER_BLOCK}")
+        .select("*", *named(_done=f"explode(sequence(0L, copies - 1, {_COPIES_PER_BLOCK}L))"))
+        .repartition(tasks, *counted.columns, "_done")
+        .withColumn("copies", F.expr(f"least(copies - _done, {_COPIES_PER_BLOCK})"))
+        .drop("_done")
     )
     return (
-        blocks.repartition(tasks, *blocks.columns)
-        .select(
-            "*", *named(_copy=f"explode(sequence(1L, least(copies - _done, {_COPIES_PER_BLOCK})))")
-        )
-        .drop("copies", "_done", "_copy")
+        counted.where(f"copies BETWEEN 1 AND {_COPIES_PER_BLOCK}")
+        .unionByName(blocks)
+        .select("*", *named(_copy="explode(sequence(1L, copies))"))
+        .drop("copies", "_copy")
     )

@@ -84,7 +84,9 @@ def preview(rows: DataFrame, order_by: Sequence[str], count: int = 5) -> DataFra
     return (
         rows.orderBy(*order)
         .limit(count)
-        .selectExpr(f"row_number() OVER (ORDER BY {', '.join(order)}) AS row_no", "*")
+        .selectExpr(f"sort_array(collect_list(struct({', '.join(order)}))) AS first_rows")
+        .selectExpr("posexplode(first_rows) AS (position, cells)")
+        .selectExpr("position + 1 AS row_no", *(f"cells.{quoted(c)}" for c in rows.columns))
     )
 
 

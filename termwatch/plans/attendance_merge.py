@@ -21,7 +21,7 @@ _KEY = ["student_uid", "term_id", "week_start"]
 
 
 def weekly_attendance_table(spark: SparkSession, folder: str) -> UpsertTable:
-    return UpsertTable(spark, folder, WEEKLY_ATTENDANCE, term_column="term_id", keys=_KEY)
+    return UpsertTable(spark, folder, WEEKLY_ATTENDANCE, cluster_by="week_start", keys=_KEY)
 
 
 def merge_delivery(entries: DataFrame, delivery: str, folder: str) -> bool:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,14 +72,6 @@ class Location:
         finally:
             stream.close()
 
-    def make_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        file_system, path = self._resolve()
-        if file_system.exists(path):
-            raise FileExistsError(self._text)
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
-
     def _matches(self, pattern: str) -> Any:
         file_system, path = (self / pattern)._resolve()
         return file_system.globStatus(path) or ()
@@ -95,3 +88,21 @@ class Location:
         path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
         hadoop_conf = self._spark.sparkContext._jsc.hadoopConfiguration()
         return path.getFileSystem(hadoop_conf), path
+
+
+class TemporaryFolder(Location):
+    """A newly made folder, removed at the end of its ``with`` block or else of the application."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, Location(spark, parent) / f"{prefix}-{uuid.uuid4().hex}")
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+
+    def __enter__(self) -> TemporaryFolder:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        file_system, own_folder = self._resolve()
+        file_system.delete(own_folder, True)
+        file_system.cancelDeleteOnExit(own_folder)

@@ -21,13 +21,13 @@ from pyspark.sql.types import StructField, StructType
 from termwatch.functions import named
 from termwatch.schemas import INT
 from termwatch.sources.files import Location
-from termwatch.sources.scratch import cached, small_table
+from termwatch.sources.scratch import materialized, small_table
 
 _MARKER = "_applied-"
 _COMPACTION = f"{_MARKER}compaction-of-"
 
-# A delivery that touches more terms than this is a backfill, for which pruning would gain nothing.
-_MAX_PRUNING_TERMS = 200
+# A delivery that touches more clusters is a backfill, for which skipping the rest gains nothing.
+_MAX_CLUSTERS = 300
 
 
 @dataclass
@@ -35,13 +35,14 @@ class DeliveryLog:
     """A table that deliveries add rows to.
 
     Attributes:
-        term_column: Files are sorted by it, so that reads can skip the terms they do not need.
+        cluster_by: A column such as the term, of which a delivery touches few values. Files are
+            sorted by it, so that a reader can skip the rows of all other values.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
-    term_column: str | None = None
+    cluster_by: str | None = None
     partition_by: Sequence[str] = ()
     compact_every: int = 16
     _markers: list[str] = field(default_factory=list, init=False, repr=False)
@@ -73,15 +74,15 @@ class DeliveryLog:
             deliveries //= self.compact_every
         return True
 
-    def terms_of(self, rows: DataFrame) -> Column:
-        """A filter that can be pushed down to the files and keeps all the terms of ``rows``."""
-        if self.term_column is None:
+    def clusters_of(self, rows: DataFrame) -> Column:
+        """A filter that can be pushed down to the files and keeps the clusters of ``rows``."""
+        if self.cluster_by is None:
             return F.lit(True)
-        term = F.col(self.term_column)
-        found = [row[0] for row in rows.select(term).distinct().take(_MAX_PRUNING_TERMS + 1)]
-        if len(found) > _MAX_PRUNING_TERMS:
+        cluster = F.col(self.cluster_by)
+        found = [row[0] for row in rows.select(cluster).distinct().take(_MAX_CLUSTERS + 1)]
+        if len(found) > _MAX_CLUSTERS:
             return F.lit(True)
-        return term.isin([value for value in found if value is not None]) | term.isNull()
+        return cluster.isin([value for value in found if value is not None]) | cluster.isNull()
 
     def superseded_folders(self) -> list[str]:
         """Folders whose Parquet files are no longer read and may be deleted. Keep their markers."""
@@ -101,8 +102,8 @@ class DeliveryLog:
 
     def _write(self, marker: str, rows: DataFrame) -> None:
         folder = self._version_folder(len(self._applied()) + 1)
-        if self.term_column is not None:
-            rows = rows.sortWithinPartitions(*self.partition_by, self.term_column)
+        if self.cluster_by is not None:
+            rows = rows.sortWithinPartitions(*self.partition_by, self.cluster_by)
         writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
         writer.save(str(folder), "parquet", "overwrite", partitionOverwriteMode="static")
         (folder / marker).touch()
@@ -143,8 +144,8 @@ class UpsertTable(DeliveryLog):
         versions = self._live_versions()
         if not versions:
             return self.apply(delivery, combine(news))
-        with cached(news):
-            stored = self._load(versions).where(self.terms_of(news))
+        with materialized(news, "delivery") as news:
+            stored = self._load(versions).where(self.clusters_of(news))
             same_key = [stored[key].eqNullSafe(news[key]) for key in self.keys]
             affected = self._latest(stored.join(news, same_key, "left_semi"))
             return self.apply(delivery, combine(news.unionByName(affected.select(*news.columns))))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from termwatch.sources.files import Location
+from termwatch.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -35,9 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder in the shared folder that lasts as long as the application."""
-    folder = Location(spark, shared_folder(spark)) / f"termwatch-{purpose}-{uuid.uuid4().hex}"
-    folder.make_temporary()
-    return str(folder)
+    return str(_new_folder(spark, purpose))
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -46,10 +43,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     The table is written as Parquet rather than cached: it takes no executor memory, needs no
     recomputation when an executor is lost, and tells the planner its true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, _new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, for steps that an application repeats."""
+    with _new_folder(rows.sparkSession, purpose) as folder:
+        yield _write_and_read(rows, folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -58,17 +59,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a table on the executors for the length of a block. Lost parts are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows of Python values as a table, passed as Arrow so that no Python worker starts."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_folder(spark), f"termwatch-{purpose}")
+
+
+def _write_and_read(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    path = str(folder / "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

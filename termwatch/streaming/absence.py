@@ -32,7 +32,7 @@ ALERTS = schema_of(
 
 
 def rate_table(spark: SparkSession, folder: str) -> UpsertTable:
-    return UpsertTable(spark, f"{folder}/table", RATES, term_column="term_code", keys=STUDENT_TERM)
+    return UpsertTable(spark, f"{folder}/table", RATES, cluster_by="term_code", keys=STUDENT_TERM)
 
 
 def alert_table(spark: SparkSession, folder: str) -> UpsertTable:

@@ -1,29 +1,31 @@
 """Taking in roll-call entries: drop resent copies, quarantine unusable ones and store the rest.
 
 A copy may come any time after its original. Remembering every entry in the stream's state would
-keep a second copy of the largest table, so each batch is checked against the stored entries of its
-own terms instead.
+store the largest table twice, so each batch is checked against the stored entries instead. A copy
+keeps its original's ``recorded_at``, so only the days on which the batch was recorded are read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from termwatch.functions import named, stacked
-from termwatch.schemas import LONG, SOURCES, TEXT, schema_of
+from termwatch.schemas import DATE, LONG, SOURCES, TEXT, schema_of
 from termwatch.sources.incremental import DeliveryLog
 from termwatch.sources.records import StudentRecords
 from termwatch.streaming.feed import start_batches
 
 _ENTRY = SOURCES["attendance"].names
-INTAKE = StructType([*SOURCES["attendance"], *schema_of(copies=LONG, outcome=TEXT)])
+_ADDED = schema_of(recorded_on=DATE, copies=LONG, outcome=TEXT)
+INTAKE = StructType([*SOURCES["attendance"], *_ADDED])
 
 
 def intake_log(spark: SparkSession, folder: str) -> DeliveryLog:
     """Everything taken in, partitioned by ``outcome``. Only duplicates have ``copies`` above 1."""
-    return DeliveryLog(spark, f"{folder}/table", INTAKE, "term_id", partition_by=["outcome"])
+    return DeliveryLog(spark, f"{folder}/table", INTAKE, "recorded_on", partition_by=["outcome"])
 
 
 def start_intake(
@@ -33,9 +35,11 @@ def start_intake(
     intake = intake_log(entries.sparkSession, folder)
 
     def store(batch: str, arrived: DataFrame) -> None:
-        seen = intake.read().where("outcome <> 'duplicate'").where(intake.terms_of(arrived))
+        day = F.expr("date(recorded_at) AS recorded_on")
+        same_days = intake.clusters_of(arrived.select(day))
+        seen = intake.read().where("outcome <> 'duplicate'").where(same_days)
         judged = judge_entries(arrived, seen, records["students"], records["offerings"])
-        intake.apply(batch, judged)
+        intake.apply(batch, judged.select("*", day))
 
     return start_batches(entries, store, folder, every)
 
@@ -53,11 +57,11 @@ def judge_entries(
         ELSE 'bad_date' END"""
     spans = offerings.selectExpr("offer_id", "start_date", "end_date", "true AS has_offering")
     outcomes = stacked(["outcome", "copies"], [[verdict, "first"], ["'duplicate'", "n - first"]])
+    counted = arrived.groupBy(*entry).agg(*named(n="count(*)"))
+    # The semi join lets Spark broadcast a small batch rather than shuffle the stored entries.
+    resent = seen.select(*entry, *named(was_seen="true")).join(counted, "entry", "left_semi")
     return (
-        arrived.groupBy(*_ENTRY)
-        .agg(*named(n="count(*)"))
-        .select(*entry, "n")
-        .join(seen.select(*entry, *named(was_seen="true")), "entry", "left")
+        counted.join(resent, "entry", "left")
         .selectExpr("entry.*", "n", "if(was_seen, 0L, 1L) AS first")
         .join(students.selectExpr("student_uid", "true AS has_student"), "student_uid", "left")
         .join(spans, "offer_id", "left")

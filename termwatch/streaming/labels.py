@@ -19,7 +19,7 @@ LABELS = schema_of(
 
 
 def label_table(spark: SparkSession, folder: str) -> UpsertTable:
-    return UpsertTable(spark, f"{folder}/table", LABELS, term_column="term_code", keys=STUDENT_TERM)
+    return UpsertTable(spark, f"{folder}/table", LABELS, cluster_by="term_code", keys=STUDENT_TERM)
 
 
 def start_labels(

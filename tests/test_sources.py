@@ -17,6 +17,7 @@ from termwatch.schemas import LONG, SOURCES, TEXT, schema_of
 from termwatch.sources import scratch
 from termwatch.sources.csv_files import read_csv, write_csv
 from termwatch.sources.database import Database
+from termwatch.sources.files import Location
 from termwatch.sources.incremental import DeliveryLog, UpsertTable
 from termwatch.sources.records import StudentRecords
 from termwatch.sources.snapshots import SnapshotStore
@@ -199,6 +200,13 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert scratch.shared_folder(spark).removeprefix("file:") in part
 
 
+def test_a_table_made_for_a_block_is_gone_after_it(spark):
+    with scratch.materialized(spark.range(3), "numbers") as numbers:
+        part = Location(spark, numbers.inputFiles()[0])
+        assert numbers.count() == 3 and part.exists()
+    assert not part.exists() and Location(spark, scratch.shared_folder(spark)).exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
