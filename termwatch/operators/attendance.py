@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 
 from termwatch.functions import (
@@ -10,6 +13,7 @@ from termwatch.functions import (
     is_absence,
     is_full_length_term,
     named,
+    stacked,
     week_start,
 )
 from termwatch.operators.joins import broadcast_if_small, look_up
@@ -61,19 +65,34 @@ def cumulative_absence(events: DataFrame) -> DataFrame:
     return running_absence(weekly_counts(events)).select(*STUDENT_WEEK, "absence_rate")
 
 
-def absence_through_week(entries: DataFrame, students: DataFrame, week: int) -> DataFrame:
-    """Each student's last row of :func:`cumulative_absence` up to a week.
+def absence_through_weeks(
+    entries: DataFrame, students: DataFrame, weeks: Sequence[int]
+) -> DataFrame:
+    """Of :func:`cumulative_absence`, only each student's last row up to each of the given weeks.
 
-    Without the series that leads there, :func:`valid_entries` shrink to one row per student record
-    and term before they meet the students.
+    Without the series that leads there, :func:`valid_entries` shrink to one row of counters per
+    student record and term before they meet the students, and no window is needed.
     """
+    weeks = sorted(set(weeks))
+    counters, pooled, rows = {}, {}, []
+    for previous, week in pairwise([0, *weeks]):
+        so_far = f"FILTER (WHERE week_number <= {week:d})"
+        last, records, absences = (f"{name}_{week}" for name in ("last", "records", "absences"))
+        counters[last], pooled[last] = f"max(week_number) {so_far}", f"max({last})"
+        counters[records], pooled[records] = f"count(*) {so_far}", f"sum({records})"
+        counters[absences], pooled[absences] = f"sum(is_absent) {so_far}", f"sum({absences})"
+        # A row that is also the last one up to the previous week is given there.
+        new_week = f"if({last} > {previous}, {last}, NULL)"
+        rows.append([new_week, f"try_divide({absences}, {records})"])
     return (
-        entries.where(f"week_number <= {week:d}")
+        entries.where(f"week_number <= {weeks[-1]:d}")
         .groupBy("student_uid", "term_code")
-        .agg(*named(week_number="max(week_number)", records="count(*)", absences="sum(is_absent)"))
+        .agg(*named(**counters))
         .join(students, "student_uid")
         .groupBy(*STUDENT_TERM)
-        .agg(*named(week_number="max(week_number)", absence_rate="sum(absences) / sum(records)"))
+        .agg(*named(**pooled))
+        .select(*STUDENT_TERM, stacked(["week_number", "absence_rate"], rows))
+        .where("week_number IS NOT NULL")
     )
 
 

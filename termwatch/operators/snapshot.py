@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termwatch.functions import is_feature_term, named, quoted
 from termwatch.operators import courses
-from termwatch.operators.attendance import absence_at_week, absence_through_week, cumulative_absence
+from termwatch.operators.attendance import absence_at_week, absence_through_weeks
 from termwatch.operators.extracts import Extraction, Extracts
 from termwatch.operators.majors import major_progress
 from termwatch.operators.outcomes import recent_withdrawals
@@ -61,11 +61,7 @@ def condensed_extracts(
     """
     weeks = weeks or [settings.week]
     extraction = Extraction(records, settings, students=records["students"])
-    if len(weeks) == 1:
-        absence = absence_through_week(extraction.valid_entries, extraction.students, weeks[0])
-    else:
-        events = extraction.attendance_events.where(f"week_number <= {max(weeks):d}")
-        absence = cumulative_absence(events)
+    absence = absence_through_weeks(extraction.valid_entries, extraction.students, weeks)
     return Extracts(
         withdrawal_labels=extraction.withdrawal_labels,
         student_cohort=extraction.student_cohort,

@@ -78,7 +78,7 @@ def absence_carried_forward(
     """Each student's absence rate as of the week, from an earlier week if it had no roll call."""
     extraction = extraction_of(spark, folder, settings)
     entries, students = extraction.valid_entries, extraction.students
-    return attendance.absence_through_week(entries, students, settings.week).selectExpr(
+    return attendance.absence_through_weeks(entries, students, [settings.week]).selectExpr(
         *STUDENT_TERM,
         "week_number AS source_week",
         "absence_rate",

@@ -9,7 +9,7 @@ import pytest
 
 from termwatch import FALL_2023, Settings
 from termwatch.functions import course_week, week_start
-from termwatch.operators.attendance import absence_at_week, absence_through_week
+from termwatch.operators.attendance import absence_at_week, absence_through_weeks
 from termwatch.operators.terms import active_course_weeks, regular_terms, term_index
 from tests.colleges import table
 from tests.comparing import rows_of
@@ -154,5 +154,5 @@ def test_absence_rates_of_a_course_that_starts_on_a_wednesday(spark, college):
     assert rows_of(series, "week_number", "absence_rate") == [(1, 1 / 2), (2, 1 / 3), (4, 2 / 4)]
     assert rows_of(absence_at_week(series, 3)) == []
     assert rows_of(absence_at_week(series, 3, carry_forward=True)) == [(1, "B17Q", 1 / 3)]
-    shortcut = absence_through_week(extraction.valid_entries, extraction.students, 3)
-    assert rows_of(shortcut) == [(1, "B17Q", 2, 1 / 3)]
+    shortcut = absence_through_weeks(extraction.valid_entries, extraction.students, [9, 3, 4])
+    assert rows_of(shortcut) == [(1, "B17Q", 2, 1 / 3), (1, "B17Q", 4, 2 / 4)]
