@@ -260,3 +260,10 @@ def test_the_extended_model_also_ranks_new_students(spark, sample_folder, splits
     assert set(scored.student_id) > {row.student_id for row in splits.test.collect()}
     for _, students in scored.groupby("is_new_student"):
         assert pairwise_auc(students.target, students.probability) > 0.65
+
+
+def test_a_search_copes_with_trees_that_sample_no_row(spark):
+    rows = snapshot_rows(spark, {"target": 0}, {"target": 1, "absence_rate": 0.9})
+    search = Search(trials=3, tree_count=8, row_share=(0.1, 0.5))
+    trials = search.run(TrainingSet.prepare(rows), rows)
+    assert [trial.score for trial in trials] == [0.5] * 3
