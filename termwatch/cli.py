@@ -200,7 +200,7 @@ def stream_alerts(spark: SparkSession, args: Arguments) -> None:
 @_command(*_FEED, *_SOURCE, "--model", "--week", *_COHORT, *_TERMS)
 def stream_risk(spark: SparkSession, args: Arguments) -> None:
     """Rescore current students with a stored model as their attendance arrives."""
-    scorer = RiskScorer(_records(spark, args), args.model, args.settings)
+    scorer = RiskScorer(spark, _records(spark, args), args.model, args.settings)
     scorer.start(_feed(spark, args, "attendance"), args.output, args.every).awaitTermination()
 
 

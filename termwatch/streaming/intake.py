@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from termwatch.functions import named, stacked
+from termwatch.operators.joins import look_up
 from termwatch.schemas import DATE, LONG, SOURCES, TEXT, schema_of
 from termwatch.sources.incremental import DeliveryLog
 from termwatch.sources.records import StudentRecords
@@ -55,19 +56,19 @@ def judge_entries(
         WHEN has_offering IS NULL THEN 'unknown_offering'
         WHEN attendance_date BETWEEN start_date AND end_date THEN 'accepted'
         ELSE 'bad_date' END"""
+    on_file = students.selectExpr("student_uid", "true AS has_student")
     spans = offerings.selectExpr("offer_id", "start_date", "end_date", "true AS has_offering")
     outcomes = stacked(["outcome", "copies"], [[verdict, "first"], ["'duplicate'", "n - first"]])
+
     counted = arrived.groupBy(*entry).agg(*named(n="count(*)"))
     # The semi join lets Spark broadcast a small batch rather than shuffle the stored entries.
     resent = seen.select(*entry, *named(was_seen="true")).join(counted, "entry", "left_semi")
-    return (
-        counted.join(resent, "entry", "left")
-        .selectExpr("entry.*", "n", "if(was_seen, 0L, 1L) AS first")
-        .join(students.selectExpr("student_uid", "true AS has_student"), "student_uid", "left")
-        .join(spans, "offer_id", "left")
-        .select(*_ENTRY, outcomes)
-        .where("copies > 0")
+    entries = counted.join(resent, "entry", "left").selectExpr(
+        "entry.*", "n", "if(was_seen, 0L, 1L) AS first"
     )
+    entries = look_up(entries, on_file, ["student_uid"], "left", origin=arrived)
+    entries = look_up(entries, spans, ["offer_id"], "left", origin=arrived)
+    return entries.select(*_ENTRY, outcomes).where("copies > 0")
 
 
 def accepted_entries(spark: SparkSession, folder: str) -> DataFrame:

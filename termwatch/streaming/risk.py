@@ -11,11 +11,11 @@ from termwatch.models.boosting import RiskModel
 from termwatch.operators.attendance import absence_at_week
 from termwatch.operators.extracts import Extraction
 from termwatch.operators.snapshot import condensed_extracts, standing_features
-from termwatch.schemas import DOUBLE, INT, SNAPSHOT, STUDENT_TERM, schema_of
+from termwatch.schemas import DOUBLE, INT, SNAPSHOT, SOURCES, STUDENT_TERM, schema_of
 from termwatch.settings import Settings
 from termwatch.sources.incremental import UpsertTable
 from termwatch.sources.records import StudentRecords
-from termwatch.sources.scratch import materialize
+from termwatch.sources.scratch import materialize, small_table
 from termwatch.streaming.absence import add_events, rate_table
 from termwatch.streaming.feed import start_batches
 
@@ -29,13 +29,17 @@ def score_table(spark: SparkSession, folder: str) -> UpsertTable:
 class RiskScorer:
     """A stored model, and the test term's features that attendance does not change.
 
-    Both are loaded once. A batch then costs only as much as the students whom it concerns.
+    Both are loaded once, and a batch rescores only the students whom it concerns. Attendance comes
+    from the stream alone, so the records need not have that table.
     """
 
-    def __init__(self, records: StudentRecords, model_folder: str, settings: Settings) -> None:
+    def __init__(
+        self, spark: SparkSession, records: StudentRecords, model_folder: str, settings: Settings
+    ) -> None:
         in_test_term = F.col("term_code") == settings.test_term
-        standing = standing_features(condensed_extracts(records, settings), settings)
-        self._model = RiskModel.load(standing.sparkSession, model_folder)
+        static = records.replacing(attendance=small_table(spark, [], SOURCES["attendance"]))
+        standing = standing_features(condensed_extracts(static, settings), settings)
+        self._model = RiskModel.load(spark, model_folder)
         self._standing = materialize(standing.where(in_test_term), "standing-features")
         calendar = records["term_calendar"].where(in_test_term)
         self._records = records.replacing(term_calendar=calendar)

@@ -58,7 +58,7 @@ def replay(spark, records, tmp_path, monkeypatch):
     return run
 
 
-def test_intake(spark, records, replay):
+def test_intake(spark, records, replay, nothing_is_small):
     output = replay("attendance", lambda feed, to: intake.start_intake(feed, records, to))
 
     entries = Counter(rows_of(records["attendance"]))
@@ -106,7 +106,9 @@ def test_alerts(spark, messy_folder, replay):
 def test_risk_scores(spark, records, messy_folder, replay, tmp_path):
     snapshot = stored_snapshot_of(spark, messy_folder, FALL_2023)
     model = run_training(snapshot, f"{tmp_path}/model", FALL_2023, replace(COMPACT, tree_count=4))
-    output = replay("attendance", risk.RiskScorer(records, f"{tmp_path}/model", FALL_2023).start)
+    static = records.replacing(attendance=None)
+    scorer = risk.RiskScorer(spark, static, f"{tmp_path}/model", FALL_2023)
+    output = replay("attendance", scorer.start)
     expected = rows_of(model.score(snapshot.where("term_code = 'B23Q'")))
     assert rows_of(risk.score_table(spark, output).read()) == expected != []
 
