@@ -37,6 +37,7 @@ class Database:
         schema: StructType,
         split_by: Sequence[str] = (),
         readers: int = 8,
+        count_in: str | None = None,
     ) -> DataFrame:
         """A table, or the result of a SELECT, with the declared columns and types.
 
@@ -44,10 +45,13 @@ class Database:
         The ranges are open at both ends and the first takes the nulls, so every row arrives exactly
         once. Ids tend to lie in clumps, so the ranges are not equally wide but hold about equally
         many rows. A value with several readers' worth of rows is divided by the next column.
+
+        The database counts the keys a few times to find the ranges. To spare it running a costly
+        query for that, name the table that the keys come from as ``count_in``.
         """
         is_query = re.match(r"\s*(select|with)\b", table_or_query, re.IGNORECASE)
         source = f"({table_or_query}) source_rows" if is_query else table_or_query
-        rows = self._load(source, self._divide(source, "1 = 1", split_by, readers))
+        rows = self._load(source, self._divide(count_in or source, "1 = 1", split_by, readers))
         return rows.select(*(F.col(c.name).cast(c.dataType).alias(c.name) for c in schema))
 
     def _divide(self, source: str, condition: str, keys: Sequence[str], readers: int) -> list[str]:

@@ -172,6 +172,11 @@ def test_every_database_row_arrives_once(spark, database, readers):
     read = database.read("SELECT * FROM grades", rows.schema, ["offer_id", "uid"], readers)
     assert_same_rows(read, rows)
 
+    # Counts only balance the ranges, so even those of other values lose no row.
+    shifted = "SELECT offer_id / 2 AS offer_id, uid, grade FROM grades"
+    read = database.read(shifted, rows.schema, ["offer_id", "uid"], readers, count_in="grades")
+    assert_same_rows(read, rows.withColumn("offer_id", F.expr("offer_id DIV 2")))
+
 
 @pytest.mark.parametrize("hot_key", [None, 1, 5 * 10**9 + 1000])
 def test_readers_get_similar_shares_of_clumped_and_hot_keys(spark, database, hot_key):
