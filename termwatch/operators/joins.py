@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +14,12 @@ from termwatch.functions import named
 
 _SMALL_TABLE_BYTES = 1024 * 1024
 
-# At most this many keys are spread out. Any further ones are left to Spark's own skew handling.
-_HOT_KEYS = 64
-_KEYS_TRACKED_PER_TASK = 1000
+# The size of a task's sketch, relative to the keys that it may report, and Spark's limit on it.
+_TRACKED_PER_REPORTED = 16
+_MAX_TRACKED = 1_000_000
+
+# What was found out about each table's keys, for as long as the table is in use.
+_known_spreads: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
 
 
 def broadcast_if_small(code_table: DataFrame) -> DataFrame:
@@ -35,12 +41,13 @@ def look_up(
     """An inner or left join to a ``table`` that has few rows per key, however many ``rows`` has.
 
     If a side is within the session's broadcast limit, this is a plain join. Otherwise the rows of
-    hot keys are spread over all tasks, and those keys' table rows are copied to each. Spark's own
-    skew handling is not enough: it goes by compressed size, and a million copies of one row
-    compress to next to nothing.
+    each hot key are spread over as many tasks as their share calls for, and the key's table rows
+    are copied to each. Spark's own skew handling is not enough: it goes by compressed size, and a
+    million copies of one row compress to next to nothing.
 
-    Hot keys are found right away, in a pass over the key columns. Where ``rows`` is costly to
-    compute, give as ``origin`` the stored table that it comes from; it needs only some of the keys.
+    Hot keys are found right away, in one pass over the key columns that is not repeated for the
+    same table and key. Where ``rows`` is costly to compute, give as ``origin`` the stored table
+    that it comes from; it needs only some of the keys.
     """
     origin = rows if origin is None else origin
     conf = rows.sparkSession._jsparkSession.sessionState().conf()
@@ -48,15 +55,17 @@ def look_up(
     if _estimated_bytes(origin) <= limit or _estimated_bytes(table) <= limit:
         return rows.join(table, list(on), how)
 
-    key = F.xxhash64(*(column for column in on if column in origin.columns))
-    hot_keys = _hot_values(origin, key, min_share=1 / (2 * tasks))
-    if not hot_keys:
+    columns = tuple(column for column in on if column in origin.columns)
+    key, known = F.xxhash64(*columns), _known_spreads.setdefault(origin, {})
+    if (columns, tasks) not in known:
+        known[columns, tasks] = _spreads(origin, key, tasks)
+    if not known[columns, tasks]:
         return rows.join(table, list(on), how)
 
+    spread = F.coalesce(*(F.when(key.isin(hot), n) for n, hot in known[columns, tasks]), F.lit(1))
     # Copies differ in nothing but where they are, which is the same again when a task is retried.
-    is_hot = key.isin(hot_keys)
-    own_salt = F.when(is_hot, F.pmod(F.spark_partition_id(), tasks)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
+    own_salt = F.pmod(F.spark_partition_id(), spread)
+    every_salt = F.explode(F.sequence(F.lit(0), spread - 1))
     return (
         rows.withColumn("_salt", own_salt)
         .join(table.withColumn("_salt", every_salt), [*on, "_salt"], how)
@@ -64,18 +73,32 @@ def look_up(
     )
 
 
-def _hot_values(rows: DataFrame, key: Column, min_share: float) -> list[int]:
-    """The values with more than a share of the rows, going by a small sketch from each task."""
-    frequent = (
+def _spreads(rows: DataFrame, key: Column, tasks: int) -> list[tuple[int, list[int]]]:
+    """Numbers of tasks, each with the keys that are to be spread over that many.
+
+    A key is hot if the tasks' sketches give it over a quarter of a task's fair share of the rows,
+    which any key with half a share is sure to reach. So fewer than four keys per task come back.
+    """
+    parts = min(4 * tasks, _MAX_TRACKED)
+    sketch = f"approx_top_k(key, {parts}, {min(parts * _TRACKED_PER_REPORTED, _MAX_TRACKED)})"
+    # The row count travels with the keys' counts, under the null key.
+    reported = f"""
+        array_prepend(filter(frequent, hot -> hot.count > 1 AND hot.count * {parts} > total),
+                      struct(bigint(NULL) AS item, total AS count))"""
+    counts = (
         rows.select(key.alias("key"), F.spark_partition_id().alias("task"))
         .groupBy("task")
-        .agg(*named(frequent=f"approx_top_k(key, {_HOT_KEYS}, {_KEYS_TRACKED_PER_TASK})"))
-        .selectExpr("inline(frequent)")
+        .agg(*named(frequent=sketch, total="count(*)"))
+        .selectExpr(f"inline({reported})")
         .groupBy("item")
         .agg(*named(uses="sum(count)"))
-        .where(F.col("uses") > min_share * rows.count())
     )
-    return [row.item for row in frequent.orderBy(F.desc("uses")).take(_HOT_KEYS)]
+    uses = dict(counts.orderBy(F.desc("uses"), "item").take(parts + 1))
+    total, spreads = uses.pop(None, 0), defaultdict(list)
+    for value, count in uses.items():
+        if count * parts > total:
+            spreads[2 ** math.ceil(math.log2(count * parts / total))].append(value)
+    return list(spreads.items())
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
