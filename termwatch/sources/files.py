@@ -103,6 +103,9 @@ class TemporaryFolder(Location):
         return self
 
     def __exit__(self, *error: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         file_system, own_folder = self._resolve()
         file_system.delete(own_folder, True)
         file_system.cancelDeleteOnExit(own_folder)

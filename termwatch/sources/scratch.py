@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -19,7 +21,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints, which every executor can reach.
 
-    Only a session on a single machine may do without the setting; it gets a temporary folder.
+    Only a session on a single machine may do without the setting; it gets a temporary folder,
+    which is removed when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -27,6 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="termwatch-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -53,6 +57,21 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield _write_and_read(rows, folder)
 
 
+class Relay:
+    """:func:`materialize` for a chain of steps, each of which reads only the one before."""
+
+    def __init__(self) -> None:
+        self._latest: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Store the next table, and then remove the previous one."""
+        previous, self._latest = self._latest, _new_folder(rows.sparkSession, purpose)
+        stored = _write_and_read(rows, self._latest)
+        if previous is not None:
+            previous.remove()
+        return stored
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but every row keeps its partition and its place in it."""
     shared_folder(rows.sparkSession)
