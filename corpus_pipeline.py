@@ -6,6 +6,8 @@ duplicates, so that boilerplate neither hides nor feigns them, and packing sees
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from termwatch.llm import queries
 from termwatch.llm.decontamination import drop_contaminated
 from termwatch.llm.language_id import LanguageModel
 from termwatch.llm.line_dedup import drop_repeated_lines
-from termwatch.llm.packing import pack_documents
+from termwatch.llm.packing import pack_documents, pieces_of
 from termwatch.llm.simhash import drop_near_duplicates
+from termwatch.session import session_builder
 from termwatch.sources.scratch import Relay
 
 
@@ -51,9 +54,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row with an id, as pieces of sequences. A null text is empty."""
-    tokenizer_file = queries.default_tokenizer_file()
-    pieces = pack_documents(docs, tokenizer_file, queries.END_OF_DOCUMENT, queries.SEQUENCE_TOKENS)
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+    settings = queries.default_tokenizer_file(), queries.END_OF_DOCUMENT, queries.SEQUENCE_TOKENS
+    return pieces_of(pack_documents(docs, *settings))
 
 
 STAGES = [
@@ -75,3 +77,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = relay.store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("folder", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(session_builder("termwatch corpus").getOrCreate(), args.folder).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -15,21 +15,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from termwatch.llm.arrays import (
-    Batches,
-    as_strings,
-    binary_array,
-    by_text_size,
-    offsets_of,
-    owners,
-)
+from termwatch.llm.arrays import Batches, as_strings, by_text_size
 from termwatch.llm.documents import keyed_texts
 from termwatch.llm.tokenizer import Vocabulary
 
-PIECES = (
-    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
-    "ids binary"
+_PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
+SEQUENCES = pa.schema(
+    {
+        "sequence_id": pa.int64(),
+        "n_tokens": pa.int64(),
+        "ids": pa.binary(),
+        "pieces": pa.list_(pa.struct(dict.fromkeys(_PIECE_FIELDS, pa.int64()))),
+    }
 )
 
 _SEQUENCES_PER_TASK = 1 << 32
@@ -58,10 +57,11 @@ def pack_documents(
 ) -> DataFrame:
     """Tokenize documents, end each with ``end_id`` and lay them out in sequences of ``capacity``.
 
-    Returns a row per piece of a document, in the order of the sequences: its ``start`` and
-    ``length`` among the document's ``doc_tokens``, its ``sequence_id`` and ``offset`` there, and
-    its ``ids`` as little-endian unsigned 32-bit numbers. Every token is in exactly one piece.
-    Sequence ids are unique but not consecutive.
+    Returns a row per sequence, with its ``ids`` as little-endian unsigned 32-bit numbers. They are
+    padded to the capacity with end ids, unless their number, ``n_tokens``, is a power of two. Each
+    of its ``pieces`` has a ``start`` and ``length`` among its document's ``doc_tokens``, and an
+    ``offset`` in the sequence. Every token is in exactly one piece. Sequence ids are unique but
+    not consecutive.
 
     A document is cut where it is longer than a sequence, and otherwise only as far as needed to
     keep the share of padding under ``max_padding``. A null or empty text is the end id alone.
@@ -81,10 +81,20 @@ def pack_documents(
         for pool in _pools(tokenized(batches), pool_tokens):
             windows = fill_windows([len(ids) for _, ids in pool], capacity, max_padding)
             for first in range(0, len(windows), _SEQUENCES_PER_BATCH):
-                yield _rows(pool, windows[first : first + _SEQUENCES_PER_BATCH], next_id + first)
+                some = windows[first : first + _SEQUENCES_PER_BATCH]
+                yield _sequences(pool, some, next_id + first, np.full(capacity, end_id, np.uint32))
             next_id += len(windows)
 
-    return keyed_texts(documents).drop("version").mapInArrow(pack, PIECES)
+    return keyed_texts(documents).drop("version").mapInArrow(pack, from_arrow_schema(SEQUENCES))
+
+
+def pieces_of(sequences: DataFrame) -> DataFrame:
+    """A row per piece of the packed sequences, with its own ``ids`` and their CRC-32."""
+    ids = "substring(ids, 4 * offset + 1, 4 * length)"
+    placed = ["doc_tokens", "sequence_id", "offset"]
+    return sequences.selectExpr("sequence_id", "ids", "inline(pieces)").selectExpr(
+        "doc_id", "start", "length", f"crc32({ids}) AS ids_crc32", *placed, f"{ids} AS ids"
+    )
 
 
 def fill_windows(lengths: Sequence[int], capacity: int, max_padding: float) -> list[list[Piece]]:
@@ -164,20 +174,17 @@ def _pools(documents: Iterable[tuple[int, np.ndarray]], tokens: int) -> Iterator
         yield pool
 
 
-def _rows(pool: list, windows: list[list[Piece]], first_id: int) -> pa.RecordBatch:
-    pieces = [piece for window in windows for piece in window]
-    documents, starts, lengths = zip(*pieces)
-    window_bounds, id_bounds = offsets_of([len(window) for window in windows]), offsets_of(lengths)
-    window = owners(window_bounds)
-    ids = np.concatenate([pool[number][1][start : start + n] for number, start, n in pieces])
-    return pa.record_batch(
-        {
-            "doc_id": [pool[number][0] for number in documents],
-            "start": starts,
-            "length": lengths,
-            "doc_tokens": [len(pool[number][1]) for number in documents],
-            "sequence_id": first_id + window,
-            "offset": id_bounds[:-1] - id_bounds[window_bounds[window]],
-            "ids": binary_array(ids.astype("<u4", copy=False), id_bounds),
-        }
-    )
+def _sequences(
+    pool: list, windows: list[list[Piece]], first_id: int, padding: np.ndarray
+) -> pa.RecordBatch:
+    rows = []
+    for sequence_id, window in enumerate(windows, first_id):
+        ids, pieces, filled = padding.astype("<u4"), [], 0
+        for document, start, length in window:
+            doc_id, own = pool[document]
+            ids[filled : filled + length] = own[start : start + length]
+            pieces.append((doc_id, start, length, len(own), filled))
+            filled += length
+        content = (ids[:filled] if filled.bit_count() == 1 else ids).tobytes()
+        rows.append(dict(sequence_id=sequence_id, n_tokens=filled, ids=content, pieces=pieces))
+    return pa.RecordBatch.from_pylist(rows, SEQUENCES)

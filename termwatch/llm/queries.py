@@ -16,7 +16,7 @@ from termwatch.llm.documents import id_fold
 from termwatch.llm.html_extraction import ContentModel
 from termwatch.llm.language_id import LanguageModel
 from termwatch.llm.line_dedup import drop_repeated_lines
-from termwatch.llm.packing import pack_documents
+from termwatch.llm.packing import pack_documents, pieces_of
 from termwatch.llm.sentence_dedup import drop_repeated_passages
 from termwatch.llm.simhash import near_duplicate_groups
 from termwatch.llm.suffix_dedup import remove_repeated_bytes
@@ -39,7 +39,8 @@ WITH vectors AS (
     FROM vectors q JOIN vectors c ON q.vec_id != c.vec_id AND len(q.vector) = len(c.vector)
     WHERE q.vec_id % 50 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scored
 QUALIFY rank <= 5
@@ -79,9 +80,8 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_file: str | None =
     """Where each piece of each document lies in the training sequences, with its ids' CRC-32."""
     documents = read_table(spark, folder, "documents")
     tokenizer_file = tokenizer_file or default_tokenizer_file()
-    return pack_documents(documents, tokenizer_file, END_OF_DOCUMENT, SEQUENCE_TOKENS).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
+    sequences = pack_documents(documents, tokenizer_file, END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    return pieces_of(sequences).drop("ids")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

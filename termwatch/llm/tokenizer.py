@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 # How a byte-level pre-tokenizer splits text before merging.
-_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Anything but Latin, Greek, Cyrillic, common symbols, kana, basic ideographs, Hangul and emoji.
 # The two libraries may know different versions of Unicode, which agree on these ranges.
