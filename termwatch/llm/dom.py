@@ -31,19 +31,31 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
+# ARIA roles and customary words in class names and ids that mark what surrounds an article.
+FURNITURE_WORDS = frozenset(
+    """ad ads adsense advert advertisement advertising alert banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus
+    footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination
+    popup promo recommended related replies reply respond search share sharing sidebar signup social
+    sponsor sponsored subscribe toolbar widget""".split()
+)
+
+# Names such as "has-sidebar" or "tag-cookies" describe the page rather than the element.
+_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 
 
 class Node(NamedTuple):
-    """An element with the ``names`` that its attributes give it, or a block of ``text``.
+    """An element with the words of its ``names`` in lower case, or a block of ``text``.
 
     ``linked`` is the share of that text inside links, and ``links`` their number.
     """
 
     parent: int
     tag: str
-    names: str = ""
+    names: frozenset[str] = frozenset()
     text: str = ""
     linked: float = 0.0
     links: int = 0
@@ -97,8 +109,12 @@ class _TreeBuilder(HTMLParser):
         is_hidden = outer.is_hidden or tag in _UNSEEN or "hidden" in attributes
         is_hidden = is_hidden or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         names = " ".join(filter(None, map(attributes.get, _NAMING_ATTRIBUTES)))
+        names = frozenset(map(str.lower, _WORD.findall(_DESCRIPTIVE_NAME.sub("", names))))
+        # An inline element can serve as a block: a custom one, or one named as furniture.
+        is_mid_text = self._parts or self._depths["pre"] or self._depths["code"]
+        stands_alone = not is_mid_text and ("-" in tag or not names.isdisjoint(FURNITURE_WORDS))
         node = outer.node
-        if (tag in _BLOCKS or "-" in tag and not self._parts) and not is_hidden:
+        if (tag in _BLOCKS or stands_alone) and not is_hidden:
             self.end_block()
             node = len(self.nodes)
             self.nodes.append(Node(outer.node, tag, names))
@@ -123,7 +139,8 @@ class _TreeBuilder(HTMLParser):
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             linked = min(sum(map(len, self._linked)) / len(text), 1.0)
-            self.nodes.append(Node(self._open[-1].node, TEXT, "", text, linked, len(self._linked)))
+            parent, links = self._open[-1].node, len(self._linked)
+            self.nodes.append(Node(parent, TEXT, text=text, linked=linked, links=links))
         self._parts, self._linked, self._after_break = [], [], False
 
     def _in_unseen_element(self) -> bool:

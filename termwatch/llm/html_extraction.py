@@ -13,7 +13,7 @@ from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwatch.llm.arrays import Batches, as_strings, text_portions
@@ -25,6 +25,7 @@ _EXAMPLES = "draw long, parents array<long>, features array<float>, labels array
 _PRIOR_WEIGHTS = np.array(list(PRIOR.values()), float)
 _PRIOR_PRECISION = 5.0
 _STEPS = 40
+_SURPLUS = 20
 _PORTION_BYTES = 1 << 20
 
 
@@ -35,12 +36,17 @@ class TrainingSample:
     max_pages: int = 200
     max_page_bytes: int = 250_000
 
-    def of(self, pages: DataFrame) -> DataFrame:
-        """The pages drawn, once each. Only hashes are shuffled to choose them."""
-        pages = pages.where(F.octet_length("html") <= self.max_page_bytes)
-        pages = pages.withColumn("draw", F.xxhash64(*pages.columns))
-        draws = pages.select("draw").distinct().orderBy("draw").limit(self.max_pages)
-        return pages.join(F.broadcast(draws), "draw").distinct()
+    def of(self, pages: DataFrame, is_usable: Column) -> DataFrame:
+        """Usable pages, once each. Tasks hand on only a bounded surplus to choose them from."""
+        one_in = max(pages.count() // (_SURPLUS * self.max_pages), 1)
+        return (
+            pages.withColumn("draw", F.xxhash64(*pages.columns))
+            .where((F.col("draw") % one_in == 0) & is_usable)
+            .where(F.octet_length("html") <= self.max_page_bytes)
+            .distinct()
+            .orderBy("draw")
+            .limit(self.max_pages)
+        )
 
 
 @dataclass(frozen=True)
@@ -56,7 +62,7 @@ class ContentModel:
         Each page is also seen with its telling tags and names removed, which teaches the model to
         read pages that have none. Rows with a null are ignored; without any, the prior stands.
         """
-        return cls._fit(sample.of(labelled.select("html", "main_text").dropna()))
+        return cls._fit(sample.of(labelled.select("html", "main_text"), F.isnotnull("main_text")))
 
     @classmethod
     def fit_to_markup(
@@ -70,8 +76,8 @@ class ContentModel:
             texts = (_joined(nodes, node_features(nodes)["in_article"]) or None for nodes in trees)
             return pa.array(texts, pa.string())
 
-        marked = pages.select("html").where(F.col("html").rlike(r"<(?i:article|main)[\s>]"))
-        return cls._fit(sample.of(marked).withColumn("main_text", marked_text("html")))
+        marked = sample.of(pages.select("html"), F.col("html").rlike(r"<(?i:article|main)[\s>]"))
+        return cls._fit(marked.withColumn("main_text", marked_text("html")))
 
     @classmethod
     def _fit(cls, sample: DataFrame) -> ContentModel:
@@ -108,8 +114,8 @@ def _examples(batches: Batches) -> Batches:
     """Each labelled page three times: as it is, without signs of the article, and without any."""
     for batch in batches:
         batch = batch.filter(batch["main_text"].is_valid())
-        pages = zip(batch["draw"].to_pylist(), *(as_strings(batch[c]) for c in ("html", "main_text")))
-        for draw, html, main_text in pages:
+        pages, main_texts = as_strings(batch["html"]), as_strings(batch["main_text"])
+        for draw, html, main_text in zip(batch["draw"].to_pylist(), pages, main_texts):
             nodes = parse_page(html)
             views = [nodes, *(without_hints(nodes, keep) for keep in (True, False))]
             yield pa.record_batch(
@@ -123,7 +129,7 @@ def _examples(batches: Batches) -> Batches:
 
 
 def _labels(nodes: Sequence[Node], main_text: str) -> np.ndarray:
-    """1 for the blocks that line up with the main text, 0 for other blocks, unknown for elements."""
+    """1 for blocks that line up with the main text, 0 for other blocks, unknown for elements."""
     blocks = [at for at, node in enumerate(nodes) if node.text]
     labels = np.full(len(nodes), UNKNOWN)
     labels[blocks] = 0

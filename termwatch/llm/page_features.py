@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from termwatch.llm.dom import TEXT, Node
+from termwatch.llm.dom import FURNITURE_WORDS, TEXT, Node
 
 # Each feature's prior weight for a node that is content, that is content under a parent that is
 # not, and that is not content under a parent that is.
@@ -30,20 +30,10 @@ PRIOR = {
     "in_furniture": (-4, 0, 0),
 }
 
-# Tags, ARIA roles and customary words in class names and ids that mark what surrounds an article.
+# The tags for what surrounds an article, and customary words in the names of the article itself.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus
-    footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo recommended related replies reply respond search share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar widget""".split()
-)
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
-# Names such as "has-sidebar" or "tag-cookies" describe the page rather than the element.
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 _PROSE = _HEADINGS | {TEXT, "p", "pre", "blockquote", "li", "ul", "ol"}
 _MIN_MENU_LINKS = 3
@@ -53,13 +43,12 @@ _MIN_MENU_DENSITY = 0.7
 def node_features(nodes: Sequence[Node]) -> dict[str, Sequence[float]]:
     """The value of each feature of ``PRIOR`` for every node."""
     tags = [node.tag for node in nodes]
-    words = [_name_words(node.names) for node in nodes]
     length = _totals(nodes, [len(node.text) for node in nodes])
     linked = _totals(nodes, [len(node.text) * node.linked for node in nodes])
     link_density = [part / max(whole, 1) for part, whole in zip(linked, length)]
 
-    is_named = [not own.isdisjoint(_CONTENT_WORDS) for own in words]
-    is_furniture = _furniture(nodes, words, is_named, length, link_density)
+    is_named = [not node.names.isdisjoint(_CONTENT_WORDS) for node in nodes]
+    is_furniture = _furniture(nodes, is_named, length, link_density)
     in_furniture = np.array(_inherited(nodes, is_furniture))
     is_article = _articles(nodes, in_furniture)
     in_article = _inherited(nodes, is_article) & ~in_furniture
@@ -88,17 +77,16 @@ def without_hints(nodes: Sequence[Node], keep_furniture: bool) -> list[Node]:
 
     def plain(node: Node) -> Node:
         is_marked = node.tag in _FURNITURE_TAGS | {"header"}
-        if keep_furniture and (is_marked or _name_words(node.names) & _FURNITURE_WORDS):
+        if keep_furniture and (is_marked or node.names & FURNITURE_WORDS):
             return node
         is_semantic = is_marked or node.tag in ("article", "main")
-        return node._replace(tag="div" if is_semantic else node.tag, names="")
+        return node._replace(tag="div" if is_semantic else node.tag, names=frozenset())
 
     return [plain(node) for node in nodes]
 
 
 def _furniture(
     nodes: Sequence[Node],
-    words: list[set[str]],
     is_named: list[bool],
     length: list[float],
     link_density: list[float],
@@ -110,8 +98,8 @@ def _furniture(
     in_story = _inherited(nodes, [named or n.tag == "main" for n, named in zip(nodes, is_named)])
     marks = [False]
     for at, node in enumerate(nodes[1:], start=1):
-        is_header = node.tag == "header" or "header" in words[at]
-        is_doubtful = node.tag == "form" or not words[at].isdisjoint(_FURNITURE_WORDS)
+        is_header = node.tag == "header" or "header" in node.names
+        is_doubtful = node.tag == "form" or not node.names.isdisjoint(FURNITURE_WORDS)
         wraps_page = headlines[at] > 0 and 2 * length[at] > length[0]
         marks.append(
             (node.tag in _FURNITURE_TAGS and node.tag != "form")
@@ -148,12 +136,6 @@ def _densest(nodes: Sequence[Node], in_furniture: np.ndarray) -> list[bool]:
     return [amount == most > 0 for amount in prose]
 
 
-def _name_words(names: str) -> set[str]:
-    if not names:
-        return set()
-    return {word.lower() for word in _WORD.findall(_DESCRIPTIVE_NAME.sub("", names))}
-
-
 def _totals(nodes: Sequence[Node], amounts: list[float]) -> list[float]:
     """Each node's amount plus those of all nodes below it."""
     for at in range(len(nodes) - 1, 0, -1):

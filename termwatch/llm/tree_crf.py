@@ -61,7 +61,9 @@ class Forest:
         above = is_one[self.parents]
         return np.column_stack([is_one[:-1], (1 - above) * enters, above * (1 - stays)])
 
-    def fit(self, labels: np.ndarray, prior: np.ndarray, precision: float, steps: int) -> np.ndarray:
+    def fit(
+        self, labels: np.ndarray, prior: np.ndarray, precision: float, steps: int
+    ) -> np.ndarray:
         """The weights that best explain the known labels, under a Gaussian around ``prior``.
 
         Unknown labels are summed out: the gradient is the difference between the expected features
