@@ -25,7 +25,9 @@ from termwatch.operators.joins import look_up
 from termwatch.sources.scratch import materialize
 
 _ITEMS = "item_id long, words array<long>, seeds array<long>"
-_EXCERPTS = "doc_id long, version int, excerpt array<long>, positions array<long>, seeds array<long>"
+_EXCERPTS = (
+    "doc_id long, version int, excerpt array<long>, positions array<long>, seeds array<long>"
+)
 _TILES = pa.list_(pa.struct([(name, pa.int64()) for name in Tile._fields]))
 
 _PORTION_BYTES = 1 << 18
@@ -167,20 +169,21 @@ def _seeds(items: DataFrame, overlap: Overlap) -> DataFrame:
     placed = items.selectExpr("item", "needed", "posexplode(seeds) AS (start, seed)")
     popularity = placed.groupBy("seed").agg(F.count_distinct("item").alias("holders"))
     popular_first = [F.desc("holders"), "seed"]
-    is_new_word = F.row_number().over(Window.partitionBy("item", "word").orderBy(*popular_first)) == 1
+    claim = F.row_number().over(Window.partitionBy("item", "word").orderBy(*popular_first))
     covered = F.sum("new_words").over(Window.partitionBy("item").orderBy(*popular_first))
     waived = F.sum(F.expr("if(is_waived, new_words, 0)")).over(Window.partitionBy("item"))
     return (
         look_up(placed, popularity, ["seed"])
         .repartition("item")
         .withColumn("word", F.explode(F.sequence("start", F.col("start") + overlap.min_match - 1)))
-        .withColumn("is_new_word", is_new_word)
+        .withColumn("is_new_word", claim == 1)
         .groupBy("item", "needed", "seed", "holders")
         .agg(*named(weight="count(*)", new_words="count_if(is_new_word)"))
         .withColumn(
             "is_waived", (F.col("holders") > overlap.template_items) & (covered < F.col("needed"))
         )
-        .select("item", "seed", "weight", "is_waived", (F.col("needed") - waived).alias("still_needed"))
+        .withColumn("still_needed", F.col("needed") - waived)
+        .select("item", "seed", "weight", "is_waived", "still_needed")
     )
 
 

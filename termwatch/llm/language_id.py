@@ -217,7 +217,8 @@ def _margins(texts: Sequence[str], weights: np.ndarray) -> tuple[np.ndarray, np.
         stop = min(start + _LETTERS_AT_ONCE, len(letters))
         grams = _slots(letters[start : stop + _LONGEST_GRAM - 1])
         votes = sum(weights.take(slots[: stop - start], axis=0) for slots in grams)
-        first, last = np.searchsorted(bounds, start, side="right") - 1, np.searchsorted(bounds, stop)
+        first = np.searchsorted(bounds, start, side="right") - 1
+        last = np.searchsorted(bounds, stop)
         cuts = np.maximum(bounds[first:last] - start, 0)
         sums[first:last] += np.add.reduceat(votes, cuts, axis=0, dtype=np.float64)
     return sums * _scale(bounds)[:, None], np.diff(bounds) > _LONGEST_GRAM

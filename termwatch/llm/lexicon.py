@@ -56,8 +56,8 @@ class Words(NamedTuple):
             for word in trimmed.filter(is_disguised).to_pylist()
         ]
         plain = pc.replace_with_mask(trimmed, is_disguised, pa.array(revealed, pa.string()))
-        bounds = np.asarray(split.offsets)
-        return cls(np.asarray(encoded.indices), bounds, encoded.dictionary, plain, np.asarray(is_disguised))
+        entries, bounds = np.asarray(encoded.indices), np.asarray(split.offsets)
+        return cls(entries, bounds, encoded.dictionary, plain, np.asarray(is_disguised))
 
     def terms(self) -> Iterator[tuple[int, pa.Array]]:
         """The entries whole, under the stem length 0, and then cut to each stem length."""
@@ -105,9 +105,10 @@ def _count_terms(batches: Batches) -> Batches:
     """How many texts of each fold and class hold each term."""
     for batch in by_text_size(batches, _PORTION_BYTES):
         words = Words.of(as_strings(batch["text"]))
+        rows = owners(words.bounds)
         for length, terms in words.terms():
             terms = terms.dictionary_encode()
-            uses = pa.table({"term": terms.indices.take(words.entries), "row": owners(words.bounds)})
+            uses = pa.table({"term": terms.indices.take(words.entries), "row": rows})
             held = uses.group_by(uses.column_names, use_threads=False).aggregate([])
             classes = {name: batch[name].take(held["row"]) for name in ("fold", "toxic")}
             counts = (

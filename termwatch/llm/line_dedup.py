@@ -31,7 +31,7 @@ def line_keep_bitmaps(
 
     A line's key is the line without ASCII white space at its ends and with A-Z in lower case. A key
     of ``min_length`` code points or more that is found in ``min_documents`` documents or more
-    stays only in the first of them by id, or the last with ``keep_last``, however often it is there.
+    stays, however often it is there, only in the first by id, or with ``keep_last`` the last.
 
     Returns ``doc_id``, ``version``, ``n_lines`` and the bitmap ``keep`` as the runs (``start``,
     ``length``) of kept lines. Rows that share an id count as one document.

@@ -106,7 +106,7 @@ class MTree(NamedTuple):
 
 
 def _clusters(points: np.ndarray, members: np.ndarray, count: int) -> list[np.ndarray]:
-    """Group members by the nearest of evenly drawn pivots, or evenly where that splits too little."""
+    """Group members by the nearest of some pivots, or evenly where that splits too little."""
     pivots = points[members[np.linspace(0, len(members) - 1, count).astype(int)]]
     closeness = points[members] @ pivots.T
     nearest = closeness.argmax(axis=1)

@@ -173,23 +173,28 @@ class _Steps:
         is_repeated = _is_among(anchors, repeated)
         anchors, starts, windows = anchors[is_repeated], starts[is_repeated], windows[is_repeated]
         is_common = _is_among(anchors, repeated[replies["is_common"]])
-        sent = []
-
-        def send(fragments: np.ndarray, routes: np.ndarray, is_ready: np.ndarray) -> np.ndarray:
+        padded = np.pad(block.content, (0, self.fragment.itemsize))
+        sent = [_parcels(block.number, anchors[:0], np.zeros(0, _SPAN))]
+
+        def send(
+            starts: np.ndarray, windows: np.ndarray, routes: np.ndarray, is_ready: np.ndarray
+        ) -> np.ndarray:
+            """Settle copies, send the other runs that are ready, and give the remaining windows."""
+            fragments = self._cut(padded, starts, windows)
+            fragments["doc_id"] = block.doc_ids[block.document_at(starts)]
+            fragments["shelf"] = routes
             is_copy = _is_later_copy(fragments)
             copies, ready = _spans(fragments[is_copy]), is_ready & ~is_copy
-            fragments["shelf"] = routes
             sent.append(_parcels(block.number, np.full(len(copies), ~block.number), copies))
             sent.append(_parcels(block.number, routes[ready] >> _KEY_BITS, fragments[ready]))
-            return ~is_ready & ~is_copy
-
-        left = send(self._cut(block, starts, windows), anchors, ~is_common)
-        singles = ranges(starts[left], windows[left])
-        for first in range(0, len(singles), _FRAGMENTS_AT_ONCE):
-            starts = singles[first : first + _FRAGMENTS_AT_ONCE]
-            words = _words(block.content)
-            routes = self._route(_string_hashes(lambda at: words[starts + at], self.min_length))
-            send(self._cut(block, starts, np.ones_like(starts)), routes, np.ones(len(starts), bool))
+            return ranges(starts, windows * (~is_ready & ~is_copy))
+
+        words = _words(block.content)
+        for runs in _slices(len(starts)):
+            left = send(starts[runs], windows[runs], anchors[runs], ~is_common[runs])
+            for singles in (left[some] for some in _slices(len(left))):
+                hashes = _string_hashes(lambda at: words[singles + at], self.min_length)
+                send(singles, np.ones_like(singles), self._route(hashes), np.True_)
         return pa.Table.from_batches(sent)
 
     def repeated_spans(self, parcels: Batches) -> Batches:
@@ -239,9 +244,8 @@ class _Steps:
         holder, shift = owners(offsets_of(windows)), ranges(0, windows)
         padded = fragments["content"].astype(f"S{width + self.reach}").view(np.uint8)
         suffixes = sliding_window_view(padded, width)[holder * (width + self.reach) + shift]
-        factors = longest_previous_factors(
-            suffixes, fragments["length"][holder] - shift, fragments["doc_id"][holder], self.min_length
-        )
+        lengths, positions = fragments["length"][holder] - shift, fragments["doc_id"][holder]
+        factors = longest_previous_factors(suffixes, lengths, positions, self.min_length)
         is_new = (factors > 0) & ((shift == 0) | (factors >= np.roll(factors, 1)))
         starts = fragments["start"][holder] + shift
         return holder[is_new], _records(_SPAN, start=starts[is_new], length=factors[is_new])
@@ -274,17 +278,12 @@ class _Steps:
         mixed = scramble(hashes)
         return (mixed >> _KEY_BITS) % np.uint64(self.shards) << _KEY_BITS | mixed.astype(np.uint32)
 
-    def _cut(self, block: _Block, starts: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    def _cut(self, padded: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> np.ndarray:
         width, lengths = self.fragment["content"].itemsize, windows + self.min_length - 1
-        content = sliding_window_view(np.pad(block.content, (0, width)), width)[starts]
+        content = sliding_window_view(padded, width)[starts]
         content *= np.arange(width) < lengths[:, None]
-        return _records(
-            self.fragment,
-            content=content.view(f"S{width}").ravel(),
-            start=starts,
-            length=lengths,
-            doc_id=block.doc_ids[block.document_at(starts)],
-        )
+        content = content.view(f"S{width}").ravel()
+        return _records(self.fragment, content=content, start=starts, length=lengths)
 
 
 def _blocks(batches: Batches, block_bytes: int) -> Batches:
@@ -328,6 +327,10 @@ def _cut_out(block: _Block, parcels: pa.Table) -> pa.Table:
     )
 
 
+def _slices(count: int) -> Iterator[slice]:
+    return (slice(at, at + _FRAGMENTS_AT_ONCE) for at in range(0, count, _FRAGMENTS_AT_ONCE))
+
+
 def _words(content: np.ndarray) -> np.ndarray:
     """The eight bytes from every position on, as one number."""
     return np.ndarray(len(content), "<u8", np.pad(content, (0, 8)), strides=(1,))

@@ -121,7 +121,7 @@ def _sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame
     return (
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .select("text", "toxic", F.coalesce(least_shingle("text"), F.xxhash64("text")).alias("family"))
+        .withColumn("family", F.coalesce(least_shingle("text"), F.xxhash64("text")))
         .withColumn("place", F.row_number().over(in_family))
         .where("place = 1")
         .select("text", "toxic", "family", F.pmod(F.hash("family"), F.lit(_FOLDS)).alias("fold"))
@@ -140,7 +140,8 @@ def _least_shingles(texts: pa.Array) -> pa.Array:
 
 def _features(spark: SparkSession, lexicon: pa.Table, weights: Column, name: str) -> Column:
     """The feature vector of ``text``, by the lexicon column that ``weights`` names for the row."""
-    shared, width = spark.sparkContext.broadcast(lexicon), len(text_features([""], lexicon, "weight"))
+    shared = spark.sparkContext.broadcast(lexicon)
+    width = len(text_features([""], lexicon, "weight"))
 
     @F.arrow_udf("array<double>")
     def values(texts: pa.Array, columns: pa.Array) -> pa.Array:

@@ -22,7 +22,7 @@ _SECOND_PERSON = """
 
 
 def text_features(texts: list[str], lexicon: pa.Table, column: str) -> dict[str, np.ndarray]:
-    """Each feature's value for every whole text, by one column of weights. Empty texts get zeros."""
+    """Each feature of every whole text, by one column of weights. Empty texts get zeros."""
     words = Words.of(texts)
     text_of = owners(words.bounds)
     word_count = np.maximum(np.diff(words.bounds), 1)

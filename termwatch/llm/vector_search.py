@@ -44,7 +44,9 @@ class VectorIndex:
     shards: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, shard_rows: int = 10_000, page_size: int = 256) -> VectorIndex:
+    def build(
+        cls, vectors: DataFrame, shard_rows: int = 10_000, page_size: int = 256
+    ) -> VectorIndex:
         """Index every row of :func:`quantize`. A repeated row is indexed once."""
         shards = _parts(vectors, shard_rows)
 
@@ -58,7 +60,7 @@ class VectorIndex:
                     "longest_squared": np.full(count, tree.longest_squared),
                     "page": np.arange(count),
                     "is_leaf": is_leaf,
-                    **{name: [v.ravel() for v in values] for name, values in zip(Page._fields[1:], entries)},
+                    **{name: [*map(np.ravel, own)] for name, own in zip(Page._fields[1:], entries)},
                 }
             )
 

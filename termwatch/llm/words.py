@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import starmap
 
 import numpy as np
 
-from termwatch.llm.arrays import SPREAD, offsets_of, ranges, scramble
+from termwatch.llm.arrays import SPREAD, offsets_of, portions, ranges, scramble
 
 _CODE_POINT_BITS = np.uint64(21)
+_LETTERS_AT_ONCE = 1 << 16
 
 
 def code_points(texts: Sequence[str], gap: str = "\0") -> tuple[np.ndarray, np.ndarray]:
@@ -32,11 +34,18 @@ def hashed_words(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     in_word = characters_that(np.char.isalnum, points)
     edges = np.flatnonzero(np.diff(in_word, prepend=False))
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    letters = scramble(ranges(0, lengths).view(np.uint64) << _CODE_POINT_BITS | points[in_word])
-    return np.add.reduceat(letters, offsets_of(lengths)[:-1]), np.searchsorted(starts, text_bounds)
-
-
-def hashed_runs(words: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    hashes = np.empty(len(starts), np.uint64)
+    for part in starmap(slice, portions(lengths, _LETTERS_AT_ONCE)):
+        places = ranges(0, lengths[part])
+        letters = points.take(places + np.repeat(starts[part], lengths[part]))
+        letters = scramble(places.view(np.uint64) << _CODE_POINT_BITS | letters)
+        hashes[part] = np.add.reduceat(letters, offsets_of(lengths[part])[:-1])
+    return hashes, np.searchsorted(starts, text_bounds)
+
+
+def hashed_runs(
+    words: np.ndarray, bounds: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The hash and the first word's position of every run of ``length`` words within one text."""
     starts = ranges(bounds[:-1], np.maximum(np.diff(bounds) - length + 1, 0))
     count = max(len(words) - length + 1, 0)
