@@ -1,6 +1,14 @@
 """Column expressions for the rules that several operators share. All of them run in the JVM."""
 
-from termwatch.functions.expressions import flag, literal, named, quoted, ratio_or_zero, stacked
+from termwatch.functions.expressions import (
+    constants,
+    flag,
+    literal,
+    named,
+    quoted,
+    ratio_or_zero,
+    stacked,
+)
 from termwatch.functions.rules import (
     is_absence,
     is_feature_term,
@@ -11,6 +19,7 @@ from termwatch.functions.rules import (
 from termwatch.functions.weeks import course_week, week_start
 
 __all__ = [
+    "constants",
     "course_week",
     "flag",
     "is_absence",

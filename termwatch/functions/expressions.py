@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -29,6 +30,11 @@ def literal(name: str) -> str:
     return "'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def constants(values: Sequence, element_type: str) -> Column:
+    """An array of constants, passed as one value however many there are."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def flag(condition: Column) -> Column:
     """1 where the condition holds, and 0 where it is false or null."""
     return F.when(condition, 1).otherwise(0)

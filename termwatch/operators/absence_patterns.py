@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termwatch.functions import is_absence, named, week_start
 from termwatch.operators.attendance import flag_absences
 from termwatch.operators.joins import look_up
+from termwatch.sources.scratch import materialize
 
 SEAT = ["student_uid", "offer_id"]
 
@@ -89,11 +90,12 @@ def absence_against_classmates(attendance: DataFrame) -> DataFrame:
     Students are counted by rate before they are ranked: an offering that everybody takes has very
     many students, but few different rates.
     """
-    seats = (
+    seats = materialize(
         flag_absences(attendance)
         .groupBy(*SEAT)
         .agg(*named(records="count(*)", absences="sum(is_absent)"))
-        .select("*", *named(absence_rate="absences / records"))
+        .select("*", *named(absence_rate="absences / records")),
+        "seats",
     )
     offering = "PARTITION BY offer_id"
     standings = (
@@ -110,7 +112,7 @@ def absence_against_classmates(attendance: DataFrame) -> DataFrame:
             ),
         )
     )
-    return look_up(seats, standings, ["offer_id", "absence_rate"], origin=attendance).select(
+    return look_up(seats, standings, ["offer_id", "absence_rate"]).select(
         "offer_id",
         "student_uid",
         "records",

@@ -46,9 +46,19 @@ def valid_entries(
     )
 
 
-def weekly_counts(events: DataFrame) -> DataFrame:
-    """The ``records`` and ``absences`` of each student, term and course week."""
-    return events.groupBy(*STUDENT_WEEK).agg(*named(records="count(*)", absences="sum(is_absent)"))
+def weekly_counts(entries: DataFrame, students: DataFrame) -> DataFrame:
+    """The ``records`` and ``absences`` of each student, term and course week.
+
+    The :func:`valid_entries` are counted before they meet the students, so only the join with the
+    offerings shuffles them one by one.
+    """
+    return (
+        entries.groupBy("student_uid", "term_code", "week_number")
+        .agg(*named(records="count(*)", absences="sum(is_absent)"))
+        .join(students, "student_uid")
+        .groupBy(*STUDENT_WEEK)
+        .agg(*named(records="sum(records)", absences="sum(absences)"))
+    )
 
 
 def running_absence(weekly: DataFrame) -> DataFrame:
@@ -60,9 +70,9 @@ def running_absence(weekly: DataFrame) -> DataFrame:
     ).select("*", *named(absence_rate="absences_so_far / records_so_far"))
 
 
-def cumulative_absence(events: DataFrame) -> DataFrame:
+def cumulative_absence(weekly: DataFrame) -> DataFrame:
     """Each student's share of absences so far, pooled over courses, for each week with entries."""
-    return running_absence(weekly_counts(events)).select(*STUDENT_WEEK, "absence_rate")
+    return running_absence(weekly).select(*STUDENT_WEEK, "absence_rate")
 
 
 def absence_through_weeks(

@@ -1,77 +1,114 @@
-"""Correlation between numeric columns. Each two columns use the rows in which both have a value."""
+"""Correlation between numeric columns. Each two columns use the rows in which both have a value.
+
+Those rows are the pair's scope. It depends only on which of the two columns have gaps, so most
+pairs share a scope, and with it each column's spread and ranks.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from termwatch.functions import named, quoted, stacked
+from termwatch.functions import literal, named, quoted, stacked
+from termwatch.operators.joins import look_up
 from termwatch.operators.ordering import running_totals
-from termwatch.schemas import INT, TEXT, schema_of
-from termwatch.sources.scratch import materialize, small_table
+from termwatch.sources.scratch import materialize
+
+# The numbers of the columns that a row needs a value in.
+Scope = tuple[int, ...]
+Pairs = Mapping[tuple[int, int], Scope]
 
 
 def correlations(rows: DataFrame, columns: Sequence[str], spearman: bool = True) -> DataFrame:
     """``pair_count``, ``pearson`` and, unless turned off, ``spearman`` for every two columns.
 
-    A coefficient is null where either column is constant. Pearson's takes a single pass with next
-    to no shuffle; Spearman's takes a second pass and has to rank the values.
+    A coefficient is null where either column is constant. After a look for gaps, Pearson's is one
+    aggregate over the rows as they are, and Spearman's the same over their ranks.
     """
     columns = sorted(columns)
-    paired = _paired_values(rows, columns)
-    result = small_table(
-        rows.sparkSession,
-        ((pair, *names) for pair, names in enumerate(combinations(columns, 2))),
-        schema_of(pair=INT, column_a=TEXT, column_b=TEXT),
-    ).join(F.broadcast(_pearson(paired)), "pair", "left")
-    if spearman:
-        result = result.join(F.broadcast(_spearman(paired)), "pair", "left")
-    return result.drop("pair").fillna(0, ["pair_count"])
-
-
-def _paired_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The values ``x`` and ``y`` that each row has in each numbered ``pair`` of columns."""
-    cells = ", ".join(f"nanvl(double({quoted(name)}), NULL)" for name in columns)
-    positions = ", ".join(f"array({a}, {b})" for a, b in combinations(range(len(columns)), 2))
+    cells = {f"x{at}": f"nanvl(double({quoted(name)}), NULL)" for at, name in enumerate(columns)}
+    numbers = rows.select(*named(**cells))
+    has_gaps = numbers.selectExpr(*(f"count({cell}) < count(*)" for cell in cells)).first()
+    pairs = {
+        pair: tuple(at for at in pair if has_gaps[at])
+        for pair in combinations(range(len(columns)), 2)
+    }
+    result = _pearson(numbers, columns, pairs, lambda at, scope: f"if({_has(scope)}, x{at}, NULL)")
+    if not spearman:
+        return result
+    of_ranks = _pearson(_ranks(numbers, pairs), columns, pairs, _rank_column)
+    of_ranks = of_ranks.selectExpr("column_a", "column_b", "pearson AS spearman")
+    return result.join(of_ranks, ["column_a", "column_b"])
+
+
+def _pearson(
+    rows: DataFrame, columns: Sequence[str], pairs: Pairs, value: Callable[[int, Scope], str]
+) -> DataFrame:
+    """One aggregate for all pairs. ``value`` is SQL for a column that is null outside a scope."""
+    aggregates: dict[str, str] = {}
+
+    def result_of(aggregate: str) -> str:
+        return aggregates.setdefault(aggregate, f"figure_{len(aggregates)}")
+
+    def spread(x: str) -> str:
+        # Constant columns are told by their range, as rounding can leave them a tiny variance.
+        return result_of(f"if(min({x}) < max({x}), stddev_pop({x}), NULL)")
+
+    results = []
+    for (a, b), scope in pairs.items():
+        x, y = value(a, scope), value(b, scope)
+        ratio = f"try_divide({result_of(f'covar_pop({x}, {y})')}, {spread(x)} * {spread(y)})"
+        results.append([literal(columns[a]), literal(columns[b]), result_of(f"count({x})"), ratio])
     return (
-        rows.selectExpr(f"array({cells}) AS cells")
-        .selectExpr("cells", f"posexplode(array({positions})) AS (pair, at)")
-        .selectExpr("pair", "cells[at[0]] AS x", "cells[at[1]] AS y")
-        .where("x IS NOT NULL AND y IS NOT NULL")
+        rows.agg(*named(**{name: aggregate for aggregate, name in aggregates.items()}))
+        .select(stacked(["column_a", "column_b", "pair_count", "ratio"], results))
+        .selectExpr("*", "if(abs(ratio) > 1, sign(ratio), ratio) AS pearson")
+        .drop("ratio")
     )
 
 
-def _pearson(paired: DataFrame) -> DataFrame:
-    # Constant columns are told by their range, as rounding can leave them a tiny variance.
-    varies = "min(x) < max(x) AND min(y) < max(y)"
-    coefficient = _coefficient("covar_pop(x, y)", "var_pop(x)", "var_pop(y)")
-    return paired.groupBy("pair").agg(
-        *named(pair_count="count(*)", pearson=f"if({varies}, {coefficient}, NULL)")
+def _ranks(numbers: DataFrame, pairs: Pairs) -> DataFrame:
+    """Each row's rank in each column and scope that a pair needs, ties sharing their average.
+
+    Different values are ranked rather than rows, and one salted join brings the ranks back.
+    """
+    scopes = {scope: f"in{_suffix(scope)}" for scope in sorted(set(pairs.values()))}
+    cells = materialize(
+        numbers.select("*", *named(row_id="monotonically_increasing_id()")).selectExpr(
+            "row_id",
+            *(f"{_has(scope)} AS {name}" for scope, name in scopes.items()),
+            f"posexplode(array({', '.join(numbers.columns)})) AS (at, value)",
+        ),
+        "cells",
+    )
+    counts = (
+        cells.where("value IS NOT NULL")
+        .groupBy("at", "value")
+        .agg(*named(**{name: f"count_if({name})" for name in scopes.values()}))
     )
+    ranks = running_totals(counts, ["at"], ["value"], **{name: name for name in scopes.values()})
+    ranks = ranks.selectExpr(
+        "at", "value", *(f"running_{name} - {name} / 2 AS rank_{name}" for name in scopes.values())
+    )
+    wanted = {
+        _rank_column(at, scope): f"max(if(at = {at} AND {name}, rank_{name}, NULL))"
+        for pair, scope in pairs.items()
+        for at in pair
+        for name in [scopes[scope]]
+    }
+    ranked = look_up(cells, materialize(ranks, "ranks"), ["at", "value"])
+    return ranked.groupBy("row_id").agg(*named(**wanted))
 
 
-def _spearman(paired: DataFrame) -> DataFrame:
-    """Rank and correlate the counts of different value combinations rather than the rows."""
-    joint = materialize(paired.groupBy("pair", "x", "y").agg(*named(n="count(*)")), "joint-counts")
-    margins = (
-        joint.select("pair", "n", stacked(["side", "value"], [["'x'", "x"], ["'y'", "y"]]))
-        .groupBy("pair", "side", "value")
-        .agg(*named(n="sum(n)"))
-    )
-    ranks = running_totals(margins, ["pair", "side"], ["value"], n="n")
-    for side in ("x", "y"):
-        # The average rank of the tied values, less the average of all ranks.
-        centred = ranks.where(f"side = '{side}'").selectExpr(
-            "pair", f"value AS {side}", f"running_n - (n + total_n) / 2 AS rank_{side}"
-        )
-        joint = joint.join(centred, ["pair", side])
-    sums = (f"sum(n * rank_{a} * rank_{b})" for a, b in ("xy", "xx", "yy"))
-    return joint.groupBy("pair").agg(*named(spearman=_coefficient(*sums)))
-
-
-def _coefficient(covariance: str, variance_x: str, variance_y: str) -> str:
-    spread = f"sqrt({variance_x}) * sqrt({variance_y})"
-    return f"if({spread} > 0, greatest(-1D, least(1D, {covariance} / ({spread}))), NULL)"
+def _has(scope: Scope) -> str:
+    return " AND ".join(f"x{at} IS NOT NULL" for at in scope) or "true"
+
+
+def _rank_column(at: int, scope: Scope) -> str:
+    return f"rank_of_{at}_in{_suffix(scope)}"
+
+
+def _suffix(scope: Scope) -> str:
+    return "".join(f"_{at}" for at in scope) or "_all"

@@ -5,9 +5,9 @@ A history may have a ``copies`` column that says how many equal rows each row st
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwatch.functions import is_feature_term, named
@@ -17,6 +17,11 @@ from termwatch.settings import Settings
 # The departments that teach each developmental subject.
 SUBJECT_DEPARTMENTS = {"math": ("MATH",), "english": ("ENGL", "READ")}
 
+OFFERING_FLAGS = {
+    "is_dev": "if(startswith(course_id, '0'), 1, 0)",
+    "is_online": "if(contains(section, 'NT'), 1, 0)",
+}
+
 COURSE_FEATURES = [
     "credits_attempted",
     "is_full_time",
@@ -52,8 +57,7 @@ def course_flags(course_history: DataFrame) -> DataFrame:
         "*",
         *named(
             course="concat(nullif(department, ''), nullif(course_id, ''))",
-            is_dev="if(startswith(course_id, '0'), 1, 0)",
-            is_online="if(contains(section, 'NT'), 1, 0)",
+            **OFFERING_FLAGS,
             is_withdrawn="if(grade = 'W', 1, 0)",
         ),
     )
@@ -64,7 +68,7 @@ def term_load(course_history: DataFrame) -> DataFrame:
     return _counted_flags(course_history).groupBy(*STUDENT_TERM).agg(*named(**_LOAD_OF_ROWS))
 
 
-def term_progress(course_history: DataFrame) -> DataFrame:
+def term_progress(course_history: DataFrame, by_subject: bool = False) -> DataFrame:
     """:func:`term_load`, with the figures that compare each term with the student's earlier ones.
 
     * ``repeat_rate`` is the share of repeats among the term's courses, where a repeat counts once
@@ -72,20 +76,26 @@ def term_progress(course_history: DataFrame) -> DataFrame:
     * ``plain_repeat_rate`` counts a repeat once, which gives 1/2 there.
     * ``retaken_courses`` of the term's ``distinct_courses`` were taken before.
     * ``prior_drop_rate`` is the share of all earlier courses withdrawn from; null in a first term.
+    * With ``by_subject``, the counts of :func:`dev_courses_by_subject` come along.
 
     Attempts are counted per course and term and then summed over earlier terms, so no row is ever
-    paired with another, and each window sees one row per term.
+    paired with another, and each window sees one row per term. The counts are partitioned by
+    student once, which serves both windows and the sum between them.
     """
     same_course = f"PARTITION BY student_id, course {_EARLIER_TERMS}"
+    dev_rows = _dev_rows(SUBJECT_DEPARTMENTS) if by_subject else {}
     attempts = (
         _counted_flags(course_history)
+        .withColumns(dev_rows)
         .groupBy(*STUDENT_TERM, "course")
-        .agg(*named(**_LOAD_OF_ROWS))
+        .agg(*named(**_LOAD_OF_ROWS, **_sums(dev_rows)))
+        .repartition("student_id")
         .select("*", *named(earlier=f"coalesce(sum(course_count) OVER ({same_course}), 0)"))
     )
     terms = attempts.groupBy(*STUDENT_TERM).agg(
         *named(
             **_LOAD_OF_LOADS,
+            **_sums(dev_rows),
             distinct_courses="count(*)",
             retaken_courses="count_if(earlier > 0)",
             repeat_rate="""sum(double(course_count) * earlier)
@@ -136,15 +146,24 @@ def dev_courses_by_subject(
 
     Departments are matched without regard to case or surrounding spaces.
     """
-    department = F.lower(F.trim("department"))
-    dev_rows = F.expr("is_dev * copies")
-    counts, anywhere = [], F.lit(False)
+    dev_rows = _dev_rows(subjects)
+    flagged = _counted_flags(course_history).withColumns(dev_rows)
+    return flagged.groupBy(*STUDENT_TERM).agg(*named(**_sums(dev_rows)))
+
+
+def _dev_rows(subjects: Mapping[str, Sequence[str]]) -> dict[str, Column]:
+    """How many developmental courses of each subject a history row stands for."""
+    department, dev_rows = F.lower(F.trim("department")), F.expr("is_dev * copies")
+    counts, anywhere = {}, F.lit(False)
     for subject, departments in subjects.items():
         teaches = department.isin(*(name.lower() for name in departments))
-        counts.append(F.sum(F.when(teaches, dev_rows).otherwise(0)).alias(f"dev_{subject}"))
+        counts[f"dev_{subject}"] = F.when(teaches, dev_rows).otherwise(0)
         anywhere |= teaches
-    counts.append(F.sum(F.when(anywhere, 0).otherwise(dev_rows)).alias("dev_other"))
-    return _counted_flags(course_history).groupBy(*STUDENT_TERM).agg(*counts)
+    return counts | {"dev_other": F.when(anywhere, 0).otherwise(dev_rows)}
+
+
+def _sums(columns: Iterable[str]) -> dict[str, str]:
+    return {column: f"sum({column})" for column in columns}
 
 
 def _counted_flags(course_history: DataFrame) -> DataFrame:

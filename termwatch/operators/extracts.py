@@ -14,13 +14,24 @@ from pyspark.sql import functions as F
 
 from termwatch.functions import is_full_length_term, is_withdrawal, named
 from termwatch.operators import attendance
-from termwatch.operators.joins import broadcast_if_small, look_up
+from termwatch.operators.joins import broadcast_if_small, find_hot_keys, look_up
 from termwatch.operators.ordering import repeat_rows
 from termwatch.operators.terms import regular_terms
 from termwatch.schemas import EXTRACTS, STUDENT_TERM
 from termwatch.settings import Settings
 from termwatch.sources.records import StudentRecords
 
+# The joins of raw rows that the extracts make: the rows' table, their partner, and the key.
+_RAW_JOINS = [
+    ("attendance", "offerings", ("offer_id",)),
+    ("enrollments", "offerings", ("offer_id",)),
+    ("enrollments", "student_status", ("student_uid", "term_id")),
+    ("student_status", "students", ("student_uid",)),
+    ("student_programs", "student_status", ("status_id",)),
+    ("demographics", "students", ("student_uid",)),
+    ("gpa", "students", ("student_uid",)),
+]
+
 
 class Extracts(NamedTuple):
     """The six tables that features are built from."""
@@ -46,6 +57,14 @@ class Extraction:
         self.settings = settings
         self._students = students
 
+    @classmethod
+    def of_everything(
+        cls, records: StudentRecords, settings: Settings, students: DataFrame
+    ) -> Extraction:
+        """For a job that needs all the extracts: the hot keys of their joins are found together."""
+        find_hot_keys([(records[rows], records[partner], on) for rows, partner, on in _RAW_JOINS])
+        return cls(records, settings, students)
+
     @cached_property
     def students(self) -> DataFrame:
         """The student records that the histories cover."""
@@ -54,7 +73,8 @@ class Extraction:
         return self.records["students"].join(self.student_cohort, "student_id", "left_semi")
 
     @cached_property
-    def _regular_enrollments(self) -> DataFrame:
+    def regular_enrollments(self) -> DataFrame:
+        """The enrolment rows of regular terms, with their ``term_code``."""
         terms = regular_terms(self._codes("term_calendar"), self.settings)
         return self.records["enrollments"].join(terms, "term_id")
 
@@ -62,7 +82,7 @@ class Extraction:
     def withdrawal_counts(self) -> DataFrame:
         """Everybody's enrolment rows per regular term, and how many of them are withdrawals."""
         return (
-            self._regular_enrollments.groupBy("student_uid", "term_code")
+            self.regular_enrollments.groupBy("student_uid", "term_code")
             .agg(*named(enrolled="count(*)"), F.count_if(is_withdrawal()).alias("withdrew"))
             .join(self.records["students"], "student_uid")
             .groupBy(*STUDENT_TERM)
@@ -81,16 +101,14 @@ class Extraction:
 
         Students without demographics, or with an ethnic group that is not on file, are left out.
         """
-        enrolled = self._regular_enrollments.select("student_uid").distinct()
+        enrolled = self.regular_enrollments.select("student_uid").distinct()
+        students = self.records["students"].join(enrolled, "student_uid", "left_semi")
         ethnic_groups = self._codes("lookup").selectExpr(
             "lookup_id AS ethnicity_id", "display_text AS ethnicity"
         )
         return (
-            self.records["demographics"]
-            .distinct()
+            look_up(self.records["demographics"], students, ["student_uid"])
             .join(ethnic_groups, "ethnicity_id")
-            .join(self.records["students"], "student_uid")
-            .join(enrolled, "student_uid", "left_semi")
             .select(*EXTRACTS["student_cohort"].names)
             .distinct()
         )
@@ -107,10 +125,15 @@ class Extraction:
         events = self._with_students(self.valid_entries, origin="attendance")
         return events.select(*STUDENT_TERM, *attendance.EVENT_COLUMNS)
 
+    @cached_property
+    def weekly_attendance(self) -> DataFrame:
+        """The number of :attr:`attendance_events` and of absences per student, term and week."""
+        return attendance.weekly_counts(self.valid_entries, self.students)
+
     @cached_property
     def cumulative_absence(self) -> DataFrame:
         """The running absence rate of each student by term and course week."""
-        return attendance.cumulative_absence(self.attendance_events)
+        return attendance.cumulative_absence(self.weekly_attendance)
 
     @cached_property
     def course_history(self) -> DataFrame:
@@ -123,40 +146,40 @@ class Extraction:
     @cached_property
     def counted_course_history(self) -> DataFrame:
         """:attr:`course_history` with ``copies`` in place of the rows that status rows multiply."""
-        loads = self._study_loads.groupBy("student_uid", "term_id", "is_full_time")
+        loads = self._study_loads.groupBy(*self._study_loads.columns)
         return self._courses_with(loads.agg(*named(copies="count(*)"))).select(
             *EXTRACTS["course_history"].names, "copies"
         )
 
     @cached_property
     def _study_loads(self) -> DataFrame:
+        """Each status row with all that depends only on its student and term.
+
+        Joining this up before the courses takes far fewer rows.
+        """
         loads = self._codes("lookup").selectExpr(
             "lookup_id AS load_id", "if(display_text RLIKE '(?i)full', 1, 0) AS is_full_time"
         )
-        return self.records["student_status"].join(loads, "load_id")
+        terms = self._codes("term_calendar").where(
+            f"""length(term_code) = 4
+            AND right(term_code, 1) RLIKE '(?i)[{self.settings.seasons}]'
+            AND right(term_name, 4) RLIKE '[0-9]{{4}}'"""
+        )
+        statuses = self.records["student_status"].join(loads, "load_id").join(terms, "term_id")
+        return (
+            self._with_students(statuses, origin="student_status")
+            .select("*", *named(age="try_cast(right(term_name, 4) AS int) - year(birth_date)"))
+            .where(f"age >= {self.settings.min_age:d}")
+            .select("student_uid", "term_id", *STUDENT_TERM, "term_name", "age", "is_full_time")
+        )
 
     def _courses_with(self, study_loads: DataFrame) -> DataFrame:
-        terms = (
-            self._codes("term_calendar")
-            .where(
-                f"""length(term_code) = 4
-                AND right(term_code, 1) RLIKE '(?i)[{self.settings.seasons}]'
-                AND right(term_name, 4) RLIKE '[0-9]{{4}}'"""
-            )
-            .select("*", *named(term_year="try_cast(right(term_name, 4) AS int)"))
-        )
         started = self.records["offerings"].where(
             f"section IS NOT NULL AND start_date <= DATE '{self.settings.as_of:%Y-%m-%d}'"
         )
-        # Whatever depends only on student and term is joined up first, on far fewer rows.
-        student_terms = (
-            self._with_students(study_loads.join(terms, "term_id"), origin="student_status")
-            .select("*", *named(age="term_year - year(birth_date)"))
-            .where(f"age >= {self.settings.min_age:d}")
-        )
         enrollments = self.records["enrollments"]
         courses = look_up(enrollments, started.drop("term_id"), ["offer_id"])
-        return look_up(courses, student_terms, ["student_uid", "term_id"], origin=enrollments)
+        return look_up(courses, study_loads, ["student_uid", "term_id"], origin=enrollments)
 
     @cached_property
     def major_history(self) -> DataFrame:

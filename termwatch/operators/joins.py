@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,9 @@ _SMALL_TABLE_BYTES = 1024 * 1024
 _TRACKED_PER_REPORTED = 16
 _MAX_TRACKED = 1_000_000
 
+# Numbers of tasks, each with the hashes of the keys that are to be spread over that many.
+Spreads = dict[int, list[int]]
+
 # What was found out about each table's keys, for as long as the table is in use.
 _known_spreads: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
 
@@ -50,19 +54,13 @@ def look_up(
     that it comes from; it needs only some of the keys.
     """
     origin = rows if origin is None else origin
-    conf = rows.sparkSession._jsparkSession.sessionState().conf()
-    limit, tasks = conf.autoBroadcastJoinThreshold(), conf.numShufflePartitions()
-    if _estimated_bytes(origin) <= limit or _estimated_bytes(table) <= limit:
-        return rows.join(table, list(on), how)
-
     columns = tuple(column for column in on if column in origin.columns)
-    key, known = F.xxhash64(*columns), _known_spreads.setdefault(origin, {})
-    if (columns, tasks) not in known:
-        known[columns, tasks] = _spreads(origin, key, tasks)
-    if not known[columns, tasks]:
+    (spreads,) = find_hot_keys([(origin, table, columns)])
+    if not spreads:
         return rows.join(table, list(on), how)
 
-    spread = F.coalesce(*(F.when(key.isin(hot), n) for n, hot in known[columns, tasks]), F.lit(1))
+    key = F.xxhash64(*columns)
+    spread = F.coalesce(*(F.when(key.isin(hot), tasks) for tasks, hot in spreads.items()), F.lit(1))
     # Copies differ in nothing but where they are, which is the same again when a task is retried.
     own_salt = F.pmod(F.spark_partition_id(), spread)
     every_salt = F.explode(F.sequence(F.lit(0), spread - 1))
@@ -73,32 +71,55 @@ def look_up(
     )
 
 
-def _spreads(rows: DataFrame, key: Column, tasks: int) -> list[tuple[int, list[int]]]:
-    """Numbers of tasks, each with the keys that are to be spread over that many.
+def find_hot_keys(joins: Sequence[tuple[DataFrame, DataFrame, tuple[str, ...]]]) -> list[Spreads]:
+    """For joins of rows to a table on some columns, the keys that :func:`look_up` has to spread.
 
-    A key is hot if the tasks' sketches give it over a quarter of a task's fair share of the rows,
-    which any key with half a share is sure to reach. So fewer than four keys per task come back.
+    A job that knows its joins beforehand can have them all looked into by one query.
+    """
+    conf = joins[0][0].sparkSession._jsparkSession.sessionState().conf()
+    limit, tasks = conf.autoBroadcastJoinThreshold(), conf.numShufflePartitions()
+    shuffled = {
+        (rows, on): _known_spreads.setdefault(rows, {})
+        for rows, table, on in joins
+        if _estimated_bytes(rows) > limit and _estimated_bytes(table) > limit
+    }
+    unknown = [(rows, on) for (rows, on), known in shuffled.items() if (on, tasks) not in known]
+    if unknown:
+        for (rows, on), spreads in zip(unknown, _sketch(unknown, tasks)):
+            shuffled[rows, on][on, tasks] = spreads
+    return [shuffled.get((rows, on), {}).get((on, tasks), {}) for rows, _, on in joins]
+
+
+def _sketch(keys: Sequence[tuple[DataFrame, tuple[str, ...]]], tasks: int) -> list[Spreads]:
+    """Count the rows and the frequent values of each key, by a small sketch in each task.
+
+    A value is hot if the sketches give it over a quarter of a task's fair share of the rows, which
+    any value with half a share is sure to reach. So fewer than four per task and key come back.
     """
     parts = min(4 * tasks, _MAX_TRACKED)
-    sketch = f"approx_top_k(key, {parts}, {min(parts * _TRACKED_PER_REPORTED, _MAX_TRACKED)})"
-    # The row count travels with the keys' counts, under the null key.
+    sketch = f"approx_top_k(value, {parts}, {min(parts * _TRACKED_PER_REPORTED, _MAX_TRACKED)})"
+    # The row count travels with the values' counts, under the null value.
     reported = f"""
         array_prepend(filter(frequent, hot -> hot.count > 1 AND hot.count * {parts} > total),
                       struct(bigint(NULL) AS item, total AS count))"""
+    values = (
+        rows.select(F.lit(number).alias("key"), F.xxhash64(*on).alias("value"))
+        for number, (rows, on) in enumerate(keys)
+    )
     counts = (
-        rows.select(key.alias("key"), F.spark_partition_id().alias("task"))
-        .groupBy("task")
+        reduce(DataFrame.union, values)
+        .withColumn("task", F.spark_partition_id())
+        .groupBy("key", "task")
         .agg(*named(frequent=sketch, total="count(*)"))
-        .selectExpr(f"inline({reported})")
-        .groupBy("item")
+        .selectExpr("key", f"inline({reported})")
+        .groupBy("key", "item")
         .agg(*named(uses="sum(count)"))
+        .selectExpr("key", "item", "uses / max(uses) OVER (PARTITION BY key) AS share")
     )
-    uses = dict(counts.orderBy(F.desc("uses"), "item").take(parts + 1))
-    total, spreads = uses.pop(None, 0), defaultdict(list)
-    for value, count in uses.items():
-        if count * parts > total:
-            spreads[2 ** math.ceil(math.log2(count * parts / total))].append(value)
-    return list(spreads.items())
+    spreads = [defaultdict(list) for _ in keys]
+    for key, value, share in counts.where(f"item IS NOT NULL AND share * {parts} > 1").collect():
+        spreads[key][2 ** math.ceil(math.log2(share * parts))].append(value)
+    return spreads
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

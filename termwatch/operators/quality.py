@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from termwatch.functions import is_feature_term, named, quoted
 from termwatch.operators.attendance import absence_at_week
 from termwatch.operators.courses import new_student_flag
-from termwatch.operators.extracts import Extracts
-from termwatch.operators.joins import broadcast_if_small, look_up
+from termwatch.operators.extracts import Extraction, Extracts
+from termwatch.operators.joins import look_up
+from termwatch.operators.terms import term_starts
 from termwatch.schemas import INT, SOURCES, STUDENT_TERM, TEXT, schema_of
 from termwatch.settings import Settings
 from termwatch.sources.records import StudentRecords
@@ -159,30 +160,37 @@ def snapshot_coverage(extracts: Extracts, settings: Settings) -> DataFrame:
     )
 
 
-def hindsight_absence_gap(events: DataFrame, term_calendar: DataFrame, week: int) -> DataFrame:
+def hindsight_absence_gap(extraction: Extraction) -> DataFrame:
     """A week's absence rate as training sees it, next to what was on file that far into the term.
 
     Past terms include entries typed in late, and the early weeks of courses that started late. A
     live term has neither, so a wide gap means that backtests flatter the model.
     """
-    cutoffs = (
-        broadcast_if_small(term_calendar)
-        .where("term_start_date IS NOT NULL")
-        .groupBy("term_code")
-        .agg(*named(cutoff=f"date_add(min(term_start_date), {7 * week:d})"))
-    )
-    was_known = "attendance_date < cutoff AND date(recorded_at) < cutoff"
+    week = extraction.settings.week
+    cutoff = f"date_add(term_start, {7 * week:d})"
+    was_known = f"attendance_date < {cutoff} AND date(recorded_at) < {cutoff}"
     return (
-        events.where(f"week_number <= {week:d}")
-        .join(cutoffs, "term_code")
-        .groupBy(*STUDENT_TERM)
+        extraction.valid_entries.where(f"week_number <= {week:d}")
+        .join(term_starts(extraction.records["term_calendar"]), "term_code")
+        .groupBy("student_uid", "term_code")
         .agg(
             *named(
                 last_week="max(week_number)",
-                hindsight_records="count(*)",
-                hindsight_rate="avg(is_absent)",
-                known_records=f"count_if({was_known})",
-                known_rate=f"avg(if({was_known}, is_absent, NULL))",
+                records="count(*)",
+                absences="sum(is_absent)",
+                known=f"count_if({was_known})",
+                known_absences=f"count_if({was_known} AND is_absent = 1)",
+            )
+        )
+        .join(extraction.students, "student_uid")
+        .groupBy(*STUDENT_TERM)
+        .agg(
+            *named(
+                last_week="max(last_week)",
+                hindsight_records="sum(records)",
+                hindsight_rate="sum(absences) / sum(records)",
+                known_records="sum(known)",
+                known_rate="try_divide(sum(known_absences), sum(known))",
             )
         )
         .where(f"last_week = {week:d}")

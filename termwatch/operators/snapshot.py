@@ -37,18 +37,6 @@ EXTENDED_FEATURES = [
     "absence_rate",
 ]
 
-# The extended features that are null where a student has no past, major, GPA or roll call.
-OPTIONAL_FEATURES = [
-    "prior_drop_rate",
-    "withdrew_1",
-    "withdrew_2",
-    "withdrew_3",
-    "major_changed",
-    "distinct_majors",
-    "prior_cum_gpa",
-    "absence_rate",
-]
-
 
 def condensed_extracts(
     records: StudentRecords, settings: Settings, weeks: Sequence[int] | None = None
@@ -60,7 +48,7 @@ def condensed_extracts(
     one join instead of four.
     """
     weeks = weeks or [settings.week]
-    extraction = Extraction(records, settings, students=records["students"])
+    extraction = Extraction.of_everything(records, settings, records["students"])
     absence = absence_through_weeks(extraction.valid_entries, extraction.students, weeks)
     return Extracts(
         withdrawal_labels=extraction.withdrawal_labels,
@@ -90,13 +78,23 @@ def feature_table(extracts: Extracts, settings: Settings) -> DataFrame:
 
 
 def weekly_feature_tables(
-    extracts: Extracts, settings: Settings, weeks: Sequence[int]
+    extracts: Extracts, settings: Settings, weeks: Sequence[int], carry_forward: bool = False
 ) -> DataFrame:
     """The snapshots of several weeks, told apart by ``week_number``.
 
-    Only the absence rate depends on the week, so everything else is computed once.
+    Only the absence rate depends on the week, so everything else is computed once. With
+    ``carry_forward``, a student keeps their last rate through weeks without a roll call.
     """
-    absence = extracts.cumulative_absence.where(F.col("week_number").isin(*weeks))
+    absence = extracts.cumulative_absence
+    if carry_forward:
+        absence = (
+            absence.withColumn("wanted", F.explode(F.lit(list(weeks))))
+            .where("week_number <= wanted")
+            .groupBy(*STUDENT_TERM, "wanted")
+            .agg(*named(absence_rate="max_by(absence_rate, week_number)"))
+            .withColumnRenamed("wanted", "week_number")
+        )
+    absence = absence.where(F.col("week_number").isin(*weeks))
     return _join_features(extracts, settings, absence).select(*SNAPSHOT.names, "week_number")
 
 
@@ -110,23 +108,46 @@ def _join_features(extracts: Extracts, settings: Settings, *further: DataFrame)
     # wide result needs no shuffle to remove copies.
     majors = major_progress(extracts.major_history).distinct()
     gpas = extracts.prior_gpa.select(*STUDENT_TERM, "prior_cum_gpa").distinct()
-    demographics = fill_unknown(extracts.student_cohort, DEMOGRAPHICS).distinct()
+    demographics = fill_unknown(extracts.student_cohort, DEMOGRAPHICS)
 
-    features = courses.course_features(extracts.course_history, settings)
-    for side in (*further, extracts.withdrawal_labels, majors):
+    # What windows have left partitioned by student is joined first, and what sums have left
+    # partitioned by student and term after that. The wide rows are shuffled once, in between.
+    features = _join_in_place(courses.course_features(extracts.course_history, settings), majors)
+    features = features.join(demographics.repartition("student_id").distinct(), "student_id")
+    for side in (*further, extracts.withdrawal_labels):
         features = features.join(side, STUDENT_TERM)
     # Only GPAs can give a student and term any number of rows. Their join comes last, where Spark
     # is free to split an oversized partition.
-    return features.join(demographics, "student_id").join(gpas, STUDENT_TERM)
+    return features.join(gpas, STUDENT_TERM)
+
+
+def _join_in_place(rows: DataFrame, side: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on student and term, for tables with so few rows per student as the calendar allows.
+
+    Written as an equality, the term would become a shuffle key. This way tables that are
+    partitioned by student stay as they are, and so does the result.
+    """
+    side = side.withColumnsRenamed({"student_id": "_student", "term_code": "_term"})
+    same_term = F.expr("student_id = _student AND array_contains(array(term_code), _term)")
+    return rows.join(side, same_term, how).drop("_student", "_term")
 
 
 def extended_features(extracts: Extracts, settings: Settings) -> DataFrame:
-    """A wider feature table with exactly one row per labelled student and feature term.
+    """A wider feature table with exactly one row per cohort student and feature term with courses.
 
     Unlike the snapshot it keeps new students, carries the absence rate forward, and leaves a
     feature null where its source has no row. Of contradictory values the largest is taken.
     """
-    history = extracts.course_history
+    features = features_of_everybody(extracts, settings).where("credits_attempted IS NOT NULL")
+    return features.join(extracts.student_cohort, "student_id", "left_semi")
+
+
+def features_of_everybody(extracts: Extracts, settings: Settings) -> DataFrame:
+    """The extended features of every enrolled student, with or without demographics and courses.
+
+    Any feature but ``is_new_student`` may be null. The histories must not have been cut down to
+    the cohort, as those of :func:`condensed_extracts` are not.
+    """
     majors = (
         major_progress(extracts.major_history)
         .groupBy(*STUDENT_TERM)
@@ -134,15 +155,13 @@ def extended_features(extracts: Extracts, settings: Settings) -> DataFrame:
     )
     gpas = extracts.prior_gpa.groupBy(*STUDENT_TERM).agg(*named(prior_cum_gpa="max(prior_cum_gpa)"))
     absence = absence_at_week(extracts.cumulative_absence, settings.week, carry_forward=True)
-    return (
-        courses.term_progress(history)
-        .where(is_feature_term(settings))
-        .select("*", *named(is_new_student="int(prior_drop_rate IS NULL)"))
-        .join(extracts.student_cohort, "student_id", "left_semi")
-        .join(recent_withdrawals(extracts.withdrawal_labels), STUDENT_TERM)
-        .join(courses.dev_courses_by_subject(history), STUDENT_TERM)
-        .join(majors, STUDENT_TERM, "left")
-        .join(gpas, STUDENT_TERM, "left")
-        .join(absence, STUDENT_TERM, "left")
-        .select(*STUDENT_TERM, *EXTENDED_FEATURES, "target")
-    )
+    loads = courses.term_progress(extracts.course_history, by_subject=True)
+
+    features = recent_withdrawals(extracts.withdrawal_labels).where(is_feature_term(settings))
+    for side in (loads, majors):
+        features = _join_in_place(features, side, "left")
+    for side in (gpas, absence):
+        features = features.join(side, STUDENT_TERM, "left")
+    has_no_past = "if(course_count IS NULL, withdrew_1, prior_drop_rate) IS NULL"
+    features = features.select("*", *named(is_new_student=f"int({has_no_past})"))
+    return features.select(*STUDENT_TERM, *EXTENDED_FEATURES, "target")

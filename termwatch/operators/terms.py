@@ -28,6 +28,16 @@ def term_index(terms: DataFrame) -> DataFrame:
     return terms.select("*", *named(term_index="row_number() OVER (ORDER BY term_code, term_id)"))
 
 
+def term_starts(term_calendar: DataFrame) -> DataFrame:
+    """Each term code's ``term_start``: the earliest among the dated terms that share the code."""
+    return (
+        broadcast_if_small(term_calendar)
+        .where("term_code IS NOT NULL AND term_start_date IS NOT NULL")
+        .groupBy("term_code")
+        .agg(*named(term_start="min(term_start_date)"))
+    )
+
+
 def feature_terms(course_history: DataFrame, settings: Settings) -> DataFrame:
     """The codes of the terms that get features and in which somebody took a course."""
     return course_history.select("term_code").where(is_feature_term(settings)).distinct()

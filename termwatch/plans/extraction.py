@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termwatch.functions import literal, named
 from termwatch.operators.extracts import Extraction, Extracts
-from termwatch.schemas import EXTRACTS, TEXT, schema_of
+from termwatch.schemas import EXTRACTS, STUDENT_TERM, TEXT, schema_of
 from termwatch.session import run_together
 from termwatch.settings import Settings
 from termwatch.sources.csv_files import read_csv, write_csv
@@ -23,14 +23,16 @@ def run_extraction(records: StudentRecords, folder: str, settings: Settings) ->
     """Write each extract to ``<folder>/<name>``, replacing those of an earlier run.
 
     A manifest is withdrawn first and written last, so that a run that was cut short, and left old
-    and new extracts side by side, is never taken for a complete set.
+    and new extracts side by side, is never taken for a complete set. Within each file, GPAs are in
+    the order of student and term.
     """
     cohort = materialize(Extraction(records, settings).student_cohort, "cohort")
     spark = cohort.sparkSession
     students = records["students"].join(cohort, "student_id", "left_semi")
-    extraction = Extraction(records, settings, students)
+    extraction = Extraction.of_everything(records, settings, students)
     extracts = {name: getattr(extraction, name) for name in EXTRACTS if name != "student_cohort"}
     extracts["student_cohort"] = cohort
+    extracts["prior_gpa"] = extracts["prior_gpa"].sortWithinPartitions(*STUDENT_TERM)
 
     manifest = Location(spark, folder) / _MANIFEST
     manifest.write_json(None)

@@ -29,8 +29,12 @@ def stored_snapshot_of(spark: SparkSession, folder: str, settings: Settings) ->
 
 
 def stored_weeks_of(
-    spark: SparkSession, folder: str, settings: Settings, weeks: Sequence[int]
+    spark: SparkSession,
+    folder: str,
+    settings: Settings,
+    weeks: Sequence[int],
+    carry_forward: bool = False,
 ) -> DataFrame:
     """The snapshots of several weeks, computed together and stored with their ``week_number``."""
     extracts = condensed_extracts(StudentRecords.from_folder(spark, folder), settings, weeks)
-    return materialize(weekly_feature_tables(extracts, settings, weeks), "snapshots")
+    return materialize(weekly_feature_tables(extracts, settings, weeks, carry_forward), "snapshots")

@@ -41,6 +41,4 @@ def hindsight_absence_gap(
     spark: SparkSession, folder: str, settings: Settings = FALL_2023
 ) -> DataFrame:
     """The absence rate used in training against what was known that far into the term."""
-    extraction = extraction_of(spark, folder, settings)
-    calendar = extraction.records["term_calendar"]
-    return quality.hindsight_absence_gap(extraction.attendance_events, calendar, settings.week)
+    return quality.hindsight_absence_gap(extraction_of(spark, folder, settings))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from termwatch.operators.joins import look_up
+from termwatch.operators.joins import find_hot_keys, look_up
 from tests.comparing import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("nothing_is_small")
@@ -22,3 +22,12 @@ def test_a_third_of_the_rows_may_be_copies(spark, set_conf, how, hot_key):
     assert_same_rows(joined, rows.join(names, "key", how))
     tasks = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(tasks) < sum(tasks) / 10
+
+
+def test_every_one_of_many_hot_keys_is_spread(spark, set_conf):
+    set_conf("spark.sql.shuffle.partitions", 1000)
+    rows = spark.range(0, 60_000, 1, 4).selectExpr("if(id % 3 = 0, id + 200, id % 200) AS key")
+    (spreads,) = find_hot_keys([(rows, spark.range(99).toDF("key"), ("key",))])
+    hot = {value for (value,) in spark.range(200).select(F.xxhash64("id")).collect()}
+    assert {value for values in spreads.values() for value in values} == hot
+    assert min(spreads) >= 200 / 60

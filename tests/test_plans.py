@@ -7,7 +7,9 @@ import re
 import pytest
 
 from termwatch.operators import distributions
+from termwatch.operators.correlations import correlations
 from termwatch.queries.catalog import QUERIES
+from termwatch.schemas import NUMERIC_FEATURES
 from termwatch.sources.snapshots import SnapshotStore
 from tests.colleges import snapshot_rows
 
@@ -41,6 +43,41 @@ def test_the_snapshot_reads_attendance_once_and_never_shuffles_comments(
     assert any("LessThanOrEqual(start_date,2023-10-30)" in step for step in steps)
 
 
+def test_the_snapshot_takes_few_jobs_to_plan_and_few_shuffles_to_run(
+    spark, sample_folder, nothing_is_small
+):
+    spark.sparkContext.setJobGroup("planning", "")
+    try:
+        snapshot = QUERIES["feature_table"](spark, sample_folder)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("planning")) <= 4
+
+    snapshot.collect()
+    executed = snapshot._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall(r"- Exchange ", executed)) <= 33
+
+
+@pytest.mark.parametrize("name", ["cumulative_absence", "hindsight_absence_gap"])
+def test_roll_calls_are_counted_before_they_meet_the_students(
+    spark, sample_folder, plan_of, nothing_is_small, name
+):
+    steps = plan_of(QUERIES[name](spark, sample_folder)).split("\n\n")
+    (of_entries,) = (step for step in steps if ") Exchange\n" in step and "is_absent" in step)
+    assert "hashpartitioning(offer_id" in of_entries
+
+
+def test_classmates_are_compared_without_reading_attendance_again(spark, sample_folder, plan_of):
+    compared = QUERIES["absence_against_classmates"](spark, sample_folder)
+    assert "attendance.parquet" not in plan_of(compared)
+
+
+def test_linear_correlations_are_one_aggregate_of_the_rows(snapshot, plan_of):
+    plan = plan_of(correlations(snapshot, NUMERIC_FEATURES, spearman=False)).split("\n\n")[0]
+    steps = re.findall("Generate|Exchange|HashAggregate|Join", plan)
+    assert steps == ["Generate", "HashAggregate", "Exchange", "HashAggregate"]
+
+
 def test_frequent_values_are_cut_down_before_the_shuffle(snapshot, plan_of):
     plan = plan_of(distributions.frequent_values(distributions.value_counts(snapshot)))
     assert "row_number(), 10, Partial" in plan
