@@ -53,6 +53,18 @@ SOURCES = {
     ),
 }
 
+# Tables that only some reports need, and that the snapshot and the source profiles do without.
+FURTHER_SOURCES = {
+    "admissions": schema_of(
+        student_uid=LONG, applied_on=DATE, is_first_generation=BOOLEAN, high_school_gpa=DOUBLE
+    ),
+    "degrees": schema_of(student_uid=LONG, major_id=LONG, awarded_on=DATE),
+    "grade_postings": schema_of(
+        student_uid=LONG, term_id=LONG, offer_id=LONG, grade=TEXT, posted_on=DATE
+    ),
+}
+TABLES = SOURCES | FURTHER_SOURCES
+
 EXTRACTS = {
     "withdrawal_labels": schema_of(student_id=LONG, term_code=TEXT, target=INT),
     "student_cohort": schema_of(student_id=LONG, ethnicity=TEXT, gender=TEXT, is_hispanic=BOOLEAN),

@@ -15,10 +15,6 @@ RECOMMENDED_CONF = {
     # One offering or student can hold a large share of all rows. Split its join partition even
     # where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams keep state for every student and offering, which must not have to fit in memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Boosting checkpoints every few trees; the files are of no use once a fit has ended.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The snapshot alone generates more classes than the default cache of 100 holds. Keeping them,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,12 @@ from pyspark.sql.types import StructType
 # A crowded range of keys is counted again in this many cells.
 _CELLS = 1024
 
+# Comments and quoted text, in which nothing counts; brackets; and the words that start a query.
+_SQL_MARKS = re.compile(
+    r"""--.*|/\*(?s:.*?)\*/|'[^']*'|"[^"]*"|`[^`]*`|\[[^]]*]|[()]|\b(?:with|select)\b""",
+    re.IGNORECASE,
+)
+
 
 class _KeyRange(NamedTuple):
     """The keys from ``low`` to ``high``, or the null key if both are None."""
@@ -48,10 +54,15 @@ class Database:
 
         The database counts the keys a few times to find the ranges. To spare it running a costly
         query for that, name the table that the keys come from as ``count_in``.
+
+        A SELECT is read as a subquery, so it should have no ORDER BY. A leading WITH clause is
+        sent in front of it, since SQL Server allows none inside.
         """
-        is_query = re.match(r"\s*(select|with)\b", table_or_query, re.IGNORECASE)
-        source = f"({table_or_query}) source_rows" if is_query else table_or_query
-        rows = self._load(source, self._divide(count_in or source, "1 = 1", split_by, readers))
+        preamble, source = _as_source(table_or_query)
+        prepared = {"prepareQuery": preamble} if preamble else {}
+        database = replace(self, properties={**self.properties, **prepared})
+        ranges = database._divide(count_in or source, "1 = 1", split_by, readers)
+        rows = database._load(source, ranges)
         return rows.select(*(F.col(c.name).cast(c.dataType).alias(c.name) for c in schema))
 
     def _divide(self, source: str, condition: str, keys: Sequence[str], readers: int) -> list[str]:
@@ -107,6 +118,21 @@ class Database:
         return self.spark.read.jdbc(self.url, source, predicates=predicates, properties=properties)
 
 
+def _as_source(table_or_query: str) -> tuple[str, str]:
+    """Any WITH clause, and the table or the main SELECT in the form that can follow FROM."""
+    depth, clause_start = 0, None
+    for mark in _SQL_MARKS.finditer(table_or_query):
+        word = mark[0].lower()
+        depth += (word == "(") - (word == ")")
+        if depth == 0 and word == "with":
+            clause_start = mark.start()
+        elif depth == 0 and word == "select":
+            clause = "" if clause_start is None else table_or_query[clause_start : mark.start()]
+            query = table_or_query[mark.start() :].rstrip().removesuffix(";")
+            return clause, f"({query}\n) source_rows"
+    return "", table_or_query
+
+
 def _deal(cells: Sequence[_KeyRange], readers: int) -> list[_KeyRange]:
     """Join neighbouring cells, giving each to the reader in whose share its middle row lies."""
     total, rows_before = sum(cell.rows for cell in cells), 0

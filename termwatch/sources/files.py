@@ -32,6 +32,16 @@ class Location:
         """The sorted names in this folder that match a pattern; none if it does not exist."""
         return sorted(entry.getPath().getName() for entry in self._matches(pattern))
 
+    def numbered(self, key: str) -> list[int]:
+        """The numbers of the subfolders ``<key>=<number>`` in numeric order, 10 after 9."""
+        values = (name.removeprefix(f"{key}=") for name in self.names(f"{key}=*"))
+        return sorted(int(value) for value in values if value.isdecimal())
+
+    def qualified(self) -> str:
+        """The full address, which does not depend on the working folder."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def touch(self) -> None:
         self._write(b"")
 

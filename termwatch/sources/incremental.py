@@ -16,18 +16,16 @@ from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from termwatch.functions import named
-from termwatch.schemas import INT
+from termwatch.functions import literal, named, quoted
+from termwatch.schemas import DATE, INT, schema_of
 from termwatch.sources.files import Location
 from termwatch.sources.scratch import materialized, small_table
 
 _MARKER = "_applied-"
 _COMPACTION = f"{_MARKER}compaction-of-"
-
-# A delivery that touches more clusters is a backfill, for which skipping the rest gains nothing.
-_MAX_CLUSTERS = 300
+_PERIOD = "period"
 
 
 @dataclass
@@ -35,8 +33,8 @@ class DeliveryLog:
     """A table that deliveries add rows to.
 
     Attributes:
-        cluster_by: A column such as the term, of which a delivery touches few values. Files are
-            sorted by it, so that a reader can skip the rows of all other values.
+        cluster_by: A column such as the term, whose values the calendar bounds. Files are
+            partitioned by it, a date by its month, so that a reader can skip all other values.
     """
 
     spark: SparkSession
@@ -51,9 +49,9 @@ class DeliveryLog:
         if self.compact_every < 2:
             raise ValueError("compacting takes at least two versions")
 
-    def read(self) -> DataFrame:
-        """The table as it stands."""
-        return self._combine(self._live_versions())
+    def read(self, clusters_of: DataFrame | None = None) -> DataFrame:
+        """The table as it stands, or its rows that share their cluster with one of those given."""
+        return self._combine(self._live_versions(), clusters_of)
 
     def changes(self, delivery: str) -> DataFrame:
         """The rows that an applied delivery brought."""
@@ -74,37 +72,59 @@ class DeliveryLog:
             deliveries //= self.compact_every
         return True
 
-    def clusters_of(self, rows: DataFrame) -> Column:
-        """A filter that can be pushed down to the files and keeps the clusters of ``rows``."""
-        if self.cluster_by is None:
-            return F.lit(True)
-        cluster = F.col(self.cluster_by)
-        found = [row[0] for row in rows.select(cluster).distinct().take(_MAX_CLUSTERS + 1)]
-        if len(found) > _MAX_CLUSTERS:
-            return F.lit(True)
-        return cluster.isin([value for value in found if value is not None]) | cluster.isNull()
+    def claim(self, writer: str) -> bool:
+        """Whether the table is this writer's, as it becomes if nobody has claimed it before."""
+        document = Location(self.spark, self.folder) / "_writer.json"
+        if (owner := document.read_json()) is None:
+            document.write_json(owner := writer)
+        return owner == writer
 
     def superseded_folders(self) -> list[str]:
         """Folders whose Parquet files are no longer read and may be deleted. Keep their markers."""
         superseded = set(range(1, len(self._applied()) + 1)).difference(self._live_versions())
         return [str(self._version_folder(version)) for version in sorted(superseded)]
 
-    def _combine(self, versions: Sequence[int]) -> DataFrame:
-        return self._load(versions).drop("version")
+    def _combine(self, versions: Sequence[int], clusters_of: DataFrame | None = None) -> DataFrame:
+        return self._load(versions, clusters_of).drop("version")
 
-    def _load(self, versions: Sequence[int]) -> DataFrame:
-        schema = StructType([*self.schema, StructField("version", INT)])
+    def _load(self, versions: Sequence[int], clusters_of: DataFrame | None = None) -> DataFrame:
+        schema = StructType([*self.schema, *schema_of(version=INT, **{_PERIOD: INT})])
         if not versions:
-            return small_table(self.spark, [], schema)
+            return small_table(self.spark, [], schema).drop(_PERIOD)
         paths = [str(self._version_folder(version)) for version in versions]
         stored = self.spark.read.load(paths, "parquet", schema, basePath=self.folder)
-        return stored.select(*schema.names)
+        if self.cluster_by is not None and clusters_of is not None:
+            stored = stored.where(self._same_clusters(clusters_of))
+        return stored.select(*self.schema.names, "version")
+
+    def _period(self) -> Column:
+        """The partition of a row's cluster. Text is hashed, as not every value names a folder."""
+        cluster = F.col(self.cluster_by)
+        is_date = self.schema[self.cluster_by].dataType == DATE
+        period = F.year(cluster) * 100 + F.month(cluster) if is_date else F.hash(cluster)
+        return period.alias(_PERIOD)
+
+    def _same_clusters(self, rows: DataFrame) -> str:
+        """A filter that skips other partitions, and other values within the remaining files."""
+        clusters = rows.select(self._period(), self.cluster_by).distinct()
+        found = clusters.select(*(F.col(c).cast("string") for c in clusters.columns)).collect()
+        tests = []
+        for name, kind in clusters.dtypes:
+            values = {row[name] for row in found}
+            listed = ", ".join(f"CAST({literal(v)} AS {kind})" for v in sorted(values - {None}))
+            options = [f"{quoted(name)} IN ({listed})" if listed else "false"]
+            options += [f"{quoted(name)} IS NULL"] * (None in values)
+            tests.append(f"({' OR '.join(options)})")
+        return " AND ".join(tests)
 
     def _write(self, marker: str, rows: DataFrame) -> None:
         folder = self._version_folder(len(self._applied()) + 1)
+        rows, partitions = rows.select(*self.schema.names), list(self.partition_by)
         if self.cluster_by is not None:
-            rows = rows.sortWithinPartitions(*self.partition_by, self.cluster_by)
-        writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
+            partitions.append(_PERIOD)
+            rows = rows.select("*", self._period())
+            rows = rows.sortWithinPartitions(*partitions, self.cluster_by)
+        writer = rows.write.partitionBy(*partitions)
         writer.save(str(folder), "parquet", "overwrite", partitionOverwriteMode="static")
         (folder / marker).touch()
 
@@ -145,13 +165,14 @@ class UpsertTable(DeliveryLog):
         if not versions:
             return self.apply(delivery, combine(news))
         with materialized(news, "delivery") as news:
-            stored = self._load(versions).where(self.clusters_of(news))
+            stored = self._load(versions, news)
             same_key = [stored[key].eqNullSafe(news[key]) for key in self.keys]
             affected = self._latest(stored.join(news, same_key, "left_semi"))
             return self.apply(delivery, combine(news.unionByName(affected.select(*news.columns))))
 
-    def _combine(self, versions: Sequence[int]) -> DataFrame:
-        return self._latest(self._load(versions)) if versions[1:] else super()._combine(versions)
+    def _combine(self, versions: Sequence[int], clusters_of: DataFrame | None = None) -> DataFrame:
+        rows = self._load(versions, clusters_of)
+        return self._latest(rows) if versions[1:] else rows.drop("version")
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         latest = f"max(version) OVER (PARTITION BY {', '.join(self.keys)})"

@@ -1,24 +1,35 @@
-"""The eleven tables of the student-records system."""
+"""The tables of the student-records system."""
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termwatch.schemas import LONG, SOURCES
+from termwatch.schemas import LONG, SOURCES, TABLES
 from termwatch.sources.csv_files import read_csv
 from termwatch.sources.database import Database
+from termwatch.sources.files import Location
 from termwatch.sources.scratch import materialize
 
 # Code tables, whose size does not depend on the number of students.
 CODE_TABLES = ("term_calendar", "lookup", "majors")
 
+# A login before the host of an address, or among its options.
+_CREDENTIALS = re.compile(r"(?i)(?<=[/:])[^/:@]+[:/][^/@]*@|\b(?:user|password|pwd)=[^;&]*")
+
 
 class StudentRecords(Mapping[str, DataFrame]):
-    """The source tables by name. Each is opened on first use, so a job needs only its own."""
+    """The source tables by name. Each is opened on first use, so a job needs only its own.
+
+    Going through them gives the eleven that the snapshot is built from. ``source`` is a digest of
+    where they come from, by which a resumed job knows its own input. No login goes into it.
+    """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+    def __init__(self, open_table: Callable[[str], DataFrame], source: str = "") -> None:
+        self.source = source
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
 
@@ -26,15 +37,18 @@ class StudentRecords(Mapping[str, DataFrame]):
     def from_folder(
         cls, spark: SparkSession, folder: str, file_format: str = "parquet"
     ) -> StudentRecords:
-        """Tables stored as ``<folder>/<table>.<format>``, each a file or a folder of files."""
+        """Tables stored as ``<folder>/<table>.<format>``, each a file or a folder of files.
+
+        A CSV file can only be read by one task, so it is first spread out and staged as Parquet.
+        """
 
         def open_table(name: str) -> DataFrame:
             path = f"{folder}/{name}.{file_format}"
             if file_format == "csv":
-                return read_csv(spark, path, SOURCES[name])
-            return spark.read.load(path, format=file_format, schema=SOURCES[name])
+                return materialize(read_csv(spark, path, TABLES[name]).hint("rebalance"), name)
+            return spark.read.load(path, format=file_format, schema=TABLES[name])
 
-        return cls(open_table)
+        return cls(open_table, _digest(Location(spark, folder).qualified(), file_format))
 
     @classmethod
     def from_database(
@@ -50,20 +64,20 @@ class StudentRecords(Mapping[str, DataFrame]):
         """
 
         def open_table(name: str) -> DataFrame:
-            schema = SOURCES[name]
+            schema = TABLES[name]
             ids = [field.name for field in schema if field.dataType == LONG]
             split_by = [] if name in CODE_TABLES else ids
             rows = database.read((queries or {}).get(name, name), schema, split_by, readers)
             return materialize(rows, name)
 
-        return cls(open_table)
+        return cls(open_table, _digest(database.url, sorted((queries or {}).items())))
 
     def replacing(self, **tables: DataFrame) -> StudentRecords:
         """The same records with some tables swapped for others."""
-        return StudentRecords(lambda name: tables[name] if name in tables else self[name])
+        return StudentRecords(lambda name: (tables if name in tables else self)[name], self.source)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in SOURCES:
+        if name not in TABLES:
             raise KeyError(name)
         if name not in self._opened:
             self._opened[name] = self._open_table(name)
@@ -74,3 +88,7 @@ class StudentRecords(Mapping[str, DataFrame]):
 
     def __len__(self) -> int:
         return len(SOURCES)
+
+
+def _digest(address: str, details: object) -> str:
+    return hashlib.sha256(repr((_CREDENTIALS.sub("", address), details)).encode()).hexdigest()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +34,7 @@ class SnapshotStore:
 
     def weeks(self) -> list[int]:
         """The stored weeks in numeric order, so that week 10 comes after week 9."""
-        matches = (re.fullmatch(r"week_number=(\d+)", name) for name in self._folder.names())
-        found = sorted(int(match[1]) for match in matches if match)
+        found = self._folder.numbered("week_number")
         return [week for week in found if self.week_folder(week).is_finished()]
 
     def latest_week(self) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from termwatch.functions import named
 from termwatch.operators.absence_patterns import SEAT, absence_alerts
-from termwatch.operators.attendance import STUDENT_WEEK, running_absence, weekly_counts
+from termwatch.operators.attendance import STUDENT_WEEK, running_absence
 from termwatch.operators.extracts import Extraction
 from termwatch.schemas import DATE, DOUBLE, INT, LONG, STUDENT_TERM, TEXT, schema_of
 from termwatch.settings import Settings
@@ -55,19 +55,19 @@ def start_absence_rates(
 
     def store(batch: str, arrived: DataFrame) -> None:
         extraction = Extraction(records.replacing(attendance=arrived), settings, students)
-        add_events(table, batch, extraction.attendance_events)
+        add_weekly_counts(table, batch, extraction.weekly_attendance)
 
-    return start_batches(entries, store, folder, every)
+    return start_batches(entries, store, [table], folder, every)
 
 
-def add_events(rates: UpsertTable, batch: str, events: DataFrame) -> None:
-    """Restate the whole term of each student with new events, as a late one moves later weeks."""
+def add_weekly_counts(rates: UpsertTable, batch: str, counts: DataFrame) -> None:
+    """Restate the whole term of each student with new entries, as a late one moves later weeks."""
 
     def restate(weeks: DataFrame) -> DataFrame:
         totals = named(records="sum(records)", absences="sum(absences)")
         return running_absence(weeks.repartition(*STUDENT_TERM).groupBy(*STUDENT_WEEK).agg(*totals))
 
-    rates.merge(batch, weekly_counts(events), restate)
+    rates.merge(batch, counts, restate)
 
 
 def start_absence_alerts(

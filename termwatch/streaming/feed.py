@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from termwatch.schemas import SOURCES
-from termwatch.sources.incremental import UpsertTable
+from termwatch.sources.files import Location
+from termwatch.sources.incremental import DeliveryLog, UpsertTable
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_feed(
@@ -22,18 +26,38 @@ def read_feed(
 
 
 def start_batches(
-    stream: DataFrame, store: Callable[[str, DataFrame], object], folder: str, every: str | None
+    stream: DataFrame,
+    store: Callable[[str, DataFrame], object],
+    tables: Sequence[DeliveryLog],
+    folder: str,
+    every: str | None,
 ) -> StreamingQuery:
     """Hand each micro-batch, with a name that a replay repeats, to ``store``.
 
     The job polls at the interval ``every``, such as "5 minutes". Without one it works off what has
     arrived and stops, which suits a scheduler.
+
+    Names mean something only under one checkpoint. The job fails rather than skip or lose rows if
+    the checkpoint and the ``tables`` that ``store`` writes to no longer belong together.
     """
+    checkpoint = Location(stream.sparkSession, folder) / "checkpoint"
+
+    def check_and_store(rows: DataFrame, number: int) -> None:
+        query_id = (checkpoint / "metadata").read_json()["id"]
+        for table in tables:
+            is_behind = number > 0 and not table.has(f"batch-{number - 1}")
+            if is_behind or table.has(f"batch-{number + 1}") or not table.claim(query_id):
+                raise RuntimeError(
+                    f"{table.folder} is out of step with {checkpoint}. "
+                    "Restore the two together, or start anew in an empty folder."
+                )
+        store(f"batch-{number}", rows)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, batch_id: store(f"batch-{batch_id}", rows))
-        .option("checkpointLocation", f"{folder}/checkpoint")
+        .foreachBatch(check_and_store)
+        .option("checkpointLocation", str(checkpoint))
         .trigger(**trigger)
         .start()
     )
@@ -42,11 +66,21 @@ def start_batches(
 def start_upserts(
     aggregate: DataFrame, table: UpsertTable, folder: str, every: str | None
 ) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate by upserting the rows that each batch changes."""
+    """Keep a table equal to a streaming aggregate by upserting the rows that each batch changes.
+
+    The aggregate's state is never evicted, so it goes to RocksDB whatever the session's default.
+    """
 
     def store(batch: str, changed: DataFrame) -> None:
         if not table.apply(batch, changed):
             # The aggregate's state only advances when its output is computed, replayed or not.
             changed.write.save(format="noop", mode="overwrite")
 
-    return start_batches(aggregate, store, folder, every)
+    # A query copies the session's settings as it starts.
+    conf = aggregate.sparkSession.conf
+    default = conf.get(_STATE_STORE)
+    conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        return start_batches(aggregate, store, [table], folder, every)
+    finally:
+        conf.set(_STATE_STORE, default)

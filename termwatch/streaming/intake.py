@@ -37,12 +37,11 @@ def start_intake(
 
     def store(batch: str, arrived: DataFrame) -> None:
         day = F.expr("date(recorded_at) AS recorded_on")
-        same_days = intake.clusters_of(arrived.select(day))
-        seen = intake.read().where("outcome <> 'duplicate'").where(same_days)
+        seen = intake.read(clusters_of=arrived.select(day)).where("outcome <> 'duplicate'")
         judged = judge_entries(arrived, seen, records["students"], records["offerings"])
         intake.apply(batch, judged.select("*", day))
 
-    return start_batches(entries, store, folder, every)
+    return start_batches(entries, store, [intake], folder, every)
 
 
 def judge_entries(

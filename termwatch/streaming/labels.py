@@ -39,7 +39,7 @@ def start_labels(
         extraction = Extraction(records.replacing(enrollments=posted), settings)
         table.merge(batch, extraction.withdrawal_counts, _add_up)
 
-    return start_batches(enrollments, store, folder, every)
+    return start_batches(enrollments, store, [table], folder, every)
 
 
 def _add_up(counts: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from termwatch.settings import Settings
 from termwatch.sources.incremental import UpsertTable
 from termwatch.sources.records import StudentRecords
 from termwatch.sources.scratch import materialize, small_table
-from termwatch.streaming.absence import add_events, rate_table
+from termwatch.streaming.absence import add_weekly_counts, rate_table
 from termwatch.streaming.feed import start_batches
 
 SCORES = StructType([*SNAPSHOT, *schema_of(probability=DOUBLE, prediction=INT)])
@@ -53,11 +53,11 @@ class RiskScorer:
 
         def store(batch: str, arrived: DataFrame) -> None:
             records = self._records.replacing(attendance=arrived)
-            events = Extraction(records, self._settings, records["students"]).attendance_events
-            add_events(rates, batch, events.where(f"week_number <= {week:d}"))
+            counts = Extraction(records, self._settings, records["students"]).weekly_attendance
+            add_weekly_counts(rates, batch, counts.where(f"week_number <= {week:d}"))
             # Read from the table, so that a replay finds them even if it skipped the step above.
             changed = absence_at_week(rates.changes(batch), week)
             rows = self._standing.join(changed, STUDENT_TERM).select(*SNAPSHOT.names)
             scores.apply(batch, self._model.score(rows))
 
-        return start_batches(entries, store, folder, every)
+        return start_batches(entries, store, [rates, scores], folder, every)

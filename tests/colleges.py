@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from termwatch import FALL_2023, Settings
 from termwatch.operators.extracts import Extraction
-from termwatch.schemas import SNAPSHOT, SOURCES
+from termwatch.schemas import FURTHER_SOURCES, SNAPSHOT, TABLES
 from termwatch.sources.records import StudentRecords
 from termwatch.sources.scratch import small_table
 
@@ -38,7 +38,7 @@ class College:
     """Builds source tables row by row, adding whatever else a row needs in order to count."""
 
     def __init__(self) -> None:
-        self.rows: dict[str, list[tuple]] = {name: [] for name in SOURCES}
+        self.rows: dict[str, list[tuple]] = {name: [] for name in TABLES}
         self._ids = itertools.count(1000)
         self._known: dict[tuple, int] = {}
 
@@ -85,7 +85,7 @@ class College:
         self.add("student_programs", self.status(uid, term), self._keyed("majors", major))
 
     def records(self, spark: SparkSession) -> StudentRecords:
-        return StudentRecords(lambda name: small_table(spark, self.rows[name], SOURCES[name]))
+        return StudentRecords(lambda name: small_table(spark, self.rows[name], TABLES[name]))
 
     def extraction(self, spark: SparkSession, settings: Settings = FALL_2023) -> Extraction:
         return Extraction(self.records(spark), settings)
@@ -104,7 +104,7 @@ class College:
 
 def write_rows(path: Path, name: str, rows: list[tuple]) -> None:
     """Write rows of the named source table as one Parquet file."""
-    schema = to_arrow_schema(SOURCES[name])
+    schema = to_arrow_schema(TABLES[name])
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), path)
 
@@ -207,4 +207,25 @@ def messy_college(seed: int, size: int = 60) -> College:
         college.rows[name] += [pick(college.rows[name])] * (len(college.rows[name]) // 2)
     for rows in college.rows.values():
         chance.shuffle(rows)
+
+    def day_near(term: int, *offsets: int) -> date | None:
+        start = term_starts.get(term) or date(2022, 3, 5)
+        return pick([start + timedelta(days) for days in offsets] + [None])
+
+    for uid, term, offer_id, grade in dict.fromkeys(college.rows["enrollments"]):
+        for _ in times(1, 6, 3):
+            posted_on = day_near(term, -365, 6, 7, 20, 27, 28, 29, 50, 111, 112)
+            college.add("grade_postings", uid, term, offer_id, pick([grade, grade, "W"]), posted_on)
+    for uid in range(size + 30):
+        if uid >= size:
+            college.add("students", uid, 2**41 + uid // 2, None)
+            college.add("enrollments", uid, pick(terms[2:6] + odd_terms), None, pick(ODD_GRADES))
+        for _ in times(1, 4, 3, 3):
+            answers = pick([True, False, None]), pick([None, 0.0, 3.1, 4.4, 88.0])
+            college.add("admissions", uid, day_near(pick(terms[2:5]), -30, 0, 1), *answers)
+        for _ in times(3, 3, 2):
+            awarded_on = day_near(pick(terms[2:6]), -1, 0, 729, 730, 1000)
+            college.add("degrees", uid, pick([3, -1, None]), awarded_on)
+    for name in FURTHER_SOURCES:
+        college.rows[name] += [pick(college.rows[name])] * (len(college.rows[name]) // 2)
     return college

@@ -11,13 +11,13 @@ import pyarrow.compute as pc
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
-from termwatch.schemas import SOURCES
+from termwatch.schemas import TABLES
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of SQL over the source tables in a folder."""
     with duckdb.connect() as database:
-        for table in SOURCES:
+        for table in TABLES:
             path = Path(folder) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")

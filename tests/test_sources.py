@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import atexit
 import csv
 import itertools
 import uuid
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
-from termwatch.schemas import LONG, SOURCES, TEXT, schema_of
+from termwatch.schemas import DATE, LONG, SOURCES, TEXT, schema_of
 from termwatch.sources import scratch
 from termwatch.sources.csv_files import read_csv, write_csv
 from termwatch.sources.database import Database
@@ -136,7 +139,7 @@ def test_deliveries_count_once_across_failures_and_compactions(spark, tmp_path):
 
     assert len(tallies.superseded_folders()) == 6
     for folder in tallies.superseded_folders():
-        for part in Path(folder).glob("*.parquet"):
+        for part in Path(folder).rglob("*.parquet"):
             part.write_bytes(b"")
     tallies = replace(tallies)
     assert not any(tallies.merge(name, rows, add_up) for name, rows in deliveries.items())
@@ -152,6 +155,43 @@ def test_compacting_a_log_keeps_repeated_rows(spark, tmp_path):
     assert rows_of(log.changes("day 1")) == [("a", 1, 1), ("b", 1, 1)]
 
 
+def test_a_delivery_of_many_days_still_skips_the_files_of_others(spark, tmp_path):
+    schema = schema_of(day=DATE, n=LONG)
+    days = [(date(2021, 1, 1) + timedelta(n), n) for n in range(730)]
+    log = DeliveryLog(spark, str(tmp_path), schema, "day")
+    log.apply("two years", table(spark, schema, *days, (None, -1)))
+    untouched = [*tmp_path.glob("*/period=20220[3-9]/*.parquet")]
+    for part in untouched:
+        part.write_bytes(b"unreadable")
+    delivery = table(spark, schema, (None, -1), *days[:400])
+    assert untouched and rows_of(log.read(clusters_of=delivery)) == rows_of(delivery)
+
+
+def test_a_with_clause_is_sent_ahead_of_the_subquery(spark, monkeypatch):
+    sent = []
+
+    def jdbc(reader, url, source, predicates, properties):
+        sent.append((properties.get("prepareQuery"), source))
+        return spark.range(1)
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", jdbc)
+    clause = "WITH a AS (SELECT ')' AS [select]), /* select */ b (x) AS (SELECT 1)\n"
+    main = "SELECT id FROM a WITH (NOLOCK) WHERE x IN (SELECT x FROM b) -- the end"
+    for query in (f"-- with care\n;{clause}{main}", f"{main};", "[select]"):
+        Database(spark, "jdbc:sqlserver://records").read(query, schema_of(id=LONG))
+    subquery = f"({main}\n) source_rows"
+    assert sent == [(clause, subquery), (None, subquery), (None, "[select]")]
+
+
+def test_a_source_is_known_by_its_address_without_the_login(spark):
+    def source(url):
+        return StudentRecords.from_database(Database(spark, url)).source
+
+    # These logins are made up for the test.
+    assert source("jdbc:x://ann:one@host/db;password=one") == source("jdbc:x://host/db;PWD=two")
+    assert source("jdbc:x://host/db") != source("jdbc:x://host/other")
+
+
 @pytest.fixture
 def database(spark):
     """A database in the memory of Spark's own process."""
@@ -216,3 +256,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_local_scratch_folder_is_removed_at_exit(monkeypatch):
+    at_exit = []
+    monkeypatch.setattr(atexit, "register", lambda *call, **k: at_exit.append(partial(*call, **k)))
+    context = SimpleNamespace(master="local", getCheckpointDir=lambda: None, setCheckpointDir=id)
+    folder = Path(scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={})))
+    (folder / "table").touch()
+    at_exit.pop()()
+    assert not folder.exists()

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import shutil
 from collections import Counter
 from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -98,8 +100,27 @@ def test_labels(spark, records, messy_folder, replay):
     assert_same_rows(stored, run_sql(sql_definition("withdrawal_counts"), messy_folder))
 
 
+@pytest.mark.parametrize("kept", ["table", "checkpoint"])
+def test_a_table_and_a_checkpoint_that_do_not_belong_together_are_refused(
+    spark, records, tmp_path, kept
+):
+    def deliver(part, folder):
+        rows = rows_of(records["enrollments"])[part::2]
+        write_rows(tmp_path / f"feed/{part}.parquet", "enrollments", rows)
+        feed = read_feed(spark, f"{tmp_path}/feed", "enrollments")
+        labels.start_labels(feed, records, f"{tmp_path}/{folder}", FALL_2023).awaitTermination()
+
+    deliver(0, "job")
+    shutil.copytree(tmp_path / "job" / kept, tmp_path / "restored" / kept)
+    with pytest.raises(StreamingQueryException, match="out of step"):
+        deliver(1, "restored")
+
+
 def test_alerts(spark, messy_folder, replay):
-    stored = absence.alert_table(spark, replay("attendance", absence.start_absence_alerts)).read()
+    output = replay("attendance", absence.start_absence_alerts)
+    stored = absence.alert_table(spark, output).read()
+    assert "RocksDB" in Path(output, "checkpoint/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     assert_same_rows(stored, run_sql(sql_definition("absence_alerts"), messy_folder))
 
 
