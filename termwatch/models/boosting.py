@@ -97,21 +97,22 @@ class RiskModel:
         return with_prediction(self.with_probability(rows), F.col("probability"), threshold)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model, replacing an earlier one. It can be loaded only once it is complete."""
+        """Store the model as the folder's next version. The last stays in use until it is whole."""
         location = Location(spark, folder)
-        (location / "model.json").write_json(None)
+        location /= f"version={max(location.numbered('version'), default=0) + 1}"
         if self.trees is not None:
-            self.trees.write().overwrite().save(str(location / "trees"))
+            self.trees.save(str(location / "trees"))
         description = {"encoding": asdict(self.encoding), "has_trees": self.trees is not None}
         (location / "model.json").write_json(description)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RiskModel:
-        location = Location(spark, folder)
-        description = (location / "model.json").read_json()
-        if description is None:
-            raise FileNotFoundError(f"no complete model in {folder}")
-        trees = None
-        if description["has_trees"]:
-            trees = GBTClassificationModel.load(str(location / "trees"))
-        return cls(FeatureEncoding(**description["encoding"]), trees)
+        """The newest model in the folder that was stored to its end."""
+        for version in reversed(Location(spark, folder).numbered("version")):
+            location = Location(spark, folder) / f"version={version}"
+            if (description := (location / "model.json").read_json()) is not None:
+                trees = None
+                if description["has_trees"]:
+                    trees = GBTClassificationModel.load(str(location / "trees"))
+                return cls(FeatureEncoding(**description["encoding"]), trees)
+        raise FileNotFoundError(f"no complete model in {folder}")

@@ -9,13 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termwatch.functions import literal, quoted
+from termwatch.functions import constants, literal, quoted
 from termwatch.schemas import DEMOGRAPHICS, NUMERIC_FEATURES
 
-# Beyond this many categories a column is an identifier or free text, and one-hot encoding it is a
-# mistake that should stop the job.
-MAX_CATEGORIES = 10_000
-
 Categories = Mapping[str, Sequence[str]]
 
 
@@ -26,14 +22,19 @@ class Slot(NamedTuple):
     feature: str
 
 
-def find_categories(rows: DataFrame, columns: Sequence[str]) -> Categories:
-    """The values of each text column that get an indicator: all but the first, in text order."""
+def find_categories(
+    rows: DataFrame, columns: Sequence[str], max_categories: int | None = None
+) -> Categories:
+    """The values of each text column that get an indicator: all but the first, in text order.
+
+    Give ``max_categories`` to stop the job if a column turns out to hold ids or free text.
+    """
     if not columns:
         return {}
     values = rows.unpivot([], list(columns), "name", "value").where("value IS NOT NULL").distinct()
-    found = values.orderBy("name", "value").take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"{list(columns)} have more than {MAX_CATEGORIES} different values")
+    if max_categories is not None and values.count() > max_categories:
+        raise ValueError(f"{list(columns)} have more than {max_categories} different values")
+    found = sorted(values.collect())
     return {column: [row.value for row in found if row.name == column][1:] for column in columns}
 
 
@@ -43,12 +44,13 @@ def indicator_slots(categories: Categories) -> list[Slot]:
 
 def indicators(categories: Categories) -> Column:
     """An array with a 1 or 0 for each category. A value that has no indicator gives all zeros."""
-    matches = (
-        F.equal_null(column, F.lit(value))
-        for column, values in categories.items()
-        for value in values
-    )
-    return F.array(*matches).cast("array<int>")
+    parts = [F.array().cast("array<int>")]
+    for column, values in categories.items():
+        position = F.array_position(constants(values, "string"), F.col(column))
+        at = F.coalesce(position, F.lit(0)).cast("int")
+        runs = [(0, at - 1), (1, F.least(at, F.lit(1))), (0, len(values) - at)]
+        parts += [F.array_repeat(F.lit(value), count) for value, count in runs]
+    return F.concat(*parts)
 
 
 def one_hot(rows: DataFrame, categories: Categories) -> DataFrame:
@@ -73,7 +75,7 @@ def one_hot(rows: DataFrame, categories: Categories) -> DataFrame:
 
 def indicator_rows(rows: DataFrame, categories: Categories) -> DataFrame:
     """:func:`one_hot` in long form, whose columns do not depend on the categories present."""
-    names = F.lit([slot.name for slot in indicator_slots(categories)]).cast("array<string>")
+    names = constants([slot.name for slot in indicator_slots(categories)], "string")
     return rows.select("*", F.posexplode(indicators(categories)).alias("_at", "_value")).select(
         *rows.columns,
         F.expr("_at + 1 AS indicator_no"),
@@ -103,14 +105,15 @@ class FeatureEncoding:
         text: Sequence[str] = tuple(DEMOGRAPHICS),
         may_be_missing: Sequence[str] = ("prior_cum_gpa",),
         categories_from: DataFrame | None = None,
+        max_categories: int | None = None,
     ) -> FeatureEncoding:
         """Learn mean fill values, and the categories unless other rows are to supply those."""
         fills = {}
         if may_be_missing:
             means = (f"coalesce(avg({_number(column)}), 0D)" for column in may_be_missing)
             fills = dict(zip(may_be_missing, train.selectExpr(*means).first()))
-        categories = find_categories(train if categories_from is None else categories_from, text)
-        return cls(list(numeric), fills, categories)
+        known = train if categories_from is None else categories_from
+        return cls(list(numeric), fills, find_categories(known, text, max_categories))
 
     def without(self, features: Sequence[str]) -> FeatureEncoding:
         """The same encoding with nothing that derives from the given columns."""

@@ -9,14 +9,16 @@ import math
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwatch.functions import named
+from termwatch.functions import constants, named
 from termwatch.models.boosting import Boosting, RiskModel
 from termwatch.models.encoding import FeatureEncoding
 from termwatch.models.splits import Splits
 from termwatch.models.training_set import TrainingSet
+from termwatch.models.tree_paths import leaves_of
 from termwatch.operators.evaluation import DECISION_THRESHOLD, roc_auc
 from termwatch.schemas import DEMOGRAPHICS, DOUBLE, INT, LONG, STUDENT_TERM, schema_of
 from termwatch.session import run_together
@@ -32,6 +34,12 @@ LOSS_CURVE = schema_of(
     is_best=INT,
 )
 
+# A row that a model gets utterly wrong must not outweigh all others in the mean loss.
+_LEAST_PROBABILITY = 1e-15
+_LOG_LOSS = "log1p(exp(if(target = 1, -log_odds, log_odds)))"
+_RUNNING_SUMS = """
+    aggregate(steps, array(0D), (sums, step) -> array_append(sums, element_at(sums, -1) + step))"""
+
 
 def rolling_backtest(snapshot: DataFrame, terms: Sequence[str], boosting: Boosting) -> DataFrame:
     """Score each term with a model of the terms before it, as if that term were the current one."""
@@ -120,12 +128,19 @@ def loss_curve(model: RiskModel, training: TrainingSet, validation: DataFrame) -
     if model.trees is None or held_out.row_count == 0:
         return small_table(spark, [], LOSS_CURVE)
     share = training.positives / training.row_count
+    steps = _leaf_steps(model, spark)
 
     def losses(examples: TrainingSet) -> list[float]:
         likelihood = examples.positives * math.log(share) + examples.negatives * math.log1p(-share)
-        # One pass gives the loss after every tree. MLlib's logistic loss is twice the log loss.
-        staged = model.trees.evaluateEachIteration(examples.rows)
-        return [-likelihood / examples.row_count, *(loss / 2 for loss in staged)]
+        staged = (
+            model.trees.transform(examples.rows, {model.trees.leafCol: "_leaves"})
+            .select("target", steps.alias("steps"))
+            .selectExpr("target", f"posexplode({_RUNNING_SUMS}) AS (trees, log_odds)")
+            .where("trees > 0")
+            .groupBy("trees")
+            .agg(*named(loss=f"avg(least({_LOG_LOSS}, {-math.log(_LEAST_PROBABILITY)!r}D))"))
+        )
+        return [-likelihood / examples.row_count, *(loss for _, loss in sorted(staged.collect()))]
 
     on_train, on_validation = losses(training), losses(held_out)
     best = on_validation.index(min(on_validation))
@@ -134,3 +149,14 @@ def loss_curve(model: RiskModel, training: TrainingSet, validation: DataFrame) -
         for trees, pair in enumerate(zip(on_train, on_validation))
     )
     return small_table(spark, rows, LOSS_CURVE)
+
+
+def _leaf_steps(model: RiskModel, spark: SparkSession) -> Column:
+    """What each tree adds to a row's log-odds, going by the numbers of its ``_leaves``."""
+    weights = model.trees.treeWeights
+    steps = [[] for _ in weights]
+    for leaf in leaves_of(spark, model.trees):
+        # MLlib's boosted trees add up to half the log-odds.
+        steps[leaf.tree].append(2 * weights[leaf.tree] * leaf.value)
+    leaves = vector_to_array(F.col("_leaves")).cast("array<int>")
+    return F.zip_with(constants(steps, "array<double>"), leaves, lambda tree, leaf: tree[leaf])

@@ -16,8 +16,8 @@ from termwatch.sources.scratch import checkpoint
 
 VECTOR = "_features"
 
-# Fewer rows are not worth a task of their own, and more would strain its memory.
-_MIN_TASK_ROWS = 10_000
+# Fewer rows are not worth a second task, and more would strain a task's memory.
+_MIN_TASK_ROWS = 5_000
 _MAX_TASK_ROWS = 2_000_000
 
 
@@ -27,6 +27,11 @@ def feature_vector(encoding: FeatureEncoding) -> Column:
     return vector.alias(VECTOR, metadata={"ml_attr": {"num_attrs": len(encoding.slots)}})
 
 
+def content_checksum(encoding: FeatureEncoding) -> Column:
+    """An aggregate that changes with what a model sees of the rows, but not with their order."""
+    return F.sum(F.xxhash64(*_content(encoding)).cast("decimal(20, 0)")).cast("string")
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Feature vectors with their ``target`` and a ``class_weight`` that balances the classes."""
@@ -35,6 +40,7 @@ class TrainingSet:
     rows: DataFrame
     positives: int
     negatives: int
+    checksum: str | None
 
     @classmethod
     def before(cls, term_code: str, snapshot: DataFrame) -> TrainingSet:
@@ -47,23 +53,22 @@ class TrainingSet:
         """Encode and checkpoint the rows, which are read several times and so should be stored.
 
         Rows are placed and ordered by their content alone. Seeded sampling then picks the same
-        rows in every run and after every retry, and no student or term can overload a task. The
-        checkpoint keeps the plan that made them out of every tree's tasks.
+        rows on every cluster and after every retry, and no student or term can overload a task.
+        The checkpoint keeps the plan that made them out of every tree's tasks.
         """
         encoding = encoding or FeatureEncoding.fit(train)
-        classes = train.selectExpr("count_if(target = 1)", "count_if(target = 0)")
-        positives, negatives = classes.first()
+        classes = named(positives="count_if(target = 1)", negatives="count_if(target = 0)")
+        positives, negatives, checksum = train.select(*classes, content_checksum(encoding)).first()
 
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        tasks = _task_count(positives + negatives, cores)
-        content = [*STUDENT_TERM, *encoding.features, "target"]
+        tasks = _task_count(positives + negatives)
+        content = _content(encoding)
         weight = f"if(target = 1, {negatives / max(positives, 1)!r}D, 1D)"
         rows = (
             train.repartition(tasks, *content)
             .sortWithinPartitions(*content)
             .select(feature_vector(encoding), "target", *named(class_weight=weight))
         )
-        return cls(encoding, checkpoint(rows), positives, negatives)
+        return cls(encoding, checkpoint(rows), positives, negatives, checksum)
 
     @property
     def row_count(self) -> int:
@@ -74,6 +79,10 @@ class TrainingSet:
         return self.positives > 0 and self.negatives > 0
 
 
-def _task_count(rows: int, cores: int) -> int:
-    """One task per core, as far as the limits on a task's rows allow."""
-    return max(min(cores, math.ceil(rows / _MIN_TASK_ROWS)), math.ceil(rows / _MAX_TASK_ROWS), 1)
+def _content(encoding: FeatureEncoding) -> list[str]:
+    return [*STUDENT_TERM, *encoding.features, "target"]
+
+
+def _task_count(rows: int) -> int:
+    """Tasks grow in number and in size alike. The cluster has no say, as it would sway the fit."""
+    return math.ceil(max(math.sqrt(rows / _MIN_TASK_ROWS), rows / _MAX_TASK_ROWS, 1))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from termwatch import FALL_2023
-from termwatch.models.encoding import MAX_CATEGORIES, FeatureEncoding, find_categories, one_hot
+from termwatch.models.encoding import FeatureEncoding, find_categories, indicators, one_hot
 from termwatch.models.splits import class_weights, majority_baseline, temporal_split
 from tests.colleges import snapshot_rows, table
 from tests.comparing import rows_of
@@ -37,9 +37,16 @@ def test_one_hot_drops_the_first_category_and_copes_with_awkward_ones(spark):
 
 
 def test_free_text_is_refused_rather_than_cut_off(spark):
-    notes = spark.range(MAX_CATEGORIES + 1).selectExpr("string(id) AS note")
+    notes = spark.range(101).selectExpr("string(id) AS note")
     with pytest.raises(ValueError, match="different values"):
-        find_categories(notes, ["note"])
+        find_categories(notes, ["note"], max_categories=100)
+
+
+def test_there_is_no_limit_on_categories_unless_one_is_given(spark):
+    schools = spark.range(10_002).selectExpr("lpad(id, 5, '0') AS school")
+    encoded = schools.select("school", indicators(find_categories(schools, ["school"])).alias("v"))
+    found = encoded.selectExpr("size(v)", "array_position(v, 1) - int(school)").distinct()
+    assert rows_of(found) == [(10_001, 0)]
 
 
 def test_vectors_use_only_what_training_has_seen(spark):

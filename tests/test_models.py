@@ -17,11 +17,14 @@ from termwatch.models.splits import Splits
 from termwatch.models.training_set import VECTOR, TrainingSet
 from termwatch.models.tuning import Search, Trial, best_trial
 from termwatch.queries import models as queries
+from termwatch.queries.definitions import sql_definition
+from termwatch.queries.inputs import snapshot_of
+from termwatch.queries.short_runs import ALL_TRIALS
 from termwatch.schemas import DEMOGRAPHICS, FEATURES, NUMERIC_FEATURES, SNAPSHOT
 from termwatch.sources.csv_files import read_csv
 from termwatch.sources.scratch import materialize
 from tests.colleges import snapshot_rows
-from tests.comparing import pairwise_auc, rows_of
+from tests.comparing import pairwise_auc, rows_of, run_sql
 
 FEW_TREES = replace(COMPACT, tree_count=6)
 
@@ -60,6 +63,24 @@ def test_a_fit_depends_on_nothing_but_the_training_rows(snapshot, splits):
     assert first == second
 
 
+@pytest.mark.parametrize("row_share", [1.0, 0.6])
+def test_a_fit_does_not_depend_on_the_number_of_cores(spark, snapshot, splits, row_share):
+    copies = snapshot.withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(9))))
+    varied = copies.withColumn("absence_rate", F.expr("absence_rate + abs(hash(*)) / 1e11"))
+    large = materialize(varied.drop("n").repartition(12), "large")
+    conf, results = spark.sparkContext._jsc.sc().conf(), []
+    try:
+        for cores in (2, 5):
+            conf.set("spark.default.parallelism", str(cores))
+            training = TrainingSet.before("B23C", large)
+            assert spark.sparkContext.defaultParallelism == cores and training.row_count > 20_000
+            model = replace(COMPACT, tree_count=3, row_share=row_share).fit(training)
+            results.append(np.array(rows_of(model.score(splits.test), "student_id", "probability")))
+    finally:
+        conf.remove("spark.default.parallelism")
+    np.testing.assert_allclose(*results, rtol=1e-12)
+
+
 def test_class_weights_flag_more_students(training, model, splits):
     balanced = replace(FEW_TREES, balanced=True).fit(training)
     plain = model.score(splits.test).where("prediction = 1").count()
@@ -73,7 +94,11 @@ def test_a_stored_model_needs_neither_targets_nor_known_categories(spark, model,
     rows = splits.test.unionByName(strange).drop("target")
     assert rows_of(RiskModel.load(spark, str(tmp_path)).score(rows)) == rows_of(model.score(rows))
 
-    (tmp_path / "model.json").unlink()
+    RiskModel(model.encoding, None).save(spark, str(tmp_path))
+    assert RiskModel.load(spark, str(tmp_path)).trees is None
+    (tmp_path / "version=2/model.json").unlink()
+    assert RiskModel.load(spark, str(tmp_path)).trees is not None
+    (tmp_path / "version=1/model.json").unlink()
     with pytest.raises(FileNotFoundError):
         RiskModel.load(spark, str(tmp_path))
 
@@ -148,6 +173,38 @@ def test_a_trials_score_is_that_of_its_model(spark, sample_folder, training, spl
     assert best.true_positives == (scored.target & scored.prediction).sum()
 
 
+def test_the_learning_rate_matters_even_in_a_short_search(training, splits):
+    candidate = replace(ALL_TRIALS.candidates()[0], max_depth=3)
+    slow, fast = (
+        replace(candidate, learning_rate=rate).fit(training).score(splits.validation).toPandas()
+        for rate in ALL_TRIALS.learning_rate
+    )
+    gain = pairwise_auc(fast.target, fast.prediction) - pairwise_auc(slow.target, slow.prediction)
+    assert abs(gain) > 0.005
+
+
+def test_a_stopped_search_resumes_on_the_same_rows_only(training, splits, tmp_path, monkeypatch):
+    search = Search(3, 1, max_depth=(3, 3), metric="roc_auc", fits_at_once=1)
+    fit, fitted, first, second, last = Boosting.fit, [], *search.candidates()
+
+    def fit_until_stopped(boosting, rows):
+        fitted.append(boosting)
+        if len(fitted) == 3:
+            raise ConnectionError("power cut")
+        return fit(boosting, rows)
+
+    monkeypatch.setattr(Boosting, "fit", fit_until_stopped)
+    with pytest.raises(ConnectionError):
+        search.run(training, splits.validation, str(tmp_path))
+    trials = search.run(training, splits.validation, str(tmp_path))
+    assert fitted == [first, second, last, last]
+    scored = fit(first, training).score(splits.validation).toPandas()
+    assert trials[0].score == pytest.approx(pairwise_auc(scored.target, scored.probability))
+
+    replace(search, trials=1).run(training, splits.test, str(tmp_path))
+    assert fitted[4:] == [first]
+
+
 def test_absences_matter_most(spark, model):
     ranked = explanations.feature_importance(spark, model).toPandas()
     assert sorted(ranked.feature) == sorted(FEATURES) and ranked.feature[0] == "absence_rate"
@@ -186,6 +243,18 @@ def test_the_loss_curve_matches_tree_by_tree_prediction(training, model, splits)
     assert curve.train_loss.is_monotonic_decreasing
 
 
+def test_a_row_that_is_utterly_wrong_has_a_bounded_loss(spark):
+    def rows(*pairs):
+        return snapshot_rows(spark, *({"age": age, "target": target} for age, target in pairs))
+
+    training = TrainingSet.prepare(rows(*[(20, 0), (30, 1)] * 5))
+    model = Boosting(tree_count=2, learning_rate=1.0).fit(training)
+    # The trees' weights are overwritten, as no short fit would get this sure of itself.
+    model.trees._java_obj.treeWeights()[1] = 1000.0
+    curve = studies.loss_curve(model, training, rows((20, 1), (30, 1))).toPandas()
+    assert curve.validation_loss[2] == pytest.approx(-np.log(1e-15) / 2)
+
+
 def test_odds_ratios_match_newtons_method(splits):
     train = splits.train.withColumns({"age": F.lit(20), "dev_courses": F.expr("bigint(NULL)")})
     rows = train.toPandas()
@@ -220,6 +289,7 @@ def test_models_gain_most_over_absences_early_in_the_term(spark, sample_folder,
     assert tuple(weeks.loc[4])[:4] == pytest.approx(expected)
     assert sorted(weeks.index) == [1, 4, 10] and (weeks.model_auc > 0.65).all()
     assert (weeks.model_auc - weeks.absence_auc).idxmax() == 1
+    assert (weeks.model_auc > weeks.absence_auc).loc[[1, 4]].all()
 
 
 def test_the_blind_model_cannot_see_demographics(snapshot):
@@ -248,16 +318,33 @@ def test_the_outreach_list_finds_students_who_withdraw(spark, sample_folder):
 
 def test_new_absences_raise_a_students_risk(spark, sample_folder, splits):
     changes = queries.weekly_risk_changes(spark, sample_folder).toPandas()
-    assert len(changes) == splits.test.select("student_id").distinct().count()
+    week_three = replace(FALL_2023, week=3)
+    before = Splits.of(snapshot_of(spark, sample_folder, week_three), week_three).test
+    earlier, now = ({row.student_id for row in rows.collect()} for rows in (before, splits.test))
+    assert changes.student_id.is_unique and set(changes.student_id) >= earlier | now > now
+    skipped = changes[changes.student_id.isin(earlier - now)]
+    assert set(skipped.risk_change) == set(skipped.is_newly_flagged) == {0}
+    assert changes[changes.student_id.isin(now - earlier)].previous_probability.notna().any()
     direction = np.sign(changes.absence_rate - changes.previous_absence_rate)
     mean_change = changes.groupby(direction).risk_change.mean()
     assert mean_change[-1] < mean_change[0] == 0 < mean_change[1]
 
 
-def test_the_extended_model_also_ranks_new_students(spark, sample_folder, splits):
+@pytest.mark.parametrize("name", ["student_risk_reasons", "outreach_list", "weekly_risk_changes"])
+def test_advisers_reports_can_explain_a_stored_model(
+    spark, sample_folder, model, splits, tmp_path, name
+):
+    model.save(spark, str(tmp_path))
+    report = getattr(queries, name)(spark, sample_folder, model_folder=str(tmp_path))
+    published = model.score(splits.test).groupBy("student_id").agg(F.max("probability"))
+    assert set(rows_of(report, "student_id", "probability")) >= set(rows_of(published))
+
+
+def test_the_extended_model_ranks_every_enrolled_student(spark, sample_folder):
     scored = queries.all_student_risk_scores(spark, sample_folder).toPandas()
     assert scored.student_id.is_unique
-    assert set(scored.student_id) > {row.student_id for row in splits.test.collect()}
+    labels = run_sql(sql_definition("withdrawal_labels"), sample_folder).to_pandas()
+    assert set(scored.student_id) == set(labels.student_id[labels.term_code == "B23Q"])
     for _, students in scored.groupby("is_new_student"):
         assert pairwise_auc(students.target, students.probability) > 0.65
 
