@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termwatch.operators import attendance, courses, majors, outcomes, snapshot, terms
+from termwatch.operators import attendance, background, courses, majors, outcomes, snapshot, terms
 from termwatch.queries.inputs import extraction_of, snapshot_of
 from termwatch.schemas import STUDENT_TERM
 from termwatch.settings import FALL_2023, Settings
@@ -93,5 +93,12 @@ def recent_withdrawals(
     return outcomes.recent_withdrawals(extraction_of(spark, folder, settings).withdrawal_labels)
 
 
+def background_features(
+    spark: SparkSession, folder: str, settings: Settings = FALL_2023
+) -> DataFrame:
+    """Each student's family background, school marks and earlier degrees as a term began."""
+    return background.background_features(extraction_of(spark, folder, settings)).drop("target")
+
+
 def _course_history(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
     return extraction_of(spark, folder, settings).counted_course_history

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termwatch.operators import absence_patterns, majors, outcomes
+from termwatch.operators import absence_patterns, background, majors, outcomes, withdrawal_timing
 from termwatch.operators.joins import broadcast_if_small
 from termwatch.operators.terms import regular_terms
 from termwatch.queries.inputs import extraction_of, snapshot_of
@@ -54,6 +54,32 @@ def major_transitions(
     return majors.major_transitions(extraction.major_history, extraction.withdrawal_labels)
 
 
+def known_withdrawals(
+    spark: SparkSession, folder: str, settings: Settings = FALL_2023
+) -> DataFrame:
+    """When each student first withdrew in a term, and whether that was known by the week."""
+    return withdrawal_timing.known_withdrawals(extraction_of(spark, folder, settings))
+
+
+def withdrawal_forecast(
+    spark: SparkSession, folder: str, settings: Settings = FALL_2023
+) -> DataFrame:
+    """Week by week, how many students will have withdrawn by the end of each term."""
+    return withdrawal_timing.withdrawal_forecast(extraction_of(spark, folder, settings))
+
+
+def alert_lead_time(spark: SparkSession, folder: str, settings: Settings = FALL_2023) -> DataFrame:
+    """Per term, how many withdrawals the absence alerts announce, how early, and how many err."""
+    return withdrawal_timing.alert_lead_time(extraction_of(spark, folder, settings))
+
+
+def degree_completion(
+    spark: SparkSession, folder: str, settings: Settings = FALL_2023
+) -> DataFrame:
+    """How many of each entering class graduate within two, three and four years."""
+    return background.degree_completion(extraction_of(spark, folder, settings))
+
+
 def absence_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of three or more missed classes in a row, after teachers' corrections."""
     return absence_patterns.absence_streaks(StudentRecords.from_folder(spark, folder)["attendance"])
