@@ -13,18 +13,21 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from termwatch.models.boosting import COMPACT
-from termwatch.models.tuning import Search
+from termwatch.models.tuning import METRICS, Search
 from termwatch.plans.attendance_merge import merge_delivery
+from termwatch.plans.early_warning import run_course_risk, run_upcoming_risk
 from termwatch.plans.extraction import extract_sizes, read_extracts, run_extraction
 from termwatch.plans.features import TERM_WEEKS, run_backfill, run_features, run_validation
 from termwatch.plans.modelling import run_model, run_scoring, run_training
 from termwatch.plans.profiling import run_profile
+from termwatch.plans.release import run_release
 from termwatch.plans.weekly_run import STAGES, WeeklyRun
 from termwatch.queries.catalog import QUERIES, run_query
-from termwatch.schemas import SOURCES
+from termwatch.schemas import SOURCES, schema_of
 from termwatch.session import session_builder
 from termwatch.settings import Settings
 from termwatch.sources.database import Database
+from termwatch.sources.incremental import DeliveryLog
 from termwatch.sources.records import StudentRecords
 from termwatch.sources.snapshots import SnapshotStore
 from termwatch.streaming.absence import start_absence_alerts, start_absence_rates
@@ -44,6 +47,7 @@ _OPTIONS = {
     "--readers": dict(type=int, default=8, help="connections for each large database table"),
     "--extracts": dict(required=True, help="the folder of CSV extracts"),
     "--snapshots": dict(required=True, help="the folder of weekly snapshots"),
+    "--snapshot-format": dict(choices=["parquet", "csv"], default="parquet", help="of their files"),
     "--model": dict(required=True, help="the folder of the stored model"),
     "--output": dict(required=True, help="the folder to write to"),
     "--as-of": dict(type=date.fromisoformat, help="the day that counts as today (default: today)"),
@@ -55,8 +59,12 @@ _OPTIONS = {
     "--weeks": dict(type=int, nargs="+", default=TERM_WEEKS, help="the weeks (default: 1 to 16)"),
     "--trials": dict(type=int, default=Search.trials, help="of the search (default: %(default)s)"),
     "--trees": dict(type=int, default=Search.tree_count, help="per trial (default: %(default)s)"),
+    "--metric": dict(choices=METRICS, default=Search.metric, help="what trials are judged by"),
+    "--fits-at-once": dict(type=int, default=Search.fits_at_once, help="(default: %(default)s)"),
     "--refit-as-tuned": dict(action="store_true", help="keep the trials' tree count and weights"),
     "--stop-after": dict(choices=STAGES, default=STAGES[-1], help="the last stage to run"),
+    "--redo": dict(action="store_true", help="run finished stages again"),
+    "--table": dict(required=True, help="the folder of a table that deliveries or a stream fill"),
     "--entries": dict(required=True, help="the delivery's Parquet file or folder"),
     "--delivery": dict(required=True, help="a name to know the delivery by if it comes again"),
     "--feed": dict(required=True, help="the folder in which Parquet files arrive"),
@@ -64,12 +72,15 @@ _OPTIONS = {
     "--every": dict(help='keep polling at an interval such as "5 minutes" (default: run once)'),
     "name": dict(choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s"),
     "--folder": dict(required=True, help="the folder of source tables, as Parquet"),
+    "--use-model": dict(help="a stored model for the advisers' reports (default: fit one)"),
     "--save-to": dict(help="a folder for the result as Parquet (default: show its first rows)"),
 }
 _SOURCE = ("--records", "--records-format", "--jdbc-properties", "--jdbc-queries", "--readers")
 _COHORT = ("--as-of", "--first-year", "--include-summer")
 _TERMS = ("--as-of", "--validation-term", "--test-term")
-_SEARCH = ("--trials", "--trees")
+_SEARCH = ("--trials", "--trees", "--metric", "--fits-at-once")
+_STORE = ("--snapshots", "--snapshot-format")
+_FROM_RECORDS = (*_SOURCE, "--output", "--week", *_COHORT, *_TERMS)
 _FEED = ("--feed", "--files-per-batch", "--every", "--output")
 
 _COMMANDS: dict[Command, Sequence[str]] = {}
@@ -85,12 +96,12 @@ def _command(*options: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command(*_SOURCE, "--output", "--week", *_COHORT, *_TERMS, *_SEARCH, "--stop-after")
+@_command(*_FROM_RECORDS, *_SEARCH, "--snapshot-format", "--stop-after", "--redo")
 def weekly(spark: SparkSession, args: Arguments) -> None:
     """Go from the records to predictions, resuming an earlier launch for the same day and week."""
-    search = Search(args.trials, args.trees)
-    run = WeeklyRun(spark, _records(spark, args), args.output, args.settings, search)
-    run.launch(args.stop_after)
+    choices = args.output, args.settings, _search(args)
+    run = WeeklyRun(spark, _records(spark, args), *choices, snapshot_format=args.snapshot_format)
+    run.launch(args.stop_after, args.redo)
     _show(f"Stored in {run.folder}", run.summary())
 
 
@@ -101,45 +112,45 @@ def extract(spark: SparkSession, args: Arguments) -> None:
     _show("Extracts", extract_sizes(read_extracts(spark, args.extracts)))
 
 
-@_command("--extracts", "--snapshots", "--week", "--first-year")
+@_command("--extracts", *_STORE, "--week", "--first-year")
 def features(spark: SparkSession, args: Arguments) -> None:
     """Build and store one week's snapshot."""
-    run_features(spark, args.extracts, args.snapshots, args.settings)
+    run_features(spark, args.extracts, args.snapshots, args.settings, args.snapshot_format)
 
 
-@_command("--extracts", "--snapshots", "--weeks", "--first-year")
+@_command("--extracts", *_STORE, "--weeks", "--first-year")
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Build and store the snapshots of many weeks at once."""
-    store = SnapshotStore(spark, args.snapshots)
+    store = SnapshotStore(spark, args.snapshots, args.snapshot_format)
     run_backfill(read_extracts(spark, args.extracts), store, args.settings, args.weeks)
 
 
-@_command("--snapshots", "--output")
+@_command(*_STORE, "--output")
 def validate(spark: SparkSession, args: Arguments) -> None:
     """Sort the newest snapshot into valid and quarantined rows."""
     stored = run_validation(_latest_snapshot(spark, args), args.output, args.settings)
     _show("Rows", stored.groupBy("is_valid").count())
 
 
-@_command("--snapshots", "--output")
+@_command(*_STORE, "--output")
 def profile(spark: SparkSession, args: Arguments) -> None:
     """Write the data profile of the newest snapshot."""
-    report = run_profile(spark, args.snapshots, args.output)
+    report = run_profile(spark, args.snapshots, args.output, args.snapshot_format)
     _show("Columns", report["profile"])
     _show("Alerts", report["alerts"])
 
 
-@_command("--snapshots", "--output", *_TERMS, *_SEARCH, "--refit-as-tuned")
+@_command(*_STORE, "--output", *_TERMS, *_SEARCH, "--refit-as-tuned")
 def model(spark: SparkSession, args: Arguments) -> None:
     """Train, tune and evaluate on the newest snapshot, and predict the current term."""
-    search = Search(args.trials, args.trees)
     report = run_model(
         spark,
         args.snapshots,
         args.output,
         args.settings,
-        search,
+        _search(args),
         refit_as_tuned=args.refit_as_tuned,
+        snapshot_format=args.snapshot_format,
     )
     _show("Splits", report["splits"])
     _show("Base model, validation term", report["base_confusion_matrix"])
@@ -148,19 +159,47 @@ def model(spark: SparkSession, args: Arguments) -> None:
     _show("Tuned model, current term so far", report["test_metrics"])
 
 
-@_command("--snapshots", "--model", *_TERMS)
+@_command(*_STORE, "--model", *_TERMS)
 def train(spark: SparkSession, args: Arguments) -> None:
     """Fit a compact class-weighted model on the newest snapshot, and store it."""
     boosting = replace(COMPACT, balanced=True)
     run_training(_latest_snapshot(spark, args), args.model, args.settings, boosting)
 
 
-@_command("--snapshots", "--model", "--output", *_TERMS)
+@_command(*_STORE, "--model", "--output", *_TERMS)
 def score(spark: SparkSession, args: Arguments) -> None:
     """Write a stored model's predictions for the current term of the newest snapshot."""
     run_scoring(_latest_snapshot(spark, args), args.model, args.output, args.settings)
 
 
+@_command(*_STORE, "--model", "--output", *_TERMS, *_SEARCH)
+def release(spark: SparkSession, args: Arguments) -> None:
+    """Tune a new model, and put it in use if it validates better than the stored one."""
+    folders = args.snapshots, args.model, args.output
+    compared = run_release(spark, *folders, args.settings, _search(args), args.snapshot_format)
+    _show("Validation term", compared.select("old_auc", "candidate_auc", "is_released").distinct())
+
+
+@_command(*_FROM_RECORDS)
+def upcoming_risk(spark: SparkSession, args: Arguments) -> None:
+    """Predict who will still withdraw, from what is really on file by the week."""
+    report = run_upcoming_risk(_records(spark, args), args.output, args.settings)
+    _show("Validation term, and current term so far", report["metrics"])
+
+
+@_command(*_FROM_RECORDS)
+def course_risk(spark: SparkSession, args: Arguments) -> None:
+    """Write each current student's risk of withdrawing from each of their courses."""
+    run_course_risk(_records(spark, args), args.output, args.settings)
+
+
+@_command("--table")
+def superseded(spark: SparkSession, args: Arguments) -> None:
+    """List the folders of a growing table whose Parquet files are no longer read."""
+    for folder in DeliveryLog(spark, args.table, schema_of()).superseded_folders():
+        print(folder)
+
+
 @_command("--entries", "--delivery", "--output")
 def merge_attendance(spark: SparkSession, args: Arguments) -> None:
     """Merge a delivery of roll-call entries into the stored weekly counts."""
@@ -204,10 +243,11 @@ def stream_risk(spark: SparkSession, args: Arguments) -> None:
     scorer.start(_feed(spark, args, "attendance"), args.output, args.every).awaitTermination()
 
 
-@_command("name", "--folder", "--save-to", "--week", *_COHORT, *_TERMS)
+@_command("name", "--folder", "--save-to", "--week", *_COHORT, *_TERMS, *_SEARCH, "--use-model")
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run one of the ready-made reports."""
-    result = run_query(spark, args.name, args.folder, args.settings)
+    options = {"settings": args.settings, "search": _search(args), "model_folder": args.use_model}
+    result = run_query(spark, args.name, args.folder, **options)
     if args.save_to:
         result.write.parquet(args.save_to)
     else:
@@ -240,6 +280,10 @@ def _settings(args: Arguments) -> Settings:
     return Settings.on(**({"as_of": date.today()} | given))
 
 
+def _search(args: Arguments) -> Search:
+    return Search(args.trials, args.trees, metric=args.metric, fits_at_once=args.fits_at_once)
+
+
 def _records(spark: SparkSession, args: Arguments) -> StudentRecords:
     if not args.records.startswith("jdbc:"):
         return StudentRecords.from_folder(spark, args.records, args.records_format)
@@ -252,7 +296,7 @@ def _records(spark: SparkSession, args: Arguments) -> StudentRecords:
 
 
 def _latest_snapshot(spark: SparkSession, args: Arguments) -> DataFrame:
-    return SnapshotStore(spark, args.snapshots).read_latest()
+    return SnapshotStore(spark, args.snapshots, args.snapshot_format).read_latest()
 
 
 def _feed(spark: SparkSession, args: Arguments, table: str) -> DataFrame:

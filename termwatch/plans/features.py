@@ -19,11 +19,15 @@ TERM_WEEKS = range(1, 17)
 
 
 def run_features(
-    spark: SparkSession, extract_folder: str, snapshot_folder: str, settings: Settings
+    spark: SparkSession,
+    extract_folder: str,
+    snapshot_folder: str,
+    settings: Settings,
+    snapshot_format: str = "parquet",
 ) -> None:
     """Store the snapshot of ``settings.week``, replacing that week and no other."""
     snapshot = feature_table(read_extracts(spark, extract_folder), settings)
-    SnapshotStore(spark, snapshot_folder).write(snapshot, settings.week)
+    SnapshotStore(spark, snapshot_folder, snapshot_format).write(snapshot, settings.week)
 
 
 def run_backfill(

@@ -30,6 +30,7 @@ def run_model(
     search: Search = Search(),
     base: Boosting = Boosting(),
     refit_as_tuned: bool = False,
+    snapshot_format: str = "parquet",
 ) -> dict[str, DataFrame]:
     """Train, tune and evaluate on the newest snapshot, and predict the test term.
 
@@ -40,14 +41,15 @@ def run_model(
 
     Writes the final ``model`` and these tables, and returns the tables as written: ``splits``,
     ``base_confusion_matrix``, ``base_metrics``, ``trials``, ``test_metrics`` and ``predictions``.
-    The test term is still running, so its labels and ``test_metrics`` are provisional.
+    The test term is still running, so its labels and ``test_metrics`` are provisional. Finished
+    trials are kept under ``search``, so that a stopped job does not fit them again.
     """
-    snapshot = SnapshotStore(spark, snapshot_folder).read_latest()
+    snapshot = SnapshotStore(spark, snapshot_folder, snapshot_format).read_latest()
     splits = Splits.of(snapshot, settings)
     training = TrainingSet.before(settings.validation_term, snapshot)
 
     def tune_and_refit() -> tuple[list[Trial], RiskModel]:
-        trials = search.run(training, splits.validation)
+        trials = search.run(training, splits.validation, f"{output_folder}/search")
         best, chosen = best_trial(trials), base
         if best is not None:
             log.info("best of %d trials scores %.4f: %s", len(trials), best.score, best.boosting)

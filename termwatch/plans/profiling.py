@@ -15,7 +15,7 @@ from termwatch.sources.snapshots import SnapshotStore
 
 
 def run_profile(
-    spark: SparkSession, snapshot_folder: str, report_folder: str
+    spark: SparkSession, snapshot_folder: str, report_folder: str, snapshot_format: str = "parquet"
 ) -> dict[str, DataFrame]:
     """Profile all rows of the highest stored week, and return the report's tables as written.
 
@@ -23,7 +23,7 @@ def run_profile(
     ``null_counts``, ``preview``, ``numeric``, ``frequencies``, ``histograms``, ``correlations``,
     ``missing_patterns`` and ``alerts``.
     """
-    store = SnapshotStore(spark, snapshot_folder)
+    store = SnapshotStore(spark, snapshot_folder, snapshot_format)
     week = store.latest_week()
     snapshot = store.read(week)
 

@@ -39,8 +39,8 @@ class WeeklyRun:
 
     Everything goes under ``<folder>/as_of=<date>/week=<n>``, so no run can pick up another's
     output, and the stages share nothing but the files there. A stage leaves a receipt when it ends.
-    It counts as finished while its receipt names the present parameters, is no older than that of
-    the stage before, and all the outputs that it lists are whole.
+    It counts as finished while its receipt names the present source and parameters, is no older
+    than that of the stage before, and all the outputs that it lists are whole.
     """
 
     def __init__(
@@ -51,22 +51,27 @@ class WeeklyRun:
         settings: Settings,
         search: Search = Search(),
         base: Boosting = Boosting(),
+        snapshot_format: str = "parquet",
     ) -> None:
         self._spark = spark
         self._records = records
         self._settings = settings
         self._search = search
         self._base = base
+        self._format = snapshot_format
         self.folder = Location(spark, folder) / f"as_of={settings.as_of}/week={settings.week}"
 
-    def launch(self, stop_after: str = STAGES[-1]) -> list[str]:
-        """Run the unfinished stages up to and including ``stop_after``, and return their names."""
+    def launch(self, stop_after: str = STAGES[-1], redo: bool = False) -> list[str]:
+        """Run the unfinished stages up to and including ``stop_after``, and return their names.
+
+        With ``redo`` it starts from the records again, as it should when they have been corrected.
+        """
         wanted = STAGES[: STAGES.index(stop_after) + 1]
         launch = len((self.folder / "_launches").names()) + 1
         (self.folder / f"_launches/{launch}").touch()
 
         jobs = dict(zip(STAGES, (self._extract, self._build, self._profile, self._model)))
-        due = list(wanted[len(self._finished()) :])
+        due = list(wanted if redo else wanted[len(self._finished()) :])
         for stage in due:
             log.info("launch %d: running %s in %s", launch, stage, self.folder)
             self._run_stage(stage, jobs[stage], launch)
@@ -120,25 +125,27 @@ class WeeklyRun:
 
     def _parameters(self, stage: str) -> list[str]:
         of_model = [self._search, self._base] if stage == STAGES[-1] else []
-        return [repr(parameters) for parameters in (self._settings, *of_model)]
+        of_snapshot = [self._format] if stage != STAGES[0] else []
+        return list(map(repr, (self._records.source, self._settings, *of_snapshot, *of_model)))
 
     def _extract(self) -> dict[str, _Output]:
         run_extraction(self._records, self._path("extracts"), self._settings)
         return _under("extracts", read_extracts(self._spark, self._path("extracts"))._asdict())
 
     def _build(self) -> dict[str, _Output]:
-        run_features(self._spark, self._path("extracts"), self._path("snapshots"), self._settings)
-        week = self._settings.week
-        snapshot = SnapshotStore(self._spark, self._path("snapshots")).read(week)
+        snapshots, week = self._path("snapshots"), self._settings.week
+        run_features(self._spark, self._path("extracts"), snapshots, self._settings, self._format)
+        snapshot = SnapshotStore(self._spark, snapshots, self._format).read(week)
         return {"snapshot": _Output(f"snapshots/week_number={week}", snapshot)}
 
     def _profile(self) -> dict[str, _Output]:
-        report = run_profile(self._spark, self._path("snapshots"), self._path("profile"))
-        return _under("profile", report)
+        folders = self._path("snapshots"), self._path("profile")
+        return _under("profile", run_profile(self._spark, *folders, self._format))
 
     def _model(self) -> dict[str, _Output]:
         folders = self._path("snapshots"), self._path("model")
-        report = run_model(self._spark, *folders, self._settings, self._search, self._base)
+        choices = self._settings, self._search, self._base
+        report = run_model(self._spark, *folders, *choices, snapshot_format=self._format)
         return _under("model", report)
 
     def _path(self, name: str) -> str:

@@ -30,8 +30,8 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def run_query(spark: SparkSession, name: str, folder: str, settings: Settings) -> DataFrame:
-    """Run a query by name, passing the settings to those that depend on any."""
+def run_query(spark: SparkSession, name: str, folder: str, **options: object) -> DataFrame:
+    """Run a query by name, passing it those of the options that it takes, such as ``settings``."""
     query = QUERIES[name]
-    takes_settings = "settings" in inspect.signature(query).parameters
-    return query(spark, folder, settings) if takes_settings else query(spark, folder)
+    taken = options.keys() & inspect.signature(query).parameters.keys()
+    return query(spark, folder, **{option: options[option] for option in taken})

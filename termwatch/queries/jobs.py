@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termwatch.models.boosting import COMPACT
+from termwatch.models.training_set import TrainingSet
 from termwatch.models.tuning import Search
 from termwatch.operators.joins import look_up
 from termwatch.operators.snapshot import condensed_extracts
@@ -14,6 +16,7 @@ from termwatch.plans.extraction import extract_sizes, read_extracts, run_extract
 from termwatch.plans.features import TERM_WEEKS, run_backfill, run_features, store_contents
 from termwatch.plans.modelling import run_model
 from termwatch.plans.profiling import run_profile
+from termwatch.plans.release import run_release
 from termwatch.plans.weekly_run import WeeklyRun
 from termwatch.queries.inputs import snapshot_of, stored_weeks_of
 from termwatch.queries.models import SCORED
@@ -24,9 +27,6 @@ from termwatch.sources.records import StudentRecords
 from termwatch.sources.scratch import scratch_folder
 from termwatch.sources.snapshots import SnapshotStore
 
-# A search small enough for trying the model job out. Scheduled runs take ``Search()``.
-TRIAL_RUN_SEARCH = Search(trials=8, tree_count=5)
-
 
 def extract_all(spark: SparkSession, folder: str, settings: Settings = FALL_2023) -> DataFrame:
     """Write the six CSV extracts, and count the rows, students and terms in each."""
@@ -81,7 +81,7 @@ def train_and_score(
     spark: SparkSession,
     folder: str,
     settings: Settings = FALL_2023,
-    search: Search = TRIAL_RUN_SEARCH,
+    search: Search = Search(),
 ) -> DataFrame:
     """Train, tune and evaluate boosted trees, and give the current term's stored predictions."""
     snapshots = scratch_folder(spark, "snapshots")
@@ -94,7 +94,7 @@ def weekly_risk_run(
     spark: SparkSession,
     folder: str,
     settings: Settings = FALL_2023,
-    search: Search = TRIAL_RUN_SEARCH,
+    search: Search = Search(),
 ) -> DataFrame:
     """Go from sources to predictions in two launches, the second resuming after the snapshot."""
     records, output = StudentRecords.from_folder(spark, folder), scratch_folder(spark, "weekly-run")
@@ -104,6 +104,24 @@ def weekly_risk_run(
     return resumed.summary()
 
 
+def model_release(
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = FALL_2023,
+    search: Search = Search(metric="roc_auc"),
+) -> DataFrame:
+    """Challenge last term's model with one tuned on a CSV snapshot, and put the better in use."""
+    output = scratch_folder(spark, "release")
+    extracts, snapshots, model = (f"{output}/{name}" for name in ("extracts", "snapshots", "model"))
+    run_extraction(StudentRecords.from_folder(spark, folder), extracts, settings)
+    run_features(spark, extracts, snapshots, settings, "csv")
+
+    snapshot = SnapshotStore(spark, snapshots, "csv").read_latest()
+    last_validation_term = settings.term_before(settings.validation_term)
+    COMPACT.fit(TrainingSet.before(last_validation_term, snapshot)).save(spark, model)
+    return run_release(spark, snapshots, model, f"{output}/release", settings, search, "csv")
+
+
 def csv_extract_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Export every roll-call entry with its course as CSV, and read the export back."""
     records = StudentRecords.from_folder(spark, folder)

@@ -1,6 +1,8 @@
 """Fitted models: their scores, their explanations and studies of their quality.
 
 Each gives no rows if the training terms lack students who withdrew, or students who did not.
+The reports for advisers take a ``model_folder``, so as to explain the predictions that were
+published; without one they fit a compact model of their own.
 """
 
 from __future__ import annotations
@@ -10,27 +12,29 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from termwatch.models import explanations, studies
-from termwatch.models.boosting import COMPACT, Boosting
+from termwatch.models.boosting import COMPACT, Boosting, RiskModel
 from termwatch.models.decision_tree import RiskTree
 from termwatch.models.encoding import FeatureEncoding
 from termwatch.models.splits import Splits
 from termwatch.models.training_set import TrainingSet
 from termwatch.models.tuning import Search, trials_table
 from termwatch.operators import evaluation, outreach
-from termwatch.operators.snapshot import EXTENDED_FEATURES, OPTIONAL_FEATURES
+from termwatch.operators.snapshot import (
+    EXTENDED_FEATURES,
+    condensed_extracts,
+    features_of_everybody,
+)
+from termwatch.plans.early_warning import run_course_risk, run_upcoming_risk
 from termwatch.plans.modelling import run_scoring, run_training
-from termwatch.queries.features import extended_features
 from termwatch.queries.inputs import extraction_of, stored_snapshot_of, stored_weeks_of
 from termwatch.schemas import NUMERIC_FEATURES, STUDENT_TERM
 from termwatch.settings import FALL_2023, Settings
 from termwatch.sources.csv_files import write_csv
+from termwatch.sources.records import StudentRecords
 from termwatch.sources.scratch import materialize, scratch_folder
 
 SCORED = [*STUDENT_TERM, "absence_rate", "target", "probability", "prediction"]
 
-# Every trial of the full search, with few enough trees to wait for the answer.
-SHORT_SEARCH = Search(tree_count=5)
-
 
 def base_boosted_trees(
     spark: SparkSession, folder: str, settings: Settings = FALL_2023
@@ -60,7 +64,7 @@ def hyperparameter_search(
     spark: SparkSession,
     folder: str,
     settings: Settings = FALL_2023,
-    search: Search = SHORT_SEARCH,
+    search: Search = Search(),
 ) -> DataFrame:
     """The trials of a search for the boosting settings with the best balanced accuracy."""
     training, splits = _prepare(spark, folder, settings)
@@ -87,11 +91,15 @@ def feature_importance(
 
 
 def student_risk_reasons(
-    spark: SparkSession, folder: str, settings: Settings = FALL_2023
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = FALL_2023,
+    model_folder: str | None = None,
 ) -> DataFrame:
     """The features that raise or lower each current student's risk, and by how much."""
-    training, splits = _prepare(spark, folder, settings)
-    return explanations.risk_reasons(COMPACT.fit(training), splits.test)
+    snapshot = stored_snapshot_of(spark, folder, settings)
+    model = _advisers_model(snapshot, settings, model_folder)
+    return explanations.risk_reasons(model, Splits.of(snapshot, settings).test)
 
 
 def withdrawal_odds_ratios(
@@ -102,20 +110,32 @@ def withdrawal_odds_ratios(
     return explanations.odds_ratios(train, NUMERIC_FEATURES)
 
 
-def outreach_list(spark: SparkSession, folder: str, settings: Settings = FALL_2023) -> DataFrame:
+def outreach_list(
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = FALL_2023,
+    model_folder: str | None = None,
+) -> DataFrame:
     """The current students ranked by risk within each major, the top tenth marked for contact."""
-    training, splits = _prepare(spark, folder, settings)
-    majors = extraction_of(spark, folder, settings).major_history
-    return outreach.outreach_list(COMPACT.fit(training).with_probability(splits.test), majors)
+    snapshot = stored_snapshot_of(spark, folder, settings)
+    model = _advisers_model(snapshot, settings, model_folder)
+    scored = model.with_probability(Splits.of(snapshot, settings).test)
+    return outreach.outreach_list(scored, extraction_of(spark, folder, settings).major_history)
 
 
 def weekly_risk_changes(
-    spark: SparkSession, folder: str, settings: Settings = FALL_2023
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = FALL_2023,
+    model_folder: str | None = None,
 ) -> DataFrame:
-    """How the last week's attendance moved each current student's risk under one model."""
-    weeks = stored_weeks_of(spark, folder, settings, [settings.week - 1, settings.week])
-    snapshot = weeks.where(f"week_number = {settings.week:d}")
-    model = COMPACT.fit(TrainingSet.before(settings.validation_term, snapshot))
+    """How the last week's attendance moved each current student's risk under one model.
+
+    A week without a roll call is no news: the student keeps the rate, and so the risk, they had.
+    """
+    both = [settings.week - 1, settings.week]
+    weeks = stored_weeks_of(spark, folder, settings, both, carry_forward=True)
+    model = _advisers_model(weeks.where(f"week_number = {settings.week:d}"), settings, model_folder)
     scored = model.with_probability(Splits.of(weeks, settings).test)
     return outreach.risk_changes(scored, settings.week)
 
@@ -123,16 +143,34 @@ def weekly_risk_changes(
 def all_student_risk_scores(
     spark: SparkSession, folder: str, settings: Settings = FALL_2023
 ) -> DataFrame:
-    """One risk per current student from the extended features, so new students get one too."""
-    features = materialize(extended_features(spark, folder, settings), "extended-features")
+    """One risk for every student enrolled in the current term, from whatever is known of them."""
+    extracts = condensed_extracts(StudentRecords.from_folder(spark, folder), settings)
+    features = materialize(features_of_everybody(extracts, settings), "extended-features")
     splits = Splits.of(features, settings)
     encoding = FeatureEncoding.fit(
-        splits.train, EXTENDED_FEATURES, text=(), may_be_missing=OPTIONAL_FEATURES
+        splits.train, EXTENDED_FEATURES, text=(), may_be_missing=EXTENDED_FEATURES
     )
     model = COMPACT.fit(TrainingSet.prepare(splits.train, encoding))
     return model.score(splits.test).select(*SCORED, "is_new_student")
 
 
+def upcoming_withdrawal_risk(
+    spark: SparkSession, folder: str, settings: Settings = FALL_2023
+) -> DataFrame:
+    """Who will still withdraw, among students not yet known to have, by what is really on file."""
+    records = StudentRecords.from_folder(spark, folder)
+    scored = run_upcoming_risk(records, scratch_folder(spark, "upcoming"), settings)["scored"]
+    return scored.select(*STUDENT_TERM, "known_rate", "target", "probability", "prediction")
+
+
+def course_risk_scores(
+    spark: SparkSession, folder: str, settings: Settings = FALL_2023
+) -> DataFrame:
+    """Which of their courses each current student is likely to withdraw from."""
+    records = StudentRecords.from_folder(spark, folder)
+    return run_course_risk(records, scratch_folder(spark, "course-risk"), settings)
+
+
 def risk_decile_report(
     spark: SparkSession, folder: str, settings: Settings = FALL_2023
 ) -> DataFrame:
@@ -174,6 +212,12 @@ def demographic_blind_model(
     return studies.blind_comparison(stored_snapshot_of(spark, folder, settings), settings, COMPACT)
 
 
+def _advisers_model(snapshot: DataFrame, settings: Settings, model_folder: str | None) -> RiskModel:
+    if model_folder is not None:
+        return RiskModel.load(snapshot.sparkSession, model_folder)
+    return COMPACT.fit(TrainingSet.before(settings.validation_term, snapshot))
+
+
 def _prepare(spark: SparkSession, folder: str, settings: Settings) -> tuple[TrainingSet, Splits]:
     snapshot = stored_snapshot_of(spark, folder, settings)
     return TrainingSet.before(settings.validation_term, snapshot), Splits.of(snapshot, settings)

@@ -62,6 +62,12 @@ class Settings:
         if not (self.seasons.isascii() and self.seasons.isalpha() and self.seasons.isupper()):
             raise ValueError(f"seasons must be capital letters, not {self.seasons!r}")
 
+    def term_before(self, term_code: str) -> str:
+        """The code of the feature season that precedes a term."""
+        years = (int(term_code[1:3]) - 1, int(term_code[1:3]))
+        codes = (_code(year, season) for year in years for season in self.seasons)
+        return max(code for code in codes if code < term_code)
+
     def latest_terms(self, count: int) -> list[str]:
         """The codes of the last feature terms up to and including the test term, oldest first."""
         years = range(self.first_year, self.as_of.year + 1)

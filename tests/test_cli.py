@@ -25,12 +25,13 @@ def termwatch(spark, capsys):
 def test_the_stages_run_one_by_one(spark, termwatch, small_folder, tmp_path):
     records, day = f"--records {small_folder}", "--as-of 2023-10-30"
     extracts, snapshots = f"--extracts {tmp_path}/extracts", f"--snapshots {tmp_path}/snapshots"
+    snapshots += " --snapshot-format csv"
     model = f"--model {tmp_path}/model"
 
     assert "course_history" in termwatch(f"extract {records} {extracts} {day}")
     termwatch(f"backfill {extracts} {snapshots} --weeks 1 2")
     termwatch(f"features {extracts} {snapshots} --week 4")
-    store = SnapshotStore(spark, f"{tmp_path}/snapshots")
+    store = SnapshotStore(spark, f"{tmp_path}/snapshots", "csv")
     assert store.weeks() == [1, 2, 4]
     assert_same_rows(store.read(4), run_sql(sql_definition("feature_table"), small_folder))
 
@@ -52,6 +53,7 @@ def test_a_delivery_is_merged_once(termwatch, small_folder, tmp_path):
     command = f"merge-attendance {entries} --delivery monday --output {tmp_path}"
     assert termwatch(command) == "Delivery monday merged\n"
     assert termwatch(command) == "Delivery monday had been merged before\n"
+    assert termwatch(f"superseded --table {tmp_path}") == ""
 
 
 def test_queries_follow_the_settings(termwatch, small_folder):
@@ -61,6 +63,13 @@ def test_queries_follow_the_settings(termwatch, small_folder):
     assert "orphan_rows" in termwatch(f"query source_key_audit --folder {small_folder}")
 
 
+def test_a_query_takes_the_size_of_its_search(spark, termwatch, small_folder, tmp_path):
+    options = f"--as-of 2023-10-30 --trials 2 --trees 1 --save-to {tmp_path}/trials"
+    termwatch(f"query hyperparameter_search --folder {small_folder} {options}")
+    trials = spark.read.parquet(f"{tmp_path}/trials")
+    assert rows_of(trials, "trial", "tree_count") == [(1, 1), (2, 1)]
+
+
 def test_impossible_settings_are_a_usage_error(termwatch, capsys):
     with pytest.raises(SystemExit):
         termwatch("features --extracts here --snapshots there --week 0")

@@ -12,10 +12,12 @@ from termwatch import FALL_2023
 from termwatch.models.boosting import Boosting, RiskModel
 from termwatch.models.tuning import Search
 from termwatch.plans.attendance_merge import merge_delivery, weekly_attendance_table
+from termwatch.plans.early_warning import run_course_risk, run_upcoming_risk
 from termwatch.plans.extraction import read_extracts, run_extraction
 from termwatch.plans.features import run_validation
-from termwatch.plans.modelling import run_model
+from termwatch.plans.modelling import run_model, run_training
 from termwatch.plans.profiling import run_profile
+from termwatch.plans.release import run_release
 from termwatch.plans.weekly_run import STAGES, WeeklyRun
 from termwatch.queries.definitions import sql_definition
 from termwatch.schemas import SNAPSHOT, SOURCES
@@ -26,6 +28,7 @@ from tests.comparing import assert_same_rows, pairwise_auc, rows_of, run_sql
 
 TINY_SEARCH = Search(trials=2, tree_count=2)
 TINY_BASE = Boosting(tree_count=4)
+SHALLOW = Boosting(tree_count=4, max_depth=3)
 
 
 @pytest.fixture(scope="module")
@@ -133,6 +136,68 @@ def test_a_weekly_run_redoes_exactly_what_is_not_finished(spark, small_folder, t
     assert run().summary().count() == 7
 
 
+def test_a_weekly_run_starts_over_for_other_records_or_when_told_to(
+    spark, small_folder, empty_folder, tmp_path
+):
+    def launch(folder, redo=False):
+        run = WeeklyRun(spark, StudentRecords.from_folder(spark, folder), str(tmp_path), FALL_2023)
+        return run.launch(stop_after="extract_all", redo=redo)
+
+    assert launch(small_folder) == launch(empty_folder) == ["extract_all"]
+    assert launch(f"{empty_folder}/") == []
+    assert launch(empty_folder, redo=True) == ["extract_all"]
+
+
+def test_a_model_is_released_only_if_it_is_better(spark, snapshot, tmp_path, monkeypatch):
+    snapshots, model, output = (f"{tmp_path}/{name}" for name in ("snapshots", "model", "release"))
+    SnapshotStore(spark, snapshots, "csv").write(snapshot, 4)
+    run_training(snapshot, model, FALL_2023, Boosting(tree_count=1, max_depth=1))
+    search = replace(TINY_SEARCH, max_depth=(3, 4), metric="roc_auc")
+
+    rows = run_release(spark, snapshots, model, output, FALL_2023, search, "csv").toPandas()
+    assert len(rows) == snapshot.where("term_code = 'B23C'").count()
+    for name in ("old", "candidate"):
+        (auc,) = set(rows[f"{name}_auc"])
+        assert auc == pytest.approx(pairwise_auc(rows.target, rows[f"{name}_probability"]))
+    assert rows.is_released.all() and rows.live_probability.equals(rows.candidate_probability)
+
+    # The same candidate, now taken from the stored trials, only ties with the model in use.
+    monkeypatch.delattr(Boosting, "fit")
+    again = run_release(spark, snapshots, model, output, FALL_2023, search, "csv").toPandas()
+    assert not again.is_released.any() and again.live_probability.equals(again.old_probability)
+    assert again.old_auc[0] == rows.candidate_auc[0] and len(list(Path(model).iterdir())) == 2
+
+
+@pytest.mark.parametrize("data", ["sample_folder", "messy_folder"])
+def test_upcoming_risk_is_for_those_not_known_to_have_left(spark, request, tmp_path, data):
+    folder = request.getfixturevalue(data)
+    records = StudentRecords.from_folder(spark, folder)
+    report = run_upcoming_risk(records, str(tmp_path), FALL_2023, SHALLOW)
+    expected = f"""
+        SELECT student_id, term_code, known_rate, target FROM ({sql_definition("feature_table")})
+        JOIN ({sql_definition("known_withdrawals")}) USING (student_id, term_code, target)
+        LEFT JOIN ({sql_definition("hindsight_absence_gap")}) USING (student_id, term_code)
+        WHERE status IN ('none', 'to_come') AND term_code IN ('B23C', 'B23Q')"""
+    expected = run_sql(expected, folder)
+    assert_same_rows(report["scored"].select(expected.column_names), expected)
+    metrics = {row.term_code: row for row in report["metrics"].collect()}
+    assert report["predictions"].count() == metrics["B23Q"].row_count > 0
+    assert data == "messy_folder" or all(row.auc > 0.6 for row in metrics.values())
+
+
+@pytest.mark.parametrize("data", ["sample_folder", "messy_folder"])
+def test_every_current_seat_gets_a_risk(spark, request, tmp_path, data):
+    folder = request.getfixturevalue(data)
+    if data == "messy_folder":
+        request.getfixturevalue("nothing_is_small")
+    records = StudentRecords.from_folder(spark, folder)
+    risks = run_course_risk(records, str(tmp_path), FALL_2023, SHALLOW)
+    assert_same_rows(risks.drop("probability"), run_sql(sql_definition("seat_rates"), folder))
+    seats = risks.toPandas()
+    assert seats.probability.between(0, 1).all()
+    assert data == "messy_folder" or pairwise_auc(seats.target, seats.probability) > 0.7
+
+
 def test_late_entries_are_merged_into_their_own_week(spark, tmp_path):
     saturday, sunday = date(2023, 9, 2), date(2023, 9, 3)
     on_time, late = datetime(2023, 9, 2, 9), datetime(2023, 10, 20, 9)
