@@ -4,7 +4,8 @@ A window is any ``min_length`` consecutive bytes of a document, and its anchor i
 among the half-length strings in it. Equal windows have equal anchors, and neighbouring windows
 mostly share theirs. That gives four steps, none of which shuffles a row per byte:
 
-1. The corpus is cut into compressed blocks, whose anchors are counted.
+1. The corpus is cut into compressed blocks, whose anchors are counted. Of documents that are
+   equal throughout only the first takes part, as the others hold nothing new.
 2. Only windows whose anchor is not unique can be repeats. Runs of them go to their anchor's shard
    as fragments, except that windows of a very common anchor are spread by their whole content.
 3. Each shard sorts its fragments' suffixes and finds their longest previous factors.
@@ -22,11 +23,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termwatch.functions import named
 from termwatch.llm.arrays import (
     SPREAD,
     Batches,
@@ -43,11 +46,12 @@ from termwatch.llm.arrays import (
 )
 from termwatch.llm.documents import keyed_texts
 from termwatch.llm.previous_factors import longest_previous_factors
-from termwatch.sources.scratch import checkpoint
+from termwatch.operators.joins import look_up
+from termwatch.sources.scratch import checkpoint, materialize
 
 RESULT = "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, length: long>>"
 
-_BLOCKS = "doc_ids array<long>, sizes array<long>, n_bytes long, content binary"
+_BLOCKS = "doc_ids array<long>, sizes array<long>, digests array<binary>, content binary"
 _PARCELS = "address long, sender long, records binary"
 
 _ANCHOR = np.dtype([("key", "<u4"), ("uses", "u1")])
@@ -80,7 +84,12 @@ def remove_repeated_bytes(
     packed = packed.mapInArrow(lambda batches: _blocks(batches, block_bytes), _BLOCKS)
     # Blocks are numbered as they are read, so a retry must find them stored.
     blocks = checkpoint(packed.withColumn("block", F.monotonically_increasing_id()))
-    (n_bytes,) = blocks.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
+    listed = "posexplode(arrays_zip(doc_ids, sizes, digests)) AS (place, document)"
+    contents = blocks.selectExpr("block", listed).select("block", "place", "document.*")
+    contents = materialize(contents.toDF("block", "place", "doc_id", "size", "digest"), "contents")
+    copies = _copies_per_block(contents.where(F.col("size") >= min_length))
+    blocks = blocks.drop("digests").join(copies, "block", "left")
+    (n_bytes,) = contents.agg(F.coalesce(F.sum("size"), F.lit(0))).first()
     steps = _Steps(min_length, max(math.ceil(n_bytes / block_bytes), 1), common_uses)
 
     def deliver(parcels: DataFrame, step: Callable, schema: str) -> DataFrame:
@@ -100,12 +109,20 @@ def remove_repeated_bytes(
     return deliver(spans, _cut_out, RESULT)
 
 
+def _copies_per_block(contents: DataFrame) -> DataFrame:
+    """The places in each block of the documents that equal one with a smaller id."""
+    texts = contents.groupBy("digest").agg(*named(first="min(doc_id)", last="max(doc_id)"))
+    later = look_up(contents, texts.where("first < last"), ["digest"]).where("doc_id > first")
+    return materialize(later.groupBy("block").agg(*named(copies="collect_list(place)")), "copies")
+
+
 @dataclass(frozen=True)
 class _Block:
     """Whole documents, laid end to end."""
 
     number: int
     doc_ids: np.ndarray
+    is_copy: np.ndarray
     bounds: np.ndarray
     content: np.ndarray
 
@@ -113,7 +130,8 @@ class _Block:
     def of(cls, rows: pa.Table | pa.RecordBatch, row: int = 0) -> _Block:
         doc_ids, sizes = (rows[name][row].values.to_numpy() for name in ("doc_ids", "sizes"))
         content = np.frombuffer(zstandard.decompress(rows["content"][row].as_py()), np.uint8)
-        return cls(rows["block"][row].as_py(), doc_ids, offsets_of(sizes), content)
+        is_copy = np.isin(np.arange(len(sizes)), rows["copies"][row].as_py() or [])
+        return cls(rows["block"][row].as_py(), doc_ids, is_copy, offsets_of(sizes), content)
 
     def document_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, positions, side="right") - 1
@@ -266,9 +284,10 @@ class _Steps:
             runs.append((least[begins], np.flatnonzero(begins) + first))
         anchors, starts = map(np.concatenate, zip(*runs))
 
-        document_stops = block.bounds[block.document_at(starts) + 1] - self.min_length + 1
+        document = block.document_at(starts)
+        document_stops = block.bounds[document + 1] - self.min_length + 1
         stops = np.minimum(np.append(starts, last_stop)[1:], document_stops)
-        parts = np.maximum(-((starts - stops) // self.reach), 0)
+        parts = np.maximum(-((starts - stops) // self.reach), 0) * ~block.is_copy[document]
         run = owners(offsets_of(parts))
         starts = starts[run] + ranges(0, parts) * self.reach
         return self._route(anchors[run]), starts, np.minimum(stops[run] - starts, self.reach)
@@ -289,23 +308,23 @@ class _Steps:
 def _blocks(batches: Batches, block_bytes: int) -> Batches:
     for batch in by_text_size(batches, block_bytes):
         texts = as_bytes(batch["text"])
-        sizes = [len(text) for text in texts]
         yield pa.record_batch(
             {
                 "doc_ids": [batch["doc_id"].to_pylist()],
-                "sizes": [sizes],
-                "n_bytes": [sum(sizes)],
+                "sizes": [[len(text) for text in texts]],
+                "digests": [[xxhash.xxh3_128_digest(text) for text in texts]],
                 "content": [zstandard.compress(b"".join(texts))],
             }
         )
 
 
 def _cut_out(block: _Block, parcels: pa.Table) -> pa.Table:
-    """The block's documents without the spans that the shards sent."""
+    """The block's documents without their copies and the spans that the shards sent."""
     spans = _opened(parcels, _SPAN)[1]
-    spans = spans[np.argsort(spans["start"])]
-    starts = spans["start"].astype(np.int64)
-    reached = np.maximum.accumulate(starts + spans["length"])
+    starts = np.concatenate([spans["start"], block.bounds[:-1][block.is_copy]])
+    stops = np.concatenate([spans["start"] + spans["length"], block.bounds[1:][block.is_copy]])
+    order = np.argsort(starts)
+    starts, reached = starts[order], np.maximum.accumulate(stops[order])
     gaps_before = np.cumsum(starts > np.roll(reached, 1))
     runs = run_bounds(gaps_before, block.document_at(starts))
     starts, stops = starts[runs[:-1]], reached[runs[1:] - 1]
