@@ -27,9 +27,12 @@ def attach(
 
     Returns the documents and the column's name among them, which clashes with none of theirs.
     With ``once``, a repeated row is kept only once.
+
+    Decisions grow with the corpus, so they are never broadcast. Each partition's are held in a hash
+    table, past which the texts stream without being sorted.
     """
     doc_id, version, name, own = (unused_name(documents, n) for n in (*ROW_KEY, column, "own"))
-    decisions = decisions.select(*ROW_KEY, column).toDF(doc_id, version, name)
+    decisions = decisions.select(*ROW_KEY, column).toDF(doc_id, version, name).hint("shuffle_hash")
     same_row = (F.col("doc_id") == F.col(doc_id)) & (F.col(own) == F.col(version))
     joined = identified(documents).withColumn(own, _version()).join(decisions, same_row, "left")
     if once:
