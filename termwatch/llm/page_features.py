@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-import re
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -36,6 +36,9 @@ _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 _PROSE = _HEADINGS | {TEXT, "p", "pre", "blockquote", "li", "ul", "ol"}
+_SHARE_OF_PARTS = 0.6
+_HEADLINE_BONUS = 2
+_LONGEST_PLAIN_FORM = 400
 _MIN_MENU_LINKS = 3
 _MIN_MENU_DENSITY = 0.7
 
@@ -100,7 +103,10 @@ def _furniture(
     for at, node in enumerate(nodes[1:], start=1):
         is_header = node.tag == "header" or "header" in node.names
         is_doubtful = node.tag == "form" or not node.names.isdisjoint(FURNITURE_WORDS)
-        wraps_page = headlines[at] > 0 and 2 * length[at] > length[0]
+        # Some sites put the whole page in a form, or in an element named after its layout.
+        share = length[at] / max(length[0], 1)
+        is_page_form = node.tag == "form" and share > 0.9 and length[at] > _LONGEST_PLAIN_FORM
+        wraps_page = is_page_form or (headlines[at] > 0 and share > 0.5)
         marks.append(
             (node.tag in _FURNITURE_TAGS and node.tag != "form")
             or (is_doubtful and not wraps_page and node.tag not in _HEADINGS)
@@ -127,11 +133,27 @@ def _articles(nodes: Sequence[Node], in_furniture: np.ndarray) -> list[bool]:
 
 
 def _densest(nodes: Sequence[Node], in_furniture: np.ndarray) -> list[bool]:
-    """The container with the most unlinked text in its own paragraphs, if the page has any."""
-    container, prose = [], [0.0] * len(nodes)
+    """The container with the most unlinked text, if the page has any.
+
+    Its own paragraphs count in full. So that an article in parts is found whole, a series of like
+    containers within it counts for some of theirs. Holding the headline tips the balance.
+    """
+    container, prose, headed = [], [0.0] * len(nodes), set()
     for at, (node, is_out) in enumerate(zip(nodes, in_furniture.tolist())):
         container.append(container[node.parent] if node.tag in _PROSE else at)
         prose[container[at]] += 0 if is_out else len(node.text) * (1 - node.linked)
+        if node.tag == "h1":
+            headed.add(container[at])
+
+    series = defaultdict(lambda: defaultdict(list))
+    for at in sorted(set(container), reverse=True):
+        parts = series.pop(at, {})
+        totals = (sum(own) for (tag, *_), own in parts.items() if len(own) > 2 or tag == "section")
+        prose[at] += _SHARE_OF_PARTS * max(totals, default=0)
+        if at and prose[at]:
+            node = nodes[at]
+            series[container[node.parent]][node.tag, node.names, bool(parts)].append(prose[at])
+        prose[at] *= _HEADLINE_BONUS if at in headed else 1
     most = max(prose)
     return [amount == most > 0 for amount in prose]
 

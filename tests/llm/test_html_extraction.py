@@ -33,19 +33,26 @@ LAYOUTS = {
         <div class="comment-list">{"<p>{other}</p>" * 30}</div></div>
         <div id="footer">{{other}}</div>""",
     "anonymous": f"<div>{MENU}</div><div><div>{{story}}</div><div>{{other}}</div></div><p>{{word}}",
+    "opaque names": f"""<div class="q1">{{other}}</div><div class="zx">{{story}}</div><div class="k">
+        {'<div class="r"><a href="/">{word}</a><p>{other}</p></div>' * 5}</div>""",
     "table": f"<table><tr><td>{MENU}<td>{{story}}<td>{{other}}<tr><td>{{word}}</table>",
     "in one form": f"<form><nav>{MENU}</nav><article>{{story}}{MENU}</article></form>",
     "spans": """<article><span class="ad">{other}</span>{story}
         <ins class="sponsored">{other}</ins></article>""",
 }
 
+STORIES = {
+    "paragraphs": """<h1>{}</h1><p>{}<p>{}</p><blockquote><p>{}</blockquote>
+        <h2>{}</h2><ul><li>{}</ul><p>{}</p>""",
+    "divs": "<div>{}</div>" * 7,
+    "sections": "<h1>{}</h1><section><p>{}<p>{}<p>{}</section><section><p>{}<p>{}<p>{}</section>",
+}
+
 
-def page(chance, layout):
+def page(chance, layout, story):
     """A page and its main text."""
     blocks = [words(chance, n) for n in (5, 60, 2, 45, 4, 6, 50)]
-    tags = """<h1>{}</h1><p>{}<p>{}</p><blockquote><p>{}</blockquote>
-        <h2>{}</h2><ul><li>{}</ul><p>{}</p>"""
-    parts = {"story": tags.format(*blocks), "other": words(chance, 25), "word": words(chance, 1)}
+    parts = {"story": story.format(*blocks), "other": words(chance, 25), "word": words(chance, 1)}
     return layout.format(**parts), "\n".join(blocks)
 
 
@@ -94,9 +101,10 @@ def test_any_soup_of_tags_is_a_tree(parts):
     assert all(node.parent < at for at, node in enumerate(parse_page("".join(parts))))
 
 
-def test_layouts_that_the_model_has_not_seen(spark, model):
+@pytest.mark.parametrize("story", STORIES)
+def test_layouts_that_the_model_has_not_seen(spark, model, story):
     chance = random.Random(10)
-    made = [page(chance, layout) for layout in LAYOUTS.values()]
+    made = [page(chance, layout, STORIES[story]) for layout in LAYOUTS.values()]
     pages = table(spark, PAGES, *enumerate(html for html, _ in made))
     found = [text for _, text in rows_of(model.extract(pages), "page_id", "text")]
     assert dict(zip(LAYOUTS, found)) == dict(zip(LAYOUTS, (text for _, text in made)))
