@@ -88,7 +88,8 @@ class LanguageModel:
 
         A text is ambiguous if the runner-up's score is less than ``min_lead`` behind; a tie goes
         to the first language in alphabetical order. A text that is null or has no letter is
-        ``und`` with the score 0, and so is every text if there was nothing to learn from.
+        ``und`` with the score 0, and so is every text if there was nothing to learn from. Every
+        row stays with its other columns, also a repeated one or one without an id.
         """
         return with_fields(documents, self._verdict(documents.sparkSession, min_lead))
 

@@ -21,6 +21,8 @@ MIN_WEIGHT = 0.3
 # Every term starts from this many imagined texts at the base rate, so a rare one weighs little.
 _PRIOR_TEXTS = 4
 _STEM_LENGTHS = range(3, 8)
+# Longer words are known by this much of them, which bounds the bytes of a lexicon.
+_LONGEST_TERM = 64
 _PORTION_BYTES = 2 << 20
 
 _PUNCTUATION = string.punctuation + "«»‹›“”„‘’…–—¡¿"
@@ -61,7 +63,7 @@ class Words(NamedTuple):
 
     def terms(self) -> Iterator[tuple[int, pa.Array]]:
         """The entries whole, under the stem length 0, and then cut to each stem length."""
-        yield 0, self.plain
+        yield 0, pc.utf8_slice_codeunits(self.plain, 0, _LONGEST_TERM)
         for length in _STEM_LENGTHS:
             yield length, pc.utf8_slice_codeunits(self.plain, 0, length)
 

@@ -59,6 +59,9 @@ def near_duplicate_groups(
     Fingerprints link when at most ``max_distance`` bits differ. Copies are collapsed before the
     search and never expanded into pairs. All texts without words form one group. Shards of more
     than ``shard_size`` fingerprints are split, which changes the work and not the result.
+
+    A null text has no words, a repeated row is given again, a row without an id is left out, other
+    columns are dropped, and an empty table gives no rows.
     """
     if not 0 <= max_distance < _BYTES:
         raise ValueError(f"max_distance must be from 0 to {_BYTES - 1}, so that a byte is shared")
@@ -66,10 +69,11 @@ def near_duplicate_groups(
     different = materialize(
         fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "representatives"
     )
+    # The order is total, so that a retried task gives the very same links.
     links = (
         _sharded_index(different, max_distance, shard_size)
         .repartition(*_SHARD)
-        .sortWithinPartitions(*_SHARD)
+        .sortWithinPartitions(*_SHARD, "fingerprint")
         .mapInArrow(partial(_links, max_distance), LINKS)
     )
     components = different.join(component_roots(links), "node", "left").selectExpr(
@@ -83,7 +87,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """Keep one row of each of the :func:`near_duplicate_groups`, the one with the smallest id."""
+    """Keep one row of each of the :func:`near_duplicate_groups`, the one with the smallest id.
+
+    It keeps all its columns, and stays once even if it was repeated.
+    """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
     later = groups.where("doc_id != component_id").select(*ROW_KEY, "component_id").distinct()
     later = materialize(later, "near-duplicates")

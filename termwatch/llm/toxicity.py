@@ -22,6 +22,7 @@ from termwatch.sources.scratch import checkpoint, materialized
 THRESHOLD = 0.5
 
 _FOLDS = 5
+_SURPLUS = 10
 _FAMILY_SHINGLE = 5
 _PORTION_BYTES = 2 << 20
 
@@ -81,7 +82,8 @@ class ToxicityModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the whole text is toxic, and ``predicted`` (0 or 1).
 
-        Only ``text`` is read, so equal texts score alike. A null text scores as an empty one.
+        Only ``text`` is read, so equal texts score alike. A null text scores as an empty one. Every
+        row stays with its other columns, also a repeated one or one without an id.
         """
         vector, classes, estimate, calibrated = scratch = [
             unused_name(documents, wish) for wish in ("vector", "classes", "estimate", "calibrated")
@@ -103,8 +105,11 @@ class ToxicityModel:
 
 def _sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """One labelled text per ``family`` of near copies, and its ``fold``."""
+    labels = labels.where(F.col("toxic").isNotNull())
+    # Tasks hand on only a bounded surplus of ids to choose from.
+    one_in = max(labels.count() // (_SURPLUS * max_rows), 1)
     chosen = (
-        labels.where(F.col("toxic").isNotNull())
+        labels.where(F.xxhash64("doc_id") % one_in == 0)
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("toxic"))
         .join(documents.select("doc_id"), "doc_id", "semi")
