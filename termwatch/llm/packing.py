@@ -31,6 +31,7 @@ SEQUENCES = pa.schema(
     }
 )
 
+_PORTION_BYTES = 8 << 20
 _SEQUENCES_PER_TASK = 1 << 32
 _SEQUENCES_PER_BATCH = 512
 _SHORTEST_SLIVER = 8
@@ -71,10 +72,11 @@ def pack_documents(
     vocabulary = Vocabulary.load(documents.sparkSession, tokenizer_file)
 
     def tokenized(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
-        encode, end = vocabulary.encoder(), np.array([end_id], np.uint32)
-        for batch in by_text_size(batches, pool_tokens):
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), as_strings(batch["text"])):
-                yield doc_id, np.concatenate([encode(text), end])
+        end = np.array([end_id], np.uint32)
+        for batch in by_text_size(batches, _PORTION_BYTES):
+            encoded = vocabulary.encode(as_strings(batch["text"]))
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
+                yield doc_id, np.concatenate([ids, end])
 
     def pack(batches: Batches) -> Batches:
         next_id = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK

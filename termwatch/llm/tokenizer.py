@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import compress
 
 import numpy as np
 import tiktoken
@@ -13,15 +15,26 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from termwatch.llm.arrays import binary_array, list_array, offsets_of
+
 # How a byte-level pre-tokenizer splits text before merging.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Anything but Latin, Greek, Cyrillic, common symbols, kana, basic ideographs, Hangul and emoji.
-# The two libraries may know different versions of Unicode, which agree on these ranges.
-_OTHER_SCRIPT = re.compile(
-    "[^\0-ԯḀ-⯿　-ヿ一-龥가-힣︀-￿"
-    "\U0001f300-\U0001faff]"
-)
+# Latin, Greek and Cyrillic; common symbols; kana; basic ideographs; Hangul; variant forms; emoji.
+# The two libraries may know different versions of Unicode, which agree on these code points.
+_SETTLED_RANGES = [
+    (0x0000, 0x052F),
+    (0x1E00, 0x2BFF),
+    (0x3000, 0x30FF),
+    (0x4E00, 0x9FA5),
+    (0xAC00, 0xD7A3),
+    (0xFE00, 0xFFFF),
+    (0x1F300, 0x1FAFF),
+]
+_OTHER_SCRIPT = re.compile(f"[^{''.join(f'{chr(a)}-{chr(b)}' for a, b in _SETTLED_RANGES)}]")
+
+# Whether a byte is sure to start a character that is no white space.
+_STARTS_WORD = ~np.isin(np.arange(256), [*range(ord(" ") + 1), 0xC2, 0xE1, 0xE2, 0xE3])
 
 # The merger takes quadratic time on a long stretch with no word break, and its pattern may fail.
 _LONGEST_STRETCH = 512
@@ -32,7 +45,7 @@ class Vocabulary:
     """A tokenizer that was read once and is sent to each executor once.
 
     A plain byte-level BPE vocabulary is also loaded into ``tiktoken``, which gives the same ids
-    five times as fast. It takes the texts for which that is certain, and ``tokenizers`` the rest.
+    many times as fast. It takes the texts for which that is certain, and ``tokenizers`` the rest.
     """
 
     encoders: Broadcast
@@ -43,20 +56,54 @@ class Vocabulary:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         merger = _byte_pair_merger(json.loads(tokenizer.to_str()))
-        return cls(spark.sparkContext.broadcast((tokenizer, merger)))
-
-    def encoder(self) -> Callable[[str], np.ndarray]:
-        """A function from a text to its ids, with no special token added."""
-        tokenizer, merger = self.encoders.value
+        # A byte-level vocabulary spells each byte of a token as one character.
+        spelled = map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1))
+        token_sizes = np.array([len(token or "") for token in spelled])
+        return cls(spark.sparkContext.broadcast((tokenizer, merger, token_sizes)))
+
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text, with no special token added."""
+        tokenizer, merger, token_sizes = self.encoders.value
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        is_plain = [
+            merger is not None and _is_ordinary(text) and not any(token in text for token in added)
+            for text in texts
+        ]
 
-        def encode(text: str) -> np.ndarray:
-            if merger and _is_ordinary(text) and not any(token in text for token in added):
-                return merger.encode_to_numpy(text, disallowed_special=())
+        def by_tokenizer(text: str) -> np.ndarray:
             (encoded,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
             return np.array(encoded.ids, np.uint32)
 
-        return encode
+        merged = _encode_by_word(list(compress(texts, is_plain)), merger, token_sizes)
+        return [next(merged) if plain else by_tokenizer(t) for t, plain in zip(texts, is_plain)]
+
+
+def _encode_by_word(
+    texts: Sequence[str], merger: tiktoken.Encoding, token_sizes: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Encode each different word of the texts once.
+
+    No token crosses the space before a word, so a word has the same ids wherever it stands. Only
+    what precedes a text's first such space is encoded on its own.
+    """
+    encode = partial(merger.encode_to_numpy, disallowed_special=())
+    written = [text.encode() for text in texts]
+    content, bounds = np.frombuffer(b"".join(written), np.uint8), offsets_of([*map(len, written)])
+    is_cut = np.append((content[:-1] == ord(" ")) & _STARTS_WORD[content[1:]], [False, False])
+    is_cut[bounds[1:] - 1] = False
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    pieces, heads = binary_array(content, cuts), np.searchsorted(cuts, bounds)
+
+    words = pieces.take(np.delete(np.arange(len(pieces)), heads[:-1])).dictionary_encode()
+    different = words.dictionary.to_pylist()
+    ids = encode(b"".join([*different, b" end"]).decode())
+    id_bounds = np.searchsorted(offsets_of(token_sizes[ids]), offsets_of([*map(len, different)]))
+    encoded = list_array(ids, id_bounds).take(words.indices)
+    tail_bounds = np.asarray(encoded.offsets)[heads - np.arange(len(heads))]
+    tails = np.split(np.asarray(encoded.values), tail_bounds[1:-1])
+    for head, tail in zip(pieces.take(heads[:-1]).to_pylist(), tails):
+        yield np.concatenate([encode(head.decode()), tail])
 
 
 def _is_ordinary(text: str) -> bool:
