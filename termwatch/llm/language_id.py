@@ -91,7 +91,7 @@ class LanguageModel:
         ``und`` with the score 0, and so is every text if there was nothing to learn from. Every
         row stays with its other columns, also a repeated one or one without an id.
         """
-        return with_fields(documents, self._verdict(documents.sparkSession, min_lead))
+        return with_fields(documents, self._prediction(documents.sparkSession, min_lead))
 
     def keep_identified(self, documents: DataFrame, min_lead: float = 0.1) -> DataFrame:
         """The rows, unchanged, whose language is neither undetermined nor ambiguous.
@@ -100,10 +100,10 @@ class LanguageModel:
         """
         if not self.languages:
             return documents.where(F.col("text").rlike(r"\p{L}"))
-        verdict = self._verdict(documents.sparkSession, min_lead)
-        return documents.where((verdict["score"] > 0) & ~verdict["is_ambiguous"])
+        prediction = self._prediction(documents.sparkSession, min_lead)
+        return documents.where((prediction["score"] > 0) & ~prediction["is_ambiguous"])
 
-    def _verdict(self, spark: SparkSession, min_lead: float) -> Column:
+    def _prediction(self, spark: SparkSession, min_lead: float) -> Column:
         names = np.array([*self.languages, UNDETERMINED])
         codewords, reliability = self.codewords, self.reliability
         weights = spark.sparkContext.broadcast(self.weights)
@@ -121,11 +121,11 @@ class LanguageModel:
             )
 
         @F.arrow_udf("lang_pred string, score double, is_ambiguous boolean")
-        def verdict(texts: pa.Array) -> pa.Array:
+        def prediction(texts: pa.Array) -> pa.Array:
             parts = text_portions(texts, _PORTION_BYTES)
             return pa.concat_arrays([judge(texts[start:stop]) for start, stop in parts])
 
-        return verdict("text")
+        return prediction("text")
 
 
 def output_code(languages: int) -> np.ndarray:

@@ -8,7 +8,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from termwatch.functions import named
 from termwatch.llm.decontamination import flag_contaminated

@@ -10,8 +10,6 @@ mostly share theirs. That gives four steps, none of which shuffles a row per byt
    as fragments, except that windows of a very common anchor are spread by their whole content.
 3. Each shard sorts its fragments' suffixes and finds their longest previous factors.
 4. Factors that are long enough return to their block and are cut out.
-
-The steps exchange parcels: all the fixed-size records that one sender has for one address.
 """
 
 from __future__ import annotations
@@ -31,7 +29,6 @@ from pyspark.sql import functions as F
 
 from termwatch.functions import named
 from termwatch.llm.arrays import (
-    SPREAD,
     Batches,
     as_bytes,
     binary_array,
@@ -44,7 +41,9 @@ from termwatch.llm.arrays import (
     run_bounds,
     scramble,
 )
+from termwatch.llm.byte_hashes import byte_words, sliding_minimum, string_hashes
 from termwatch.llm.documents import keyed_texts
+from termwatch.llm.parcels import PARCELS, addressed, opened, records_of
 from termwatch.llm.previous_factors import longest_previous_factors
 from termwatch.operators.joins import look_up
 from termwatch.sources.scratch import checkpoint, materialize
@@ -52,7 +51,6 @@ from termwatch.sources.scratch import checkpoint, materialize
 RESULT = "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, length: long>>"
 
 _BLOCKS = "doc_ids array<long>, sizes array<long>, digests array<binary>, content binary"
-_PARCELS = "address long, sender long, records binary"
 
 _ANCHOR = np.dtype([("key", "<u4"), ("uses", "u1")])
 _REPEATED_ANCHOR = np.dtype([("key", "<u4"), ("is_common", "?")])
@@ -102,10 +100,10 @@ def remove_repeated_bytes(
     def find_factors(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return steps.repeated_spans(parcels)
 
-    anchors = blocks.mapInArrow(lambda batches: steps.anchors(batches), _PARCELS)
-    repeated = anchors.groupBy("address").applyInArrow(find_repeated, _PARCELS)
-    fragments = deliver(repeated, steps.fragments, _PARCELS)
-    spans = fragments.groupBy("address").applyInArrow(find_factors, _PARCELS)
+    anchors = blocks.mapInArrow(lambda batches: steps.anchors(batches), PARCELS)
+    repeated = anchors.groupBy("address").applyInArrow(find_repeated, PARCELS)
+    fragments = deliver(repeated, steps.fragments, PARCELS)
+    spans = fragments.groupBy("address").applyInArrow(find_factors, PARCELS)
     return deliver(spans, _cut_out, RESULT)
 
 
@@ -165,19 +163,20 @@ class _Steps:
         for batch in blocks:
             for block in (_Block.of(batch, row) for row in range(len(batch))):
                 anchors, uses = np.unique(self._anchored_runs(block)[0], return_counts=True)
-                records = _records(_ANCHOR, key=anchors, uses=np.minimum(uses, _MAX_USES))
-                yield _parcels(block.number, anchors >> _KEY_BITS, records)
+                records = records_of(_ANCHOR, key=anchors, uses=np.minimum(uses, _MAX_USES))
+                yield addressed(block.number, anchors >> _KEY_BITS, records)
 
     def repeated_anchors(self, parcels: pa.Table) -> pa.Table:
         """From a shard back to the blocks: those of their anchors that are used more than once."""
-        blocks, records = _opened(parcels, _ANCHOR)
+        blocks, records = opened(parcels, _ANCHOR)
         _, anchor = np.unique(records["key"], return_inverse=True)
         counts = records["uses"].astype(np.int64)
         counts[counts == _MAX_USES] = max(self.common_uses, _MAX_USES)
         uses = np.bincount(anchor, counts)[anchor]
-        replies = _records(_REPEATED_ANCHOR, key=records["key"], is_common=uses >= self.common_uses)
+        is_common = uses >= self.common_uses
+        replies = records_of(_REPEATED_ANCHOR, key=records["key"], is_common=is_common)
         shard = parcels["address"][0].as_py()
-        return pa.table(_parcels(shard, blocks[uses > 1], replies[uses > 1]))
+        return pa.table(addressed(shard, blocks[uses > 1], replies[uses > 1]))
 
     def fragments(self, block: _Block, parcels: pa.Table) -> pa.Table:
         """From a block to the shards: the windows that may be repeats.
@@ -185,14 +184,14 @@ class _Steps:
         Copies within the block are settled here, so a block sends a passage once however many of
         its documents hold it. Their spans travel under the complement of the block's number.
         """
-        shards, replies = _opened(parcels, _REPEATED_ANCHOR)
+        shards, replies = opened(parcels, _REPEATED_ANCHOR)
         repeated = shards.astype(np.uint64) << _KEY_BITS | replies["key"]
         anchors, starts, windows = self._anchored_runs(block)
         is_repeated = _is_among(anchors, repeated)
         anchors, starts, windows = anchors[is_repeated], starts[is_repeated], windows[is_repeated]
         is_common = _is_among(anchors, repeated[replies["is_common"]])
         padded = np.pad(block.content, (0, self.fragment.itemsize))
-        sent = [_parcels(block.number, anchors[:0], np.zeros(0, _SPAN))]
+        sent = [addressed(block.number, anchors[:0], np.zeros(0, _SPAN))]
 
         def send(
             starts: np.ndarray, windows: np.ndarray, routes: np.ndarray, is_ready: np.ndarray
@@ -203,15 +202,15 @@ class _Steps:
             fragments["shelf"] = routes
             is_copy = _is_later_copy(fragments)
             copies, ready = _spans(fragments[is_copy]), is_ready & ~is_copy
-            sent.append(_parcels(block.number, np.full(len(copies), ~block.number), copies))
-            sent.append(_parcels(block.number, routes[ready] >> _KEY_BITS, fragments[ready]))
+            sent.append(addressed(block.number, np.full(len(copies), ~block.number), copies))
+            sent.append(addressed(block.number, routes[ready] >> _KEY_BITS, fragments[ready]))
             return ranges(starts, windows * (~is_ready & ~is_copy))
 
-        words = _words(block.content)
+        words = byte_words(block.content)
         for runs in _slices(len(starts)):
             left = send(starts[runs], windows[runs], anchors[runs], ~is_common[runs])
             for singles in (left[some] for some in _slices(len(left))):
-                hashes = _string_hashes(lambda at: words[singles + at], self.min_length)
+                hashes = string_hashes(lambda at: words[singles + at], self.min_length)
                 send(singles, np.ones_like(singles), self._route(hashes), np.True_)
         return pa.Table.from_batches(sent)
 
@@ -227,7 +226,7 @@ class _Steps:
             blocks, fragments = map(np.concatenate, zip(*held))
             is_copy = _is_later_copy(fragments)
             held[:] = [(blocks[~is_copy], fragments[~is_copy])]
-            return _parcels(shard, blocks[is_copy], _spans(fragments[is_copy]))
+            return addressed(shard, blocks[is_copy], _spans(fragments[is_copy]))
 
         count = 0
         for batch in parcels:
@@ -235,7 +234,7 @@ class _Steps:
             if shard < 0:
                 yield batch.set_column(0, "address", batch["sender"])
                 continue
-            held.append(_opened(batch, self.fragment))
+            held.append(opened(batch, self.fragment))
             count += len(held[-1][0])
             if count > limit:
                 yield answer_copies()
@@ -253,7 +252,7 @@ class _Steps:
             chosen = order[shelves[first] : shelves[last]]
             holder, spans = self._previous_factors(fragments[chosen])
             found.append((blocks[chosen][holder], spans))
-        yield _parcels(shard, *map(np.concatenate, zip(*found)))
+        yield addressed(shard, *map(np.concatenate, zip(*found)))
 
     def _previous_factors(self, fragments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The fragment and the span of every long enough factor that no other one contains."""
@@ -266,18 +265,18 @@ class _Steps:
         factors = longest_previous_factors(suffixes, lengths, positions, self.min_length)
         is_new = (factors > 0) & ((shift == 0) | (factors >= np.roll(factors, 1)))
         starts = fragments["start"][holder] + shift
-        return holder[is_new], _records(_SPAN, start=starts[is_new], length=factors[is_new])
+        return holder[is_new], records_of(_SPAN, start=starts[is_new], length=factors[is_new])
 
     def _anchored_runs(self, block: _Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The routed anchor, start and number of windows of each run that shares an anchor."""
-        words, last_stop = _words(block.content), len(block.content) - self.min_length + 1
+        words, last_stop = byte_words(block.content), len(block.content) - self.min_length + 1
         runs = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
         for first in range(0, last_stop, _WINDOWS_AT_ONCE):
             stop = min(first + _WINDOWS_AT_ONCE, last_stop)
-            hashes = _string_hashes(
+            hashes = string_hashes(
                 lambda at: words[first + at : stop + self.reach - 1 + at], self.anchor_length
             )
-            least = _sliding_minimum(hashes, self.reach)
+            least = sliding_minimum(hashes, self.reach)
             begins = np.concatenate([[True], least[1:] != least[:-1]])
             documents = block.bounds[slice(*np.searchsorted(block.bounds, [first, stop]))]
             begins[documents - first] = True
@@ -302,7 +301,7 @@ class _Steps:
         content = sliding_window_view(padded, width)[starts]
         content *= np.arange(width) < lengths[:, None]
         content = content.view(f"S{width}").ravel()
-        return _records(self.fragment, content=content, start=starts, length=lengths)
+        return records_of(self.fragment, content=content, start=starts, length=lengths)
 
 
 def _blocks(batches: Batches, block_bytes: int) -> Batches:
@@ -320,7 +319,7 @@ def _blocks(batches: Batches, block_bytes: int) -> Batches:
 
 def _cut_out(block: _Block, parcels: pa.Table) -> pa.Table:
     """The block's documents without their copies and the spans that the shards sent."""
-    spans = _opened(parcels, _SPAN)[1]
+    spans = opened(parcels, _SPAN)[1]
     starts = np.concatenate([spans["start"], block.bounds[:-1][block.is_copy]])
     stops = np.concatenate([spans["start"] + spans["length"], block.bounds[1:][block.is_copy]])
     order = np.argsort(starts)
@@ -350,29 +349,6 @@ def _slices(count: int) -> Iterator[slice]:
     return (slice(at, at + _FRAGMENTS_AT_ONCE) for at in range(0, count, _FRAGMENTS_AT_ONCE))
 
 
-def _words(content: np.ndarray) -> np.ndarray:
-    """The eight bytes from every position on, as one number."""
-    return np.ndarray(len(content), "<u8", np.pad(content, (0, 8)), strides=(1,))
-
-
-def _string_hashes(words_at: Callable[[int], np.ndarray], length: int) -> np.ndarray:
-    """Hash strings of one length, given their :func:`_words` at any offset."""
-    hashes = np.uint64(0)
-    for offset in range(0, length, 8):
-        excess = np.uint64(8 * max(offset + 8 - length, 0))
-        hashes = (hashes ^ words_at(offset) << excess) * SPREAD
-        hashes ^= hashes >> _KEY_BITS
-    return hashes
-
-
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
-
-
 def _is_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return pc.is_in(pa.array(values), pa.array(known)).to_numpy(zero_copy_only=False)
 
@@ -387,33 +363,5 @@ def _is_later_copy(fragments: np.ndarray) -> np.ndarray:
     return is_copy
 
 
-def _records(layout: np.dtype, **fields: np.ndarray) -> np.ndarray:
-    records = np.zeros(len(next(iter(fields.values()))), layout)
-    for name, values in fields.items():
-        records[name] = values
-    return records
-
-
 def _spans(fragments: np.ndarray) -> np.ndarray:
-    return _records(_SPAN, start=fragments["start"], length=fragments["length"])
-
-
-def _parcels(sender: int, addresses: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(addresses, kind="stable")
-    addresses = addresses[order].astype(np.int64)
-    bounds = run_bounds(addresses)
-    return pa.record_batch(
-        {
-            "address": addresses[bounds[:-1]],
-            "sender": np.full(len(bounds) - 1, sender, np.int64),
-            "records": binary_array(records[order], bounds),
-        }
-    )
-
-
-def _opened(parcels: pa.Table | pa.RecordBatch, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The sender of every record in the parcels, and the records."""
-    contents = parcels["records"].to_pylist()
-    counts = [len(content) // layout.itemsize for content in contents]
-    senders = np.repeat(parcels["sender"].to_numpy(), np.array(counts, np.int64))
-    return senders, np.frombuffer(b"".join(contents), layout)
+    return records_of(_SPAN, start=fragments["start"], length=fragments["length"])

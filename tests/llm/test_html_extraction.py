@@ -33,8 +33,8 @@ LAYOUTS = {
         <div class="comment-list">{"<p>{other}</p>" * 30}</div></div>
         <div id="footer">{{other}}</div>""",
     "anonymous": f"<div>{MENU}</div><div><div>{{story}}</div><div>{{other}}</div></div><p>{{word}}",
-    "opaque names": f"""<div class="q1">{{other}}</div><div class="zx">{{story}}</div><div class="k">
-        {'<div class="r"><a href="/">{word}</a><p>{other}</p></div>' * 5}</div>""",
+    "opaque names": f"""<div class="q1">{{other}}</div><div class="zx">{{story}}</div>
+        <div class="k">{'<div class="r"><a href="/">{word}</a><p>{other}</p></div>' * 5}</div>""",
     "table": f"<table><tr><td>{MENU}<td>{{story}}<td>{{other}}<tr><td>{{word}}</table>",
     "in one form": f"<form><nav>{MENU}</nav><article>{{story}}{MENU}</article></form>",
     "spans": """<article><span class="ad">{other}</span>{story}

@@ -59,8 +59,8 @@ def test_the_whole_text_decides_and_odd_rows_are_undetermined(spark, model):
     long = f"{words(chance, 5000, ALPHABETS['l0'])} {words(chance, 60_000, ALPHABETS['l7'])}"
     rows = [(1, long), (1, long), (None, long), (2, None), (3, ""), (4, "12 ?! \0 😀")]
     found = model.identify(with_clashes(documents(spark, rows))).collect()
-    verdicts = {(row.doc_id, row.lang_pred, round(row.score)) for row in found}
-    assert verdicts == {(1, "l7", 1), (None, "l7", 1), *((n, "und", 0) for n in (2, 3, 4))}
+    predictions = {(row.doc_id, row.lang_pred, round(row.score)) for row in found}
+    assert predictions == {(1, "l7", 1), (None, "l7", 1), *((n, "und", 0) for n in (2, 3, 4))}
     assert len(found) == len(rows)
     assert_clashes_survive(found)
 
