@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwatch.functions import flag, is_withdrawal, named
+from termwatch.operators.joins import look_up
+from termwatch.sources.scratch import materialize
 
 _STUDENT_TERMS = "PARTITION BY student_id ORDER BY term_code"
 
@@ -31,7 +33,7 @@ def course_withdrawal_rates(
 
     A seat is one student record in one offering, however many enrolment rows it has.
     """
-    courses = (
+    courses = materialize(
         enrollments.join(terms, "term_id", "left_semi")
         .groupBy("offer_id", "student_uid")
         .agg(F.max(flag(is_withdrawal())).alias("withdrew"))
@@ -40,7 +42,8 @@ def course_withdrawal_rates(
         .join(offerings, "offer_id")
         .groupBy("department", "course_id", *named(is_online="if(contains(section, 'NT'), 1, 0)"))
         .agg(*named(seats="sum(seats)", withdrawals="sum(withdrawals)"))
-        .select("*", *named(level="struct(department, withdrawals)"))
+        .select("*", *named(level="struct(department, withdrawals)")),
+        "courses",
     )
     # A department may have any number of courses, but few different withdrawal counts. Ranking
     # those keeps the window short.
@@ -57,7 +60,7 @@ def course_withdrawal_rates(
             ),
         )
     )
-    return courses.join(ranks, "level").select(
+    return look_up(courses, ranks, ["level"]).select(
         "department",
         "course_id",
         "is_online",

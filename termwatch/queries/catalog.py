@@ -18,7 +18,6 @@ from termwatch.queries import (
     profiles,
     quality,
 )
-from termwatch.settings import Settings
 
 _TOPICS = (extracts, features, quality, profiles, preparation, evaluation, models, outcomes, jobs)
 
