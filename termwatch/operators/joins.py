@@ -19,6 +19,8 @@ _SMALL_TABLE_BYTES = 1024 * 1024
 _TRACKED_PER_REPORTED = 16
 _MAX_TRACKED = 1_000_000
 
+_BUCKETS = 128
+
 # Numbers of tasks, each with the hashes of the keys that are to be spread over that many.
 Spreads = dict[int, list[int]]
 
@@ -98,10 +100,13 @@ def _sketch(keys: Sequence[tuple[DataFrame, tuple[str, ...]]], tasks: int) -> li
     """
     parts = min(4 * tasks, _MAX_TRACKED)
     sketch = f"approx_top_k(value, {parts}, {min(parts * _TRACKED_PER_REPORTED, _MAX_TRACKED)})"
-    # The row count travels with the values' counts, under the null value.
-    reported = f"""
-        array_prepend(filter(frequent, hot -> hot.count > 1 AND hot.count * {parts} > total),
-                      struct(bigint(NULL) AS item, total AS count))"""
+    # Values are added up in buckets, each of which also gets the row count under the null value.
+    reported = f"""concat(
+        transform(filter(frequent, hot -> hot.count > 1 AND hot.count * {parts} > total),
+                  hot -> struct(pmod(hot.item, {_BUCKETS}) AS bucket,
+                                hot.item AS item, hot.count AS count)),
+        transform(sequence(0L, {_BUCKETS - 1}L),
+                  bucket -> struct(bucket AS bucket, bigint(NULL) AS item, total AS count)))"""
     values = (
         rows.select(F.lit(number).alias("key"), F.xxhash64(*on).alias("value"))
         for number, (rows, on) in enumerate(keys)
@@ -112,9 +117,10 @@ def _sketch(keys: Sequence[tuple[DataFrame, tuple[str, ...]]], tasks: int) -> li
         .groupBy("key", "task")
         .agg(*named(frequent=sketch, total="count(*)"))
         .selectExpr("key", f"inline({reported})")
-        .groupBy("key", "item")
+        .repartition("key", "bucket")
+        .groupBy("key", "bucket", "item")
         .agg(*named(uses="sum(count)"))
-        .selectExpr("key", "item", "uses / max(uses) OVER (PARTITION BY key) AS share")
+        .selectExpr("key", "item", "uses / max(uses) OVER (PARTITION BY key, bucket) AS share")
     )
     spreads = [defaultdict(list) for _ in keys]
     for key, value, share in counts.where(f"item IS NOT NULL AND share * {parts} > 1").collect():
