@@ -31,7 +31,7 @@ SEQUENCES = pa.schema(
     }
 )
 
-_PORTION_BYTES = 8 << 20
+_PORTION_BYTES = 4 << 20
 _SEQUENCES_PER_TASK = 1 << 32
 _SEQUENCES_PER_BATCH = 512
 _SHORTEST_SLIVER = 8
@@ -123,10 +123,14 @@ def fill_windows(lengths: Sequence[int], capacity: int, max_padding: float) -> l
         pieces = [sliver for piece in rest[:cut] for sliver in _slivers(piece)] + rest[cut:]
         sizes = [piece.length for piece in pieces]
         most = len(pieces) if share == 1 else max(fewest, affordable)
-        for count in range(fewest, most + 1):
+        count = fewest
+        while count <= most:
             partition = differencing(sizes, count)
-            if max(load for load, _ in partition) <= capacity:
+            excess = max(load for load, _ in partition) / capacity - 1
+            if excess <= 0:
                 return windows + [sorted(pieces[item] for item in items) for _, items in partition]
+            # Add half the windows that would absorb the excess, but try the last affordable count.
+            count += max(min(int(count * excess / 2), most - count), 1)
     raise AssertionError("a window for each piece cannot overflow")
 
 

@@ -89,13 +89,16 @@ def _encode_by_word(
     encode = partial(merger.encode_to_numpy, disallowed_special=())
     written = [text.encode() for text in texts]
     content, bounds = np.frombuffer(b"".join(written), np.uint8), offsets_of([*map(len, written)])
-    is_cut = np.append((content[:-1] == ord(" ")) & _STARTS_WORD[content[1:]], [False, False])
+    spaces, is_cut = np.flatnonzero(content[:-1] == ord(" ")), np.zeros(len(content) + 1, bool)
+    is_cut[spaces] = _STARTS_WORD[content[spaces + 1]]
     is_cut[bounds[1:] - 1] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     pieces, heads = binary_array(content, cuts), np.searchsorted(cuts, bounds)
+    is_word = np.ones(len(pieces), bool)
+    is_word[heads[:-1]] = False
 
-    words = pieces.take(np.delete(np.arange(len(pieces)), heads[:-1])).dictionary_encode()
+    words = pieces.filter(is_word).dictionary_encode()
     different = words.dictionary.to_pylist()
     ids = encode(b"".join([*different, b" end"]).decode())
     id_bounds = np.searchsorted(offsets_of(token_sizes[ids]), offsets_of([*map(len, different)]))
