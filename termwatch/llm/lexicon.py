@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 
 from termwatch.llm.arrays import Batches, as_strings, by_text_size, owners
 
-# A term's weight is how far the toxic share of its texts has moved from the base rate towards 1.
+# A term's weight is how far the toxic share of its votes has moved from the base rate towards 1.
 MIN_WEIGHT = 0.3
 
-# Every term starts from this many imagined texts at the base rate, so a rare one weighs little.
-_PRIOR_TEXTS = 4
+# Every term starts from this many imagined votes at the base rate, so a rare one weighs little.
+_PRIOR_VOTES = 4
+_MAX_VOTES = 3
+_WORDS_PER_VOTE = 200
+_VOTED_ON = ["term", "fold", "toxic"]
+
 _STEM_LENGTHS = range(3, 8)
 # Longer words are known by this much of them, which bounds the bytes of a lexicon.
 _LONGEST_TERM = 64
@@ -76,15 +80,15 @@ def learn_lexicon(sample: DataFrame, toxic_share: float, folds: int, max_terms:
     """
 
     def weight(counted: Column) -> Column:
-        texts = F.sum(F.when(counted, F.col("texts")).otherwise(0))
-        toxic = F.sum(F.when(counted, F.col("texts") * F.col("toxic")).otherwise(0))
-        return (toxic - texts * toxic_share) / (1 - toxic_share) / (texts + _PRIOR_TEXTS)
+        votes = F.sum(F.when(counted, F.col("votes")).otherwise(0))
+        toxic = F.sum(F.when(counted, F.col("votes") * F.col("toxic")).otherwise(0))
+        return (toxic - votes * toxic_share) / (1 - toxic_share) / (votes + _PRIOR_VOTES)
 
     weights = {"weight": weight(F.lit(True))}
     weights |= {f"without_{fold}": weight(F.col("fold") != fold) for fold in range(folds)}
     return (
         sample.select("text", "fold", "toxic")
-        .mapInArrow(_count_terms, "stem int, term string, fold int, toxic int, texts long")
+        .mapInArrow(_count_terms, "stem int, term string, fold int, toxic int, votes double")
         .groupBy("stem", "term")
         .agg(*(column.alias(name) for name, column in weights.items()))
         .where(F.greatest(*weights) >= MIN_WEIGHT)
@@ -104,25 +108,33 @@ def look_up_weights(words: Words, lexicon: pa.Table, column: str) -> tuple[np.nd
 
 
 def _count_terms(batches: Batches) -> Batches:
-    """How many texts of each fold and class hold each term."""
+    """The votes that the texts of each fold and class give each term.
+
+    A clean text clears every term in it alike. A toxic text blames those that it uses densely,
+    since one word in thousands is unlikely to be the reason for its label.
+    """
     for batch in by_text_size(batches, _PORTION_BYTES):
         words = Words.of(as_strings(batch["text"]))
-        rows = owners(words.bounds)
         for length, terms in words.terms():
             terms = terms.dictionary_encode()
-            uses = pa.table({"term": terms.indices.take(words.entries), "row": rows})
-            held = uses.group_by(uses.column_names, use_threads=False).aggregate([])
-            classes = {name: batch[name].take(held["row"]) for name in ("fold", "toxic")}
-            counts = (
-                pa.table({"term": held["term"], **classes})
-                .group_by(["term", *classes], use_threads=False)
-                .aggregate([([], "count_all")])
+            used = np.asarray(terms.indices, np.int64)[words.entries]
+            pairs, uses = np.unique(used * len(batch) + owners(words.bounds), return_counts=True)
+            term, row = np.divmod(pairs, len(batch))
+            share = np.minimum(_WORDS_PER_VOTE / np.diff(words.bounds)[row], 1)
+            # In steps of 1/256, votes add up to the very same sum in any order.
+            blame = np.round(256 * np.minimum(uses * share, _MAX_VOTES)) / 256
+            fold, toxic = batch["fold"].take(row), batch["toxic"].take(row)
+            votes = (
+                pa.table([term, fold, toxic, np.where(toxic, blame, 1)], [*_VOTED_ON, "votes"])
+                .group_by(_VOTED_ON, use_threads=False)
+                .aggregate([("votes", "sum")])
             )
             yield from pa.table(
                 {
-                    "stem": np.full(len(counts), length, np.int32),
-                    "term": terms.dictionary.take(counts["term"]),
-                    **{name: counts[name] for name in classes},
-                    "texts": counts["count_all"],
+                    "stem": np.full(len(votes), length, np.int32),
+                    "term": terms.dictionary.take(votes["term"]),
+                    "fold": votes["fold"],
+                    "toxic": votes["toxic"],
+                    "votes": votes["votes_sum"],
                 }
             ).to_batches()

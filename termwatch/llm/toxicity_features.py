@@ -10,7 +10,7 @@ from termwatch.llm.arrays import owners
 from termwatch.llm.lexicon import MIN_WEIGHT, Words, look_up_weights
 from termwatch.llm.words import characters_that, code_points
 
-_TIERS = {"weak": MIN_WEIGHT, "medium": 0.5, "strong": 0.7}
+_STRONG_WEIGHT = 0.7
 
 # Second-person pronouns and possessives in English, German, French and Spanish.
 _SECOND_PERSON = """
@@ -43,9 +43,12 @@ def text_features(texts: list[str], lexicon: pa.Table, column: str) -> dict[str,
     hits = np.flatnonzero(by_stem >= MIN_WEIGHT)
     for kind, weights in (("word", by_word), ("stem", by_stem)):
         features[f"{kind}_peak"] = peak(hits, weights[hits])
-        for tier, least in _TIERS.items():
-            features[f"{tier}_{kind}s"] = found = count(weights >= least)
-            features[f"{tier}_{kind}_density"] = found / word_count
+        features[f"strong_{kind}_density"] = count(weights >= _STRONG_WEIGHT) / word_count
+        # The power lets one sure term outweigh many doubtful ones.
+        evidence = np.bincount(text_of[hits], np.maximum(weights[hits], 0) ** 4, len(texts))
+        features[f"{kind}_evidence"] = evidence
+        features[f"{kind}_evidence_density"] = evidence / word_count
+        features[f"{kind}_evidence_per_root"] = evidence / np.sqrt(word_count)
 
     is_address = np.asarray(pc.is_in(words.plain, pa.array(_SECOND_PERSON)))
     nearness = 1 / (1 + _distances(hits, np.flatnonzero(is_address[words.entries]), text_of))
