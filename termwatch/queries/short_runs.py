@@ -15,7 +15,7 @@ from termwatch.models.tuning import Search
 from termwatch.queries import jobs, models
 
 ALL_TRIALS = Search(tree_count=20)
-FEW_TRIALS = Search(trials=8, tree_count=40)
+FEW_TRIALS = Search(trials=8, tree_count=30)
 
 
 def hyperparameter_search(spark: SparkSession, folder: str) -> DataFrame:
