@@ -46,6 +46,10 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 
+_TAG_START = re.compile("<[A-Za-z/!?]")
+# Eight digits already name no character, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
+
 
 class Node(NamedTuple):
     """An element with the words of its ``names`` in lower case, or a block of ``text``.
@@ -68,13 +72,19 @@ def parse_page(html: str) -> list[Node]:
     tolerated. One line break is a space, and two in a row end the block.
     """
     builder = _TreeBuilder()
-    # Older parsers give up on a malformed marked section; as a bogus comment it is skipped.
-    builder.feed(html.replace("<![", "<!-["))
+    builder.feed(_defused(html))
     builder.close()
     builder.end_block()
     return builder.nodes
 
 
+def _defused(html: str) -> str:
+    """The page without what stalls or stops the parser, read as a browser would read it."""
+    if cut_off := _TAG_START.search(html, html.rfind(">") + 1):
+        html = html[: cut_off.start()]
+    return _LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<!-[")
+
+
 class _Open(NamedTuple):
     """An element that has not ended, and what holds for the text within it."""
 

@@ -88,6 +88,11 @@ def test_blocks_are_decoded_trimmed_and_free_of_markup():
     assert blocks_of(html) == ["A&B é中 bold a < b line", "next", "one", "two", "three"]
 
 
+def test_a_page_that_is_cut_off_or_has_an_endless_reference_is_still_read():
+    assert blocks_of("<p>kept" + '<a href="' * 50_000) == ["kept"]
+    assert blocks_of(f"&#{'0' * 5000}65; &#{'9' * 5000};") == [f"A {chr(0xFFFD)}"]
+
+
 @settings(deadline=None, max_examples=400)
 @given(
     st.lists(
