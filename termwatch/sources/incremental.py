@@ -5,7 +5,8 @@ name is in that folder. Nothing stored is ever changed, so readers are never dis
 delivery that was cut short is simply written again. A table takes one writer at a time.
 
 So that reads need few folders, every 16 deliveries are compacted into one version, every 16 of
-those into one, and so on. No delivery has to wait for the whole table to be rewritten.
+those into one, and so on. No delivery has to wait for the whole table to be rewritten. Compacting
+also notes all markers in one file, so that opening a table looks only into the folders after them.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from termwatch.sources.scratch import materialized, small_table
 
 _MARKER = "_applied-"
 _COMPACTION = f"{_MARKER}compaction-of-"
+_HISTORY = "_history.json"
 _PERIOD = "period"
 
 
@@ -69,6 +71,7 @@ class DeliveryLog:
         while deliveries % self.compact_every == 0:
             latest = self._live_versions()[-self.compact_every :]
             self._write(f"{_COMPACTION}{len(latest)}", self._combine(latest))
+            (Location(self.spark, self.folder) / _HISTORY).write_json(self._applied())
             deliveries //= self.compact_every
         return True
 
@@ -130,10 +133,19 @@ class DeliveryLog:
 
     def _applied(self) -> list[str]:
         """The markers of versions 1, 2 and so on. Only those not seen before are looked up."""
-        while found := self._version_folder(len(self._markers) + 1).names(f"{_MARKER}*"):
+        self._markers = self._markers or self._noted_markers()
+        while found := self._markers_in(len(self._markers) + 1):
             self._markers.append(found[0])
         return self._markers
 
+    def _noted_markers(self) -> list[str]:
+        """The markers up to the last compaction, or none if that note is damaged or out of step."""
+        noted = (Location(self.spark, self.folder) / _HISTORY).read_json()
+        return noted if noted and self._markers_in(len(noted)) == noted[-1:] else []
+
+    def _markers_in(self, version: int) -> list[str]:
+        return self._version_folder(version).names(f"{_MARKER}*")
+
     def _live_versions(self) -> list[int]:
         live: list[int] = []
         for version, marker in enumerate(self._applied(), start=1):

@@ -155,6 +155,27 @@ def test_compacting_a_log_keeps_repeated_rows(spark, tmp_path):
     assert rows_of(log.changes("day 1")) == [("a", 1, 1), ("b", 1, 1)]
 
 
+def test_opening_a_log_skips_the_versions_before_its_last_compaction(spark, tmp_path, monkeypatch):
+    log = DeliveryLog(spark, str(tmp_path), TALLIES, compact_every=3)
+    for day in range(4):
+        log.apply(f"day {day}", table(spark, TALLIES, ("a", day, 1)))
+    names, listed = Location.names, []
+
+    def noted_names(folder, pattern):
+        listed.append(Path(str(folder)).name)
+        return names(folder, pattern)
+
+    monkeypatch.setattr(Location, "names", noted_names)
+    assert replace(log).has("day 0") and listed == ["version=4", "version=5", "version=6"]
+
+    expected = [("a", day, 1) for day in range(4)]
+    history = Location(spark, tmp_path) / "_history.json"
+    assert rows_of(replace(log).read()) == expected
+    for spoil in (history.touch, partial(history.write_json, ["unknown"] * 9)):
+        spoil()
+        assert rows_of(replace(log).read()) == expected
+
+
 def test_a_delivery_of_many_days_still_skips_the_files_of_others(spark, tmp_path):
     schema = schema_of(day=DATE, n=LONG)
     days = [(date(2021, 1, 1) + timedelta(n), n) for n in range(730)]
