@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from termwatch.functions import named
 from termwatch.llm.arrays import Batches, as_strings, by_text_size, list_array, ranges, scramble
 from termwatch.llm.documents import ROW_KEY, attach, keyed_texts
-from termwatch.llm.tiling import Tile, greedy_tiles
+from termwatch.llm.tiling import Excerpt, Tile
 from termwatch.llm.words import hashed_runs, hashed_words
 from termwatch.operators.joins import look_up
 from termwatch.sources.scratch import materialize
@@ -28,6 +28,11 @@ _ITEMS = "item_id long, words array<long>, seeds array<long>"
 _EXCERPTS = (
     "doc_id long, version int, excerpt array<long>, positions array<long>, seeds array<long>"
 )
+_PAIR_COLUMNS = [*ROW_KEY, "item_id", "item_words", "needed"]
+_TILED_PAIRS = (
+    "doc_id long, version int, item_id long, item_words long, needed long, "
+    "tiles array<struct<item_start: long, text_start: long, length: long>>"
+)
 _TILES = pa.list_(pa.struct([(name, pa.int64()) for name in Tile._fields]))
 
 _PORTION_BYTES = 1 << 18
@@ -78,18 +83,14 @@ def find_contamination(
         .agg(*named(may_be_enough="sum(weight) >= min(still_needed)"))
         .where("may_be_enough")
     )
-    pairs = look_up(materialize(candidates, "candidates"), items.drop("seeds"), ["item"]).join(
-        excerpts.drop("seeds").distinct(), ROW_KEY
-    )
-
-    @F.arrow_udf("array<struct<item_start: long, text_start: long, length: long>>")
-    def tiles(words: pa.Array, excerpt: pa.Array, positions: pa.Array) -> pa.Array:
-        rows = ([cell.values.to_numpy() for cell in row] for row in zip(words, excerpt, positions))
-        return pa.array([greedy_tiles(*row, overlap.min_match) for row in rows], _TILES)
-
-    # Marked as it is, the function runs once rather than again for the filter on its result.
+    pairs = look_up(materialize(candidates, "candidates"), items, ["item"])
+    # An excerpt is shuffled once, ahead of the items that it may hold, and not once with each.
     return (
-        pairs.withColumn("tiles", tiles.asNondeterministic()("words", "excerpt", "positions"))
+        pairs.select(*_PAIR_COLUMNS, "item", "words")
+        .unionByName(excerpts.drop("seeds").distinct(), allowMissingColumns=True)
+        .repartition(*ROW_KEY)
+        .sortWithinPartitions(*ROW_KEY, F.asc_nulls_first("item"))
+        .mapInArrow(partial(_tiled_pairs, overlap.min_match), _TILED_PAIRS)
         .selectExpr("*", "aggregate(tiles, 0L, (sum, tile) -> sum + tile.length) AS covered")
         .where("covered >= needed")
         .selectExpr(*ROW_KEY, "item_id", "item_words", "covered / item_words AS coverage", "tiles")
@@ -233,3 +234,16 @@ def _excerpts(
             "seeds": list_array(seeds.view(np.int64), np.searchsorted(starts, bounds)),
         }
         yield pa.record_batch(excerpts).filter(pa.array(sizes >= least_needed))
+
+
+def _tiled_pairs(min_match: int, batches: Batches) -> Batches:
+    """Tile each item of a sorted stream against the excerpt that came last before it."""
+    for batch in batches:
+        tiles = []
+        for item, words, positions in zip(batch["words"], batch["excerpt"], batch["positions"]):
+            if not item.is_valid:
+                excerpt = Excerpt(words.values.to_numpy(), positions.values.to_numpy(), min_match)
+            else:
+                tiles.append(excerpt.tiles(item.values.to_numpy()))
+        pairs = batch.select(_PAIR_COLUMNS).filter(batch["words"].is_valid())
+        yield pairs.append_column("tiles", pa.array(tiles, _TILES))

@@ -7,15 +7,20 @@ vectors are then those with the highest scores, and the triangle inequality boun
 
 from __future__ import annotations
 
-import math
-from heapq import heappop, heappush
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+from termwatch.llm.arrays import run_bounds
+
 # Distances only steer the search; scores are exact. This much slack covers their rounding.
 _ROUNDING = 1e-6
 _MAX_SQUARED_LENGTH = 2.0**62
+_MAX_EXACT_DOUBLE = 2.0**53
+_NO_SCORE = -np.iinfo(np.int64).max
+_CELLS_AT_ONCE = 1 << 20
 
 
 class Page(NamedTuple):
@@ -33,8 +38,9 @@ class Page(NamedTuple):
 
 
 class Found(NamedTuple):
-    """A query's best vectors in rank order, and how many scores it took to be sure of them."""
+    """Matches by the number of their query and then by rank, and how many scores they took."""
 
+    queries: np.ndarray
     ids: np.ndarray
     scores: np.ndarray
     computed: int
@@ -71,38 +77,101 @@ class MTree(NamedTuple):
         add_page(np.argsort(ids, kind="stable"), parent=0)
         return cls(pages, squared.max())
 
-    def search(self, query: np.ndarray, k: int, skipped_id: int | None = None) -> Found:
-        """The ``k`` highest inner products, ties to the smaller id.
+    def search(
+        self, queries: np.ndarray, k: int, skipped_ids: np.ndarray | None = None
+    ) -> Iterator[Found]:
+        """Each query's ``k`` highest inner products, ties to the smaller id, in bounded portions.
 
-        Pages are opened in the order of the least distance that they could hold. An entry is not
-        even scored if its stored distance to the parent shows that it is out of reach.
+        ``queries`` has a vector in each row, and ``skipped_ids`` the id that each must not find.
         """
-        both_squared = _squared_lengths(query) + self.longest_squared
-        slack = _ROUNDING * math.sqrt(both_squared)
-
-        def distance(scores: np.ndarray) -> np.ndarray:
-            return np.sqrt(np.maximum(both_squared - 2.0 * scores, 0))
-
-        ids = best = np.zeros(0, np.int64)
-        reach, computed, queue = math.inf, 0, [(0.0, len(self.pages) - 1, 0.0)]
-        while queue and queue[0][0] <= reach:
-            _, number, to_parent = heappop(queue)
-            page = self.pages[number]
-            (near,) = (np.abs(to_parent - page.parent_distances) - page.radii <= reach).nonzero()
-            targets, scores = page.targets[near], page.vectors.take(near, axis=0) @ query
-            computed += len(near)
-            if not page.is_leaf:
-                to_entries = distance(scores)
-                bounds = to_entries - page.radii[near]
-                for entry in zip(bounds.tolist(), targets.tolist(), to_entries.tolist()):
-                    heappush(queue, entry)
-            elif len(best) < k or (scores >= best[-1]).any():
-                allowed = targets != skipped_id
-                ids, best = np.append(ids, targets[allowed]), np.append(best, scores[allowed])
-                leading = np.lexsort((ids, -best))[:k]
-                ids, best = ids[leading], best[leading]
-                reach = distance(best[-1]) + slack if len(best) == k else math.inf
-        return Found(ids, best, computed)
+        k = min(k, sum(len(page.targets) for page in self.pages if page.is_leaf))
+        cells = max(k, len(self.pages), *(len(page.targets) for page in self.pages))
+        at_once = max(_CELLS_AT_ONCE // cells, 1)
+        for first in range(0, len(queries), at_once):
+            some = slice(first, first + at_once)
+            skipped = None if skipped_ids is None else skipped_ids[some]
+            found = _Search(self, queries[some], k, skipped).run()
+            yield found._replace(queries=found.queries + first)
+
+
+class _Search:
+    """Queries on their way through a tree, each with its own queue of pages and best matches.
+
+    A query opens pages in the order of the least distance that they could hold, until that is
+    beyond its ``reach``, the distance of its k-th match. Queries that want the same page in a step
+    open it together, which makes their scores one matrix product.
+    """
+
+    def __init__(
+        self, tree: MTree, queries: np.ndarray, k: int, skipped_ids: np.ndarray | None
+    ) -> None:
+        self.pages, self.k, self.skipped_ids = tree.pages, k, skipped_ids
+        self.both_squared = _squared_lengths(queries) + tree.longest_squared
+        # Doubles multiply far faster than integers. No partial sum exceeds half of both_squared.
+        is_exact = self.both_squared.max() < _MAX_EXACT_DOUBLE
+        self.queries = queries.astype(np.float64 if is_exact else np.int64)
+        self.ids = np.zeros((len(queries), k), np.int64)
+        self.scores = np.full((len(queries), k), _NO_SCORE)
+        self.reach = np.full(len(queries), np.inf)
+        # Per query and page: the least distance within it, or NaN while it is not in the queue.
+        self.queued = np.full((len(queries), len(tree.pages)), np.nan)
+        self.queued[:, -1] = 0
+        self.to_parent = np.zeros_like(self.queued)
+        self.computed = 0
+
+    def run(self) -> Found:
+        """Steps grow with the pages opened so far, so they are few even if nothing is pruned."""
+        opened = 0
+        while len(waiting := np.flatnonzero((self.queued <= self.reach[:, None]).any(axis=1))):
+            step = min(opened // 2 + 1, len(self.pages))
+            wanted = np.argpartition(self.queued[waiting], step - 1, axis=1)[:, :step].ravel()
+            order = np.argsort(wanted, kind="stable")
+            for start, stop in pairwise(run_bounds(wanted[order]).tolist()):
+                self._open(wanted[order[start]], waiting[order[start:stop] // step])
+            opened += step
+        filled = np.nonzero(self.scores != _NO_SCORE)
+        return Found(filled[0], self.ids[filled], self.scores[filled], self.computed)
+
+    def _open(self, number: int, rows: np.ndarray) -> None:
+        """Score a page's entries, except those that their distance to the parent rules out."""
+        rows = rows[self.queued[rows, number] <= self.reach[rows]]
+        if not len(rows):
+            return
+        self.queued[rows, number] = np.nan
+        page, to_parent, reach = self.pages[number], self.to_parent[rows, number], self.reach[rows]
+        is_near = page.parent_distances + page.radii >= (to_parent - reach).min()
+        is_near &= page.parent_distances - page.radii <= (to_parent + reach).max()
+        targets, vectors = page.targets[is_near], page.vectors[is_near].astype(self.queries.dtype)
+        scores = self.queries[rows] @ vectors.T
+        self.computed += scores.size
+        if page.is_leaf:
+            self._offer(rows, targets, scores)
+        else:
+            children, to_entries = np.ix_(rows, targets), self._distances(rows, scores)
+            self.to_parent[children] = to_entries
+            self.queued[children] = to_entries - page.radii[is_near]
+
+    def _offer(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Merge the scores of a leaf into the queries' matches, and shorten their reach."""
+        row, entry = np.divmod(np.flatnonzero(scores >= self.scores[rows, -1:]), max(len(ids), 1))
+        rows, ids, scores = rows[row], ids[entry], scores[row, entry].astype(np.int64)
+        is_better = (scores > self.scores[rows, -1]) | (ids < self.ids[rows, -1])
+        if self.skipped_ids is not None:
+            is_better &= ids != self.skipped_ids[rows]
+        if not is_better.any():
+            return
+        changed = np.unique(rows[is_better])
+        rows = np.append(changed.repeat(self.k), rows[is_better])
+        ids = np.append(self.ids[changed], ids[is_better])
+        scores = np.append(self.scores[changed], scores[is_better])
+        order = np.lexsort((ids, -scores, rows))
+        leading = order[run_bounds(rows[order])[:-1, None] + np.arange(self.k)]
+        self.ids[changed], self.scores[changed] = ids[leading], scores[leading]
+        slack = _ROUNDING * np.sqrt(self.both_squared[changed])
+        self.reach[changed] = self._distances(changed, self.scores[changed, -1:])[:, 0] + slack
+
+    def _distances(self, rows: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.maximum(self.both_squared[rows, None] - 2.0 * scores, 0))
 
 
 def _clusters(points: np.ndarray, members: np.ndarray, count: int) -> list[np.ndarray]:

@@ -7,7 +7,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from termwatch.llm.arrays import SPREAD
+from termwatch.llm.arrays import SPREAD, ranges
+from termwatch.llm.words import hashed_runs
 
 _INVERSE = np.uint64(pow(int(SPREAD), -1, 1 << 64))
 
@@ -20,6 +21,43 @@ class Tile(NamedTuple):
     length: int
 
 
+class Excerpt:
+    """Some words of a text and their positions in it, indexed by seed for tiling many items.
+
+    An item meets only the words under its own seeds, so a text that holds a whole benchmark is
+    not gone through once for every item.
+    """
+
+    def __init__(self, words: np.ndarray, positions: np.ndarray, min_match: int) -> None:
+        self._words, self._positions, self._min_match = words, positions, min_match
+        seeds = self._seeds_of(words)
+        self._starts = np.argsort(seeds)
+        self._seeds = seeds[self._starts]
+
+    def tiles(self, item: np.ndarray) -> list[Tile]:
+        """The :func:`greedy_tiles` of an item against all the words."""
+        seeds, places = np.unique(self._seeds_of(item), return_index=True)
+        first = np.searchsorted(self._seeds, seeds)
+        hits = np.searchsorted(self._seeds, seeds, side="right") - first
+        if len(seeds) and hits.min() * len(item) < hits.sum():
+            # Seeds such as a shared instruction are all over the text. No match is longer than a
+            # whole copy, and every whole copy lies around the item's rarest seed.
+            rarest = hits.argmin()
+            starts = self._starts[first[rarest] :][: hits[rarest]] - places[rarest]
+            tiles = self._tiles_within(item, starts, len(item))
+            if tiles and tiles[0].length == len(item):
+                return tiles
+        return self._tiles_within(item, self._starts[ranges(first, hits)], self._min_match)
+
+    def _seeds_of(self, words: np.ndarray) -> np.ndarray:
+        return hashed_runs(words.view(np.uint64), np.array([0, len(words)]), self._min_match)[0]
+
+    def _tiles_within(self, item: np.ndarray, starts: np.ndarray, length: int) -> list[Tile]:
+        chosen = np.unique(ranges(starts, np.full(len(starts), length)))
+        chosen = chosen[(chosen >= 0) & (chosen < len(self._words))]
+        return greedy_tiles(item, self._words[chosen], self._positions[chosen], self._min_match)
+
+
 class _Sequence:
     """Hashed words, their positions in a text, and which of them lie under a tile."""
 

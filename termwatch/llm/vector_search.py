@@ -2,7 +2,8 @@
 
 Vectors are dealt into shards of bounded size by their id, so copies of one vector spread evenly.
 Queries are dealt into blocks likewise. A task searches one tree for one block, and only each
-tree's k best per query are shuffled on.
+tree's k best per query are shuffled on. As each tree travels once per block and each block once per
+tree, both are made as large as a task's memory allows.
 """
 
 from __future__ import annotations
@@ -23,6 +24,12 @@ _PAGES = (
 )
 _MATCHES = "query_id long, query_version int, vec_id long, score long"
 
+# A shard or block has about 32 MiB of components at most, however wide the vectors are.
+_MAX_COMPONENTS = 1 << 22
+# A table that would fill only a few shards gets smaller ones, to keep more tasks busy.
+_FEW_SHARDS = 64
+_SMALL_SHARD_ROWS = 10_000
+
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and the integer ``vector`` floor(scale * x) of each ``embedding``.
@@ -45,10 +52,10 @@ class VectorIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, shard_rows: int = 10_000, page_size: int = 256
+        cls, vectors: DataFrame, shard_rows: int = 100_000, page_size: int = 256
     ) -> VectorIndex:
         """Index every row of :func:`quantize`. A repeated row is indexed once."""
-        shards = _parts(vectors, shard_rows)
+        shards = _parts(vectors, shard_rows, _FEW_SHARDS)
 
         def grow(rows: pa.Table) -> pa.Table:
             tree = MTree.bulk_load(*_different_rows(rows)[:2], page_size)
@@ -68,7 +75,7 @@ class VectorIndex:
         return cls(placed.groupBy("width", "shard").applyInArrow(grow, _PAGES), shards)
 
     def search(
-        self, queries: DataFrame, k: int, skip_own_id: bool = True, block_rows: int = 5_000
+        self, queries: DataFrame, k: int, skip_own_id: bool = True, block_rows: int = 100_000
     ) -> DataFrame:
         """Each query's ``k`` highest scores, or all if there are fewer, ties to the smaller id.
 
@@ -82,17 +89,16 @@ class VectorIndex:
         def answer(pages: pa.Table, asked: pa.Table) -> pa.Table:
             rows, ids, scores = ([np.zeros(0, np.int64)] for _ in range(3))
             if len(pages) and len(asked):
-                tree = _tree(pages)
-                for query_id, query, row in zip(*_different_rows(asked)):
-                    found = tree.search(query, k, query_id if skip_own_id else None)
-                    rows.append(np.full(len(found.ids), row))
+                query_ids, vectors, first_rows = _different_rows(asked)
+                for found in _tree(pages).search(vectors, k, query_ids if skip_own_id else None):
+                    rows.append(first_rows[found.queries])
                     ids.append(found.ids)
                     scores.append(found.scores)
             askers = asked.select(["vec_id", "version"]).take(np.concatenate(rows))
             columns = [*askers.columns, np.concatenate(ids), np.concatenate(scores)]
             return pa.table(columns, ["query_id", "query_version", "vec_id", "score"])
 
-        blocks, tile = _parts(queries, block_rows), ["width", "shard", "block"]
+        blocks, tile = _parts(queries, block_rows, extra_width=k), ["width", "shard", "block"]
         pages = self.pages.withColumn("block", _each_of(blocks))
         asked = _dealt(queries, blocks, "block").select(
             "*", F.hash("vector").alias("version"), _each_of(self.shards).alias("shard")
@@ -107,8 +113,11 @@ class VectorIndex:
         )
 
 
-def _parts(rows: DataFrame, size: int) -> int:
-    return max(math.ceil(rows.count() / size), 1)
+def _parts(vectors: DataFrame, max_rows: int, few: int = 1, extra_width: int = 0) -> int:
+    """The number of parts to deal into. ``extra_width`` leaves room for each vector's matches."""
+    rows, components = vectors.selectExpr("count(*)", "coalesce(sum(size(vector)), 0)").first()
+    needed = max(rows / max_rows, (components + rows * extra_width) / _MAX_COMPONENTS)
+    return math.ceil(max(min(needed, rows), min(rows / _SMALL_SHARD_ROWS, few), 1))
 
 
 def _dealt(vectors: DataFrame, parts: int, name: str) -> DataFrame:

@@ -11,9 +11,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from termwatch.llm import decontamination
+from termwatch.llm import decontamination, tiling
 from termwatch.llm.decontamination import Overlap, find_contamination, flag_contaminated
-from termwatch.llm.tiling import greedy_tiles
+from termwatch.llm.tiling import Excerpt, greedy_tiles
 from termwatch.llm.words import hashed_words
 from tests.colleges import table
 from tests.llm.corpora import assert_clashes_survive, documents, odd_rows, with_clashes, words
@@ -50,6 +50,24 @@ def test_tiles_are_the_greedy_ones(item, text, min_match):
     own, other = (hashed_words([side])[0] for side in (item, text))
     found = greedy_tiles(own, other, np.arange(len(other)), min_match)
     assert found == plain_tiles(item, text, min_match)[0]
+    assert Excerpt(other, np.arange(len(other)), min_match).tiles(own) == found
+
+
+def test_a_text_that_holds_every_item_is_not_gone_through_for_each(monkeypatch):
+    chance = random.Random(3)
+    template = words(chance, 10)
+    items = [f"{template} {words(chance, 15)}" for _ in range(500)]
+    text, compared = hashed_words([" ".join(items)])[0], []
+
+    def counted_tiles(item, excerpt, *rest):
+        compared.append(len(excerpt))
+        return greedy_tiles(item, excerpt, *rest)
+
+    monkeypatch.setattr(tiling, "greedy_tiles", counted_tiles)
+    excerpt = Excerpt(text, np.arange(len(text)), 4)
+    found = [excerpt.tiles(hashed_words([item])[0]) for item in items]
+    assert found == [[(0, 25 * number, 25)] for number in range(500)]
+    assert sum(compared) == len(text)
 
 
 @pytest.mark.parametrize("filter_cells", [1 << 20, 1])

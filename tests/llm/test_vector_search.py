@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from termwatch.llm import mtree, vector_search
 from termwatch.llm.mtree import MTree
 from termwatch.llm.vector_search import VectorIndex, quantize
 from tests.colleges import table
@@ -21,26 +22,47 @@ def best(vectors, query, k, skipped=None):
     return [(n, -score) for score, n in ranked[:k]]
 
 
+def matches(tree, queries, k, skipped=None):
+    of_query = [[] for _ in queries]
+    for found in tree.search(queries, k, skipped):
+        for query, vec_id, score in zip(found.queries, found.ids.tolist(), found.scores.tolist()):
+            of_query[query].append((vec_id, score))
+    return of_query
+
+
+@pytest.mark.parametrize("cells", [1, 1 << 20])
 @pytest.mark.parametrize("page_size", [2, 5, 64])
-@pytest.mark.parametrize(("width", "spread"), [(1, 3), (3, 2), (16, 10**6)])
-def test_a_tree_is_exact_with_ties_copies_and_any_lengths(page_size, width, spread):
+@pytest.mark.parametrize(("width", "spread"), [(1, 3), (3, 2), (16, 10**6), (4, 10**8)])
+def test_a_tree_is_exact_with_ties_copies_and_any_lengths(
+    monkeypatch, cells, page_size, width, spread
+):
+    monkeypatch.setattr(mtree, "_CELLS_AT_ONCE", cells)
     chance = np.random.default_rng(width)
     vectors = chance.integers(-spread, spread + 1, (300, width)) * chance.integers(0, 9, (300, 1))
     vectors[::3] = vectors[0]
     tree = MTree.bulk_load(np.arange(300), vectors, page_size)
     assert max(len(page.targets) for page in tree.pages) <= page_size
-    for number in range(0, 300, 7):
-        found = tree.search(vectors[number], 5, number)
-        assert list(zip(found.ids, found.scores)) == best(vectors, vectors[number], 5, number)
+    asked = np.arange(0, 300, 7)
+    expected = [best(vectors, vectors[number], 5, number) for number in asked]
+    assert matches(tree, vectors[asked], 5, asked) == expected
+
 
+def test_a_tree_gives_all_its_vectors_if_more_are_wanted():
+    vectors = np.random.default_rng(0).integers(-9, 10, (30, 3))
+    tree = MTree.bulk_load(np.arange(30), vectors, 4)
+    assert matches(tree, vectors, 10**12) == [best(vectors, query, 30) for query in vectors]
 
-def test_clustered_vectors_are_mostly_never_scored():
+
+@pytest.mark.parametrize("every", [97, 1])
+def test_clustered_vectors_are_mostly_never_scored(every):
     chance = np.random.default_rng(1)
     centres = chance.normal(size=(40, 24))
     points = np.repeat(centres, 100, axis=0) + chance.normal(size=(4000, 24)) / 30
     vectors = np.floor(256 * points / np.linalg.norm(points, axis=1, keepdims=True)).astype(int)
     tree = MTree.bulk_load(np.arange(4000), vectors, 64)
-    assert np.mean([tree.search(query, 5).computed for query in vectors[::97]]) < 400
+    queries = vectors[::every]
+    assert sum(found.computed for found in tree.search(queries, 5)) < 400 * len(queries)
+    assert matches(tree, queries, 5)[::41] == [best(vectors, query, 5) for query in queries[::41]]
 
 
 def test_shards_and_blocks_give_the_brute_force_ranking(spark, scattered):
@@ -57,6 +79,12 @@ def test_shards_and_blocks_give_the_brute_force_ranking(spark, scattered):
     assert rows_of(index.search(given.where("vec_id % 10 = 0"), 5, block_rows=8)) == expected
 
 
+def test_wider_vectors_are_dealt_into_more_shards(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "_MAX_COMPONENTS", 100)
+    tables = (table(spark, EMBEDDINGS, *enumerate([[0.5] * width] * 50)) for width in (2, 20))
+    assert [VectorIndex.build(quantize(rows)).shards for rows in tables] == [1, 10]
+
+
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     usable = [[1.0, -0.001], [0.5, 0.5], [9.0], [], []]
