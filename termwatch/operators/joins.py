@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from functools import reduce
 from weakref import WeakKeyDictionary
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,11 @@ def broadcast_if_small(code_table: DataFrame) -> DataFrame:
     return F.broadcast(code_table) if is_small else code_table
 
 
+def within_broadcast_limit(rows: DataFrame) -> bool:
+    """Whether a table's size, as stored or as estimated, is one that the session broadcasts."""
+    return _estimated_bytes(rows) <= _sql_conf(rows).autoBroadcastJoinThreshold()
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,
@@ -78,12 +84,11 @@ def find_hot_keys(joins: Sequence[tuple[DataFrame, DataFrame, tuple[str, ...]]])
 
     A job that knows its joins beforehand can have them all looked into by one query.
     """
-    conf = joins[0][0].sparkSession._jsparkSession.sessionState().conf()
-    limit, tasks = conf.autoBroadcastJoinThreshold(), conf.numShufflePartitions()
+    tasks = _sql_conf(joins[0][0]).numShufflePartitions()
     shuffled = {
         (rows, on): _known_spreads.setdefault(rows, {})
         for rows, table, on in joins
-        if _estimated_bytes(rows) > limit and _estimated_bytes(table) > limit
+        if not (within_broadcast_limit(rows) or within_broadcast_limit(table))
     }
     unknown = [(rows, on) for (rows, on), known in shuffled.items() if (on, tasks) not in known]
     if unknown:
@@ -128,5 +133,9 @@ def _sketch(keys: Sequence[tuple[DataFrame, tuple[str, ...]]], tasks: int) -> li
     return spreads
 
 
+def _sql_conf(rows: DataFrame) -> JavaObject:
+    return rows.sparkSession._jsparkSession.sessionState().conf()
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
