@@ -131,7 +131,7 @@ def _with_worst_leak(
         .groupBy(*ROW_KEY)
         .agg(*named(leak="min(struct(-coverage AS shortfall, item_id))"))
     )
-    return attach(documents, materialize(worst, "leaks"), "leak")
+    return attach(documents, materialize(worst, "leaks"), "leak", rare=True)
 
 
 def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termwatch.operators.joins import within_broadcast_limit
+
 ROW_KEY = ["doc_id", "version"]
 
 
@@ -21,18 +23,20 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 
 
 def attach(
-    documents: DataFrame, decisions: DataFrame, column: str, once: bool = False
+    documents: DataFrame, decisions: DataFrame, column: str, once: bool = False, rare: bool = False
 ) -> tuple[DataFrame, str]:
     """Join one column of a table with a row per ``ROW_KEY`` to the documents, null where absent.
 
     Returns the documents and the column's name among them, which clashes with none of theirs.
     With ``once``, a repeated row is kept only once.
 
-    Decisions grow with the corpus, so they are never broadcast. Each partition's are held in a hash
-    table, past which the texts stream without being sorted.
+    Decisions grow with the corpus, so both sides are shuffled. Each partition's decisions are held
+    in a hash table, past which the texts stream without being sorted. Stored decisions that are
+    ``rare`` are broadcast while their size is within the session's limit, and then no text moves.
     """
+    strategy = "broadcast" if rare and within_broadcast_limit(decisions) else "shuffle_hash"
     doc_id, version, name, own = (unused_name(documents, n) for n in (*ROW_KEY, column, "own"))
-    decisions = decisions.select(*ROW_KEY, column).toDF(doc_id, version, name).hint("shuffle_hash")
+    decisions = decisions.select(*ROW_KEY, column).toDF(doc_id, version, name).hint(strategy)
     same_row = (F.col("doc_id") == F.col(doc_id)) & (F.col(own) == F.col(version))
     joined = identified(documents).withColumn(own, _version()).join(decisions, same_row, "left")
     if once:

@@ -16,6 +16,7 @@ from termwatch.llm.decontamination import Overlap, find_contamination, flag_cont
 from termwatch.llm.tiling import Excerpt, greedy_tiles
 from termwatch.llm.words import hashed_words
 from tests.colleges import table
+from tests.comparing import rows_of
 from tests.llm.corpora import assert_clashes_survive, documents, odd_rows, with_clashes, words
 
 
@@ -116,3 +117,19 @@ def test_reordered_passages_are_flagged_among_odd_rows(spark):
 def test_an_empty_benchmark_flags_nothing(spark):
     flagged = flag_contaminated(documents(spark, [(1, "a b c d e")]), benchmark_of(spark, []))
     assert flagged.collect() == [(1, "a b c d e", False, 0.0, None)]
+
+
+@pytest.mark.parametrize(("limit", "texts_move"), [(1 << 20, False), (100, True), (-1, True)])
+def test_texts_are_shuffled_only_for_leaks_too_many_to_broadcast(
+    spark, set_conf, limit, texts_move
+):
+    chance = random.Random(13)
+    question = words(chance, 30)
+    rows = [(1, f"{words(chance, 20)} {question}"), (1, words(chance, 50)), (2, None)]
+    benchmark = table(spark, "item_id long, text string", (1, question))
+    set_conf("spark.sql.autoBroadcastJoinThreshold", limit)
+
+    kept = decontamination.drop_contaminated(documents(spark, rows), benchmark)
+    assert rows_of(kept) == rows[1:]
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert ("hashpartitioning" in plan) == texts_move
