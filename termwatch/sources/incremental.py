@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from termwatch.functions import literal, named, quoted
 from termwatch.schemas import DATE, INT, schema_of
+from termwatch.session import size_tasks_for
 from termwatch.sources.files import Location
 from termwatch.sources.scratch import materialized, small_table
 
@@ -95,7 +96,7 @@ class DeliveryLog:
         if not versions:
             return small_table(self.spark, [], schema).drop(_PERIOD)
         paths = [str(self._version_folder(version)) for version in versions]
-        stored = self.spark.read.load(paths, "parquet", schema, basePath=self.folder)
+        stored = size_tasks_for(self.spark.read.load(paths, "parquet", schema, basePath=self.folder))
         if self.cluster_by is not None and clusters_of is not None:
             stored = stored.where(self._same_clusters(clusters_of))
         return stored.select(*self.schema.names, "version")
