@@ -24,6 +24,16 @@ def test_a_third_of_the_rows_may_be_copies(spark, set_conf, how, hot_key):
     assert max(tasks) < sum(tasks) / 10
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_hot_key_can_be_looked_up_by_hash(spark, how):
+    rows = spark.range(0, 3_000, 1, 8).selectExpr("if(id % 3 = 0, 7, nullif(id, 1)) AS key")
+    names = spark.range(2_500).selectExpr("id AS key", "string(id) AS name")
+    joined = look_up(rows, names, ["key"], how, unique=True)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "_salt" in plan
+    assert_same_rows(joined, rows.join(names, "key", how))
+
+
 def test_every_one_of_many_hot_keys_is_spread(spark, set_conf):
     set_conf("spark.sql.shuffle.partitions", 1000)
     rows = spark.range(0, 60_000, 1, 4).selectExpr("if(id % 3 = 0, id + 200, id % 200) AS key")

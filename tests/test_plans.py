@@ -67,6 +67,15 @@ def test_roll_calls_are_counted_before_they_meet_the_students(
     assert "hashpartitioning(offer_id" in of_entries
 
 
+@pytest.mark.parametrize("name", ["attendance_events", "snapshot_coverage"])
+def test_roll_calls_are_joined_without_being_sorted(
+    spark, messy_folder, plan_of, nothing_is_small, name
+):
+    steps = plan_of(QUERIES[name](spark, messy_folder)).split("\n\n")
+    assert any(") ShuffledHashJoin" in step and "offer_id" in step for step in steps)
+    assert not any(") Sort\n" in step and "attendance_date" in step for step in steps)
+
+
 def test_classmates_are_compared_without_reading_attendance_again(spark, sample_folder, plan_of):
     compared = QUERIES["absence_against_classmates"](spark, sample_folder)
     assert "attendance.parquet" not in plan_of(compared)
