@@ -101,11 +101,14 @@ class DeliveryLog:
             stored = stored.where(self._same_clusters(clusters_of))
         return stored.select(*self.schema.names, "version")
 
+    @property
+    def _is_monthly(self) -> bool:
+        return self.schema[self.cluster_by].dataType == DATE
+
     def _period(self) -> Column:
         """The partition of a row's cluster. Text is hashed, as not every value names a folder."""
         cluster = F.col(self.cluster_by)
-        is_date = self.schema[self.cluster_by].dataType == DATE
-        period = F.year(cluster) * 100 + F.month(cluster) if is_date else F.hash(cluster)
+        period = F.year(cluster) * 100 + F.month(cluster) if self._is_monthly else F.hash(cluster)
         return period.alias(_PERIOD)
 
     def _same_clusters(self, rows: DataFrame) -> str:
@@ -127,6 +130,9 @@ class DeliveryLog:
         if self.cluster_by is not None:
             partitions.append(_PERIOD)
             rows = rows.select("*", self._period())
+            if self._is_monthly:
+                # Otherwise every task would write a small file for each of a great many months.
+                rows = rows.hint("rebalance", *partitions)
             rows = rows.sortWithinPartitions(*partitions, self.cluster_by)
         writer = rows.write.partitionBy(*partitions)
         writer.save(str(folder), "parquet", "overwrite", partitionOverwriteMode="static")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from termwatch import session
+from termwatch.plans.attendance_merge import merge_delivery, weekly_attendance_table
 from termwatch.session import size_tasks_for, sql_conf
 from termwatch.sources.records import StudentRecords
 from termwatch.streaming.feed import read_feed, start_batches
@@ -62,3 +63,11 @@ def test_small_tables_unknown_sizes_and_stricter_settings_are_left_alone(own_spa
     own_spark.conf.set("spark.sql.shuffle.partitions", 500)
     conf = sql_conf(size_tasks_for(own_spark.range(10_000)))
     assert (conf.filesMaxPartitionBytes(), conf.numShufflePartitions()) == (1024, 500)
+
+
+def test_more_tasks_do_not_split_a_month_into_more_files(spark, tmp_path, many_tasks):
+    records = StudentRecords.from_folder(spark, write_attendance(spark, tmp_path, 900))
+    merge_delivery(records["attendance"], "first", f"{tmp_path}/weeks")
+    months = sorted(part.parent.name for part in (tmp_path / "weeks").rglob("*.parquet"))
+    assert months == ["period=202301", "period=202302", "period=202303"]
+    assert weekly_attendance_table(spark, f"{tmp_path}/weeks").read().count() == 900
