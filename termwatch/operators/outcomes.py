@@ -76,22 +76,25 @@ def withdrawal_rates_by_segment(snapshot: DataFrame, dimensions: Sequence[str])
     """The withdrawal rate for every combination of the dimensions; null marks a subtotal.
 
     A student and term with several snapshot rows counts once in each segment it belongs to. A cube
-    with a distinct count would shuffle every row once per subtotal. Here a student's rows are
-    brought together first, so only the finished counts are shuffled.
+    with a distinct count would shuffle every row once per subtotal. Here a term's students with
+    the same set of values are counted first, and only one of them is dealt to the subtotals.
     """
     subsets = 2 ** len(dimensions)
     in_subset = {
         name: f"if(bit_get(subset, {bit}) = 1, {name}, NULL)" for bit, name in enumerate(dimensions)
     }
+    variants = f"sort_array(collect_set(struct({', '.join([*dimensions, 'target'])})))"
     return (
-        snapshot.select(*named(student_term="struct(student_id, term_code)"), *dimensions, "target")
-        .distinct()
-        .repartition("student_term")
+        snapshot.groupBy(*named(_student="student_id", _term="term_code"))
+        .agg(*named(variants=variants))
+        .groupBy("_term", "variants")
+        .agg(*named(_student="min(_student)", alike="count(*)"))
+        .selectExpr("_student", "_term", "alike", "inline(variants)")
         .select("*", *named(subset=f"explode(sequence(0, {subsets - 1}))"))
-        .groupBy("student_term", *named(**in_subset))
+        .groupBy("_student", "_term", "alike", *named(**in_subset))
         .agg(*named(target="max(target)"))
         .groupBy(*dimensions)
-        .agg(*named(student_terms="count(*)", withdrawn="sum(target)"))
+        .agg(*named(student_terms="coalesce(sum(alike), 0)", withdrawn="sum(alike * target)"))
         .select("*", *named(withdrawal_rate="withdrawn / student_terms"))
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from termwatch import session
+from termwatch.operators.outcomes import withdrawal_rates_by_segment
 from termwatch.plans.attendance_merge import merge_delivery, weekly_attendance_table
 from termwatch.session import size_tasks_for, sql_conf
 from termwatch.sources.records import StudentRecords
@@ -32,6 +33,19 @@ def write_attendance(spark, folder, rows):
     return str(folder)
 
 
+def most_rows_out_of(step_name, computed):
+    """The most rows that one step of a kind gave when the table was collected."""
+    pending, counts = [computed._jdf.queryExecution().executedPlan().executedPlan()], []
+    while pending:
+        step = pending.pop()
+        if step.nodeName() == step_name:
+            counts.append(step.metrics().apply("numOutputRows").value())
+        if step.nodeName().endswith("QueryStage"):
+            pending.append(step.plan())
+        pending += [step.children().apply(i) for i in range(step.children().size())]
+    return max(counts)
+
+
 def test_a_task_counts_no_more_students_as_attendance_grows(own_spark, tmp_path):
     largest = []
     for rows in (10_000, 40_000):
@@ -71,3 +85,19 @@ def test_more_tasks_do_not_split_a_month_into_more_files(spark, tmp_path, many_t
     months = sorted(part.parent.name for part in (tmp_path / "weeks").rglob("*.parquet"))
     assert months == ["period=202301", "period=202302", "period=202303"]
     assert weekly_attendance_table(spark, f"{tmp_path}/weeks").read().count() == 900
+
+
+def test_students_who_are_alike_are_dealt_to_the_subtotals_once(spark):
+    snapshot = spark.range(1_100).selectExpr(
+        "id % 1000 AS student_id",
+        "'B23C' AS term_code",
+        "if(id < 1000, 'F', 'M') AS gender",
+        "int(id % 2) AS target",
+    )
+    rates = withdrawal_rates_by_segment(snapshot, ["term_code", "gender"])
+    assert set(map(tuple, rates.collect())) == {
+        (term, gender, students, students // 2, 0.5)
+        for term in ("B23C", None)
+        for gender, students in (("F", 1_000), ("M", 100), (None, 1_000))
+    }
+    assert most_rows_out_of("Generate", rates) == 6 * 4
