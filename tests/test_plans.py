@@ -10,7 +10,9 @@ from termwatch.operators import distributions
 from termwatch.operators.correlations import correlations
 from termwatch.queries.catalog import QUERIES
 from termwatch.schemas import NUMERIC_FEATURES
+from termwatch.sources.records import StudentRecords
 from termwatch.sources.snapshots import SnapshotStore
+from termwatch.streaming.intake import judge_entries
 from tests.colleges import snapshot_rows
 
 
@@ -76,6 +78,15 @@ def test_roll_calls_are_joined_without_being_sorted(
     assert not any(") Sort\n" in step and "attendance_date" in step for step in steps)
 
 
+def test_a_large_batch_is_judged_in_one_pass_without_sorting(
+    spark, messy_folder, plan_of, nothing_is_small
+):
+    records = StudentRecords.from_folder(spark, messy_folder)
+    tables = (records[name] for name in ("attendance", "attendance", "students", "offerings"))
+    plan = plan_of(judge_entries(*tables))
+    assert "Sort" not in plan and plan.count("attendance.parquet") == 2
+
+
 def test_classmates_are_compared_without_reading_attendance_again(spark, sample_folder, plan_of):
     compared = QUERIES["absence_against_classmates"](spark, sample_folder)
     assert "attendance.parquet" not in plan_of(compared)
