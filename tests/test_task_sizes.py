@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from termwatch import session
+from termwatch.operators.attendance import running_absence, weekly_counts
 from termwatch.operators.outcomes import withdrawal_rates_by_segment
 from termwatch.plans.attendance_merge import merge_delivery, weekly_attendance_table
 from termwatch.session import size_tasks_for, sql_conf
@@ -101,3 +102,19 @@ def test_students_who_are_alike_are_dealt_to_the_subtotals_once(spark):
         for gender, students in (("F", 1_000), ("M", 100), (None, 1_000))
     }
     assert most_rows_out_of("Generate", rates) == 6 * 4
+
+
+def test_the_weeks_of_a_term_are_shuffled_together(spark):
+    entries = spark.range(0, 80, 1, 1).selectExpr(
+        "id % 2 AS student_uid",
+        "'B23C' AS term_code",
+        "int(id DIV 2 + 1) AS week_number",
+        "int(id % 2) AS is_absent",
+    )
+    students = spark.range(2).selectExpr("id AS student_uid", "7L AS student_id")
+    rates = running_absence(weekly_counts(entries.where("week_number <> 5"), students))
+    weeks = [week for week in range(1, 41) if week != 5]
+    assert sorted(map(tuple, rates.collect())) == [
+        (7, "B23C", week, 2, 1, 2 * n, n, 0.5) for n, week in enumerate(weeks, start=1)
+    ]
+    assert most_rows_out_of("HashAggregate", rates) == 2 * 3
