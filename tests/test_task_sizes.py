@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from termwatch import session
 from termwatch.operators.attendance import running_absence, weekly_counts
 from termwatch.operators.outcomes import withdrawal_rates_by_segment
 from termwatch.plans.attendance_merge import merge_delivery, weekly_attendance_table
+from termwatch.queries import extracts
 from termwatch.session import size_tasks_for, sql_conf
 from termwatch.sources.records import StudentRecords
 from termwatch.streaming.feed import read_feed, start_batches
@@ -24,6 +27,22 @@ def own_spark(spark, monkeypatch):
     return own
 
 
+@pytest.fixture
+def strained_spark(spark, messy_folder, monkeypatch):
+    """A session of two shuffle partitions, for which a small college's attendance is large."""
+    stored_bytes = Path(messy_folder, "attendance.parquet").stat().st_size
+    monkeypatch.setattr(session, "TASK_BYTES", stored_bytes // 8)
+    own = spark.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", 2)
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    own.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    return own
+
+
+def tasks_with_rows(rows):
+    return len({row.task for row in rows.selectExpr("*", "spark_partition_id() AS task").collect()})
+
+
 def write_attendance(spark, folder, rows):
     spark.range(0, rows, 1, 20).selectExpr(
         "xxhash64(id) AS student_uid",
@@ -118,3 +137,7 @@ def test_the_weeks_of_a_term_are_shuffled_together(spark):
         (7, "B23C", week, 2, 1, 2 * n, n, 0.5) for n, week in enumerate(weeks, start=1)
     ]
     assert most_rows_out_of("HashAggregate", rates) == 2 * 3
+
+
+def test_attendance_events_outgrow_the_sessions_partitions(strained_spark, messy_folder):
+    assert tasks_with_rows(extracts.attendance_events(strained_spark, messy_folder)) > 2
