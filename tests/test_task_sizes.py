@@ -6,11 +6,12 @@ from pathlib import Path
 
 import pytest
 
-from termwatch import session
-from termwatch.operators.attendance import running_absence, weekly_counts
+from termwatch import FALL_2023, session
+from termwatch.operators.attendance import absence_through_weeks, running_absence, weekly_counts
 from termwatch.operators.outcomes import withdrawal_rates_by_segment
 from termwatch.plans.attendance_merge import merge_delivery, weekly_attendance_table
 from termwatch.queries import extracts
+from termwatch.queries.inputs import extraction_of
 from termwatch.session import size_tasks_for, sql_conf
 from termwatch.sources.records import StudentRecords
 from termwatch.streaming.feed import read_feed, start_batches
@@ -141,3 +142,9 @@ def test_the_weeks_of_a_term_are_shuffled_together(spark):
 
 def test_attendance_events_outgrow_the_sessions_partitions(strained_spark, messy_folder):
     assert tasks_with_rows(extracts.attendance_events(strained_spark, messy_folder)) > 2
+
+
+def test_the_counters_of_all_weeks_outgrow_the_sessions_partitions(strained_spark, messy_folder):
+    extraction = extraction_of(strained_spark, messy_folder, FALL_2023)
+    rates = absence_through_weeks(extraction.valid_entries, extraction.students, range(1, 17))
+    assert tasks_with_rows(rates) > 2
