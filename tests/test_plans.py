@@ -87,6 +87,14 @@ def test_a_large_batch_is_judged_in_one_pass_without_sorting(
     assert "Sort" not in plan and plan.count("attendance.parquet") == 2
 
 
+def test_the_absence_extract_shuffles_no_row_per_week(
+    spark, messy_folder, plan_of, nothing_is_small
+):
+    steps = plan_of(QUERIES["cumulative_absence"](spark, messy_folder)).split("\n\n")
+    shuffles = [step for step in steps if ") Exchange\n" in step]
+    assert shuffles and not any("week_number" in step for step in shuffles)
+
+
 def test_classmates_are_compared_without_reading_attendance_again(spark, sample_folder, plan_of):
     compared = QUERIES["absence_against_classmates"](spark, sample_folder)
     assert "attendance.parquet" not in plan_of(compared)
