@@ -148,3 +148,7 @@ def test_the_counters_of_all_weeks_outgrow_the_sessions_partitions(strained_spar
     extraction = extraction_of(strained_spark, messy_folder, FALL_2023)
     rates = absence_through_weeks(extraction.valid_entries, extraction.students, range(1, 17))
     assert tasks_with_rows(rates) > 2
+
+
+def test_running_absence_rates_outgrow_the_sessions_partitions(strained_spark, messy_folder):
+    assert tasks_with_rows(extracts.cumulative_absence(strained_spark, messy_folder)) > 2
