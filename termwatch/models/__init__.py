@@ -1,4 +1,5 @@
 """Withdrawal-risk models on MLlib: preparing the snapshot, fitting, tuning and explaining.
 
-Rows stay on the executors. Only category lists, fill values, counts and trees are collected.
+Rows stay on the executors. Only category lists, fill values, counts, histograms and trees are
+collected.
 """
