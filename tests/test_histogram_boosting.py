@@ -12,6 +12,8 @@ from termwatch.models import binned_rows, boosting, histogram_boosting
 from termwatch.models.boosting import Boosting, RiskModel
 from termwatch.models.training_set import TrainingSet
 from termwatch.models.tuning import Search
+from termwatch.operators import evaluation
+from termwatch.queries import models as queries
 from termwatch.sources.scratch import materialize
 from tests.colleges import snapshot_rows
 from tests.comparing import rows_of
@@ -98,3 +100,22 @@ def test_packed_bins_add_up_as_plain_ones():
     by_code = np.stack([np.bincount(codes, minlength=256) for codes in packing.codes(bins)])
     plain = [np.bincount(own, minlength=width) for own, width in zip(bins, widths)]
     assert len(by_code) == 3 and (packing.by_bin(by_code) == np.concatenate(plain)).all()
+
+
+def applies_trees(rows):
+    return "UDF" in rows._jdf.queryExecution().analyzed().toString()
+
+
+def test_deciles_rank_scores_that_were_worked_out_once(
+    spark, students, all_sets_are_large, monkeypatch
+):
+    def risk_deciles(scored, rank=evaluation.risk_deciles):
+        assert not applies_trees(scored)
+        return rank(scored)
+
+    monkeypatch.setattr(queries, "stored_snapshot_of", lambda *_: students)
+    monkeypatch.setattr(queries, "Boosting", lambda: PLAIN)
+    monkeypatch.setattr(evaluation, "risk_deciles", risk_deciles)
+    deciles = sorted(queries.risk_decile_report(spark, "unread").collect())
+    assert [decile.row_count for decile in deciles] == [150] * 10
+    assert deciles[0].positives > 1.5 * deciles[-1].positives
