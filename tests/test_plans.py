@@ -116,3 +116,8 @@ def test_reading_one_week_lists_no_other(spark, tmp_path):
     for week in (9, 10):
         store.write(snapshot_rows(spark, {}), week)
     assert all("week_number=10" in path for path in store.read_latest().inputFiles())
+
+
+def test_enrolments_meet_their_offerings_unsorted(spark, messy_folder, plan_of, nothing_is_small):
+    steps = plan_of(QUERIES["course_history"](spark, messy_folder)).split("\n\n")
+    assert not any(") Sort\n" in step and "Arguments: [offer_id" in step for step in steps)
