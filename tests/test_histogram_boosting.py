@@ -8,13 +8,16 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
+from termwatch import FALL_2023
 from termwatch.models import binned_rows, boosting, histogram_boosting
 from termwatch.models.boosting import Boosting, RiskModel
 from termwatch.models.training_set import TrainingSet
 from termwatch.models.tuning import Search
 from termwatch.operators import evaluation
+from termwatch.plans import modelling
 from termwatch.queries import models as queries
 from termwatch.sources.scratch import materialize
+from termwatch.sources.snapshots import SnapshotStore
 from tests.colleges import snapshot_rows
 from tests.comparing import rows_of
 
@@ -119,3 +122,18 @@ def test_deciles_rank_scores_that_were_worked_out_once(
     deciles = sorted(queries.risk_decile_report(spark, "unread").collect())
     assert [decile.row_count for decile in deciles] == [150] * 10
     assert deciles[0].positives > 1.5 * deciles[-1].positives
+
+
+def test_the_model_job_reports_on_scores_that_were_worked_out_once(
+    spark, students, all_sets_are_large, monkeypatch, tmp_path
+):
+    def confusion_matrix(scored):
+        assert not applies_trees(scored)
+        return evaluation.confusion_matrix(scored)
+
+    monkeypatch.setattr(modelling, "confusion_matrix", confusion_matrix)
+    SnapshotStore(spark, f"{tmp_path}/in").write(students, 4)
+    search = Search(trials=1, tree_count=1, max_depth=(2, 2))
+    folders = f"{tmp_path}/in", f"{tmp_path}/out"
+    report = modelling.run_model(spark, *folders, FALL_2023, search, PLAIN)
+    assert report["predictions"].count() == 1_500 and report["base_metrics"].first().auc > 0.55
