@@ -6,8 +6,10 @@ import re
 
 import pytest
 
+from termwatch.models.training_set import TrainingSet
 from termwatch.operators import distributions
 from termwatch.operators.correlations import correlations
+from termwatch.queries import jobs
 from termwatch.queries.catalog import QUERIES
 from termwatch.schemas import NUMERIC_FEATURES
 from termwatch.sources.records import StudentRecords
@@ -121,3 +123,17 @@ def test_reading_one_week_lists_no_other(spark, tmp_path):
 def test_enrolments_meet_their_offerings_unsorted(spark, messy_folder, plan_of, nothing_is_small):
     steps = plan_of(QUERIES["course_history"](spark, messy_folder)).split("\n\n")
     assert not any(") Sort\n" in step and "Arguments: [offer_id" in step for step in steps)
+
+
+def test_the_model_in_use_learns_from_a_snapshot_parsed_once(spark, small_folder, monkeypatch):
+    def run_features(spark, extracts, snapshots, settings, file_format):
+        SnapshotStore(spark, snapshots, file_format).write(snapshot_rows(spark, {}), settings.week)
+
+    def stop_at_the_fit(term_code, snapshot):
+        raise InterruptedError(*{path.rsplit(".")[-1] for path in snapshot.inputFiles()})
+
+    monkeypatch.setattr(jobs, "run_extraction", lambda *_: None)
+    monkeypatch.setattr(jobs, "run_features", run_features)
+    monkeypatch.setattr(TrainingSet, "before", stop_at_the_fit)
+    with pytest.raises(InterruptedError, match="^parquet$"):
+        jobs.model_release(spark, small_folder)
