@@ -6,9 +6,11 @@ import re
 
 import pytest
 
+from termwatch import FALL_2023
 from termwatch.models.training_set import TrainingSet
 from termwatch.operators import distributions
 from termwatch.operators.correlations import correlations
+from termwatch.operators.snapshot import condensed_extracts, weekly_feature_tables
 from termwatch.queries import jobs
 from termwatch.queries.catalog import QUERIES
 from termwatch.schemas import NUMERIC_FEATURES
@@ -137,3 +139,15 @@ def test_the_model_in_use_learns_from_a_snapshot_parsed_once(spark, small_folder
     monkeypatch.setattr(TrainingSet, "before", stop_at_the_fit)
     with pytest.raises(InterruptedError, match="^parquet$"):
         jobs.model_release(spark, small_folder)
+
+
+def test_a_backfill_holds_no_more_sorts_and_hash_tables_than_it_needs(
+    spark, messy_folder, plan_of, nothing_is_small
+):
+    records = StudentRecords.from_folder(spark, messy_folder)
+    extracts = condensed_extracts(records, FALL_2023, [1, 2])
+    steps = plan_of(weekly_feature_tables(extracts, FALL_2023, [1, 2])).split("\n\n")
+    sorts = [step for step in steps if ") Sort\n" in step]
+    assert sorts and not any("records_2" in step for step in sorts)
+    assert all("repeat_rate" in step for step in sorts if re.search("gender|major_records", step))
+    assert not any(") HashAggregate\n" in step and "major_records" in step for step in steps)
