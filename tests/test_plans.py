@@ -151,3 +151,9 @@ def test_a_backfill_holds_no_more_sorts_and_hash_tables_than_it_needs(
     assert sorts and not any("records_2" in step for step in sorts)
     assert all("repeat_rate" in step for step in sorts if re.search("gender|major_records", step))
     assert not any(") HashAggregate\n" in step and "major_records" in step for step in steps)
+
+
+def test_weekly_counters_meet_the_students_unsorted(spark, messy_folder, plan_of, nothing_is_small):
+    steps = plan_of(QUERIES["cumulative_absence"](spark, messy_folder)).split("\n\n")
+    with_counters = [step for step in steps if "records_17" in step]
+    assert with_counters and not any(") Sort\n" in step for step in with_counters)
