@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 
 from termwatch import FALL_2023
-from termwatch.models import binned_rows, boosting, histogram_boosting
+from termwatch.models import binned_rows, boosting, histogram_boosting, studies
 from termwatch.models.boosting import Boosting, RiskModel
 from termwatch.models.training_set import TrainingSet
 from termwatch.models.tuning import Search
@@ -137,3 +137,10 @@ def test_the_model_job_reports_on_scores_that_were_worked_out_once(
     folders = f"{tmp_path}/in", f"{tmp_path}/out"
     report = modelling.run_model(spark, *folders, FALL_2023, search, PLAIN)
     assert report["predictions"].count() == 1_500 and report["base_metrics"].first().auc > 0.55
+
+
+def test_a_large_backtest_fits_each_term_from_its_own_histograms(students, all_sets_are_large):
+    scored = studies.rolling_backtest(students, ["B23C", "B23Q"], replace(PLAIN, tree_count=1))
+    terms = sorted(set(rows_of(scored, "term_code", "train_rows", "term_auc")))
+    assert [term[:2] for term in terms] == [("B23C", 6_000), ("B23Q", 7_500)]
+    assert all(auc > 0.55 for *_, auc in terms)
