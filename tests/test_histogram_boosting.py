@@ -144,3 +144,11 @@ def test_a_large_backtest_fits_each_term_from_its_own_histograms(students, all_s
     terms = sorted(set(rows_of(scored, "term_code", "train_rows", "term_auc")))
     assert [term[:2] for term in terms] == [("B23C", 6_000), ("B23Q", 7_500)]
     assert all(auc > 0.55 for *_, auc in terms)
+
+
+def test_large_weeks_are_fitted_from_their_own_histograms(students, all_sets_are_large):
+    late = students.withColumn("absence_rate", students.target + 5.0)
+    weeks = students.selectExpr("*", "1 AS week_number").union(late.selectExpr("*", "10"))
+    quality = studies.quality_by_week(weeks, [1, 10], FALL_2023, replace(PLAIN, tree_count=1))
+    aucs = dict(rows_of(quality, "week_number", "model_auc"))
+    assert 0.55 < aucs[1] < aucs[10] == 1
