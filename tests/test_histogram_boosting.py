@@ -152,3 +152,10 @@ def test_large_weeks_are_fitted_from_their_own_histograms(students, all_sets_are
     quality = studies.quality_by_week(weeks, [1, 10], FALL_2023, replace(PLAIN, tree_count=1))
     aucs = dict(rows_of(quality, "week_number", "model_auc"))
     assert 0.55 < aucs[1] < aucs[10] == 1
+
+
+def test_a_large_blind_model_shares_no_bins_with_the_full_one(students, all_sets_are_large):
+    telling = students.withColumn("gender", students.target.cast("string"))
+    rows = studies.blind_comparison(telling, FALL_2023, replace(PLAIN, tree_count=1)).toPandas()
+    assert ((rows.full_probability > 0.5) == rows.target).all()
+    assert ((rows.blind_probability > 0.5) == rows.target).mean() < 0.8
