@@ -157,3 +157,8 @@ def test_weekly_counters_meet_the_students_unsorted(spark, messy_folder, plan_of
     steps = plan_of(QUERIES["cumulative_absence"](spark, messy_folder)).split("\n\n")
     with_counters = [step for step in steps if "records_17" in step]
     assert with_counters and not any(") Sort\n" in step for step in with_counters)
+
+
+def test_demographics_meet_the_students_unsorted(spark, messy_folder, plan_of, nothing_is_small):
+    steps = plan_of(QUERIES["attendance_events"](spark, messy_folder)).split("\n\n")
+    assert not any(") Sort\n" in step and "ethnicity_id" in step for step in steps)
