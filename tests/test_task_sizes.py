@@ -7,8 +7,11 @@ from pathlib import Path
 import pytest
 
 from termwatch import FALL_2023, session
+from termwatch.functions import is_full_length_term
 from termwatch.operators.attendance import absence_through_weeks, running_absence, weekly_counts
+from termwatch.operators.extracts import Extraction
 from termwatch.operators.outcomes import withdrawal_rates_by_segment
+from termwatch.operators.snapshot import condensed_extracts
 from termwatch.plans.attendance_merge import merge_delivery, weekly_attendance_table
 from termwatch.queries import extracts
 from termwatch.queries.inputs import extraction_of
@@ -152,3 +155,49 @@ def test_the_counters_of_all_weeks_outgrow_the_sessions_partitions(strained_spar
 
 def test_running_absence_rates_outgrow_the_sessions_partitions(strained_spark, messy_folder):
     assert tasks_with_rows(extracts.cumulative_absence(strained_spark, messy_folder)) > 2
+
+
+def most_rows_shuffled(computed):
+    """The rows of the largest shuffle that ran when the table was collected."""
+    pending, counts = [computed._jdf.queryExecution().executedPlan().executedPlan()], []
+    while pending:
+        step = pending.pop()
+        if step.nodeName() == "Exchange":
+            counts.append(step.metrics().apply("shuffleRecordsWritten").value())
+        if step.nodeName().endswith("QueryStage"):
+            pending.append(step.plan())
+        pending += [step.children().apply(i) for i in range(step.children().size())]
+    return max(counts)
+
+
+@pytest.mark.parametrize("words, most_shuffled", [(2**20, 4_000), (2, 12_000)])
+def test_roll_calls_after_a_snapshots_week_are_not_shuffled(
+    strained_spark, messy_folder, monkeypatch, words, most_shuffled
+):
+    monkeypatch.setattr("termwatch.operators.attendance._BITMAP_WORDS", words, raising=False)
+    records = StudentRecords.from_folder(strained_spark, messy_folder)
+    term = records["term_calendar"].where(is_full_length_term()).first()
+    days = strained_spark.range(0, 12_000, 1, 2).selectExpr(
+        "id DIV 120 AS offer_id",
+        "DATE '2023-01-17' + int(if(offer_id < 70, 0, 3 * offer_id - 230)) AS start_date",
+        "start_date + 100 AS end_date",
+        "start_date + int(id % 120 - 5) AS attendance_date",
+    )
+    daily = days.selectExpr(
+        f"{records['students'].first().student_uid}L AS student_uid",
+        f"{term.term_id}L AS term_id",
+        "offer_id",
+        "attendance_date",
+        "if(hash(offer_id, attendance_date) > 0, 'Absent', NULL) AS comment",
+        "CAST(attendance_date AS timestamp_ntz) AS recorded_at",
+    )
+    offerings = days.where("attendance_date = start_date").drop("attendance_date")
+    details = records["offerings"].drop(*offerings.columns).limit(0)
+    offerings = offerings.unionByName(details, allowMissingColumns=True)
+    records = records.replacing(offerings=offerings, attendance=daily)
+
+    rates = condensed_extracts(records, FALL_2023, [1, 4]).cumulative_absence
+    entries = Extraction(records, FALL_2023).valid_entries
+    expected = sorted(absence_through_weeks(entries, records["students"], [1, 4]).collect())
+    assert expected and sorted(rates.collect()) == expected
+    assert most_rows_shuffled(rates) < most_shuffled
