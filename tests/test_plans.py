@@ -162,3 +162,13 @@ def test_weekly_counters_meet_the_students_unsorted(spark, messy_folder, plan_of
 def test_demographics_meet_the_students_unsorted(spark, messy_folder, plan_of, nothing_is_small):
     steps = plan_of(QUERIES["attendance_events"](spark, messy_folder)).split("\n\n")
     assert not any(") Sort\n" in step and "ethnicity_id" in step for step in steps)
+
+
+def test_weekly_snapshots_sort_no_source_rows_for_a_join(
+    spark, messy_folder, plan_of, nothing_is_small
+):
+    weeks = [1, 4, 10]
+    extracts = condensed_extracts(StudentRecords.from_folder(spark, messy_folder), FALL_2023, weeks)
+    for rows in (extracts.course_history, extracts.major_history, extracts.withdrawal_labels):
+        sorts = [step for step in plan_of(rows).split("\n\n") if ") Sort\n" in step]
+        assert not any(re.search("student_uid|status_id", step) for step in sorts)
