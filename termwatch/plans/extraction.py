@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termwatch.functions import literal, named
 from termwatch.operators.extracts import Extraction, Extracts
 from termwatch.schemas import EXTRACTS, STUDENT_TERM, TEXT, schema_of
-from termwatch.session import run_together
+from termwatch.session import outgrows_a_task, run_together
 from termwatch.settings import Settings
 from termwatch.sources.csv_files import read_csv, write_csv
 from termwatch.sources.files import Location
@@ -19,13 +19,20 @@ from termwatch.sources.scratch import materialize, small_table
 _MANIFEST = "_extracts.json"
 
 
-def run_extraction(records: StudentRecords, folder: str, settings: Settings) -> None:
+def run_extraction(
+    records: StudentRecords, folder: str, settings: Settings, compressed: bool | None = None
+) -> None:
     """Write each extract to ``<folder>/<name>``, replacing those of an earlier run.
 
     A manifest is withdrawn first and written last, so that a run that was cut short, and left old
     and new extracts side by side, is never taken for a complete set. Within each file, GPAs are in
     the order of student and term.
+
+    As plain text the extracts take several times the space of the records. So those of a large
+    college are written as ``.csv.gz``, unless ``compressed`` says which form is wanted.
     """
+    if compressed is None:
+        compressed = outgrows_a_task(*records.values())
     cohort = materialize(Extraction(records, settings).student_cohort, "cohort")
     spark = cohort.sparkSession
     students = records["students"].join(cohort, "student_id", "left_semi")
@@ -36,7 +43,9 @@ def run_extraction(records: StudentRecords, folder: str, settings: Settings) ->
 
     manifest = Location(spark, folder) / _MANIFEST
     manifest.write_json(None)
-    writes = [partial(write_csv, rows, f"{folder}/{name}") for name, rows in extracts.items()]
+    writes = [
+        partial(write_csv, rows, f"{folder}/{name}", compressed) for name, rows in extracts.items()
+    ]
     run_together(spark, writes)
     manifest.write_json({"as_of": settings.as_of.isoformat(), "extracts": list(EXTRACTS)})
 

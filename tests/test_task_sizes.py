@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from pathlib import Path
 
 import pytest
@@ -13,8 +14,10 @@ from termwatch.operators.extracts import Extraction
 from termwatch.operators.outcomes import withdrawal_rates_by_segment
 from termwatch.operators.snapshot import condensed_extracts
 from termwatch.plans.attendance_merge import merge_delivery, weekly_attendance_table
+from termwatch.plans.extraction import read_extracts, run_extraction
 from termwatch.queries import extracts
 from termwatch.queries.inputs import extraction_of
+from termwatch.schemas import EXTRACTS
 from termwatch.session import size_tasks_for, sql_conf
 from termwatch.sources.records import StudentRecords
 from termwatch.streaming.feed import read_feed, start_batches
@@ -201,3 +204,16 @@ def test_roll_calls_after_a_snapshots_week_are_not_shuffled(
     expected = sorted(absence_through_weeks(entries, records["students"], [1, 4]).collect())
     assert expected and sorted(rates.collect()) == expected
     assert most_rows_shuffled(rates) < most_shuffled
+
+
+def test_large_extracts_are_compressed_csv(own_spark, messy_folder, tmp_path, monkeypatch):
+    largest = max(table.stat().st_size for table in Path(messy_folder).iterdir())
+    monkeypatch.setattr(session, "TASK_BYTES", largest)
+    records = StudentRecords.from_folder(own_spark, messy_folder)
+    run_extraction(records, str(tmp_path), FALL_2023)
+    for name, schema in EXTRACTS.items():
+        texts = [gzip.decompress(part.read_bytes()) for part in (tmp_path / name).glob("part-*")]
+        assert {text.decode().split("\n")[0] for text in texts} == {",".join(schema.names)}
+    expected = sorted(Extraction(records, FALL_2023).cumulative_absence.collect())
+    stored = read_extracts(own_spark, str(tmp_path)).cumulative_absence
+    assert expected and sorted(stored.collect()) == expected
