@@ -9,6 +9,7 @@ import pytest
 
 from termwatch import FALL_2023, session
 from termwatch.functions import is_full_length_term
+from termwatch.operators import joins
 from termwatch.operators.attendance import absence_through_weeks, running_absence, weekly_counts
 from termwatch.operators.extracts import Extraction
 from termwatch.operators.outcomes import withdrawal_rates_by_segment
@@ -217,3 +218,23 @@ def test_large_extracts_are_compressed_csv(own_spark, messy_folder, tmp_path, mo
     expected = sorted(Extraction(records, FALL_2023).cumulative_absence.collect())
     stored = read_extracts(own_spark, str(tmp_path)).cumulative_absence
     assert expected and sorted(stored.collect()) == expected
+
+
+def test_only_keys_that_may_be_hot_are_sketched(strained_spark, monkeypatch):
+    sketched = []
+
+    def sketch(candidates, parts, whole=joins._sketch):
+        sketched.extend(values.count() for values, _ in candidates.values())
+        return whole(candidates, parts)
+
+    def hot_keys(**options):
+        rows = strained_spark.range(0, 30_000, 1, 2).selectExpr(
+            "id AS even", "if(id % 3 = 0, 7, id) AS skewed", "if(id % 5 = 0, NULL, id) AS patchy"
+        )
+        return joins.find_hot_keys([(rows, rows, (key,)) for key in rows.columns], **options)
+
+    expected = hot_keys()
+    assert [list(spreads) for spreads in expected] == [[], [4], [2]]
+    monkeypatch.setattr(joins, "_sketch", sketch)
+    assert hot_keys(stored=True) == expected
+    assert len(sketched) == 2 and max(sketched) < 11_000
